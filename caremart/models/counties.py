@@ -72,9 +72,11 @@ def segments(versions: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Each current county's k-means segment and its distance to the mean of that segment's members.
 
     Sentinel figures can trap k-means in a poor optimum, so several starts run and the best is kept.
+    There are fewer than ``count`` segments only if the counties have fewer distinct figures.
     """
     counties = _positioned(versions).withColumn("features", array_to_vector(F.col("position")))
-    if counties.isEmpty():
+    count = counties.select("position").distinct().limit(count).count()
+    if count < 2:
         return counties.selectExpr("fips_code", "state_code", "0 AS segment", "0D AS distance")
     starts = (
         KMeans(k=count, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment")

@@ -55,9 +55,9 @@ def audit_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
 def audit_foreign_keys(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Check integer foreign keys; ``members`` maps each key column to a one-column table of valid keys.
 
-    One row per ``key_column``: ``fact_rows``, ``orphan_rows``, the distinct ``orphan_keys``, and the
-    ``repeated_keys`` that the dimension holds more than once. All keys share one scan of the fact
-    and one pre-aggregated shuffle, so a member that most rows point to costs no more than another.
+    One row per ``key_column``: ``fact_rows``, ``orphan_rows`` and the distinct ``orphan_keys``. All keys
+    share one scan of the fact and one pre-aggregated shuffle, so a member that most rows point to
+    costs no more than another.
     """
     pairs = ", ".join(f"'{name}', CAST(`{name}` AS BIGINT)" for name in members)
     names = ", ".join(f"'{name}'" for name in members)
@@ -75,18 +75,12 @@ def audit_foreign_keys(fact: DataFrame, members: Mapping[str, DataFrame]) -> Dat
         F.sum("uses").alias("fact_rows"),
         F.sum(F.when(orphan, F.col("uses")).otherwise(0)).alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
-        F.count_if(F.col("members") > 1).alias("repeated_keys"),
     )
 
 
-def require_keys(fact: DataFrame, primary_key: Sequence[str], members: Mapping[str, DataFrame]) -> None:
-    """Raise unless the primary key is unique and every foreign key names exactly one member."""
-    own = audit_constraints(fact, Constraints(not_null=list(members), unique=primary_key))
-    foreign = audit_foreign_keys(fact, members).selectExpr(
-        "key_column", "stack(2, 'foreign_key', orphan_rows, 'unique_member', repeated_keys)"
-    )
-    findings = own.drop("rows_checked").union(foreign).where("violations > 0").collect()
+def enforce(rows: DataFrame, constraints: Constraints) -> None:
+    """Raise ``ConstraintViolation`` if any row breaks a constraint."""
+    findings = audit_constraints(rows, constraints).where("violations > 0").collect()
     if findings:
-        raise ConstraintViolation(
-            "; ".join(f"{row.column_name} breaks {row.rule} {row.violations} times" for row in sorted(findings))
-        )
+        broken = (f"{row.column_name} breaks {row.rule} {row.violations} times" for row in findings)
+        raise ConstraintViolation("; ".join(broken))

@@ -1,4 +1,4 @@
-"""An exact join on Levenshtein distance that never compares all pairs.
+"""An exact join on Levenshtein distance whose work grows with the texts, not with their pairs.
 
 Texts meet on keys that any two within two edits are bound to share. Short texts share one of the
 strings left by deleting up to two characters from each. Long texts have too many of those, so one
@@ -8,66 +8,64 @@ side is cut in three: two edits leave a third intact, and it lies at nearly the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import join_summary
+from caremart.session import spread
+from caremart.sources.scratch import materialize, materialize_counted
+
 MAX_EDITS = 2
+# Against this many known texts, comparing with each is cheaper than making a probe's keys.
+FEW_TEXTS = 32
 
 _PIECES = MAX_EDITS + 1
 _LONG = 24
 
 
-def near_texts(probes: DataFrame, known: DataFrame) -> DataFrame:
+def near_texts(probes: DataFrame, known: DataFrame, few_texts: int = FEW_TEXTS) -> DataFrame:
     """All pairs of a probe and a known text of one block that are at most ``MAX_EDITS`` apart.
 
-    Both inputs have the columns ``block`` and ``text``; repeats are collapsed. The result has ``block``,
-    ``text``, ``known_text`` and ``edit_distance``.
+    Both inputs have the columns ``block`` and ``text``; repeats are collapsed. ``probes`` is read several
+    times, so it should be stored. The result has ``block``, ``text``, ``known_text`` and ``edit_distance``.
     """
-    text, length = F.col("text"), F.length("text")
-    probe_keys = _both(
-        F.when(length < _LONG + MAX_EDITS, _deletion_keys(text)),
-        F.when(length >= _LONG - MAX_EDITS, _piece_keys(text, slack=MAX_EDITS)),
+    probes, known = (texts.select("block", "text").dropna().distinct() for texts in (probes, known))
+    known, is_large = materialize(known), F.col("count") > few_texts
+    sizes, large_blocks = materialize_counted(known.groupBy("block").count(), is_large)
+
+    in_small_blocks = join_summary(known, sizes.where(~is_large), ["block"], "left_semi")
+    candidates = probes.join(in_small_blocks.withColumnRenamed("text", "known_text"), "block")
+    if large_blocks:
+        probes, known = (
+            spread(join_summary(texts, sizes.where(is_large), ["block"], "left_semi"), "block", "text")
+            for texts in (probes, known)
+        )
+        keyed = _keyed(known, slack=0).withColumnRenamed("text", "known_text")
+        sharing = _keyed(probes, slack=MAX_EDITS).join(keyed, ["key", "block"]).drop("key")
+        candidates = candidates.unionByName(sharing.distinct())
+    distance = F.levenshtein("text", "known_text", MAX_EDITS)
+    return candidates.withColumn("edit_distance", distance).where("edit_distance >= 0")
+
+
+def _keyed(texts: DataFrame, slack: int) -> DataFrame:
+    """Each text with its keys, made to meet texts whose length and placing differ by up to ``slack``."""
+    text, length, nothing = F.col("text"), F.length("text"), F.lit("")
+    # Deleting just past the end deletes nothing, which yields the single deletions and the text itself.
+    deletions = (
+        texts.where(length < _LONG + slack)
+        .withColumn("first", _each(1, length + 1))
+        .withColumn("rest", F.overlay(text, nothing, F.col("first"), 1))
+        .withColumn("second", _each(F.col("first"), length + 1))
+        .select("block", text, F.xxhash64(F.overlay("rest", nothing, F.col("second"), 1)).alias("key"))
     )
-    known_keys = F.when(length < _LONG, _deletion_keys(text)).otherwise(_piece_keys(text, slack=0))
-    return (
-        _keyed(probes, probe_keys)
-        .join(_keyed(known, known_keys).withColumnRenamed("text", "known_text"), ["block", "key"])
-        .drop("key")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("text", "known_text", MAX_EDITS))
-        .where("edit_distance >= 0")
+    width = F.floor(F.col("other_length") / _PIECES).cast("int")
+    start = F.greatest(F.col("piece") * width + F.col("shift") + 1, F.lit(1))
+    pieces = (
+        texts.where(length >= _LONG - slack)
+        .withColumn("other_length", _each(length - slack, length + slack))
+        .withColumn("piece", _each(0, _PIECES - 1))
+        .withColumn("shift", _each(-slack, slack))
+        .select("block", text, F.xxhash64("other_length", "piece", text.substr(start, width)))
     )
+    return deletions.union(pieces)
 
 
-def _keyed(texts: DataFrame, keys: Column) -> DataFrame:
-    distinct = texts.select("block", "text").dropna().distinct()
-    return distinct.withColumn("key", F.explode(F.array_distinct(keys)))
-
-
-def _both(first: Column, second: Column) -> Column:
-    return F.flatten(F.array_compact(F.array(first, second)))
-
-
-def _deletion_keys(text: Column) -> Column:
-    """Deleting just past the end deletes nothing, which yields the single deletions and the text itself."""
-    past_end, nothing = F.length(text) + 1, F.lit("")
-
-    def second_deletions(first: Column) -> Column:
-        once = F.overlay(text, nothing, first, 1)
-        return F.transform(F.sequence(first, past_end), lambda at: F.hash(F.overlay(once, nothing, at, 1)))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), past_end), second_deletions))
-
-
-def _piece_keys(text: Column, slack: int) -> Column:
-    """Keys of the thirds of any text whose length and placing differ from this one's by up to ``slack``."""
-    leeway = F.sequence(F.lit(-slack), F.lit(slack))
-
-    def for_length(difference: Column) -> Column:
-        length = F.length(text) + difference
-        width = F.floor(length / _PIECES).cast("int")
-
-        def for_shift(shift: Column) -> Column:
-            starts = (F.greatest(piece * width + shift + 1, F.lit(1)) for piece in range(_PIECES))
-            return F.array(*(F.hash(length, text.substr(start, width)) for start in starts))
-
-        return F.flatten(F.transform(leeway, for_shift))
-
-    return F.flatten(F.transform(leeway, for_length))
+def _each(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import OPEN_END, date_array, date_literal
+from caremart.functions.dates import OPEN_END, date_array, date_literal, position_among
 
 # Values of the ``change`` column; it is null where a row changed nothing.
 INSERTED = "insert"
@@ -37,7 +37,7 @@ def merge_type2(dimension: DataFrame | None, batch: DataFrame, key: str) -> Data
                 "current_flag": F.when(next_start.isNull(), "Y").otherwise("N"),
             }
         )
-        .drop("snapshot_date")
+        .drop("snapshot_date", "next_date")
     )
     if dimension is None:
         return versions
@@ -64,16 +64,16 @@ def type3_states(
     """
     history = _history(key)
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     stored = F.col("snapshot_date").isNull()
     no_priors = {prior: F.lit(None).cast(batch.schema[name].dataType) for name, prior in tracked.items()}
     stored_priors = F.struct(*(F.col(prior).alias(name) for name, prior in tracked.items()))
 
-    taken = F.when(stored | F.col("change").isNotNull(), F.struct(*tracked))
+    last_taken = F.last(F.when(stored | F.col("change").isNotNull(), F.struct(*tracked)), ignorenulls=True)
     displaced = F.when(stored, stored_priors).when(F.col("change") == UPDATED, F.col("_before"))
     return (
         _timeline(dimension, batch.withColumns(no_priors), key, F.col("record_hash"), fixed)
-        .withColumn("_current", F.last(taken, ignorenulls=True).over(so_far))
-        .withColumn("_before", F.lag("_current").over(history))
+        .withColumns({"_current": last_taken.over(so_far), "_before": last_taken.over(earlier)})
         .withColumn("_prior", F.last(displaced, ignorenulls=True).over(so_far))
         .withColumns(
             {name: F.col(f"_current.{name}") for name in tracked}
@@ -97,28 +97,26 @@ def type1_states(
     return states.withColumn("times_updated", F.sum(updates).over(_history(key)))
 
 
-def final_states(states: DataFrame, key: str) -> DataFrame:
+def final_states(states: DataFrame) -> DataFrame:
     """Each member's last state: the dimension after the whole batch."""
-    return _with_next_date(states, key).where("_next_date IS NULL").drop("_next_date", "change")
+    return states.where("next_date IS NULL").drop("snapshot_date", "next_date", "change")
 
 
 def carry_forward(
-    states: DataFrame, key: str, deliveries: Sequence[date], per_delivery: Sequence[str] = ()
+    states: DataFrame, deliveries: Sequence[date], per_delivery: Sequence[str] = ()
 ) -> DataFrame:
     """The whole dimension as it stands after each of ``deliveries``, which must cover the batch's.
 
     A member missing from a delivery keeps its state there, with null in ``change`` and in the
     ``per_delivery`` columns, which describe a delivered row and not the member.
     """
-    days = date_array(deliveries)
-    first = F.coalesce(F.array_position(days, F.col("snapshot_date")), F.lit(1)).cast("int")
-    beyond = F.coalesce(F.array_position(days, F.col("_next_date")), F.lit(len(deliveries) + 1)).cast("int")
+    first = F.coalesce(position_among(F.col("snapshot_date"), deliveries), F.lit(1))
+    beyond = F.coalesce(position_among(F.col("next_date"), deliveries), F.lit(len(deliveries) + 1))
     delivered = F.col("_day") == F.col("snapshot_date")
     return (
-        _with_next_date(states, key)
-        .withColumn("_day", F.explode(F.slice(days, first, beyond - first)))
+        states.withColumn("_day", F.explode(F.slice(date_array(deliveries), first, beyond - first)))
         .withColumns({name: F.when(delivered, F.col(name)) for name in ("change", *per_delivery)})
-        .drop("snapshot_date", "_next_date")
+        .drop("snapshot_date", "next_date")
         .withColumnRenamed("_day", "snapshot_date")
     )
 
@@ -127,14 +125,13 @@ def _history(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy(F.asc_nulls_first("snapshot_date"))
 
 
-def _with_next_date(states: DataFrame, key: str) -> DataFrame:
-    return states.withColumn("_next_date", F.lead("snapshot_date").over(_history(key)))
-
-
 def _timeline(
     stored: DataFrame | None, batch: DataFrame, key: str, fingerprint: Column, fixed: Sequence[str] = ()
 ) -> DataFrame:
-    """Stored and batch rows together, with ``change`` set where a batch row alters the fingerprint."""
+    """Stored and batch rows together, each with the ``next_date`` on which its key has a row.
+
+    ``change`` is set where a batch row alters the fingerprint.
+    """
     rows = batch if stored is None else batch.unionByName(stored, allowMissingColumns=True)
     history = _history(key)
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -144,4 +141,5 @@ def _timeline(
         .when(previous.isNull(), INSERTED)
         .when(previous != fingerprint, UPDATED)
     )
-    return rows.withColumns({"change": change} | {name: F.first(name).over(so_far) for name in fixed})
+    firsts = {name: F.first(name).over(so_far) for name in fixed}
+    return rows.withColumns({"change": change, "next_date": F.lead("snapshot_date").over(history), **firsts})

@@ -125,7 +125,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     for side in "ab":
         candidates = candidates.join(texts.selectExpr(f"id AS id_{side}", f"text AS {side}"), f"id_{side}")
     sets = candidates.withColumns({side: trigrams(F.col(side)) for side in "ab"})
-    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    # Behind a generator, the score is computed once instead of being inlined into the filter.
-    scored = sets.select("id_a", "id_b", F.explode(F.array(jaccard)).alias("similarity"))
+    # Behind a generator, the overlap is computed once instead of being inlined wherever it is used.
+    counted = sets.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("a", "b")))))
+    scored = counted.selectExpr("id_a", "id_b", "shared / (size(a) + size(b) - shared) AS similarity")
     return scored.where(F.col("similarity") >= threshold)

@@ -98,7 +98,7 @@ class FeedStar:
     @cached_property
     def hospitals(self) -> DataFrame:
         """The type 3 hospital dimension."""
-        return final_states(self.hospital_history, "facility_id").drop("snapshot_date")
+        return final_states(self.hospital_history)
 
     @cached_property
     def state_history(self) -> DataFrame:
@@ -108,7 +108,7 @@ class FeedStar:
     @cached_property
     def states(self) -> DataFrame:
         """The type 1 state dimension."""
-        return final_states(self.state_history, "state_code").drop("snapshot_date")
+        return final_states(self.state_history)
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -119,8 +119,8 @@ class FeedStar:
     def state_fact(self) -> DataFrame:
         """The state fact, with the ``population`` that its rates were taken from."""
         return state_access_by_group(
-            carry_forward(self.hospital_history, "facility_id", self.deliveries, ["ownership_group"]),
-            carry_forward(self.state_history, "state_code", self.deliveries),
+            carry_forward(self.hospital_history, self.deliveries, ["ownership_group"]),
+            carry_forward(self.state_history, self.deliveries),
         )
 
     def hospital_fact(self, *county_columns: str) -> DataFrame:

@@ -42,10 +42,8 @@ def orphaned_facts(warehouse: Warehouse) -> DataFrame:
     """For each foreign key of both stored facts, the rows whose dimension member is missing."""
     hospitals = audit_foreign_keys(warehouse.hospital_fact.read(), hospital_fact_members(warehouse))
     states = audit_foreign_keys(warehouse.state_fact.read(), state_fact_members(warehouse))
-    return (
-        hospitals.selectExpr("'hospital_access_fact' AS fact_table", "*")
-        .union(states.selectExpr("'state_ownership_fact'", "*"))
-        .drop("repeated_keys")
+    return hospitals.selectExpr("'hospital_access_fact' AS fact_table", "*").union(
+        states.selectExpr("'state_ownership_fact'", "*")
     )
 
 

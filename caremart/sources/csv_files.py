@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from caremart.schemas import COUNTY_COLUMNS, HOSPITAL_COLUMNS
 from caremart.sources.frames import collect_bounded
+from caremart.sources.large_files import PIECE_BYTES, cut_into_pieces
+from caremart.sources.scratch import materialize
 
 # Field values that mean "no value", quoted or not.
 NULL_TOKENS = (
@@ -77,27 +79,20 @@ class HeaderMap:
         return {row.source_column: row.target_column for row in self._rows if row.target_table == csv.dataset}
 
 
-def parse_files(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame:
-    """Split each file into records and judge it. Pass the result to ``file_records`` or ``file_outcomes``."""
-    sources = header_map.sources(csv)
-    rows, header = F.col("_rows"), F.get("_rows", 0)
-    missing = F.array_except(_string_array(list(sources.values())), header)
-    widest = F.array_max(F.transform(rows, F.size))
-    error = (
-        F.when(rows.isNull(), f"not valid {csv.encoding}")
-        .when(F.size(rows) == 0, "the file is empty")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-        .when(F.lit(csv.strict) & (widest > F.size(header)), "a record has more fields than the header")
-    )
-    positions = (F.array_position(header, F.lit(sources.get(name)).cast("string")) for name in csv.columns)
-    records = F.regexp_extract_all(_decoded(csv), F.lit(_RECORD), 0)
-    return files.select(*FILE_COLUMNS, F.transform(records, _fields).alias("_rows")).select(
-        *FILE_COLUMNS,
-        error.alias("error"),
-        F.array(*positions).cast("array<int>").alias("_positions"),
-        F.array_size(header).alias("_width"),
-        F.slice(rows, 2, F.array_size(rows)).alias("_records"),
-    )
+def parse_files(
+    files: DataFrame, csv: CsvFormat, header_map: HeaderMap, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Split the files of a feed folder into records and judge them, for the two functions below.
+
+    A large file is shared out among tasks in pieces, and fails as a whole if any piece does.
+    """
+    parsed = _parse(files.where("NOT is_large"), csv, header_map)
+    large = files.where("is_large").drop("content")
+    if large.isEmpty():
+        return parsed
+    pieces = _parse(cut_into_pieces(large, piece_bytes), csv, header_map)
+    verdicts = materialize(pieces.groupBy(*FILE_COLUMNS).agg(F.min("error").alias("error")))
+    return parsed.unionByName(pieces.drop("error").join(verdicts, list(FILE_COLUMNS)))
 
 
 def file_records(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
@@ -113,8 +108,8 @@ def file_records(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
 def file_outcomes(parsed: DataFrame) -> DataFrame:
     """One row per file, with the cause of its failure as ``error`` or else its ``record_count``."""
     fitting = F.size(F.filter("_records", lambda record: F.size(record) <= F.col("_width")))
-    count = F.when(F.col("error").isNull(), fitting).otherwise(0).cast("bigint")
-    return parsed.select(*FILE_COLUMNS, "error", count.alias("record_count"))
+    count = F.when(F.col("error").isNull(), fitting).otherwise(0)
+    return parsed.groupBy(*FILE_COLUMNS, "error").agg(F.sum(count).alias("record_count"))
 
 
 def compare_headers(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame:
@@ -139,10 +134,32 @@ def compare_headers(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) ->
     )
 
 
+def _parse(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame:
+    sources = header_map.sources(csv)
+    rows, header = F.col("_rows"), F.get("_rows", 0)
+    missing = F.array_except(_string_array(list(sources.values())), header)
+    widest = F.array_max(F.transform(rows, F.size))
+    error = (
+        F.when(rows.isNull(), f"not valid {csv.encoding}")
+        .when(F.size(rows) == 0, "the file is empty")
+        .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
+        .when(F.lit(csv.strict) & (widest > F.size(header)), "a record has more fields than the header")
+    )
+    positions = (F.array_position(header, F.lit(sources.get(name)).cast("string")) for name in csv.columns)
+    records = F.regexp_extract_all(_decoded(csv), F.lit(_RECORD), 0)
+    return files.select(*FILE_COLUMNS, F.transform(records, _fields).alias("_rows")).select(
+        *FILE_COLUMNS,
+        error.alias("error"),
+        F.array(*positions).cast("array<int>").alias("_positions"),
+        F.array_size(header).alias("_width"),
+        F.slice(rows, 2, F.array_size(rows)).alias("_records"),
+    )
+
+
 def _decoded(csv: CsvFormat) -> Column:
     """The file's text, less a UTF-8 byte-order mark; null if the bytes are not valid."""
     if csv.encoding == "UTF-8":
-        return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^﻿", "")
+        return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"^\x{FEFF}", "")
     return F.decode("content", csv.encoding)
 
 

@@ -10,42 +10,62 @@ from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.schemas import FEED_FILES
+from caremart.schemas import ddl
 from caremart.session import ship_with_tasks
 from caremart.sources.frames import local_frame
 from caremart.sources.inputs import read_input
+from caremart.sources.large_files import PIECE_BYTES
 from caremart.sources.locations import Location
 from caremart.sources.scratch import scratch_folder
+from caremart.sources.task_files import locate
 
 ship_with_tasks(__name__)
 
 DATASETS = ("hospital", "county")
+# A larger file is not read whole.
+LARGE_BYTES = 2 * PIECE_BYTES
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMPED_NAME = r"^([0-9]{8}T[0-9]{6}\.[0-9]{6})_(.*)\z"
 
 
 def read_feed_folder(
-    spark: SparkSession, folder: str, dataset: str, snapshot_date: date | None = None
+    spark: SparkSession,
+    folder: str,
+    dataset: str,
+    snapshot_date: date | None = None,
+    large_bytes: int = LARGE_BYTES,
 ) -> DataFrame:
-    """One row per file of a dataset, shaped like ``feed_files``; of one delivery or of all."""
+    """One row per file of a dataset, of one delivery or of all.
+
+    The columns are those of ``feed_files``, and ``path``, ``length`` and ``is_large``.
+    """
     pattern = f"{snapshot_date or '*'}/{dataset}"
-    if not Location(spark, folder).names(pattern):
-        return local_frame(spark, FEED_FILES)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return _describe(reader.load(f"{folder}/{pattern}"))
+    size, empty = Location(spark, folder).size(pattern), empty_files(spark, folder, pattern)
+    if not size:
+        return empty
+    is_large = F.col("length") > large_bytes if size > large_bytes else F.lit(False)
+    return _describe(spark.read.format("binaryFile").load(f"{folder}/{pattern}"), is_large).union(empty)
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str = "*/*") -> DataFrame:
+    """The files without any bytes. Spark's sources pass over them, but they are failures to be logged."""
+    paths = Location(spark, folder).empty_files(f"{pattern}/[!_.]*")
+    return _describe(local_frame(spark, _BINARY_FILE, [(path, None, 0, "") for path in paths]), F.lit(False))
 
 
-def watch_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that appear below ``folder``. They must be moved in whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
+def watch_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES) -> DataFrame:
+    """A stream of the non-empty files that appear in a feed folder. They must be moved in whole."""
+    reader = spark.readStream.format("binaryFile").schema(ddl(_BINARY_FILE))
     # A file that keeps an old modification time is late, not stale.
-    return _describe(reader.option("maxFileAge", "36500d").load(folder))
+    files = reader.option("maxFileAge", "36500d").load(f"{folder}/*/*")
+    files = _describe(files, F.col("length") > large_bytes)
+    unread = files.where("is_large").drop("content")
+    return files.where("NOT is_large").unionByName(unread, allowMissingColumns=True)
 
 
 def read_archive(spark: SparkSession, data_dir: str, datasets: tuple[str, ...] = DATASETS) -> DataFrame:
@@ -61,40 +81,38 @@ def unpack_archive(archive: DataFrame, folder: str | None = None, below: Column
     """
     spark = archive.sparkSession
     folder = folder or scratch_folder(spark, "feed")
-    root = Location(spark, folder).uri()
-    placed = archive.select(
-        F.concat_ws("/", *([] if below is None else [below]), "snapshot_date", "dataset").alias("subfolder"),
-        "received_at",
-        "file_name",
-        "content",
-    )
-    written = placed.mapInArrow(lambda batches: _write_files(root, batches), "files bigint")
-    written.write.format("noop").mode("append").save()
+    levels = [F.lit(Location(spark, folder).qualified()), *([] if below is None else [below])]
+    placed = archive.withColumn("folder", F.concat_ws("/", *levels, "snapshot_date", "dataset"))
+    placed.mapInArrow(_write_files, "files bigint").write.format("noop").mode("append").save()
     return folder
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = FileSystem.from_uri(root)
+def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for subfolder in batch["subfolder"].unique().to_pylist():
-            files.create_dir(posixpath.join(base, subfolder))
+        folders = {folder: locate(folder) for folder in batch["folder"].unique().to_pylist()}
+        for files, folder in folders.values():
+            files.create_dir(folder)
         for file in batch.to_pylist():
+            files, folder = folders[file["folder"]]
             name = f"{file['received_at']:%Y%m%dT%H%M%S.%f}_{quote(file['file_name'], safe='')}"
-            path = posixpath.join(base, file["subfolder"], name)
-            with files.open_output_stream(path, compression=None) as stream:
+            with files.open_output_stream(posixpath.join(folder, name), compression=None) as stream:
                 stream.write(file["content"])
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def _describe(files: DataFrame, is_large: Column) -> DataFrame:
     name, dataset, day = (F.split_part("path", F.lit("/"), F.lit(-level)) for level in (1, 2, 3))
-    stamped = name.rlike(_STAMPED_NAME)
-    stamp, encoded_name = (F.regexp_extract(name, _STAMPED_NAME, group) for group in (1, 2))
+    stamp, encoded_name = (
+        F.when(name.rlike(_STAMPED_NAME), F.regexp_extract(name, _STAMPED_NAME, group)) for group in (1, 2)
+    )
     modified = F.expr("timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ'1970-01-01')")
     return files.select(
-        F.coalesce(F.when(stamped, F.try_url_decode(encoded_name)), name).alias("file_name"),
+        F.coalesce(F.try_url_decode(encoded_name), name).alias("file_name"),
         dataset.alias("dataset"),
         day.try_cast("date").alias("snapshot_date"),
-        F.when(stamped, F.to_timestamp_ntz(stamp, F.lit(_STAMP_FORMAT))).otherwise(modified).alias("received_at"),
+        F.coalesce(F.to_timestamp_ntz(stamp, F.lit(_STAMP_FORMAT)), modified).alias("received_at"),
         "content",
+        "path",
+        "length",
+        is_large.alias("is_large"),
     )

@@ -80,5 +80,5 @@ class Lookups:
     def _for_joins(self, table: str) -> DataFrame:
         """Broadcast a lookup whose files are small; a larger one is joined by shuffle like any table."""
         rows = read_input(self.spark, self.folder, table)
-        small = Location(self.spark, input_path(self.folder, table)).size() <= BROADCAST_LIMIT_BYTES
+        small = Location(self.spark, self.folder).size(f"{table}.parquet") <= BROADCAST_LIMIT_BYTES
         return F.broadcast(rows) if small else rows

@@ -19,17 +19,19 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute form, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def size(self, pattern: str) -> int | None:
+        """Bytes in and below the children that match a glob pattern; ``None`` if there are none."""
+        matches = self._matches(pattern)
+        sizes = [self._files.getContentSummary(status.getPath()).getLength() for status in matches]
+        return sum(sizes) if sizes else None
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the children that match a glob pattern."""
@@ -40,6 +42,11 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """Qualified paths of the files without any bytes that match a glob pattern."""
+        empty = (status for status in self._matches(pattern) if not status.getLen() and status.isFile())
+        return [status.getPath().toString() for status in empty]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.functions.dates import wall_clock
 from caremart.operators.grouping import aggregate_text
+from caremart.operators.joins import join_summary
 from caremart.operators.quarantine import passed
 from caremart.operators.scd import final_states
 from caremart.plans import counties, hospitals
@@ -22,8 +23,9 @@ from caremart.plans.hospitals import SCRUB_COLUMNS, HospitalRules
 from caremart.schemas import COUNTY_COLUMNS, HOSPITAL_COLUMNS, MEASURES, text_columns
 from caremart.session import cached, run_together
 from caremart.sources.csv_files import COUNTY_CSV, HOSPITAL_CSV, HeaderMap, parse_files
-from caremart.sources.feed_folder import watch_feed_folder
+from caremart.sources.feed_folder import empty_files, watch_feed_folder
 from caremart.sources.inputs import Lookups, deliveries_in
+from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.streaming.sinks import Batch, for_each_batch
 from caremart.warehouse.audit import Load, utc_now
@@ -68,8 +70,11 @@ class StreamingLoads:
         header_map = HeaderMap(self.lookups.header_map)
 
         def write(batch: Batch) -> None:
+            logged = self.warehouse.log.read().selectExpr("snapshot_date", "source_file AS file_name")
+            newly_empty = empty_files(self.spark, feed_folder).join(logged, logged.columns, "left_anti")
+            files = batch.rows.unionByName(newly_empty)
             register, figures = (
-                parse_files(batch.rows.where(F.col("dataset") == csv.dataset), csv, header_map)
+                parse_files(files.where(F.col("dataset") == csv.dataset), csv, header_map)
                 for csv in (HOSPITAL_CSV, COUNTY_CSV)
             )
             with cached(register), cached(figures), Load(self.warehouse, deliveries=[]) as load:
@@ -89,8 +94,7 @@ class StreamingLoads:
         def write(batch: Batch) -> None:
             arrived = batch.rows.groupBy(*FIGURE_KEY).agg(F.min("insert_timestamp").alias("first_landed"))
             stored = self.distinct_figures.read(deliveries_in(batch.rows))
-            same = [arrived[name].eqNullSafe(stored[name]) for name in FIGURE_KEY]
-            batch.append(self.distinct_figures, arrived.join(stored, same, "left_anti"))
+            batch.append(self.distinct_figures, join_summary(arrived, stored, FIGURE_KEY, "left_anti"))
 
         return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "drop_resent_figures", write)
 
@@ -120,7 +124,7 @@ class StreamingLoads:
 
         def write(batch: Batch) -> None:
             with Load(self.warehouse, self._assemble(batch)) as load:
-                touched = batch.rows.select("fips_code").distinct()
+                touched = materialize(batch.rows.select("fips_code").distinct())
                 wide = self.assembled_counties.read().join(touched, "fips_code", "left_semi")
                 clean = passed(counties.judge_counties(wide, self.lookups.state_map))
                 rebuilt = counties.merge_counties(None, clean, self.warehouse.thresholds)
@@ -130,18 +134,19 @@ class StreamingLoads:
 
     def merge_hospitals(self, feed: DataFrame) -> DataStreamWriter:
         """Keep the hospital dimension equal to a load of all rows so far; a batch rebuilds its own ones."""
-        dimension = self.warehouse.hospital_dim
+        dimension, rules = self.warehouse.hospital_dim, HospitalRules.from_lookups(self.lookups)
 
         def write(batch: Batch) -> None:
-            days = _fold(batch, self.latest_hospitals, batch.rows, hospitals.latest_per_delivery)
+            clean = hospitals.clean_hospitals(batch.rows, rules).select(*LATEST_HOSPITALS)
+            days = _fold(batch, self.latest_hospitals, clean, hospitals.latest_per_delivery)
             with Load(self.warehouse, days) as load:
-                touched = batch.rows.select("facility_id").distinct()
+                touched = materialize(batch.rows.select("facility_id").distinct())
                 delivered = self.latest_hospitals.read().join(touched, "facility_id", "left_semi")
-                rebuilt = final_states(hospitals.hospital_history(None, delivered), "facility_id")
+                rebuilt = final_states(hospitals.hospital_history(None, delivered))
                 restate(load, dimension, touched, rebuilt, ["facility_id"])
 
-        clean = hospitals.clean_hospitals(feed, HospitalRules.from_lookups(self.lookups))
-        return self._writer(clean.select(*LATEST_HOSPITALS), "merge_hospitals", write)
+        register = feed.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS)
+        return self._writer(register, "merge_hospitals", write)
 
     def _assemble(self, batch: Batch) -> list[date]:
         landed = (

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.functions.dates import as_utc_instant, utc_date
+from caremart.operators.joins import join_summary
 from caremart.plans.hospitals import HospitalRules, judge_hospitals
 from caremart.schemas import MEASURE_ATTRIBUTES
+from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.streaming.sinks import Batch, for_each_batch
 
@@ -63,9 +65,9 @@ def store_reject_rates(rates: DataFrame, table: Table, checkpoint: str) -> DataS
     """Upsert the windows that each batch changes, so that alerts need not wait for a window to close."""
 
     def write(batch: Batch) -> None:
-        stored = table.read()
-        same = [stored[name].eqNullSafe(batch.rows[name]) for name in ("window_start", "state_code")]
-        batch.replace(table, stored.join(batch.rows, same, "left_anti").unionByName(batch.rows))
+        stored, changed = table.read(), materialize(batch.rows)
+        unchanged = join_summary(stored, changed, ["window_start", "state_code"], "left_anti")
+        batch.replace(table, unchanged.unionByName(changed))
 
     return for_each_batch(rates, checkpoint, write).outputMode("update")
 

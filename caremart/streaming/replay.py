@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.functions.dates import wall_clock
+from caremart.session import STREAM_SETTINGS, session_settings
 from caremart.sources.feed_folder import unpack_archive
 from caremart.sources.locations import Location
 from caremart.sources.scratch import scratch_folder
@@ -37,10 +38,10 @@ class Replay:
         return self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
     def folder_of(self, archive: DataFrame) -> str:
-        """A feed folder in which the archived CSV files will arrive."""
+        """A pattern for the feed folders, one per wave, in which the archived CSV files will arrive."""
         held, inbox = self._new_inbox()
         unpack_archive(archive, held, below=F.concat(F.lit("wave="), self._wave))
-        return inbox
+        return f"{inbox}/*"
 
     def run(self, build: Callable[[], DataStreamWriter]) -> None:
         """For each wave, build the stream anew, let it resume from its checkpoint and work the wave off."""
@@ -49,7 +50,8 @@ class Replay:
                 held = folder / f"held/wave={wave}"
                 if held.exists():
                     held.move_to(folder / f"inbox/wave-{wave}")
-            build().trigger(availableNow=True).start().awaitTermination()
+            with session_settings(self.spark, STREAM_SETTINGS):
+                build().trigger(availableNow=True).start().awaitTermination()
 
     def _new_inbox(self) -> tuple[str, str]:
         folder = Location(self.spark, scratch_folder(self.spark, "replay"))

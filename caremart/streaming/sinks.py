@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.session import cached
 from caremart.sources.scratch import scratch_scope
 from caremart.sources.table import Marks, Table
 
@@ -44,12 +43,12 @@ class Batch:
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, write: Callable[[Batch], object]) -> DataStreamWriter:
-    """A writer that passes each batch, cached, to ``write``. The caller picks a trigger and starts it."""
+    """A writer that passes each batch to ``write``. The caller picks a trigger and starts it."""
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a new checkpoint's batch 0 is not mistaken for an old one.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(), cached(rows):
+        with scratch_scope():
             write(Batch(rows, f"stream {stream_id}", number))
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

@@ -59,7 +59,7 @@ def merge_hospital_dim(load: Load, clean: DataFrame) -> None:
 
     def roster(stored: DataFrame, days: Sequence[date]) -> DataFrame:
         history = hospital_history(stored, latest_per_delivery(of_deliveries(clean, days)))
-        return carry_forward(history, "facility_id", days, DELIVERED_COLUMNS)
+        return carry_forward(history, days, DELIVERED_COLUMNS)
 
     with load.step("hospital_scd3", warehouse.hospital_dim, "scd3") as step:
         tally = _merge_through_roster(load, warehouse.hospital_dim, warehouse.hospital_roster, roster)
@@ -74,7 +74,7 @@ def merge_state_dim(load: Load, clean_counties: DataFrame, lookups: Lookups) ->
     def roster(stored: DataFrame, days: Sequence[date]) -> DataFrame:
         seen = of_deliveries(clean_counties, days)
         history = state_history(stored, seen, lookups.state_map, lookups.state_population)
-        return carry_forward(history, "state_code", days)
+        return carry_forward(history, days)
 
     with load.step("state_scd1", warehouse.state_dim, "scd1") as step:
         tally = _merge_through_roster(load, warehouse.state_dim, warehouse.state_roster, roster)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import date_key, date_literal
-from caremart.operators.constraints import require_keys
+from caremart.operators.constraints import Constraints, enforce
 from caremart.plans.calendar import dates_of_keys, require_dates
 from caremart.plans.facts import hospital_access, state_access, state_access_by_group
-from caremart.session import cached
+from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.warehouse.audit import Load, Step, Tally
 from caremart.warehouse.layout import Dimension, Warehouse
@@ -40,7 +40,8 @@ def snapshot_state_wording_fact(warehouse: Warehouse, *date_keys: int) -> None:
         load.step("state_ownership_fact_raw", fact, "I") as step,
     ):
         rows = state_access(_hospitals(load), _states(load), "hospital_ownership")
-        _replace_snapshots(load, step, fact, _with_keys(rows, state_code=warehouse.state_dim), date_keys)
+        rows = _with_keys(rows, state_code=warehouse.state_dim)
+        _replace_snapshots(load, step, fact, rows, date_keys, grain=["state_dim_id", "hospital_ownership"])
 
 
 def load_hospital_fact(load: Load) -> None:
@@ -54,9 +55,7 @@ def load_hospital_fact(load: Load) -> None:
         rows = hospital_access(_hospitals(load), versions, days, warehouse.thresholds, keep=["county_dim_id"])
         rows = _with_keys(rows, facility_id=warehouse.hospital_dim, hospital_type=warehouse.type_dim)
         rows = rows.withColumn("fact_insert_date_dim_id", F.lit(keys[load.now.date()]))
-        with cached(rows.select("snapshot_date", *fact.schema)) as rows:
-            require_keys(rows, ["date_dim_id", "hospital_dim_id"], hospital_fact_members(warehouse))
-            _replace_snapshots(load, step, fact, rows, [keys[day] for day in days])
+        _replace_snapshots(load, step, fact, rows, [keys[day] for day in days], grain=["hospital_dim_id"])
 
 
 def load_state_fact(load: Load) -> None:
@@ -67,10 +66,8 @@ def load_state_fact(load: Load) -> None:
         keys = require_dates(warehouse.date_dim.read(), load.deliveries)
         rows = state_access_by_group(_hospitals(load), _states(load))
         rows = _with_keys(rows, state_code=warehouse.state_dim, ownership_group=warehouse.ownership_dim)
-        members = state_fact_members(warehouse)
-        with cached(rows.select("snapshot_date", *fact.schema)) as rows:
-            require_keys(rows, list(members), members)
-            _replace_snapshots(load, step, fact, rows, list(keys.values()))
+        grain = ["state_dim_id", "hospital_ownership_dim_id"]
+        _replace_snapshots(load, step, fact, rows, list(keys.values()), grain)
 
 
 def snapshot_totals(warehouse: Warehouse) -> DataFrame:
@@ -134,7 +131,13 @@ def _with_keys(rows: DataFrame, **dimensions: Dimension) -> DataFrame:
     return rows.withColumn("date_dim_id", date_key(F.col("snapshot_date")))
 
 
-def _replace_snapshots(load: Load, step: Step, fact: Table, rows: DataFrame, date_keys: Sequence[int]) -> None:
+def _replace_snapshots(
+    load: Load, step: Step, fact: Table, rows: DataFrame, date_keys: Sequence[int], grain: Sequence[str]
+) -> None:
+    """Check that every foreign key found its member and that the primary key is unique; then write."""
+    foreign_keys = [name for name in fact.schema if name.endswith("_dim_id")]
+    rows = materialize(rows.select("snapshot_date", *fact.schema))
+    enforce(rows, Constraints(not_null=foreign_keys, unique=["date_dim_id", *grain]))
     tally = Tally(load.deliveries)
     fact.replace(tally.watch(rows), date_keys)
     step.log("I", "success", tally["rows"], "snapshot rows stored")

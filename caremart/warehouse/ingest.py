@@ -17,6 +17,7 @@ from caremart.sources.csv_files import (
     parse_files,
 )
 from caremart.sources.feed_folder import read_feed_folder
+from caremart.sources.scratch import materialize_counted
 from caremart.sources.table import Marks
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
@@ -62,8 +63,8 @@ def landed_rows(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
 
 def log_files(load: Load, parsed: Sequence[DataFrame], marks: Marks | None = None) -> None:
     """Append one event per file to the log: its record count, or why it failed."""
-    outcomes = reduce(DataFrame.union, map(file_outcomes, parsed))
-    load.log_all(_file_events(outcomes, load.warehouse, load.clock), outcomes.count(), marks)
+    outcomes, count = materialize_counted(reduce(DataFrame.union, map(file_outcomes, parsed)))
+    load.log_all(_file_events(outcomes, load.warehouse, load.clock), count, marks)
 
 
 def _file_events(outcomes: DataFrame, warehouse: Warehouse, clock: Column) -> DataFrame:

@@ -59,9 +59,11 @@ class Loader:
                 raise ValueError(f"{snapshot_date} has been loaded and is no longer the latest delivery")
             load_files(load, feed_folder, HeaderMap(self.lookups.header_map))
             hospitals, counties = warehouse.hospital_staging.read(), warehouse.county_dock.read(days)
-            self._stage(load, hospitals, counties)
-            run_together(load.spark, lambda: self._merge(load), lambda: staging.mark_dock_processed(load))
-            self._snapshot(load)
+            self.stage(load, hospitals, counties)
+            run_together(
+                load.spark, lambda: self.merge_dimensions(load), lambda: staging.mark_dock_processed(load)
+            )
+            self.load_facts(load)
             self._note_finished(load, *Stage)
 
     def backfill(
@@ -79,11 +81,11 @@ class Loader:
         deliveries = deliveries_in(hospital_feed, county_dock)
         if unstaged := [day for day in deliveries if (day, Stage.STAGING) not in finished]:
             with Load(self.warehouse, unstaged, self.now) as load:
-                self._stage(load, hospital_feed, county_dock)
+                self.stage(load, hospital_feed, county_dock)
                 self._note_finished(load, Stage.STAGING)
         for day in deliveries:
             with Load(self.warehouse, [day], self.now) as load:
-                for stage, work in ((Stage.DIMENSIONS, self._merge), (Stage.FACTS, self._snapshot)):
+                for stage, work in ((Stage.DIMENSIONS, self.merge_dimensions), (Stage.FACTS, self.load_facts)):
                     if (day, stage) in finished:
                         continue
                     with load.step(f"backfill_{stage}", self.warehouse.progress, "I"):
@@ -98,16 +100,17 @@ class Loader:
         days = [day for day in deliveries_in(hospital_feed, county_dock) if (day, Stage.FACTS) not in finished]
         if days:
             with Load(self.warehouse, days, self.now) as load:
-                self._stage(load, hospital_feed, county_dock)
-                self._merge(load)
-                self._snapshot(load)
+                self.stage(load, hospital_feed, county_dock)
+                self.merge_dimensions(load)
+                self.load_facts(load)
                 self._note_finished(load, *Stage)
 
     def finished_stages(self) -> set[tuple[date, Stage]]:
         """What the progress table shows as done."""
         return {(row.snapshot_date, Stage(row.stage)) for row in self.warehouse.progress.read().collect()}
 
-    def _stage(self, load: Load, hospital_feed: DataFrame, county_dock: DataFrame) -> None:
+    def stage(self, load: Load, hospital_feed: DataFrame, county_dock: DataFrame) -> None:
+        """Scrub the feeds' rows of the load's deliveries into clean staging and the infirmaries."""
         hospitals, counties = (of_deliveries(feed, load.deliveries) for feed in (hospital_feed, county_dock))
 
         def stage_counties() -> None:
@@ -125,7 +128,8 @@ class Loader:
             cover_dates,
         )
 
-    def _merge(self, load: Load) -> None:
+    def merge_dimensions(self, load: Load) -> None:
+        """Merge the load's deliveries from clean staging into all dimensions."""
         hospitals = self.warehouse.hospital_clean.read(load.deliveries)
         counties = self.warehouse.county_clean.read(load.deliveries)
         run_together(
@@ -137,7 +141,8 @@ class Loader:
             lambda: dimensions.add_ownership_groups(load, hospitals, self.lookups.ownership_map),
         )
 
-    def _snapshot(self, load: Load) -> None:
+    def load_facts(self, load: Load) -> None:
+        """Replace the snapshots of the load's dates in both facts."""
         dimensions.extend_calendar(load, [load.now.year])
         run_together(load.spark, lambda: facts.load_hospital_fact(load), lambda: facts.load_state_fact(load))
 
