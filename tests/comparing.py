@@ -27,12 +27,20 @@ def defined_rows(data_dir: str, name: str) -> list[dict]:
     return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False) -> None:
     """The same column names, types and rows as the statement gives."""
     expected = connect(data_dir).execute(sql)
     types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
-    assert_same_rows(result.collect(), expected.fetchall())
+    rows = expected.fetchall()
+    assert rows or may_be_empty, "the input does not exercise this query"
+    assert_same_rows(result.collect(), rows)
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of some columns or SQL expressions, sorted."""
+    shown = rows.selectExpr(*(f"{column} AS value_{index}" for index, column in enumerate(columns)))
+    return [tuple(row) for row in shown.orderBy(*shown.columns).collect()]
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
