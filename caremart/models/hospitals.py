@@ -12,7 +12,6 @@ from caremart.functions.dates import date_literal, next_among, position_among
 from caremart.functions.numbers import clamp
 from caremart.models.features import feature_array, one_hot, with_linear_prediction, with_missing_marker
 from caremart.models.fixed_effects import with_additive_fit
-from caremart.plans.facts import latest_snapshot
 from caremart.plans.hospitals import HospitalRules, clean_hospitals, latest_per_delivery
 from caremart.plans.star import FeedStar, Star
 from caremart.reports.scorecard import measure_count
@@ -42,7 +41,7 @@ def hospital_exit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_ratings(star: Star) -> DataFrame:
     """The least-squares fit of the latest snapshot's ratings by county, ownership group and type."""
     key, factors = ["snapshot_date", "facility_id"], ["ownership_group", "hospital_type"]
-    latest = latest_snapshot(star.hospital_fact().select(*key, "fips_code", "hospital_type"))
+    latest = star.latest_hospital_fact()
     rated = star.delivered_hospitals.where(_stars().isNotNull()).drop("hospital_type")
     rows = latest.join(rated, key).select("facility_id", "fips_code", *factors, "overall_rating")
     return with_additive_fit(rows, "overall_rating", "fips_code", factors, "expected_rating")

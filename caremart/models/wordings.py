@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caremart.operators.edit_distance import near_texts
+from caremart.operators.grouping import greatest_per_key
 from caremart.operators.similarity import trigrams
 from caremart.plans.queries import ownership_classification
 from caremart.sources.scratch import materialize
@@ -14,38 +16,62 @@ def ownership_group_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def suggest_groups(classified: DataFrame) -> DataFrame:
-    """Let the character trigrams of an unmatched wording vote for the groups whose wordings have them.
+    """Learn from the wordings that match a rule, and suggest a group for the others.
 
-    A trigram divides its vote by how common it is within each group, so small groups are heard, and
-    the shares are squared, so telling trigrams outweigh those that many groups have. ``confidence`` is
-    the winner's part of all possible votes: a wording made of unknown trigrams gets little.
+    A wording within two edits of known ones takes the group of the nearest. Any other is decided by
+    the votes of its character trigrams, which say less and so give a lower ``confidence``.
     """
-    wordings = materialize(classified.where("ownership_group IS NOT NULL"))
-    # Three spaces of padding give every wording a trigram in common with every group.
-    padded = F.concat(F.lit("   "), F.lower("hospital_ownership"), F.lit("  "))
-    grams = wordings.withColumn("grams", trigrams(padded)).withColumn("gram", F.explode("grams"))
-    matched = F.col("rules_matched") > 0
+    wordings = materialize(
+        classified.where("ownership_group IS NOT NULL").withColumn("text", F.lower("hospital_ownership"))
+    )
+    unmatched = wordings.where("rules_matched = 0")
+    known = (
+        wordings.where("rules_matched > 0")
+        .groupBy("text", F.col("ownership_group").alias("suggested_group"))
+        .agg(F.sum("row_count").alias("support"))
+    )
+    texts = unmatched.select("text").distinct()
+    candidates = _by_nearest_wording(texts, known).unionByName(_by_trigram_votes(texts, known))
+    best = greatest_per_key(candidates, ["text"], ["is_typo", "confidence", "support"])
+    return unmatched.join(best, "text", "left").select(
+        "hospital_ownership", "row_count", "suggested_group", "confidence"
+    )
+
+
+def _by_nearest_wording(texts: DataFrame, known: DataFrame) -> DataFrame:
+    near = near_texts(texts.withColumn("block", F.lit(0)), known.withColumn("block", F.lit(0)))
+    return near.join(known.withColumnRenamed("text", "known_text"), "known_text").selectExpr(
+        "text",
+        "suggested_group",
+        "true AS is_typo",
+        "1 - edit_distance / greatest(length(text), length(known_text)) AS confidence",
+        "support",
+    )
 
-    group_sizes = wordings.where(matched).groupBy("ownership_group").agg(F.count("*").alias("wordings"))
-    prevalence = F.col("count") / F.col("wordings")
+
+def _by_trigram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """A trigram divides its vote by how common it is within each group, so small groups are heard.
+
+    The shares are squared, so telling trigrams outweigh those that many groups have.
+    """
+    group_sizes = known.groupBy("suggested_group").agg(F.count("*").alias("support"))
+    prevalence = F.col("count") / F.col("support")
     votes = (
-        grams.where(matched)
-        .groupBy("gram", "ownership_group")
+        _by_trigram(known)
+        .groupBy("gram", "suggested_group")
         .count()
-        .join(group_sizes, "ownership_group")
-        .select(
-            "gram",
-            F.col("ownership_group").alias("suggested_group"),
-            ((prevalence / F.sum(prevalence).over(Window.partitionBy("gram"))) ** 2).alias("vote"),
-        )
+        .join(group_sizes, "suggested_group")
+        .withColumn("vote", (prevalence / F.sum(prevalence).over(Window.partitionBy("gram"))) ** 2)
     )
-    wording = ["hospital_ownership", "row_count"]
     return (
-        grams.where(~matched)
-        .join(votes, "gram", "left")
-        .groupBy(*wording, "suggested_group")
+        _by_trigram(texts)
+        .join(votes, "gram")
+        .groupBy("text", "suggested_group", "support", F.lit(False).alias("is_typo"))
         .agg(F.round(F.sum(F.col("vote") / F.size("grams")), 6).alias("confidence"))
-        .groupBy(*wording)
-        .agg(F.max(F.struct("confidence", "suggested_group")).alias("best"))
-        .select(*wording, "best.suggested_group", "best.confidence")
     )
+
+
+def _by_trigram(texts: DataFrame) -> DataFrame:
+    # Three spaces of padding give every wording a trigram in common with every group.
+    padded = F.concat(F.lit("   "), "text", F.lit("  "))
+    return texts.withColumn("grams", trigrams(padded)).withColumn("gram", F.explode("grams"))

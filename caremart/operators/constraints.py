@@ -35,7 +35,8 @@ def audit_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
     counters = {rule: f"_broken_{index}" for index, rule in enumerate(broken)}
 
     per_key = rows.groupBy(*constraints.unique).agg(
-        F.count("*").alias("_rows"), *(F.count_if(broken[rule]).alias(name) for rule, name in counters.items())
+        F.count("*").alias("_rows"),
+        *(F.count_if(broken[rule]).alias(name) for rule, name in counters.items()),
     )
     violations = {rule: F.sum(name) for rule, name in counters.items()}
     if constraints.unique:
@@ -44,7 +45,9 @@ def audit_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
     findings = (
         F.struct(
-            F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.zeroifnull(count).alias("violations")
+            F.lit(name).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.zeroifnull(count).alias("violations"),
         )
         for (name, rule), count in violations.items()
     )
@@ -61,7 +64,9 @@ def audit_foreign_keys(fact: DataFrame, members: Mapping[str, DataFrame]) -> Dat
     """
     pairs = ", ".join(f"'{name}', CAST(`{name}` AS BIGINT)" for name in members)
     names = ", ".join(f"'{name}'" for name in members)
-    uses = fact.selectExpr(f"stack({len(members)}, {pairs}) AS (key_column, key)", "1 AS uses", "0 AS members")
+    uses = fact.selectExpr(
+        f"stack({len(members)}, {pairs}) AS (key_column, key)", "1 AS uses", "0 AS members"
+    )
     offers = [keys.toDF("key").selectExpr(f"'{name}'", "key", "0", "1") for name, keys in members.items()]
     always_listed = fact.sparkSession.sql(f"SELECT explode(array({names})), NULL, 0, 0")
 

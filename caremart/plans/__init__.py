@@ -1 +1 @@
-"""The warehouse's rules as lazy DataFrame plans. Nothing here writes a table or reads a clock."""
+"""The warehouse's rules as DataFrame plans. Nothing here touches a stored warehouse or reads a clock."""

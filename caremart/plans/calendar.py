@@ -55,7 +55,8 @@ def require_dates(date_dim: DataFrame, days: Iterable[date]) -> dict[date, int]:
 def dates_of_keys(date_dim: DataFrame, keys: Iterable[int]) -> list[date]:
     """The days with these keys, oldest first. Raises ``UnknownDate`` for keys that the dimension lacks."""
     wanted = set(keys)
-    days = dict(date_dim.where(F.col("date_dim_id").isin(wanted)).select("date_dim_id", "full_date").collect())
+    found = date_dim.where(F.col("date_dim_id").isin(wanted))
+    days = dict(found.select("date_dim_id", "full_date").collect())
     if missing := sorted(wanted - days.keys()):
         raise UnknownDate(f"not in the date dimension: {', '.join(map(str, missing))}")
     return sorted(days.values())
@@ -64,7 +65,10 @@ def dates_of_keys(date_dim: DataFrame, keys: Iterable[int]) -> list[date]:
 def with_date_role(rows: DataFrame, day: str, date_dim: DataFrame, role: str, key_as: str) -> DataFrame:
     """Add a date column's key, ``<role>_year`` and ``<role>_quarter``. An unknown date fails the job."""
     played = date_dim.selectExpr(
-        f"full_date AS {day}", f"date_dim_id AS {key_as}", f"year AS {role}_year", f"quarter AS {role}_quarter"
+        f"full_date AS {day}",
+        f"date_dim_id AS {key_as}",
+        f"year AS {role}_year",
+        f"quarter AS {role}_quarter",
     )
     return rows.join(played, day, "left").withColumn(key_as, F.coalesce(key_as, _fail_on(day)))
 

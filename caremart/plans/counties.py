@@ -15,7 +15,8 @@ from caremart.schemas import MEASURE_ATTRIBUTES, MEASURE_TYPES, MEASURES, PLACE_
 
 PLACE_KEY = ("snapshot_date", *PLACE_COLUMNS)
 WIDE_COLUMNS = (*PLACE_KEY, *MEASURES)
-VERSION_COLUMNS = (*PLACE_COLUMNS, *MEASURES, "record_hash", "scd2_start_date", "scd2_end_date", "current_flag")
+VALIDITY_COLUMNS = ("scd2_start_date", "scd2_end_date", "current_flag")
+VERSION_COLUMNS = (*PLACE_COLUMNS, *MEASURES, "record_hash", *VALIDITY_COLUMNS)
 
 # Reasons for quarantine, in order of precedence.
 NOT_NUMERIC = "non-numeric value found in one or more numeric fields"
@@ -30,7 +31,7 @@ def figure_for(measure: str) -> Column:
 
 
 def pivot_counties(dock: DataFrame, *further: Column) -> DataFrame:
-    """One wide row per place and delivery, with the count of its ``dock_rows`` and any ``further`` aggregates.
+    """One wide row per place and delivery, with its count of ``dock_rows`` and ``further`` aggregates.
 
     Figures stay text. Of conflicting ones the greatest text wins, so the outcome does not depend on
     the order of arrival.
@@ -68,13 +69,13 @@ def judge_counties(wide: DataFrame, state_map: DataFrame) -> DataFrame:
         .when(~reduce(and_, (number.isNotNull() for number in typed)), OUT_OF_RANGE)
     )
     judged = with_state_known(wide, state_map).select(*wide.columns, reason.alias("reason"))
-    return judged.withColumn("record_hash", F.when(F.col("reason").isNull(), record_hash("fips_code", *typed)))
+    return judged.withColumn("record_hash", F.when(F.isnull("reason"), record_hash("fips_code", *typed)))
 
 
 def judge_counties_leniently(wide: DataFrame) -> DataFrame:
     """The lenient scrub: only junk is rejected, and the hash is taken of the figures as written."""
     judged = wide.withColumn("reason", F.when(has_bad_number(missing_is_bad=False), NOT_NUMERIC))
-    return judged.withColumn("record_hash", F.when(F.col("reason").isNull(), record_hash(*MEASURES)))
+    return judged.withColumn("record_hash", F.when(F.isnull("reason"), record_hash(*MEASURES)))
 
 
 def clean_counties(dock: DataFrame, state_map: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from caremart.operators.grouping import aggregate_text
 from caremart.operators.joins import join_summary
 from caremart.operators.scd import versions_on
 from caremart.plans.members import UNKNOWN_OWNERSHIP
-from caremart.sources.scratch import materialize
 
 HOSPITAL_MEASURES = {
     "risk_access_index": "decimal(6,2)",
@@ -93,12 +92,6 @@ def hospital_access(
     )
 
 
-def latest_snapshot(fact: DataFrame) -> DataFrame:
-    """The rows of a fact's most recent ``snapshot_date``."""
-    stored = materialize(fact)
-    return stored.where(F.col("snapshot_date") == stored.select(F.max("snapshot_date")).scalar())
-
-
 def state_access(hospital_roster: DataFrame, state_roster: DataFrame, by: str) -> DataFrame:
     """Hospitals and services per 100,000 residents, per day, state and value of ``by``.
 
@@ -113,24 +106,21 @@ def state_access(hospital_roster: DataFrame, state_roster: DataFrame, by: str) -
         F.sum("overall_rating_2025").alias("stars"),
         F.count("overall_rating_2025").alias("rated"),
     )
-    rates = {
+    counts = {
         "hospitals_per_100k": "hospital_count",
         "safe_birthing_places_per_100k": "birthing",
         "emergency_hospital_access_per_100k": "emergency",
     }
-    population = F.col("population")
+    rates = (
+        per_100k(F.col(count), F.col("population"), STATE_MEASURES[rate]).alias(rate)
+        for rate, count in counts.items()
+    )
+    rating = rounded_ratio(F.col("stars"), F.col("rated"), "decimal(10,2)").alias("average_hospital_rating")
     return (
-        state_roster.select(*key, population)
+        state_roster.select(*key, "population")
         .join(counted, key, "left")
-        .fillna(0, subset=list(rates.values()))
-        .select(
-            *key,
-            by,
-            "hospital_count",
-            *(per_100k(F.col(count), population, "decimal(10,2)").alias(name) for name, count in rates.items()),
-            rounded_ratio(F.col("stars"), F.col("rated"), "decimal(10,2)").alias("average_hospital_rating"),
-            population,
-        )
+        .fillna(0, subset=list(counts.values()))
+        .select(*key, by, "hospital_count", *rates, rating, "population")
     )
 
 

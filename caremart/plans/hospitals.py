@@ -84,7 +84,8 @@ def type_rules(lookups: Lookups) -> TextRules:
 def with_flag(rows: DataFrame, answer: str, flag_map: DataFrame, flag: str) -> DataFrame:
     """Add the 1 or 0 that the map gives for exactly this answer; null if it gives neither."""
     usable = flag_map.where("standardized_flag IN (0, 1)")
-    return rows.join(usable.selectExpr(f"source_value AS {answer}", f"standardized_flag AS {flag}"), answer, "left")
+    flags = usable.selectExpr(f"source_value AS {answer}", f"standardized_flag AS {flag}")
+    return rows.join(flags, answer, "left")
 
 
 def emergency_problem() -> Column:
@@ -100,10 +101,10 @@ def birthing_problem() -> Column:
 
 def judge_hospitals(feed: DataFrame, rules: HospitalRules) -> DataFrame:
     """Add both service flags and, to rejects, the first ``reason`` that applies. Works on streams too."""
-    flagged = with_flag(feed, "emergency_services", rules.emergency_map, "emergency_flag")
-    flagged = with_flag(flagged, "birthing_friendly_designation", rules.birthing_map, "birthing_friendly_flag")
+    rows = with_flag(feed, "emergency_services", rules.emergency_map, "emergency_flag")
+    rows = with_flag(rows, "birthing_friendly_designation", rules.birthing_map, "birthing_friendly_flag")
     reason = F.coalesce(zip_problem(F.col("zip_code")), emergency_problem(), birthing_problem())
-    return flagged.select(*feed.columns, "emergency_flag", "birthing_friendly_flag", reason.alias("reason"))
+    return rows.select(*feed.columns, "emergency_flag", "birthing_friendly_flag", reason.alias("reason"))
 
 
 def standardize_hospitals(judged: DataFrame, rules: HospitalRules) -> DataFrame:
@@ -126,7 +127,8 @@ def hospital_rejects(judged: DataFrame, created_at: Column) -> DataFrame:
 def with_settled_flags(rejects: DataFrame) -> DataFrame:
     """Show on a reject only the flags whose rules it had passed before it failed."""
     emergency = F.when(F.col("reason") == BIRTHING_UNMAPPED, F.col("emergency_flag"))
-    return rejects.withColumns({"emergency_flag": emergency, "birthing_friendly_flag": F.lit(None).cast("int")})
+    birthing = F.lit(None).cast("int")
+    return rejects.withColumns({"emergency_flag": emergency, "birthing_friendly_flag": birthing})
 
 
 def clean_hospitals(feed: DataFrame, rules: HospitalRules) -> DataFrame:

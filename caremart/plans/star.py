@@ -13,8 +13,8 @@ from caremart.plans.counties import clean_counties, merge_counties, state_histor
 from caremart.plans.facts import hospital_access, state_access_by_group
 from caremart.plans.hospitals import HospitalRules, clean_hospitals, hospital_history, latest_per_delivery
 from caremart.session import run_together
-from caremart.sources.inputs import Lookups, deliveries_in, read_input
-from caremart.sources.scratch import materialize
+from caremart.sources.inputs import Lookups, deliveries_in, of_deliveries, read_input
+from caremart.sources.scratch import materialize, materialize_counted
 
 
 class Star(Protocol):
@@ -31,6 +31,9 @@ class Star(Protocol):
     def hospital_fact(self, *county_columns: str) -> DataFrame:
         """The hospital fact, with the named columns of each row's county version."""
 
+    def latest_hospital_fact(self) -> DataFrame:
+        """The most recent snapshot of the hospital fact that has any rows."""
+
 
 class FeedStar:
     """A ``Star`` over all deliveries in a folder of input tables, for analysis without a stored warehouse.
@@ -125,4 +128,14 @@ class FeedStar:
 
     def hospital_fact(self, *county_columns: str) -> DataFrame:
         """The hospital fact, with the named columns of each row's county version."""
-        return hospital_access(self.hospital_history, self.county_versions, self.deliveries, keep=county_columns)
+        history, versions = self.hospital_history, self.county_versions
+        return hospital_access(history, versions, self.deliveries, keep=county_columns)
+
+    def latest_hospital_fact(self) -> DataFrame:
+        """The most recent snapshot of the hospital fact that has any rows."""
+        for day in reversed(self.deliveries):
+            delivered = of_deliveries(self.hospital_history, [day])
+            snapshot, rows = materialize_counted(hospital_access(delivered, self.county_versions, [day]))
+            if rows:
+                return snapshot
+        return self.hospital_fact()

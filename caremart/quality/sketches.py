@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.numbers import total
 from caremart.functions.text import as_double
+from caremart.session import shuffle_partitions
 from caremart.sources.inputs import read_input
 
 # 2**14 registers give a standard error of 0.8%.
@@ -25,25 +26,23 @@ def approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The coarser levels are unions of the finest level's sketches, so the feed's rows are not repeated.
     """
-    feed = read_input(spark, data_dir, "hospital_feed")
-    cells = feed.groupBy("state_code", "snapshot_date").agg(
+    feed, key = _scan(spark, data_dir, "hospital_feed"), ["state_code", "snapshot_date"]
+    cells = feed.groupBy(*key).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("facility_id", DISTINCT_SKETCH_BITS).alias("sketch")
     )
-    levels = F.lit(["state_snapshot", "state", "snapshot", "all"])
-    return (
-        cells.cube("state_code", "snapshot_date")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            total("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("facilities"),
-        )
-        .select("level", "state_code", "snapshot_date", "row_count", "facilities")
+    totals = (
+        total("rows").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("facilities"),
     )
+    level = F.get(F.lit(["state_snapshot", "state", "snapshot"]), F.grouping_id().cast("int"))
+    parts = cells.groupingSets([key, key[:1], key[1:]], *key).agg(level.alias("level"), *totals)
+    whole = cells.agg(F.lit("all").alias("level"), *totals)
+    return parts.unionByName(whole, allowMissingColumns=True).select("level", *key, "row_count", "facilities")
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of every county attribute per delivery, as a basis for band thresholds."""
-    dock = read_input(spark, data_dir, "county_dock")
+    dock = _scan(spark, data_dir, "county_dock")
     numbers = dock.select("snapshot_date", "attribute", as_double(F.col("value")).alias("number")).dropna()
     shares = [percentile / 100 for percentile in PERCENTILES]
     summaries = numbers.groupBy("snapshot_date", "attribute").agg(
@@ -58,7 +57,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that dominate a column of the register: hot join keys, placeholders and common wordings."""
-    feed = read_input(spark, data_dir, "hospital_feed")
+    feed = _scan(spark, data_dir, "hospital_feed")
     values = feed.unpivot([], list(DOMINANCE_COLUMNS), "column_name", "value").dropna()
     most_possible = int(1 / DOMINANT_SHARE) + 1
     summaries = values.groupBy("column_name").agg(
@@ -69,3 +68,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", F.inline("top").alias("column_value", "estimated_count"), "non_null_rows"
     )
     return candidates.where(F.col("estimated_count") >= DOMINANT_SHARE * F.col("non_null_rows"))
+
+
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A group's sketches, one from every task, all meet in one place; so keep the tasks few and long."""
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return read_input(spark, data_dir, table).coalesce(tasks)

@@ -11,7 +11,6 @@ from caremart.functions.numbers import per_100k, total, unrounded_mean
 from caremart.operators.ranking import with_position
 from caremart.operators.scd import versions_on
 from caremart.plans.counties import without_state_totals
-from caremart.plans.facts import latest_snapshot
 from caremart.plans.star import Star
 from caremart.reports.risk import scored_counties
 from caremart.sources.inputs import deliveries_in, of_deliveries
@@ -98,7 +97,8 @@ def access_cube(star: Star) -> DataFrame:
         .join(star.regions, "state_code", "left")
     )
     subsets = (kept for size in range(len(axes) + 1) for kept in combinations(axes, size))
-    cube = per_county.groupingSets([["snapshot_date", *kept] for kept in subsets], "snapshot_date", *axes).agg(
+    groupings = [["snapshot_date", *kept] for kept in subsets]
+    cube = per_county.groupingSets(groupings, "snapshot_date", *axes).agg(
         F.grouping_id().cast("int").alias("totalled"),
         F.sum("hospitals").alias("hospitals"),
         F.count_distinct("fips_code").alias("counties"),
@@ -112,14 +112,14 @@ def access_cube(star: Star) -> DataFrame:
 
 def hospital_deserts(star: Star) -> DataFrame:
     """Counties that in the latest snapshot lack a hospital, emergency services or a birthing-friendly one."""
-    latest = latest_snapshot(star.hospital_fact().select("snapshot_date", "facility_id", "fips_code"))
     counts = {
         "hospitals": F.count("*"),
         "emergency_hospitals": F.count_if("emergency_flag_2025"),
         "birthing_hospitals": F.count_if("birthing_friendly_flag_2025"),
     }
     supply = (
-        latest.join(star.hospitals, "facility_id")
+        star.latest_hospital_fact()
+        .join(star.hospitals, "facility_id")
         .groupBy("fips_code")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

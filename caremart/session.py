@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -76,9 +77,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are small but costly, which Spark would merge by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Use all shuffle partitions for small but costly rows, which Spark would merge by their size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def ship_with_tasks(module_name: str) -> None:

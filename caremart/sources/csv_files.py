@@ -99,9 +99,8 @@ def file_records(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
     """One row per record of the files that loaded; short records are padded with nulls."""
     loaded = F.when(F.col("error").isNull(), F.col("_records"))
     records = parsed.select(*FILE_COLUMNS, "_positions", "_width", F.explode(loaded).alias("_record"))
-    fields = records.where("size(_record) <= _width").selectExpr(
-        *FILE_COLUMNS, *(f"get(_record, _positions[{i}] - 1) AS `{name}`" for i, name in enumerate(csv.columns))
-    )
+    picked = (f"get(_record, _positions[{index}] - 1) AS `{name}`" for index, name in enumerate(csv.columns))
+    fields = records.where("size(_record) <= _width").selectExpr(*FILE_COLUMNS, *picked)
     return fields.replace(list(NULL_TOKENS), None, subset=list(csv.columns))
 
 

@@ -46,12 +46,7 @@ class Table:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, of all partitions or only the given ones. Later writes do not show in it."""
         folders = self._latest().folders
-        if partitions is not None:
-            folders = self._within(folders, partitions)
-        if not folders:
-            return local_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema)
+        return self._read(folders if partitions is None else self._within(folders, partitions))
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -65,12 +60,16 @@ class Table:
         """The value last committed under ``name``."""
         return self._latest().marks.get(name, default)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Add rows, and return them as stored."""
         base = self._latest()
-        self._commit(base, base.folders + self._write(rows, base), marks)
+        written = self._write(rows, base)
+        self._commit(base, base.folders + written, marks)
+        return self._read(written)
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None, marks: Marks | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable | None = None, marks: Marks | None = None
+    ) -> None:
         """Replace the whole table, or only the given partitions.
 
         A named partition for which there are no rows ends up empty. The others keep their files.
@@ -93,6 +92,12 @@ class Table:
         stored = [folder for write in table.names("_write=*") for folder in self._folders(write) or [write]]
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema)
+
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
         write = f"_write=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = conform(rows, self.schema).write

@@ -1,8 +1,8 @@
-"""Streams over landing time. The loader stamps it, so it is nearly in order and watermarks bound the state."""
+"""Streams over landing time, which is nearly in order, so that watermarks can bound their state."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +10,7 @@ from caremart.functions.dates import as_utc_instant, utc_date
 from caremart.operators.joins import join_summary
 from caremart.plans.hospitals import HospitalRules, judge_hospitals
 from caremart.schemas import MEASURE_ATTRIBUTES
+from caremart.session import shuffle_partitions
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.streaming.sinks import Batch, for_each_batch
@@ -22,8 +23,7 @@ ALERT_MIN_ROWS = 20
 ALERT_ONE_IN = 10
 
 PAIRING_GAP = timedelta(days=14)
-# Streaming joins cannot split a large partition, so each county's hospitals are spread over this many keys.
-COUNTY_SALTS = 8
+_JOIN_KEY = ("snapshot_date", "state", "county", "salt")
 
 REJECT_RATES = {
     "window_start": "date",
@@ -72,35 +72,49 @@ def store_reject_rates(rates: DataFrame, table: Table, checkpoint: str) -> DataS
     return for_each_batch(rates, checkpoint, write).outputMode("update")
 
 
+def county_salts(register: DataFrame, path: str) -> DataFrame:
+    """Over how many join keys to spread each large county, judging by past register rows.
+
+    A streaming join cannot split a large partition by itself. Only counties with more than half a
+    partition's share of the rows are listed, so there are at most two per shuffle partition. The list
+    must not change under a checkpoint: the first call stores it at ``path`` and later ones read it.
+    """
+    spark = register.sparkSession
+    sizes = register.groupBy(*_place("county_parish")).count()
+    share = F.col("count") / sizes.select(F.sum("count")).scalar()
+    salts = sizes.select("state", "county", F.ceil(2 * shuffle_partitions(spark) * share).alias("salts"))
+    salts.where("salts > 1").write.mode("ignore").parquet(path)
+    return F.broadcast(spark.read.schema(salts.schema).parquet(path))
+
+
 def income_pairs(
-    feed: DataFrame, dock: DataFrame, read_delay: str = READ_DELAY, salts: int = COUNTY_SALTS
+    feed: DataFrame, dock: DataFrame, salts: DataFrame, read_delay: str = READ_DELAY
 ) -> DataFrame:
-    """Register rows with the income rows of their county and delivery that landed within two weeks."""
-    register = _with_event_time(feed, "hospital_at", read_delay).select(
-        "snapshot_date",
-        F.lower("state_code").alias("state"),
-        F.lower("county_parish").alias("county"),
-        F.pmod(F.hash("facility_id", "insert_timestamp"), F.lit(salts)).alias("salt"),
-        "facility_id",
-        F.col("insert_timestamp").alias("hospital_landed"),
-        "hospital_at",
+    """Register rows with the income rows of their county and delivery that landed within two weeks.
+
+    In a county that ``county_salts`` lists, each hospital takes one salt and each income row all of them.
+    """
+    salt_count = F.coalesce("salts", F.lit(1))
+    register = (
+        _with_event_time(feed, "hospital_at", read_delay)
+        .select("*", *_place("county_parish"))
+        .join(salts, ["state", "county"], "left")
+        .withColumn("salt", F.pmod(F.hash("facility_id", "insert_timestamp"), salt_count))
+        .selectExpr(*_JOIN_KEY, "facility_id", "insert_timestamp AS hospital_landed", "hospital_at")
     )
     figures = dock.where(F.col("attribute") == MEASURE_ATTRIBUTES["median_household_income"])
-    incomes = _with_event_time(figures, "income_at", read_delay).select(
-        "snapshot_date",
-        F.lower("state_code").alias("state"),
-        F.lower("county_name").alias("county"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        "fips_code",
-        F.col("value").alias("income_text"),
-        F.col("insert_timestamp").alias("income_landed"),
-        "income_at",
+    incomes = (
+        _with_event_time(figures, "income_at", read_delay)
+        .select("*", F.col("value").alias("income_text"), *_place("county_name"))
+        .join(salts, ["state", "county"], "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        .selectExpr(*_JOIN_KEY, "fips_code", "income_text", "insert_timestamp AS income_landed", "income_at")
     )
     # Spark adds days to an instant in the session's zone, so the bound that expires state has a day to
     # spare, and the wall-clock times decide.
     spare = f"INTERVAL {PAIRING_GAP.days + 1} DAYS"
     return (
-        register.join(incomes, ["snapshot_date", "state", "county", "salt"])
+        register.join(incomes, list(_JOIN_KEY))
         .where(f"income_at >= hospital_at - {spare} AND income_at <= hospital_at + {spare}")
         .where(F.abs(F.col("income_landed") - F.col("hospital_landed")) <= F.lit(PAIRING_GAP))
         .select(*INCOME_PAIRS)
@@ -112,5 +126,9 @@ def store_income_pairs(pairs: DataFrame, path: str, checkpoint: str) -> DataStre
     return pairs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
 
 
+def _place(county: str) -> list[Column]:
+    return [F.lower("state_code").alias("state"), F.lower(county).alias("county")]
+
+
 def _with_event_time(rows: DataFrame, name: str, read_delay: str) -> DataFrame:
     return rows.withColumn(name, as_utc_instant(F.col("insert_timestamp"))).withWatermark(name, read_delay)

@@ -111,8 +111,13 @@ def stream_hospital_income_join(spark: SparkSession, data_dir: str) -> DataFrame
     dock = _figures(spark, data_dir)
     root = scratch_folder(spark, "monitor")
     replay = Replay(spark, _LANDED, feed, dock)
-    streams = run_together(spark, lambda: replay.stream_of(feed), lambda: replay.stream_of(dock))
-    pairs = monitors.income_pairs(*streams)
+    register, figures, salts = run_together(
+        spark,
+        lambda: replay.stream_of(feed),
+        lambda: replay.stream_of(dock),
+        lambda: monitors.county_salts(feed, f"{root}/salts"),
+    )
+    pairs = monitors.income_pairs(register, figures, salts)
     replay.run(lambda: monitors.store_income_pairs(pairs, f"{root}/pairs", f"{root}/checkpoint"))
     return spark.read.schema(ddl(monitors.INCOME_PAIRS)).parquet(f"{root}/pairs")
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import date_literal, wall_clock
+from caremart.functions.dates import wall_clock
 from caremart.operators.ranking import assign_keys
 from caremart.sources.frames import local_frame
 from caremart.sources.scratch import scratch_scope
 from caremart.sources.table import Marks, Table
 from caremart.warehouse.layout import LOG, Warehouse
 
-Counts = Mapping[date, int]
+# Rows per delivery; under ``None`` where they belong to none in particular.
+Counts = Mapping[date | None, int]
 
 
 def utc_now() -> datetime:
@@ -41,34 +42,21 @@ class Event(NamedTuple):
 
 
 class Tally:
-    """Counts per delivery of the rows that meet named conditions, taken while those rows are written."""
+    """Row counts per delivery and kind. Take it of stored rows: then it reads two columns and is exact."""
 
-    def __init__(self, deliveries: Sequence[date], day: str = "snapshot_date", **conditions: Column):
+    def __init__(
+        self, rows: DataFrame, deliveries: Sequence[date], kind: str = "NULL", day: str = "snapshot_date"
+    ):
         self._deliveries = deliveries
-        self._day = day
-        self._conditions = {"rows": F.lit(True), **conditions}
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """Write the result next, and once: only a job's last stage counts exactly under task retries."""
-        days = {day: F.col(self._day) == date_literal(day) for day in self._deliveries}
-        counters = (
-            F.count_if(is_day & condition).alias(f"{name} {day}")
-            for name, condition in self._conditions.items()
-            for day, is_day in days.items()
-        )
-        return rows.observe(self._observation, F.count("*"), *counters)
-
-    def __getitem__(self, name: str) -> dict[date, int]:
-        return {day: self._observed[f"{name} {day}"] for day in self._deliveries}
+        self._groups = rows.groupBy(day, F.expr(kind)).count().collect()
 
-    def total(self, name: str = "rows") -> int:
-        """The count over all deliveries."""
-        return sum(self[name].values())
-
-    @cached_property
-    def _observed(self) -> dict[str, int]:
-        return self._observation.get
+    def of(self, *kinds: str | bool) -> Counter[date]:
+        """The rows of these kinds, or of any, in each delivery; zeros included."""
+        counts = Counter(dict.fromkeys(self._deliveries, 0))
+        for day, kind, rows in self._groups:
+            if day in counts and (kind in kinds or not kinds):
+                counts[day] += rows
+        return counts
 
 
 class Step:
@@ -131,13 +119,18 @@ class Load:
             step.log(action, "error", nothing, f"{type(error).__name__}: {summary}")
             raise
 
+    def tally(self, table: Table, kind: str = "NULL") -> Tally:
+        """Count the stored rows of the load's deliveries in a table that is partitioned by them."""
+        return Tally(table.read(self.deliveries), self.deliveries, kind)
+
     def log_all(self, events: DataFrame, count: int, marks: Marks | None = None) -> None:
         """Append ``count`` events that Spark has computed, such as one per file, after those noted so far."""
         self._flush()
         log = self.warehouse.log
         last_id = log.mark("last_key", 0)
         order = ["snapshot_date", "target_table", "process_name"]
-        numbered = assign_keys(events.selectExpr("*", "bigint(NULL) AS log_id"), "log_id", order, last_id, count)
+        unnumbered = events.selectExpr("*", "bigint(NULL) AS log_id")
+        numbered = assign_keys(unnumbered, "log_id", order, last_id, count)
         log.append(numbered, {**(marks or {}), "last_key": last_id + count})
 
     def _flush(self) -> None:

@@ -20,7 +20,7 @@ from caremart.plans.members import hospital_types_seen, merge_ownership_groups,
 from caremart.sources.inputs import Lookups, of_deliveries
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
-from caremart.warehouse.audit import Load, Tally
+from caremart.warehouse.audit import Counts, Load, Tally
 from caremart.warehouse.layout import Dimension
 
 
@@ -33,13 +33,11 @@ def merge_county_dim(load: Load, clean: DataFrame) -> None:
             return
         end_dates = [OPEN_END, *(day - timedelta(days=1) for day in days)]
         batch = of_deliveries(clean, days)
-        versions = merge_counties(dimension.read(end_dates), batch, load.warehouse.thresholds)
-        change = F.col("change")
-        tally = Tally(days, "scd2_start_date", closed=change == UPDATED, opened=change.isNotNull())
-        versions = materialize(tally.watch(versions))
-        dimension.store(versions, tally.total("opened"), days, partitions=end_dates)
+        versions = materialize(merge_counties(dimension.read(end_dates), batch, load.warehouse.thresholds))
+        changes = Tally(versions, days, "change", day="scd2_start_date")
+        closed, opened = changes.of(UPDATED), changes.of(UPDATED, INSERTED)
+        dimension.store(versions, opened.total(), days, partitions=end_dates)
 
-        closed, opened = tally["closed"], tally["opened"]
         step.log("u", "success", closed, "versions closed", skip_zero=True)
         step.log("i", "success", opened, "versions opened", skip_zero=True)
         step.log("scd2", "success", {day: closed[day] + opened[day] for day in days}, "versions changed")
@@ -48,9 +46,10 @@ def merge_county_dim(load: Load, clean: DataFrame) -> None:
 def band_current_counties(load: Load) -> None:
     """Band the current county versions by the warehouse's thresholds. Closed ones keep their bands."""
     dimension = load.warehouse.county_dim
-    with load.step("county_bands", dimension, "U"):
+    with load.step("county_bands", dimension, "U") as step:
         current = dimension.read([OPEN_END])
         dimension.replace(current.withColumns(county_bands(load.warehouse.thresholds)), [OPEN_END])
+        step.log("U", "success", {None: current.count()}, "current versions banded")
 
 
 def merge_hospital_dim(load: Load, clean: DataFrame) -> None:
@@ -62,9 +61,9 @@ def merge_hospital_dim(load: Load, clean: DataFrame) -> None:
         return carry_forward(history, days, DELIVERED_COLUMNS)
 
     with load.step("hospital_scd3", warehouse.hospital_dim, "scd3") as step:
-        tally = _merge_through_roster(load, warehouse.hospital_dim, warehouse.hospital_roster, roster)
-        step.log("U", "success", tally["updated"], "hospitals changed")
-        step.log("I", "success", tally["inserted"], "hospitals added")
+        changes = _merge_through_roster(load, warehouse.hospital_dim, warehouse.hospital_roster, roster)
+        step.log("U", "success", changes.of(UPDATED), "hospitals changed")
+        step.log("I", "success", changes.of(INSERTED), "hospitals added")
 
 
 def merge_state_dim(load: Load, clean_counties: DataFrame, lookups: Lookups) -> None:
@@ -77,27 +76,28 @@ def merge_state_dim(load: Load, clean_counties: DataFrame, lookups: Lookups) ->
         return carry_forward(history, days)
 
     with load.step("state_scd1", warehouse.state_dim, "scd1") as step:
-        tally = _merge_through_roster(load, warehouse.state_dim, warehouse.state_roster, roster)
-        step.log("U", "success", tally["updated"], "states changed", skip_zero=True)
-        step.log("I", "success", tally["inserted"], "states added")
+        changes = _merge_through_roster(load, warehouse.state_dim, warehouse.state_roster, roster)
+        step.log("U", "success", changes.of(UPDATED), "states changed", skip_zero=True)
+        step.log("I", "success", changes.of(INSERTED), "states added")
 
 
 def add_hospital_types(load: Load, clean: DataFrame) -> None:
     """Add the types that the stored dimension lacks."""
     dimension = load.warehouse.type_dim
     with load.step("hospital_type_dim", dimension, "i") as step:
-        stored = dimension.read()
-        missing = hospital_types_seen(clean).join(stored, "hospital_type", "left_anti")
-        tally = _store_labels(load, dimension, stored.unionByName(missing, allowMissingColumns=True))
-        step.log("i", "success", tally["added"], "types added")
+        stored, seen = dimension.read(), hospital_types_seen(of_deliveries(clean, load.deliveries))
+        missing = seen.join(stored, "hospital_type", "left_anti")
+        members = stored.unionByName(missing, allowMissingColumns=True)
+        step.log("i", "success", _store_labels(load, dimension, members), "types added")
 
 
 def add_ownership_groups(load: Load, clean: DataFrame, ownership_map: DataFrame) -> None:
     """Add the ownership groups that the stored dimension lacks, the reserved one included."""
     dimension = load.warehouse.ownership_dim
     with load.step("hospital_ownership_dim", dimension, "i") as step:
-        members = merge_ownership_groups(dimension.read(), ownership_groups_seen(clean, ownership_map))
-        step.log("i", "success", _store_labels(load, dimension, members)["added"], "groups added")
+        seen = ownership_groups_seen(of_deliveries(clean, load.deliveries), ownership_map)
+        members = merge_ownership_groups(dimension.read(), seen)
+        step.log("i", "success", _store_labels(load, dimension, members), "groups added")
 
 
 def extend_calendar(load: Load, years: Sequence[int]) -> None:
@@ -106,8 +106,10 @@ def extend_calendar(load: Load, years: Sequence[int]) -> None:
     covered = dimension.mark("years", [])
     span = [min([*covered, *years]), max([*covered, *years])] if years else covered
     if span != covered:
-        with load.step("date_dim", dimension, "I"):
-            dimension.replace(calendar(load.spark, range(span[0], span[1] + 1)), marks={"years": span})
+        with load.step("date_dim", dimension, "I") as step:
+            first, last = span
+            dimension.replace(calendar(load.spark, range(first, last + 1)), marks={"years": span})
+            step.log("I", "success", {None: (date(last, 12, 31) - date(first, 1, 1)).days + 1}, "days stored")
 
 
 def _merge_through_roster(
@@ -121,15 +123,18 @@ def _merge_through_roster(
     Types 1 and 3 forget their past, so the rosters are what lets a fact be loaded for an earlier date.
     """
     days = dimension.due(load.deliveries)
-    tally = Tally(days, updated=F.col("change") == UPDATED, inserted=F.col("change") == INSERTED)
-    if days:
-        rosters.replace(tally.watch(roster(dimension.read(), days)), days)
-        dimension.store(rosters.read(days[-1:]), tally.total("inserted"), days)
-    return tally
-
-
-def _store_labels(load: Load, dimension: Dimension, members: DataFrame) -> Tally:
-    tally = Tally(load.deliveries, "first_snapshot_date", added=F.col(dimension.key).isNull())
-    members = materialize(tally.watch(members))
-    dimension.store(members, tally.total("added"), load.deliveries)
-    return tally
+    if not days:
+        return Tally(rosters.read(days), days)
+    rosters.replace(roster(dimension.read(), days), days, dict.fromkeys(map(str, days), "stored"))
+    changes = Tally(rosters.read(days), days, "change")
+    dimension.store(rosters.read(days[-1:]), changes.of(INSERTED).total(), days)
+    return changes
+
+
+def _store_labels(load: Load, dimension: Dimension, members: DataFrame) -> Counts:
+    """Store a dimension's members, and return how many each delivery added."""
+    members = materialize(members)
+    keyless = members.where(F.col(dimension.key).isNull())
+    added = Tally(keyless, load.deliveries, day="first_snapshot_date").of()
+    dimension.store(members, added.total(), load.deliveries)
+    return added

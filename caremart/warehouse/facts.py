@@ -14,6 +14,7 @@ from caremart.functions.dates import date_key, date_literal
 from caremart.operators.constraints import Constraints, enforce
 from caremart.plans.calendar import dates_of_keys, require_dates
 from caremart.plans.facts import hospital_access, state_access, state_access_by_group
+from caremart.session import run_together
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.warehouse.audit import Load, Step, Tally
@@ -113,11 +114,13 @@ def _states(load: Load) -> DataFrame:
 def _rosters_as_of(rosters: Table, dimension: Dimension, days: Sequence[date]) -> DataFrame:
     """The roster of each day. A day between deliveries takes that of the delivery before it."""
     merged = dimension.deliveries()
-    rows = rosters.read(day for day in days if day in merged)
-    for day in days:
-        if day not in merged:
-            before = [delivery for delivery in merged if delivery < day][-1:]
-            rows = rows.unionByName(rosters.read(before).withColumn("snapshot_date", date_literal(day)))
+    sources = {day: max((delivery for delivery in merged if delivery <= day), default=None) for day in days}
+    if missing := [source for source in sources.values() if source and not rosters.mark(str(source))]:
+        raise ValueError(f"{rosters.name} lacks {missing[0]}; only batch loads store rosters")
+    rows = rosters.read(day for day in days if sources[day] == day)
+    for day, source in sources.items():
+        if source and source != day:
+            rows = rows.unionByName(rosters.read([source]).withColumn("snapshot_date", date_literal(day)))
     return rows
 
 
@@ -137,7 +140,7 @@ def _replace_snapshots(
     """Check that every foreign key found its member and that the primary key is unique; then write."""
     foreign_keys = [name for name in fact.schema if name.endswith("_dim_id")]
     rows = materialize(rows.select("snapshot_date", *fact.schema))
-    enforce(rows, Constraints(not_null=foreign_keys, unique=["date_dim_id", *grain]))
-    tally = Tally(load.deliveries)
-    fact.replace(tally.watch(rows), date_keys)
-    step.log("I", "success", tally["rows"], "snapshot rows stored")
+    keys = Constraints(not_null=foreign_keys, unique=["date_dim_id", *grain])
+    _, tally = run_together(load.spark, lambda: enforce(rows, keys), lambda: Tally(rows, load.deliveries))
+    fact.replace(rows, date_keys)
+    step.log("I", "success", tally.of(), "snapshot rows stored")

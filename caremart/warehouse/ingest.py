@@ -35,8 +35,9 @@ def load_files(load: Load, feed_folder: str, header_map: HeaderMap) -> None:
         hospital_files = read_feed_folder(load.spark, feed_folder, HOSPITAL_CSV.dataset, day)
         county_files = read_feed_folder(load.spark, feed_folder, COUNTY_CSV.dataset, day)
         if day.isoformat() in dock.partitions():
-            docked = dock.read([day]).selectExpr("source_file AS file_name", "insert_timestamp AS received_at")
-            county_files = county_files.join(docked.distinct(), docked.columns, "left_anti")
+            receipts = dock.read([day]).select("source_file", "insert_timestamp").distinct()
+            docked = receipts.toDF("file_name", "received_at")
+            county_files = county_files.join(docked, docked.columns, "left_anti")
         with (
             cached(parse_files(hospital_files, HOSPITAL_CSV, header_map)) as hospitals,
             cached(parse_files(county_files, COUNTY_CSV, header_map)) as counties,

@@ -182,12 +182,14 @@ class Warehouse:
         self.hospital_clean = table("staging.hospital_clean", HOSPITAL_CLEAN, "snapshot_date")
         self.hospital_infirmary = table("staging.hospital_infirmary", INFIRMARY, "snapshot_date")
 
-        first_seen = "first_snapshot_date"
-        self.county_dim = dimension("dim.county", COUNTY_DIM, ["scd2_start_date", "fips_code"], "scd2_end_date")
-        self.hospital_dim = dimension("dim.hospital", HOSPITAL_DIM, [first_seen, "facility_id"])
-        self.state_dim = dimension("dim.state", STATE_DIM, [first_seen, "state_code"])
-        self.type_dim = dimension("dim.hospital_type", TYPE_DIM, [first_seen, "hospital_type"])
-        self.ownership_dim = dimension("dim.hospital_ownership", OWNERSHIP_DIM, [first_seen, "ownership_group"])
+        self.county_dim = dimension(
+            "dim.county", COUNTY_DIM, ["scd2_start_date", "fips_code"], partition_by="scd2_end_date"
+        )
+        since = "first_snapshot_date"
+        self.hospital_dim = dimension("dim.hospital", HOSPITAL_DIM, [since, "facility_id"])
+        self.state_dim = dimension("dim.state", STATE_DIM, [since, "state_code"])
+        self.type_dim = dimension("dim.hospital_type", TYPE_DIM, [since, "hospital_type"])
+        self.ownership_dim = dimension("dim.hospital_ownership", OWNERSHIP_DIM, [since, "ownership_group"])
         self.date_dim = table("dim.date", DATE_DIM)
         self.hospital_roster = table("dim.hospital_roster", HOSPITAL_ROSTER, "snapshot_date")
         self.state_roster = table("dim.state_roster", STATE_ROSTER, "snapshot_date")
@@ -199,6 +201,12 @@ class Warehouse:
         self.log = table("etl.log", LOG)
         self.progress = table("etl.progress", PROGRESS)
 
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to Spark SQL under its attribute's name."""
+        for name, table in vars(self).items():
+            if isinstance(table, Table):
+                table.read().createOrReplaceTempView(name)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import date, datetime
 from enum import StrEnum
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,8 @@ def refresh_warehouse(
     spark: SparkSession, feed_folder: str, warehouse_folder: str, snapshot_date: date, lookup_folder: str
 ) -> None:
     """Load one delivery of CSV files into a warehouse folder, under the default rules."""
-    Loader(Warehouse(spark, warehouse_folder), Lookups(spark, lookup_folder)).refresh(feed_folder, snapshot_date)
+    loader = Loader(Warehouse(spark, warehouse_folder), Lookups(spark, lookup_folder))
+    loader.refresh(feed_folder, snapshot_date)
 
 
 class Loader:
@@ -44,7 +46,9 @@ class Loader:
     can simply be made again. ``lenient`` picks the lenient county scrub; ``now`` fixes the clock.
     """
 
-    def __init__(self, warehouse: Warehouse, lookups: Lookups, lenient: bool = False, now: datetime | None = None):
+    def __init__(
+        self, warehouse: Warehouse, lookups: Lookups, lenient: bool = False, now: datetime | None = None
+    ):
         self.warehouse = warehouse
         self.lookups = lookups
         self.rules = HospitalRules.from_lookups(lookups)
@@ -83,22 +87,24 @@ class Loader:
             with Load(self.warehouse, unstaged, self.now) as load:
                 self.stage(load, hospital_feed, county_dock)
                 self._note_finished(load, Stage.STAGING)
-        for day in deliveries:
-            with Load(self.warehouse, [day], self.now) as load:
-                for stage, work in ((Stage.DIMENSIONS, self.merge_dimensions), (Stage.FACTS, self.load_facts)):
-                    if (day, stage) in finished:
-                        continue
-                    with load.step(f"backfill_{stage}", self.warehouse.progress, "I"):
-                        if stop_before and stop_before(day, stage):
-                            raise LoadStopped(f"stopped before the {stage} of {day}")
-                        work(load)
-                        self._note_finished(load, stage)
+        work = {Stage.DIMENSIONS: self.merge_dimensions, Stage.FACTS: self.load_facts}
+        for day, stage in product(deliveries, work):
+            if (day, stage) in finished:
+                continue
+            with (
+                Load(self.warehouse, [day], self.now) as load,
+                load.step(f"backfill_{stage}", self.warehouse.progress, "I"),
+            ):
+                if stop_before and stop_before(day, stage):
+                    raise LoadStopped(f"stopped before the {stage} of {day}")
+                work[stage](load)
+                self._note_finished(load, stage)
 
     def catch_up(self, hospital_feed: DataFrame, county_dock: DataFrame) -> None:
-        """Load all unfinished deliveries at once. It ends as ``backfill`` does, but writes each table once."""
+        """Load all unfinished deliveries at once. The outcome is that of ``backfill``, in fewer writes."""
         finished = self.finished_stages()
-        days = [day for day in deliveries_in(hospital_feed, county_dock) if (day, Stage.FACTS) not in finished]
-        if days:
+        deliveries = deliveries_in(hospital_feed, county_dock)
+        if days := [day for day in deliveries if (day, Stage.FACTS) not in finished]:
             with Load(self.warehouse, days, self.now) as load:
                 self.stage(load, hospital_feed, county_dock)
                 self.merge_dimensions(load)

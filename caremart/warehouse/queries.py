@@ -7,7 +7,7 @@ from storage. They serve for dry runs of new feeds or rules, and as examples of
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,14 @@ from caremart.plans.hospitals import SCRUB_COLUMNS
 from caremart.plans.star import FeedStar
 from caremart.schemas import HOSPITAL_COLUMNS, text_columns
 from caremart.session import run_together
-from caremart.sources.csv_files import COUNTY_CSV, HOSPITAL_CSV, CsvFormat, HeaderMap, file_records, parse_files
+from caremart.sources.csv_files import (
+    COUNTY_CSV,
+    HOSPITAL_CSV,
+    CsvFormat,
+    HeaderMap,
+    file_records,
+    parse_files,
+)
 from caremart.sources.feed_folder import read_archive, read_feed_folder, unpack_archive
 from caremart.sources.inputs import Lookups, deliveries_in, read_input
 from caremart.sources.scratch import materialize, scratch_scope
@@ -62,7 +69,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a backfill before its last facts, resume from storage, and take control totals."""
+    """A recovery drill: stop a backfill before its last facts, resume it, and take control totals."""
     feeds = FeedStar(spark, data_dir)
     root = Warehouse.temporary(spark).root
 
@@ -250,7 +257,7 @@ def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hospital_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital dimension, with current and prior values, after merging each delivery into the stored one."""
+    """The hospital dimension, with current and prior values, after merging each delivery in turn."""
     clean = FeedStar(spark, data_dir).clean_hospitals
     clean = clean.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS, *SCRUB_COLUMNS)
     warehouse = _merge_one_by_one(clean, dimensions.merge_hospital_dim)
@@ -261,7 +268,7 @@ def state_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state dimension after upserting each delivery into the stored one."""
     feeds = FeedStar(spark, data_dir)
     seen = feeds.clean_counties.select("snapshot_date", "state_code").distinct()
-    warehouse = _merge_one_by_one(seen, lambda load, rows: dimensions.merge_state_dim(load, rows, feeds.lookups))
+    warehouse = _merge_one_by_one(seen, partial(dimensions.merge_state_dim, lookups=feeds.lookups))
     return warehouse.state_dim.read().drop("first_snapshot_date")
 
 
@@ -328,7 +335,7 @@ def etl_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each step did in each delivery when the landed feeds were loaded, from the stored log."""
     feeds, warehouse = FeedStar(spark, data_dir), Warehouse.temporary(spark)
     Loader(warehouse, feeds.lookups).catch_up(feeds.hospital_feed, feeds.county_dock)
-    outcomes = warehouse.log.read().where("status <> 'started'")
+    outcomes = warehouse.log.read().where("status <> 'started' AND snapshot_date IS NOT NULL")
     return outcomes.selectExpr(
         "snapshot_date", "process_name AS step", "action_type", "status", "rows_processed", "message"
     )

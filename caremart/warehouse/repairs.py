@@ -52,12 +52,15 @@ def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_ma
     snapshots of the dates concerned should be loaded again afterwards.
     """
     dimension = load.warehouse.county_dim
-    with load.step("county_restatement", dimension, "scd2"):
+    with load.step("county_restatement", dimension, "scd2") as step:
         before = dimension.read()
         touched = late_rows.select("fips_code").distinct()
         clean = clean_counties(dock.join(touched, "fips_code", "left_semi"), state_map)
         restate(load, dimension, touched, merge_counties(None, clean, load.warehouse.thresholds), VERSION_KEY)
-        return version_changes(before, dimension.read())
+        changes = version_changes(before, dimension.read())
+        restated = Tally(changes, load.deliveries, day="scd2_start_date").of()
+        step.log("scd2", "success", restated, "versions added, removed or restated")
+        return changes
 
 
 def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -71,8 +74,9 @@ def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     return (
         old.join(new, list(VERSION_KEY), "full")
-        .select(*VERSION_KEY, change.alias("change_type"), "old_hash", "new_hash", "old_end_date", "new_end_date")
+        .withColumn("change_type", change)
         .where("change_type IS NOT NULL")
+        .select(*VERSION_KEY, "change_type", "old_hash", "new_hash", "old_end_date", "new_end_date")
     )
 
 
@@ -90,10 +94,9 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
         judged = judge_hospitals(repaired.withColumnRenamed("reason", "old_reason"), rules)
 
         if staging.mark("infirmary_version") != infirmary.version():
-            tally = Tally(load.deliveries)
             recovered = standardize_hospitals(judged, rules).withColumns(processed(load.clock))
-            staging.append(tally.watch(recovered), {"infirmary_version": infirmary.version()})
-            step.log("scrub", "success", tally["rows"], "rows recovered")
+            stored = staging.append(recovered, {"infirmary_version": infirmary.version()})
+            step.log("scrub", "success", Tally(stored, load.deliveries).of(), "rows recovered")
         payload = pack_payload([*HOSPITAL_FEED, "emergency_flag", "birthing_friendly_flag", "reason"])
         still_held = with_settled_flags(judged.where("reason IS NOT NULL")).withColumn("row_data", payload)
         infirmary.replace(still_held, load.deliveries)

@@ -1,4 +1,4 @@
--- A quotient cut to three decimals rounds to two as the exact one does.
+-- Cutting a quotient to three decimals does not change how it is rounded to two.
 -- uses: hospitals_by_state
 SELECT snapshot_date, state_code, coalesce(ownership_group, 'UNKNOWN') AS ownership_group,
        count(facility_id) AS hospital_count,

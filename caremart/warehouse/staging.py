@@ -1,5 +1,7 @@
 """Steps that fill clean staging and the two infirmaries."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from caremart.plans.hospitals import (
 )
 from caremart.schemas import text_columns
 from caremart.session import run_together
+from caremart.sources.table import Table
 from caremart.warehouse.audit import Load, Tally
 from caremart.warehouse.layout import COUNTY_WIDE, Warehouse
 
@@ -25,10 +28,8 @@ def stage_counties(load: Load, dock: DataFrame) -> None:
     """Pivot the dock rows of the load's deliveries into county staging, replacing those deliveries."""
     staging = load.warehouse.county_staging
     with load.step("county_pivot", staging, "scrub") as step:
-        made = Tally(load.deliveries)
-        wide = pivot_counties(dock).withColumn("insert_timestamp", load.clock)
-        staging.replace(made.watch(wide), load.deliveries)
-        step.log("scrub", "success", made["rows"], "wide rows made")
+        staging.replace(pivot_counties(dock).withColumn("insert_timestamp", load.clock), load.deliveries)
+        step.log("scrub", "success", load.tally(staging).of(), "wide rows made")
 
 
 def stage_pending_counties(load: Load) -> None:
@@ -42,11 +43,10 @@ def stage_pending_counties(load: Load) -> None:
         if not load.deliveries:
             return
         if staging.mark("dock_version") != dock.version():
-            made = Tally(load.deliveries)
             pending = dock.read(load.deliveries).where("processed_flag = 0")
             wide = pivot_counties(pending).withColumn("insert_timestamp", load.clock)
-            staging.append(made.watch(wide), {"dock_version": dock.version()})
-            step.log("scrub", "success", made["rows"], "wide rows made")
+            made = staging.append(wide, {"dock_version": dock.version()})
+            step.log("scrub", "success", Tally(made, load.deliveries).of(), "wide rows made")
         mark_dock_processed(load)
 
 
@@ -67,20 +67,17 @@ def processed(clock: Column) -> dict[str, Column]:
 
 def scrub_county_staging(load: Load, state_map: DataFrame | None) -> None:
     """Split county staging into clean rows and rejects. Without a state map the lenient rules apply."""
-    warehouse, days = load.warehouse, load.deliveries
+    warehouse = load.warehouse
     with load.step("scrub_counties", warehouse.county_clean, "scrub") as step:
-        wide = warehouse.county_staging.read(days)
+        wide = warehouse.county_staging.read(load.deliveries)
         judged = judge_counties_leniently(wide) if state_map is None else judge_counties(wide, state_map)
-        kept, rejected = Tally(days), Tally(days)
-        clean = kept.watch(passed(judged).withColumns(processed(load.clock)))
-        rejects = rejected.watch(quarantined(judged, wide.columns, load.clock))
-        run_together(
-            load.spark,
-            lambda: warehouse.county_clean.replace(clean, days),
-            lambda: warehouse.county_infirmary.replace(rejects, days),
-        )
-        step.log("scrub", "warning", rejected["rows"], "rows quarantined", skip_zero=True)
-        step.log("scrub", "success", kept["rows"], "clean rows")
+        parts = {
+            warehouse.county_clean: passed(judged).withColumns(processed(load.clock)),
+            warehouse.county_infirmary: quarantined(judged, wide.columns, load.clock),
+        }
+        kept, rejected = _store_parts(load, wide, parts)
+        step.log("scrub", "warning", rejected.of(), "rows quarantined", skip_zero=True)
+        step.log("scrub", "success", kept.of(), "clean rows")
 
 
 def scrub_hospital_feed(load: Load, feed: DataFrame, rules: HospitalRules) -> None:
@@ -88,26 +85,19 @@ def scrub_hospital_feed(load: Load, feed: DataFrame, rules: HospitalRules) -> No
 
     Judging takes no shuffle, so each side scans the feed for itself; that is cheaper than caching it.
     """
-    warehouse, days = load.warehouse, load.deliveries
+    warehouse = load.warehouse
     with load.step("scrub_hospitals", warehouse.hospital_clean, "scrub") as step:
         judged = judge_hospitals(feed, rules)
-        reason = F.col("reason")
-        causes = {
-            "zip": reason.isin(*ZIP_REASONS),
-            "emergency": reason == EMERGENCY_UNMAPPED,
-            "birthing": reason == BIRTHING_UNMAPPED,
+        parts = {
+            warehouse.hospital_clean: standardize_hospitals(judged, rules).withColumns(processed(load.clock)),
+            warehouse.hospital_infirmary: hospital_rejects(judged, load.clock),
         }
-        kept, rejected = Tally(days), Tally(days, **causes)
-        clean = kept.watch(standardize_hospitals(judged, rules).withColumns(processed(load.clock)))
-        rejects = rejected.watch(hospital_rejects(judged, load.clock))
-        run_together(
-            load.spark,
-            lambda: warehouse.hospital_clean.replace(clean, days),
-            lambda: warehouse.hospital_infirmary.replace(rejects, days),
-        )
-        for cause in causes:
-            step.log("scrub", "warning", rejected[cause], f"rows quarantined by the {cause} rule", skip_zero=True)
-        step.log("scrub", "success", kept["rows"], "clean rows")
+        kept, rejected = _store_parts(load, feed, parts)
+        causes = {"ZIP code": ZIP_REASONS, "emergency": [EMERGENCY_UNMAPPED], "birthing": [BIRTHING_UNMAPPED]}
+        for cause, reasons in causes.items():
+            message = f"rows quarantined by the {cause} rule"
+            step.log("scrub", "warning", rejected.of(*reasons), message, skip_zero=True)
+        step.log("scrub", "success", kept.of(), "clean rows")
 
 
 def county_verdicts(warehouse: Warehouse) -> DataFrame:
@@ -123,3 +113,19 @@ def hospital_verdicts(warehouse: Warehouse) -> DataFrame:
     clean = warehouse.hospital_clean.read().select("snapshot_date", *shown, *SCRUB_COLUMNS)
     rejects = unpack_payload(warehouse.hospital_infirmary.read(), shown)
     return rejects.select("snapshot_date", *shown, "reason").unionByName(clean, allowMissingColumns=True)
+
+
+def _store_parts(load: Load, whole: DataFrame, parts: dict[Table, DataFrame]) -> list[Tally]:
+    """Store the clean and the rejected part of some rows, and verify that they add up to the whole."""
+
+    def store(table: Table) -> Tally:
+        table.replace(parts[table], load.deliveries)
+        return load.tally(table, "reason" if "reason" in table.schema else "NULL")
+
+    *stored, given = run_together(
+        load.spark, *(partial(store, table) for table in parts), lambda: Tally(whole, load.deliveries)
+    )
+    read, written = given.of().total(), sum(part.of().total() for part in stored)
+    if read != written:
+        raise RuntimeError(f"{read} rows were read but {written} stored; did the input change meanwhile?")
+    return stored

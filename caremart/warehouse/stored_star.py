@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from caremart.plans.facts import HOSPITAL_FACT_COLUMNS, STATE_MEASURES
 from caremart.plans.hospitals import latest_per_delivery
-from caremart.sources.table import Table
 from caremart.warehouse.layout import Dimension, Warehouse
 
 
@@ -50,7 +49,7 @@ class StoredStar:
     def state_fact(self) -> DataFrame:
         """The state fact, with the ``population`` that its rates were taken from."""
         warehouse, key = self.warehouse, ["snapshot_date", "state_code"]
-        fact = _described(self._dated(warehouse.state_fact), warehouse.state_dim, "state_code")
+        fact = _described(self._dated(warehouse.state_fact.read()), warehouse.state_dim, "state_code")
         return (
             _described(fact, warehouse.ownership_dim, "ownership_group")
             .join(warehouse.state_roster.read().select(*key, "population"), key, "left")
@@ -65,16 +64,24 @@ class StoredStar:
 
     def hospital_fact(self, *county_columns: str) -> DataFrame:
         """The hospital fact, with the named columns of each row's county version."""
+        return self._with_natural_keys(self.warehouse.hospital_fact.read(), *county_columns)
+
+    def latest_hospital_fact(self) -> DataFrame:
+        """The most recent snapshot of the hospital fact that has any rows."""
+        fact = self.warehouse.hospital_fact
+        return self._with_natural_keys(fact.read(fact.partitions()[-1:]))
+
+    def _with_natural_keys(self, fact: DataFrame, *county_columns: str) -> DataFrame:
         warehouse = self.warehouse
         version = ("fips_code", "scd2_start_date AS county_start_date", *county_columns)
-        fact = _described(self._dated(warehouse.hospital_fact), warehouse.type_dim, "hospital_type")
+        fact = _described(self._dated(fact), warehouse.type_dim, "hospital_type")
         fact = _described(fact, warehouse.county_dim, *version)
         fact = _described(fact, warehouse.hospital_dim, "facility_id")
         return fact.select(*HOSPITAL_FACT_COLUMNS, *county_columns)
 
-    def _dated(self, fact: Table) -> DataFrame:
+    def _dated(self, fact: DataFrame) -> DataFrame:
         dates = self.warehouse.date_dim.read().selectExpr("date_dim_id", "full_date AS snapshot_date")
-        return fact.read().join(dates, "date_dim_id")
+        return fact.join(dates, "date_dim_id")
 
 
 def _described(fact: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:

@@ -145,11 +145,12 @@ def odd_inputs(seed: int) -> dict[str, list]:
         for day in (DAY_2, DAY_4)
         for part in range(2)
     ]
+    files += [feed_file("_empty", "county", b"", DAY_2), feed_file("x", "pharmacy", b"a\n1")]
     answers = [("Yes", 1), ("No", 0), ("yes", 2), ("Unknown", None)]
     return {
         "hospital_feed": hospitals,
         "county_dock": counties,
-        "feed_files": [*files, feed_file("_empty", "county", b"", DAY_2), feed_file("x", "pharmacy", b"a\n1")],
+        "feed_files": files,
         "emergency_map": answers,
         "birthing_map": answers,
         "ownership_map": [
@@ -228,7 +229,8 @@ def _odd_counties(pick: random.Random, day: date) -> list[dict]:
         if pick.random() < 0.15:
             continue
         income = pick.choice([str(30_000 + 4_000 * number)] * 3 + ["50000", "+80000.00", "49999.995", "-1"])
-        rates = [pick.choice([f"{number}.5", f"{number}.50004", "0.2", "0.09995", "-0.00001"]) for _ in range(3)]
+        possible_rates = [f"{number}.5", f"{number}.50004", "0.2", "0.09995", "-0.00001"]
+        rates = [pick.choice(possible_rates) for _ in range(3)]
         place = county(
             _mostly(pick, str(1_000 + number), None, f"0{1_000 + number}", "100001"),
             day,

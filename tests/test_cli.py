@@ -33,7 +33,8 @@ def test_from_files_to_a_report(spark, tmp_path, capsys):
 @pytest.fixture(scope="module")
 def stored(spark, odd_dir) -> StoredStar:
     warehouse = Warehouse.temporary(spark)
-    cli.main(["backfill", f"--warehouse={warehouse.root}", f"--lookups={odd_dir}", f"--landed={odd_dir}", "--at-once"])
+    folders = (f"--warehouse={warehouse.root}", f"--lookups={odd_dir}", f"--landed={odd_dir}")
+    cli.main(["backfill", "--at-once", *folders])
     return StoredStar(warehouse)
 
 

@@ -117,8 +117,11 @@ def test_headers_are_compared_with_the_active_map(spark, awkward_dir, tables):
     expected = []
     for file in tables["feed_files"]:
         header = next(iter(split_file(file)), [])
-        active = (row for row in tables["header_map"] if row["is_active"])
-        targets = {r["source_column"]: r["target_column"] for r in active if r["target_table"] == file["dataset"]}
+        targets = {
+            row["source_column"]: row["target_column"]
+            for row in tables["header_map"]
+            if row["is_active"] and row["target_table"] == file["dataset"]
+        }
         for name in {*header, *targets}:
             status = "missing" if name not in header else "mapped" if name in targets else "ignored"
             position = header.index(name) + 1 if name in header else None

@@ -54,7 +54,8 @@ def test_deprivation_is_the_first_principal_component(spark, data_dir):
     _, positions = county_positions(data_dir)
     _, strengths, directions = np.linalg.svd(positions, full_matrices=False)
     rows = sorted(counties.county_deprivation_index(spark, data_dir).collect())
-    assert np.allclose([row.deprivation for row in rows], positions @ directions[0] * np.sign(directions[0, 1]))
+    weights = directions[0] * np.sign(directions[0, 1])
+    assert np.allclose([row.deprivation for row in rows], positions @ weights)
     assert np.allclose([row.explained_share for row in rows], strengths[0] ** 2 / (strengths**2).sum())
 
 
@@ -103,7 +104,9 @@ def test_exits_of_the_held_out_delivery_are_ranked_above_stayers(spark, medium_d
     for row in rows:
         assert row.exited == (row.facility_id not in still_there if row.snapshot_date == held_out else None)
 
-    left, stayed = (np.array([r.exit_probability for r in rows if r.exited is side]) for side in (True, False))
+    left, stayed = (
+        np.array([row.exit_probability for row in rows if row.exited is side]) for side in (True, False)
+    )
     area_under_curve = np.mean(np.sign(left[:, None] - stayed)) / 2 + 0.5
     assert len(left) >= 100 and area_under_curve >= 0.66
 
@@ -121,8 +124,9 @@ def test_predictions_stay_in_range_on_junk_and_are_null_untrained(spark, odd_dir
     predictions = [row[-1] for row in query(spark, odd_dir).collect()]
     assert predictions and all(low <= prediction <= high for prediction in predictions)
 
-    first_rows = {"hospital_feed": [hospital("010", hospital_ownership="Guild")], "county_dock": county("1001")}
-    assert [row[-1] for row in query(spark, write_inputs(tmp_path, **first_rows)).collect()] == [None]
+    register = [hospital("010", hospital_ownership="Guild")]
+    first_delivery = write_inputs(tmp_path, hospital_feed=register, county_dock=county("1001"))
+    assert [row[-1] for row in query(spark, first_delivery).collect()] == [None]
 
 
 def test_the_latest_delivery_does_not_leak_into_training(spark, small_dir, tmp_path):

@@ -81,8 +81,8 @@ def batches(spark, pick):
         for day in DAYS
         if pick.random() < 0.7
     ]
-    schema = {"key": "string", "snapshot_date": "date", "record_hash": "string", "now": "int", "name": "string"}
-    return rows, local_frame(spark, schema, rows)
+    schema = {"key": "string", "snapshot_date": "date", "record_hash": "string"}
+    return rows, local_frame(spark, schema | {"now": "int", "name": "string"}, rows)
 
 
 @pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 2, 3, 4, 5], [0, 2, 5]])
@@ -124,22 +124,34 @@ def test_type_3_is_the_same_however_deliveries_are_batched(batches, cuts):
 
 
 def test_text_rules_follow_like_patterns(spark, pick):
-    patterns = ["a_c", "a%c", "\\%", "\\_", "\\\\", "b\\c", "(.", "_🏥_", "é%\n", "A", "c\\"]
+    patterns = {
+        "a_c": "a.c",
+        "a%c": "a.*c",
+        "\\%": "%",
+        "\\_": "_",
+        "\\\\": r"\\",
+        "b\\c": "bc",
+        "(.": r"\(\.",
+        "_🏥_": ".🏥.",
+        "é%\n": "é.*\n",
+        "A": "A",
+        "c\\": r"c\\",
+    }
     values = sorted({"".join(pick.choices("abcA%_\\(.é🏥\n", k=pick.randrange(1, 7))) for _ in range(400)})
     schema = {"priority": "bigint", "match_text": "string", "label": "string"}
     rules = TextRules(local_frame(spark, schema, [(n, p, p) for n, p in enumerate(patterns)]), "label", False)
-    regexes = ["a.c", "a.*c", "%", "_", r"\\", "bc", r"\(\.", ".🏥.", "é.*\n", "A", r"c\\"]
 
     expected = [(None, None, 0), (" ", None, 0)]
     for value in values:
-        hits = [p for p, regex in zip(patterns, regexes, strict=True) if re.search(regex, value.lower(), re.S)]
+        hits = [p for p, regex in patterns.items() if re.search(regex, value.lower(), re.DOTALL)]
         expected.append((value, hits[0] if hits else "OTHER", len(hits)))
     frame = local_frame(spark, {"value": "string"}, [row[:1] for row in expected])
     assert_same_rows(rules.explain(frame, "value", "label").drop("rule_priority").collect(), expected)
 
 
 def test_broken_constraints_are_named(spark):
-    rows = local_frame(spark, {"id": "int", "flag": "string"}, [(1, "Y"), (1, "Yes"), (None, "N"), (None, None)])
+    values = [(1, "Y"), (1, "Yes"), (None, "N"), (None, None)]
+    rows = local_frame(spark, {"id": "int", "flag": "string"}, values)
     with pytest.raises(ConstraintViolation) as failure:
         enforce(rows, Constraints(["id"], {"flag": 1}, {"flag": ["Y", "N"]}, unique=["id"]))
     assert str(failure.value).split("; ") == [
@@ -200,7 +212,7 @@ def test_trigrams_count_code_points(spark):
 
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, pick):
     streets = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz🏥", k=24)) for _ in range(150)]
-    variants = {street[:at] + "#" + street[at + 1 :] for street in streets for at in pick.sample(range(24), 2)}
+    variants = {f"{street[:at]}#{street[at + 1 :]}" for street in streets for at in pick.sample(range(24), 2)}
     texts = [f"the same chain of hospitals {street}" for street in sorted(variants)]
     true_pairs = {
         (a, b): similarity
@@ -224,6 +236,6 @@ def test_nearest_neighbours_are_exact_despite_copies_and_outliers(spark, size):
     for point, position in enumerate(positions):
         distances = np.sqrt(sum((positions[:, axis] - position[axis]) ** 2 for axis in range(3)))
         others = [other for other in np.argsort(distances, kind="stable").tolist() if other != point]
-        expected += [(point, rank, other, float(distances[other])) for rank, other in enumerate(others[:5], 1)]
+        expected += [(point, rank, other, distances[other]) for rank, other in enumerate(others[:5], 1)]
     points = spark.createDataFrame(enumerate(positions.tolist()), "id int, position array<double>")
     assert_same_rows(nearest_neighbours(points, 5, points_per_cell=8).collect(), expected)

@@ -4,13 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caremart.plans.star import FeedStar
-from caremart.schemas import COUNTY_DOCK, HOSPITAL_FEED, ddl
+from caremart.schemas import INPUT_TABLES, ddl
 from caremart.sources.feed_folder import LARGE_BYTES
 from caremart.sources.inputs import Lookups
 from caremart.streaming import monitors
 from caremart.streaming.loads import StreamingLoads
 from caremart.streaming.replay import Replay
 from caremart.streaming.sinks import for_each_batch
+from caremart.warehouse.audit import Load
+from caremart.warehouse.dimensions import extend_calendar
+from caremart.warehouse.facts import load_hospital_fact
 from caremart.warehouse.layout import Warehouse
 from tests.building import DAY_1, DAY_2, DAY_3, county, csv_bytes, deliver, hospital, landed, write_inputs
 from tests.comparing import rows_of
@@ -23,8 +26,10 @@ class Feeds:
         self._folder = folder
         self._arrivals = 0
         self.land()
-        self.hospitals = spark.readStream.schema(ddl(HOSPITAL_FEED)).parquet(f"{folder}/*/hospital_feed.parquet")
-        self.counties = spark.readStream.schema(ddl(COUNTY_DOCK)).parquet(f"{folder}/*/county_dock.parquet")
+        self.hospitals, self.counties = (
+            spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(f"{folder}/*/{table}.parquet")
+            for table in ("hospital_feed", "county_dock")
+        )
 
     def land(self, **tables) -> None:
         self._arrivals += 1
@@ -87,10 +92,20 @@ def test_hospital_shifts_follow_deliveries_and_a_superseded_row_leaves_no_trace(
     assert ratings_after(hospital("010", DAY_1, insert_timestamp=landed(DAY_3))) == [(1, 4, None)]
 
 
+def test_a_streamed_dimension_cannot_be_snapshot_into_an_empty_fact(feeds, loads):
+    feeds.land(hospital_feed=[hospital("010")])
+    drain(loads.merge_hospitals(feeds.hospitals))
+    with pytest.raises(ValueError, match="only batch loads"), Load(loads.warehouse, [DAY_1]) as load:
+        extend_calendar(load, [DAY_1.year, load.now.year])
+        load_hospital_fact(load)
+
+
 def test_the_join_pairs_across_batches_and_then_forgets(spark, feeds, tmp_path):
+    salts = spark.sql("SELECT 'al' AS state, 'alder' AS county, 2 AS salts")
+
     def run(**tables) -> int:
         feeds.land(**tables)
-        pairs = monitors.income_pairs(feeds.hospitals, feeds.counties, salts=2)
+        pairs = monitors.income_pairs(feeds.hospitals, feeds.counties, salts)
         query = drain(monitors.store_income_pairs(pairs, f"{tmp_path}/pairs", f"{tmp_path}/checkpoint"))
         return sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress)
 
@@ -101,6 +116,12 @@ def test_the_join_pairs_across_batches_and_then_forgets(spark, feeds, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/pairs"), "facility_id", "fips_code") == [("010", "15")]
 
 
+def test_only_large_counties_are_salted_and_the_choice_is_kept(spark, tmp_path):
+    register = spark.range(900).selectExpr("'AL' AS state_code", "string(greatest(id, 299)) AS county_parish")
+    for history in (register, register.limit(10)):
+        assert monitors.county_salts(history, f"{tmp_path}/salts").collect() == [("al", "299", 6)]
+
+
 def test_the_file_stream_logs_every_file_once_even_an_empty_one(loads, tmp_path):
     deliver(tmp_path, DAY_1, "county", "empty.csv", b"")
     drain(loads.ingest_files(str(tmp_path)))

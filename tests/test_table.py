@@ -47,7 +47,7 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(table):
 
 
 def test_a_failed_write_changes_neither_rows_nor_marks(table):
-    failing = table.read().withColumn("value", F.when(F.col("day") == 3, F.raise_error("lost")).otherwise("x"))
+    failing = table.read().withColumn("value", F.when(F.col("day") == 3, F.raise_error("lost")))
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing, marks={"batch": 2})
     assert rows_of(table.read(), "value") == [("a",), ("b",), ("c",)]

@@ -24,12 +24,23 @@ from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.loader import Loader, LoadStopped, Stage, refresh_warehouse
 from caremart.warehouse.stored_star import StoredStar
-from tests.building import DAY_1, DAY_2, DAY_3, county, csv_bytes, deliver, hospital, read_inputs, write_inputs
+from tests.building import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    county,
+    csv_bytes,
+    deliver,
+    hospital,
+    read_inputs,
+    write_inputs,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_rows, rows_of
 from tests.plain_csv import read_dataset
 
 NOW = datetime(2025, 1, 15, 6, 30)
-STAR_TABLES = ("county_dim", "hospital_dim", "state_dim", "type_dim", "ownership_dim", "hospital_fact", "state_fact")
+DIMENSIONS = ("county_dim", "hospital_dim", "state_dim", "type_dim", "ownership_dim")
+STAR_TABLES = (*DIMENSIONS, "hospital_fact", "state_fact")
 
 HOSPITALS = [
     hospital("010"),
@@ -85,8 +96,8 @@ def crash(*arguments, **options):
 
 
 def test_dimensions_after_two_deliveries(loaded):
-    versions = ("county_dim_id", "fips_code", "county_name", "scd2_start_date", "scd2_end_date", "income_band")
-    assert rows_of(loaded.county_dim.read(), *versions) == [
+    versions = ("county_dim_id", "fips_code", "county_name", "scd2_start_date", "scd2_end_date")
+    assert rows_of(loaded.county_dim.read(), *versions, "income_band") == [
         (1, "1001", "Alder", DAY_1, DAY_2 - timedelta(days=1), "Below Average"),
         (2, "1003", "Birch", DAY_1, OPEN_END, "Above Average"),
         (3, "1001", "Alder", DAY_2, OPEN_END, "Average"),
@@ -97,7 +108,8 @@ def test_dimensions_after_two_deliveries(loaded):
         (2, "020", "020 MAIN STREET", 4, None),
         (3, "005", "005 MAIN STREET", 4, None),
     ]
-    assert rows_of(loaded.state_dim.read(), "state_name", "population", "times_updated") == [("Alabama", None, 1)]
+    states = rows_of(loaded.state_dim.read(), "state_name", "population", "times_updated")
+    assert states == [("Alabama", None, 1)]
     assert rows_of(loaded.ownership_dim.read(), *loaded.ownership_dim.schema) == [
         (-1, "UNKNOWN", "reserved", None),
         (1, "FOR_PROFIT", "exact", DAY_1),
@@ -112,7 +124,8 @@ def test_facts_carry_the_keys_of_both_dates_and_of_the_version_valid_then(loaded
         (20240831, 20250115, 1, 3, 1, Decimal("3.64")),
         (20240831, 20250115, 3, 3, 2, Decimal("3.64")),
     ]
-    assert rows_of(loaded.state_fact.read(), "date_dim_id", "hospital_ownership_dim_id", "hospitals_per_100k") == [
+    state_fact = loaded.state_fact.read()
+    assert rows_of(state_fact, "date_dim_id", "hospital_ownership_dim_id", "hospitals_per_100k") == [
         (20240430, 1, Decimal("0.50")),
         (20240430, 2, Decimal("0.50")),
         (20240831, -1, None),
@@ -122,6 +135,12 @@ def test_facts_carry_the_keys_of_both_dates_and_of_the_version_valid_then(loaded
     assert rows_of(orphaned_facts(loaded), "orphan_rows") == [(0,)] * 8
 
 
+def test_tables_can_be_queried_with_sql(spark, loaded):
+    loaded.create_views()
+    joined = spark.sql("SELECT facility_id FROM hospital_fact JOIN hospital_dim USING (hospital_dim_id)")
+    assert rows_of(joined, "facility_id") == [("005",), ("010",), ("010",), ("020",)]
+
+
 def test_loading_at_once_ends_like_loading_one_by_one(loaded, warehouse):
     assert contents(warehouse) == contents(loaded)
 
@@ -129,7 +148,8 @@ def test_loading_at_once_ends_like_loading_one_by_one(loaded, warehouse):
 def test_every_row_is_either_staged_or_quarantined_whole(loaded):
     assert rows_of(loaded.hospital_clean.read(), "processed_flag", "processed_date") == [(1, NOW)] * 4
     rejects = loaded.hospital_infirmary.read().collect()
-    assert len({row.id for row in rejects}) == len(HOSPITALS) - 4 and {row.created_at for row in rejects} == {NOW}
+    assert len({row.id for row in rejects}) == len(HOSPITALS) - 4
+    assert {row.created_at for row in rejects} == {NOW}
 
     payloads = {payload["facility_id"]: payload for payload in (json.loads(row.row_data) for row in rejects)}
     assert payloads["030"]["facility_name"] == HOSPITALS[2]["facility_name"]
@@ -294,9 +314,8 @@ def test_pending_dock_rows_are_staged_once_even_across_a_crash(spark, tmp_path):
 
 def on_time_copy(data_dir: str, folder: Path) -> str:
     tables = read_inputs(data_dir)
-    on_time = [
-        row for row in tables["county_dock"] if (row["insert_timestamp"].date() - row["snapshot_date"]).days <= 30
-    ]
+    dock = tables["county_dock"]
+    on_time = [row for row in dock if (row["insert_timestamp"].date() - row["snapshot_date"]).days <= 30]
     return write_inputs(folder, **(tables | {"county_dock": on_time}))
 
 
@@ -339,8 +358,9 @@ def test_restated_history_equals_a_rebuild_and_keeps_its_keys(spark, odd_dir, tm
 def test_a_refresh_from_files_equals_a_load_of_their_records(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     tables = read_inputs(data_dir)
-    records = {"hospital_feed": read_dataset(tables, "hospital"), "county_dock": read_dataset(tables, "county")}
-    landed_dir = write_inputs(tmp_path, **(tables | records))
+    tables["hospital_feed"] = read_dataset(tables, "hospital")
+    tables["county_dock"] = read_dataset(tables, "county")
+    landed_dir = write_inputs(tmp_path, **tables)
     result = queries.warehouse_refresh(spark, data_dir)
     assert_matches_sql(result, landed_dir, sql_definition("hospital_fact_with_state_totals"))
 
