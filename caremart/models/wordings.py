@@ -65,13 +65,14 @@ def _by_trigram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
     )
     return (
         _by_trigram(texts)
-        .join(votes, "gram")
+        .join(votes.hint("merge"), "gram")
         .groupBy("text", "suggested_group", "support", F.lit(False).alias("is_typo"))
-        .agg(F.round(F.sum(F.col("vote") / F.size("grams")), 6).alias("confidence"))
+        .agg(F.round(F.sum(F.col("vote") / F.col("size")), 6).alias("confidence"))
     )
 
 
 def _by_trigram(texts: DataFrame) -> DataFrame:
     # Three spaces of padding give every wording a trigram in common with every group.
     padded = F.concat(F.lit("   "), "text", F.lit("  "))
-    return texts.withColumn("grams", trigrams(padded)).withColumn("gram", F.explode("grams"))
+    with_grams = texts.withColumn("grams", trigrams(padded))
+    return with_grams.select(*texts.columns, F.size("grams").alias("size"), F.explode("grams").alias("gram"))

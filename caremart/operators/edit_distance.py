@@ -17,7 +17,8 @@ MAX_EDITS = 2
 FEW_TEXTS = 32
 
 _PIECES = MAX_EDITS + 1
-_LONG = 24
+# A third of a shorter text is too often a stock phrase, such as "medical center", to be a good key.
+_LONG = 64
 
 
 def near_texts(probes: DataFrame, known: DataFrame, few_texts: int = FEW_TEXTS) -> DataFrame:
@@ -33,27 +34,36 @@ def near_texts(probes: DataFrame, known: DataFrame, few_texts: int = FEW_TEXTS)
     in_small_blocks = join_summary(known, sizes.where(~is_large), ["block"], "left_semi")
     candidates = probes.join(in_small_blocks.withColumnRenamed("text", "known_text"), "block")
     if large_blocks:
-        probes, known = (
-            spread(join_summary(texts, sizes.where(is_large), ["block"], "left_semi"), "block", "text")
-            for texts in (probes, known)
-        )
-        keyed = _keyed(known, slack=0).withColumnRenamed("text", "known_text")
-        sharing = _keyed(probes, slack=MAX_EDITS).join(keyed, ["key", "block"]).drop("key")
-        candidates = candidates.unionByName(sharing.distinct())
+        large = sizes.where(is_large)
+        probes, known = (join_summary(texts, large, ["block"], "left_semi") for texts in (probes, known))
+        candidates = candidates.unionByName(_sharing_a_key(probes, known))
     distance = F.levenshtein("text", "known_text", MAX_EDITS)
     return candidates.withColumn("edit_distance", distance).where("edit_distance >= 0")
 
 
-def _keyed(texts: DataFrame, slack: int) -> DataFrame:
-    """Each text with its keys, made to meet texts whose length and placing differ by up to ``slack``."""
-    text, length, nothing = F.col("text"), F.length("text"), F.lit("")
+def _sharing_a_key(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """Only numbers pass through the large shuffle; the texts are joined back to the pairs found."""
+    probes, known = (texts.withColumn("id", F.xxhash64("block", "text")) for texts in (probes, known))
+    # Spark's size estimate misses how many keys a text has, and would broadcast them.
+    known_keys = _keys(known, slack=0).toDF("known_id", "key").hint("merge")
+    pairs = _keys(probes, slack=MAX_EDITS).join(known_keys, "key").select("id", "known_id").distinct()
+    return (
+        pairs.join(probes, "id")
+        .join(known.toDF("block", "known_text", "known_id"), ["known_id", "block"])
+        .select("block", "text", "known_text")
+    )
+
+
+def _keys(texts: DataFrame, slack: int) -> DataFrame:
+    """Each text's ``id`` with its keys, made to meet texts that are longer or shifted by up to ``slack``."""
+    texts, text, length, nothing = spread(texts, "id"), F.col("text"), F.length("text"), F.lit("")
     # Deleting just past the end deletes nothing, which yields the single deletions and the text itself.
     deletions = (
         texts.where(length < _LONG + slack)
         .withColumn("first", _each(1, length + 1))
         .withColumn("rest", F.overlay(text, nothing, F.col("first"), 1))
         .withColumn("second", _each(F.col("first"), length + 1))
-        .select("block", text, F.xxhash64(F.overlay("rest", nothing, F.col("second"), 1)).alias("key"))
+        .select("id", F.xxhash64("block", F.overlay("rest", nothing, F.col("second"), 1)).alias("key"))
     )
     width = F.floor(F.col("other_length") / _PIECES).cast("int")
     start = F.greatest(F.col("piece") * width + F.col("shift") + 1, F.lit(1))
@@ -62,7 +72,7 @@ def _keyed(texts: DataFrame, slack: int) -> DataFrame:
         .withColumn("other_length", _each(length - slack, length + slack))
         .withColumn("piece", _each(0, _PIECES - 1))
         .withColumn("shift", _each(-slack, slack))
-        .select("block", text, F.xxhash64("other_length", "piece", text.substr(start, width)))
+        .select("id", F.xxhash64("block", "other_length", "piece", text.substr(start, width)))
     )
     return deletions.union(pieces)
 

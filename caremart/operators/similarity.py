@@ -109,7 +109,7 @@ def _split_by_rare_trigrams(members: DataFrame, texts: DataFrame, threshold: flo
     ``size - ceil(threshold * size) + 1`` of each. Taking the rarest first leaves the boilerplate out.
     """
     crowd = texts.join(members, "id", "left_semi")
-    grams = crowd.select("id", F.explode(trigrams(F.col("text"))).alias("gram"))
+    grams = materialize(crowd.select("id", F.explode(trigrams(F.col("text"))).alias("gram")))
     own = Window.partitionBy("id")
     size = F.count("*").over(own)
     rare = (

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark would look up each file of a stream's batch in a task of its own, and follow each batch with an
 # empty one that only expires state.
@@ -83,8 +84,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for small but costly rows, which Spark would merge by their size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Use all shuffle partitions for small but costly rows, which Spark would merge by their size.
+
+    Going by a hash of the keys stops Spark from dropping this shuffle after one on the keys themselves.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
 def ship_with_tasks(module_name: str) -> None:

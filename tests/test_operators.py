@@ -191,7 +191,7 @@ def test_near_texts_are_all_found(spark, pick, few_texts):
             text = text[:at] + pick.choice(["", "a", "ñ", "🏥"]) + text[at + pick.randrange(2) :]
         return text
 
-    lengths = [0, 1, 2, 3, 8, *range(20, 29), 60] * 3
+    lengths = [0, 1, 2, 3, 8, 24, *range(60, 69), 100] * 3
     known = [(pick.choice("xxy"), "".join(pick.choices("abñ🏥", k=length))) for length in lengths]
     probes = [(block, mutated(text)) for block, text in known * 4]
     expected = {
