@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caremart.functions.text import trigrams
 from caremart.operators.edit_distance import near_texts
 from caremart.operators.grouping import greatest_per_key
-from caremart.operators.similarity import trigrams
 from caremart.plans.queries import ownership_classification
 from caremart.sources.scratch import materialize
 

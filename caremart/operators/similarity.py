@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import join_summary
@@ -21,46 +21,33 @@ CROWDED = 64
 
 # Hashing this many texts at a time keeps the working arrays in the processor's cache.
 _TEXTS_PER_SLICE = 1_000
-# Matches before each code point, so not within a surrogate pair, and captures the next three.
-_TRIGRAM = r"(?s)(?![\uDC00-\uDFFF])(?=(...))"
-
-
-def trigrams(text: Column) -> Column:
-    """The distinct substrings of three code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TRIGRAM), 1))
 
 
 def similar_texts(texts: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
     """Pairs (``id_a`` < ``id_b``, ``similarity``) within a block whose Jaccard index reaches ``threshold``.
 
-    ``texts`` has a unique ``id``, a ``block`` and a ``text`` of three or more characters. It is read several
-    times, so it should be stored, and equal texts should have been collapsed. No reported pair is false.
+    ``texts`` has a unique ``id``, a ``block`` and a ``text`` of three or more characters. It is read twice,
+    so it should be stored, and equal texts should have been collapsed. No reported pair is false.
     """
     largest_block = texts.groupBy("block").count().agg(F.max("count")).first()[0] or 1
     shape = _band_shape(largest_block, threshold)
+    signed = texts.select("id", "text", F.xxhash64("block").alias("seed")).mapInArrow(
+        lambda batches: _sign(batches, shape),
+        f"id {texts.schema['id'].dataType.simpleString()}, grams array<bigint>, buckets array<bigint>",
+    )
+    # Pairs are found by row number, which is cheaper to shuffle and compare than an id.
     signed = materialize(
-        texts.select("id", "text", F.xxhash64("block").alias("seed")).mapInArrow(
-            lambda batches: _with_buckets(batches, shape),
-            f"id {texts.schema['id'].dataType.simpleString()}, buckets array<bigint>",
-        )
+        signed.withColumns({"row": F.monotonically_increasing_id(), "grams": F.array_distinct("grams")})
     )
-    members = signed.select("id", F.explode("buckets").alias("bucket"))
-    is_crowded = F.col("count") > crowded
-    shared, crowds = materialize_counted(members.groupBy("bucket").count().where("count > 1"), is_crowded)
-
-    meeting = members.join(shared.where(~is_crowded), "bucket", "left_semi")
-    if crowds:
-        in_crowds = materialize(members.join(shared.where(is_crowded), "bucket", "left_semi"))
-        meeting = meeting.unionByName(_split_by_rare_trigrams(in_crowds, texts, threshold))
-    meeting = materialize(meeting)
+    members = _shared_buckets(signed, threshold, crowded)
     candidates = (
-        meeting.withColumnRenamed("id", "id_a")
-        .join(meeting.withColumnRenamed("id", "id_b"), "bucket")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
+        members.withColumnRenamed("row", "row_a")
+        .join(members.withColumnRenamed("row", "row_b"), "bucket")
+        .where("row_a < row_b")
+        .select("row_a", "row_b")
         .distinct()
     )
-    return _verified(candidates, texts, threshold)
+    return _scored(candidates, signed).where(F.col("similarity") >= threshold)
 
 
 def _band_shape(block_size: int, threshold: float) -> tuple[int, int]:
@@ -69,30 +56,74 @@ def _band_shape(block_size: int, threshold: float) -> tuple[int, int]:
     Unrelated texts agree on up to a quarter of their hashes, so a band grows by one hash whenever the
     block quadruples. Each text then meets about as few strangers in a large block as in a small one.
     """
-    hashes = min(max(round(math.log(block_size, 4)), 3), 10)
+    hashes = min(max(round(math.log(block_size, 4)), 4), 10)
     return math.ceil(math.log(MISS_RATE) / math.log1p(-min(threshold**hashes, 0.99))), hashes
 
 
-def _with_buckets(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _shared_buckets(signed: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Each ``row`` with each ``bucket`` in which it has company."""
+    members = signed.select("row", F.explode("buckets").alias("bucket"))
+    is_crowded = F.col("count") > crowded
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    shared, in_crowds = materialize_counted(members.join(materialize(sizes), "bucket"), is_crowded)
+    small = shared.where(~is_crowded).drop("count")
+    if not in_crowds:
+        return small
+    return materialize(small.unionByName(_split_by_rare_grams(shared.where(is_crowded), signed, threshold)))
+
+
+def _split_by_rare_grams(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Subdivide buckets that boilerplate has filled, without losing a similar pair.
+
+    Under any one order of the trigrams, two similar texts share one of the first
+    ``size - ceil(threshold * size) + 1`` of each. Taking the rarest first leaves the boilerplate out.
+    """
+    needed = F.size("grams") - F.ceil(threshold * F.size("grams") - 1e-9) + 1
+    crowd = signed.join(members.select("row").distinct(), "row")
+    grams = crowd.select("row", needed.alias("needed"), F.explode("grams").alias("gram"))
+    rare = (
+        join_summary(grams, grams.groupBy("gram").count(), ["gram"])
+        .withColumn("position", F.row_number().over(Window.partitionBy("row").orderBy("count", "gram")))
+        .where("position <= needed")
+    )
+    return members.join(rare, "row").select("row", F.xxhash64("bucket", "gram").alias("bucket"))
+
+
+def _scored(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    for side in "ab":
+        described = signed.selectExpr(*(f"{name} AS {name}_{side}" for name in ("row", "id", "grams")))
+        candidates = candidates.join(described, f"row_{side}")
+    # Behind a generator, the overlap is computed once instead of being inlined wherever it is used.
+    overlap = F.explode(F.array(F.size(F.array_intersect("grams_a", "grams_b"))))
+    return candidates.withColumn("shared", overlap).selectExpr(
+        "least(id_a, id_b) AS id_a",
+        "greatest(id_a, id_b) AS id_b",
+        "shared / (size(grams_a) + size(grams_b) - shared) AS similarity",
+    )
+
+
+def _sign(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     bands = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
     for batch in batches:
         for start in range(0, batch.num_rows, _TEXTS_PER_SLICE):
             texts = batch.slice(start, _TEXTS_PER_SLICE)
-            grams, firsts = _hashed_trigrams(texts["text"].to_pylist())
+            grams, offsets = _packed_trigrams(texts["text"].to_pylist())
+            hashed = _mixed(grams)
             buckets = np.tile(texts["seed"].to_numpy().view(np.uint64), (len(bands), 1))
             for band, multipliers in enumerate(bands):
                 for multiplier in multipliers:
-                    buckets[band] = _mixed(buckets[band] ^ np.minimum.reduceat(grams * multiplier, firsts))
-            lists = pa.FixedSizeListArray.from_arrays(buckets.T.ravel().view(np.int64), len(bands))
-            yield pa.record_batch({"id": texts["id"], "buckets": lists.cast(pa.list_(pa.int64()))})
+                    least = np.minimum.reduceat(hashed * multiplier, offsets[:-1])
+                    buckets[band] = _mixed(buckets[band] ^ least)
+            per_text = _lists(buckets.T.ravel(), np.arange(texts.num_rows + 1) * len(bands))
+            yield pa.record_batch({"id": texts["id"], "grams": _lists(grams, offsets), "buckets": per_text})
 
 
-def _hashed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' trigrams in one array, and where each text's begin."""
+def _packed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' trigrams, each as three 21-bit code points in one number, and the texts' offsets."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     counts = np.array([len(text) - 2 for text in texts])
     at = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    return _mixed((points[at] << 42) | (points[at + 1] << 21) | points[at + 2]), np.cumsum(counts) - counts
+    return (points[at] << 42) | (points[at + 1] << 21) | points[at + 2], np.r_[0, np.cumsum(counts)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -102,30 +133,5 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _split_by_rare_trigrams(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Subdivide buckets that boilerplate has filled, without losing a similar pair.
-
-    Under any one order of the trigrams, two similar texts share one of the first
-    ``size - ceil(threshold * size) + 1`` of each. Taking the rarest first leaves the boilerplate out.
-    """
-    crowd = texts.join(members, "id", "left_semi")
-    grams = materialize(crowd.select("id", F.explode(trigrams(F.col("text"))).alias("gram")))
-    own = Window.partitionBy("id")
-    size = F.count("*").over(own)
-    rare = (
-        join_summary(grams, grams.groupBy("gram").count(), ["gram"])
-        .withColumn("position", F.row_number().over(own.orderBy("count", "gram")))
-        .withColumn("needed", size - F.ceil(threshold * size - 1e-9) + 1)
-        .where("position <= needed")
-    )
-    return members.join(rare, "id").select("id", F.xxhash64("bucket", "gram").alias("bucket"))
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    for side in "ab":
-        candidates = candidates.join(texts.selectExpr(f"id AS id_{side}", f"text AS {side}"), f"id_{side}")
-    sets = candidates.withColumns({side: trigrams(F.col(side)) for side in "ab"})
-    # Behind a generator, the overlap is computed once instead of being inlined wherever it is used.
-    counted = sets.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("a", "b")))))
-    scored = counted.selectExpr("id_a", "id_b", "shared / (size(a) + size(b) - shared) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))

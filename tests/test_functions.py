@@ -39,6 +39,10 @@ def test_counts_are_digits_that_fit_an_int(spark):
     check_text(spark, text.as_count, expected)
 
 
+def test_trigrams_count_code_points(spark):
+    check_text(spark, text.trigrams, {"a🏥\n🏥b": ["a🏥\n", "🏥\n🏥", "\n🏥b"], "aaaa": ["aaa"], "🏥🏥": []})
+
+
 def test_zip_problems_in_order_of_precedence(spark):
     expected = {
         "01234": None,

@@ -18,12 +18,12 @@ from caremart.operators.components import connected_components, link_sharers
 from caremart.operators.constraints import Constraints, ConstraintViolation, audit_foreign_keys, enforce
 from caremart.operators.edit_distance import near_texts
 from caremart.operators.neighbours import nearest_neighbours
-from caremart.operators.similarity import similar_texts, trigrams
+from caremart.operators.similarity import similar_texts
 from caremart.operators.text_rules import TextRules
 from caremart.session import session_settings
 from caremart.sources.frames import local_frame
 from caremart.sources.scratch import materialize
-from tests.brute_force import edit_distance, jaccard, trigram_set
+from tests.brute_force import edit_distance, jaccard
 from tests.comparing import assert_same_rows, rows_of
 
 DAYS = [date(2024, 1, 1) + timedelta(days=10 * step) for step in range(5)]
@@ -204,12 +204,6 @@ def test_near_texts_are_all_found(spark, pick, few_texts):
     assert_same_rows(near_texts(*frames, few_texts).collect(), expected)
 
 
-def test_trigrams_count_code_points(spark):
-    texts = local_frame(spark, {"text": "string"}, [("a🏥\n🏥b",), ("aaaa",), ("🏥🏥",)])
-    for text, found in texts.select("text", trigrams(F.col("text"))).collect():
-        assert sorted(found) == sorted(trigram_set(text))
-
-
 def test_splitting_crowded_buckets_loses_no_similar_pair(spark, pick):
     streets = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz🏥", k=24)) for _ in range(150)]
     variants = {f"{street[:at]}#{street[at + 1 :]}" for street in streets for at in pick.sample(range(24), 2)}
