@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caremart.functions.numbers import total
 from caremart.functions.text import as_double
-from caremart.session import shuffle_partitions
+from caremart.session import in_fewer_tasks
 from caremart.sources.inputs import read_input
 
 # 2**14 registers give a standard error of 0.8%.
@@ -72,5 +72,4 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A group's sketches, one from every task, all meet in one place; so keep the tasks few and long."""
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return read_input(spark, data_dir, table).coalesce(tasks)
+    return in_fewer_tasks(read_input(spark, data_dir, table))

@@ -91,6 +91,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Read in no more tasks than the session is sized for, where each task leaves a file or a sketch."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -97,18 +97,16 @@ def parse_files(
 
 def file_records(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
     """One row per record of the files that loaded; short records are padded with nulls."""
-    loaded = F.when(F.col("error").isNull(), F.col("_records"))
-    records = parsed.select(*FILE_COLUMNS, "_positions", "_width", F.explode(loaded).alias("_record"))
-    picked = (f"get(_record, _positions[{index}] - 1) AS `{name}`" for index, name in enumerate(csv.columns))
-    fields = records.where("size(_record) <= _width").selectExpr(*FILE_COLUMNS, *picked)
-    return fields.replace(list(NULL_TOKENS), None, subset=list(csv.columns))
+    records = parsed.select(*FILE_COLUMNS, F.inline(F.when(F.isnull("error"), F.col("records"))))
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    values = (f"if(`{name}` IN ({tokens}), NULL, `{name}`) AS `{name}`" for name in csv.columns)
+    return records.selectExpr(*FILE_COLUMNS, *values)
 
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
     """One row per file, with the cause of its failure as ``error`` or else its ``record_count``."""
-    fitting = F.size(F.filter("_records", lambda record: F.size(record) <= F.col("_width")))
-    count = F.when(F.col("error").isNull(), fitting).otherwise(0)
-    return parsed.groupBy(*FILE_COLUMNS, "error").agg(F.sum(count).alias("record_count"))
+    loaded = F.when(F.isnull("error"), F.col("record_count")).otherwise(0)
+    return parsed.groupBy(*FILE_COLUMNS, "error").agg(F.sum(loaded).alias("record_count"))
 
 
 def compare_headers(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame:
@@ -134,24 +132,31 @@ def compare_headers(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) ->
 
 
 def _parse(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame:
+    """Each step is a projection of its own, so that it runs once per file and not once per record."""
     sources = header_map.sources(csv)
-    rows, header = F.col("_rows"), F.get("_rows", 0)
-    missing = F.array_except(_string_array(list(sources.values())), header)
-    widest = F.array_max(F.transform(rows, F.size))
+    wanted = _string_array([sources.get(name) for name in csv.columns])
+    rows, header = F.col("rows"), F.get("rows", 0)
+
+    missing = F.array_except(F.array_compact(wanted), header)
+    too_wide = F.array_max(F.transform(rows, F.size)) > F.size(header)
     error = (
         F.when(rows.isNull(), f"not valid {csv.encoding}")
         .when(F.size(rows) == 0, "the file is empty")
         .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-        .when(F.lit(csv.strict) & (widest > F.size(header)), "a record has more fields than the header")
+        .when(F.lit(csv.strict) & too_wide, "a record has more fields than the header")
     )
-    positions = (F.array_position(header, F.lit(sources.get(name)).cast("string")) for name in csv.columns)
-    records = F.regexp_extract_all(_decoded(csv), F.lit(_RECORD), 0)
-    return files.select(*FILE_COLUMNS, F.transform(records, _fields).alias("_rows")).select(
-        *FILE_COLUMNS,
-        error.alias("error"),
-        F.array(*positions).cast("array<int>").alias("_positions"),
-        F.array_size(header).alias("_width"),
-        F.slice(rows, 2, F.array_size(rows)).alias("_records"),
+
+    def mapped(fields: Column) -> Column:
+        picked = (F.get(fields, F.get("indexes", i)).alias(name) for i, name in enumerate(csv.columns))
+        return F.struct(*picked)
+
+    indexes = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+    fitting = F.filter(rows, lambda fields, line: (line > 0) & (F.size(fields) <= F.size(header)))
+    return (
+        files.withColumn("rows", F.transform(F.regexp_extract_all(_decoded(csv), F.lit(_RECORD), 0), _fields))
+        .withColumn("indexes", indexes)
+        .select(*FILE_COLUMNS, error.alias("error"), F.transform(fitting, mapped).alias("records"))
+        .withColumn("record_count", F.size("records"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.schemas import ddl
-from caremart.session import ship_with_tasks
+from caremart.session import in_fewer_tasks, ship_with_tasks
 from caremart.sources.frames import local_frame
 from caremart.sources.inputs import read_input
 from caremart.sources.large_files import PIECE_BYTES
@@ -49,7 +49,8 @@ def read_feed_folder(
     if not size:
         return empty
     is_large = F.col("length") > large_bytes if size > large_bytes else F.lit(False)
-    return _describe(spark.read.format("binaryFile").load(f"{folder}/{pattern}"), is_large).union(empty)
+    files = in_fewer_tasks(spark.read.format("binaryFile").load(f"{folder}/{pattern}"))
+    return _describe(files, is_large).union(empty)
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str = "*/*") -> DataFrame:
@@ -63,7 +64,7 @@ def watch_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE
     reader = spark.readStream.format("binaryFile").schema(ddl(_BINARY_FILE))
     # A file that keeps an old modification time is late, not stale.
     files = reader.option("maxFileAge", "36500d").load(f"{folder}/*/*")
-    files = _describe(files, F.col("length") > large_bytes)
+    files = _describe(in_fewer_tasks(files), F.col("length") > large_bytes)
     unread = files.where("is_large").drop("content")
     return files.where("NOT is_large").unionByName(unread, allowMissingColumns=True)
 

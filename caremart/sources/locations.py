@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints a file's status.
+_LISTED_FILE = re.compile(r"\{path=((?:(?!; isDirectory=).)*); isDirectory=false; length=([0-9]+);")
+
 
 class Location:
     """A file or folder, handled through Hadoop's ``FileSystem`` with the session's credentials."""
@@ -43,9 +47,14 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def empty_files(self, pattern: str) -> list[str]:
-        """Qualified paths of the files without any bytes that match a glob pattern."""
-        empty = (status for status in self._matches(pattern) if not status.getLen() and status.isFile())
-        return [status.getPath().toString() for status in empty]
+        """Qualified paths of the files without any bytes that match a glob pattern.
+
+        The listing comes over as one text; asking the JVM about each file would take longer than loading it.
+        """
+        matches = self._matches(pattern)
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        listing = arrays.toString(matches) if matches else ""
+        return [path for path, length in _LISTED_FILE.findall(listing) if length == "0"]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

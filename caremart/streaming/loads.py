@@ -72,7 +72,7 @@ class StreamingLoads:
         def write(batch: Batch) -> None:
             logged = self.warehouse.log.read().selectExpr("snapshot_date", "source_file AS file_name")
             newly_empty = empty_files(self.spark, feed_folder).join(logged, logged.columns, "left_anti")
-            files = batch.rows.unionByName(newly_empty)
+            files = materialize(batch.rows.unionByName(newly_empty))
             register, figures = (
                 parse_files(files.where(F.col("dataset") == csv.dataset), csv, header_map)
                 for csv in (HOSPITAL_CSV, COUNTY_CSV)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.functions.dates import wall_clock
-from caremart.session import STREAM_SETTINGS, session_settings
+from caremart.session import STREAM_SETTINGS, session_settings, shuffle_partitions
 from caremart.sources.feed_folder import unpack_archive
 from caremart.sources.locations import Location
 from caremart.sources.scratch import scratch_folder
 
 WAVES = 3
+ROWS_PER_PARTITION = 100_000
 
 
 class Replay:
@@ -28,8 +29,13 @@ class Replay:
         self._folders: list[Location] = []
         times = reduce(DataFrame.union, (rows.select(time_column) for rows in history))
         shares = [wave / waves for wave in range(1, waves)]
-        cuts = times.select(F.percentile_approx(time_column, shares, 100)).first()[0] or []
-        self._wave = sum(((F.col(time_column) > wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
+        cuts, rows = times.select(F.percentile_approx(time_column, shares, 100), F.count("*")).first()
+        later = ((F.col(time_column) > wall_clock(cut)).cast("int") for cut in cuts or [])
+        self._wave = sum(later, F.lit(0))
+        # Adaptive execution cannot merge partitions that hold state, so a short history gets few of them.
+        needed = max(rows // ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+        partitions = min(needed, shuffle_partitions(spark))
+        self._settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
     def stream_of(self, rows: DataFrame) -> DataFrame:
         """A stream, with a declared schema, on which the rows will arrive."""
@@ -50,7 +56,7 @@ class Replay:
                 held = folder / f"held/wave={wave}"
                 if held.exists():
                     held.move_to(folder / f"inbox/wave-{wave}")
-            with session_settings(self.spark, STREAM_SETTINGS):
+            with session_settings(self.spark, self._settings):
                 build().trigger(availableNow=True).start().awaitTermination()
 
     def _new_inbox(self) -> tuple[str, str]:

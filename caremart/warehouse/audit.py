@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
+from textwrap import shorten
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from caremart.functions.dates import wall_clock
 from caremart.operators.ranking import assign_keys
 from caremart.sources.frames import local_frame
-from caremart.sources.scratch import scratch_scope
+from caremart.sources.scratch import materialize_counted, scratch_scope
 from caremart.sources.table import Marks, Table
 from caremart.warehouse.layout import LOG, Warehouse
 
+# Enough for an error's cause, without its stack trace.
+MAX_MESSAGE = 600
+
 # Rows per delivery; under ``None`` where they belong to none in particular.
 Counts = Mapping[date | None, int]
 
@@ -115,22 +119,21 @@ class Load:
         try:
             yield step
         except Exception as error:
-            summary = str(error).strip().partition("\n")[0]
-            step.log(action, "error", nothing, f"{type(error).__name__}: {summary}")
+            step.log(action, "error", nothing, shorten(f"{type(error).__name__}: {error}", MAX_MESSAGE))
             raise
 
     def tally(self, table: Table, kind: str = "NULL") -> Tally:
         """Count the stored rows of the load's deliveries in a table that is partitioned by them."""
         return Tally(table.read(self.deliveries), self.deliveries, kind)
 
-    def log_all(self, events: DataFrame, count: int, marks: Marks | None = None) -> None:
-        """Append ``count`` events that Spark has computed, such as one per file, after those noted so far."""
+    def log_all(self, events: DataFrame, marks: Marks | None = None) -> None:
+        """Append events that Spark computes, such as one per file, after those noted so far."""
         self._flush()
         log = self.warehouse.log
         last_id = log.mark("last_key", 0)
+        events, count = materialize_counted(events.selectExpr("*", "bigint(NULL) AS log_id"))
         order = ["snapshot_date", "target_table", "process_name"]
-        unnumbered = events.selectExpr("*", "bigint(NULL) AS log_id")
-        numbered = assign_keys(unnumbered, "log_id", order, last_id, count)
+        numbered = assign_keys(events, "log_id", order, last_id, count)
         log.append(numbered, {**(marks or {}), "last_key": last_id + count})
 
     def _flush(self) -> None:

@@ -17,7 +17,7 @@ from caremart.sources.csv_files import (
     parse_files,
 )
 from caremart.sources.feed_folder import read_feed_folder
-from caremart.sources.scratch import materialize_counted
+from caremart.sources.locations import Location
 from caremart.sources.table import Marks
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
@@ -32,6 +32,8 @@ def load_files(load: Load, feed_folder: str, header_map: HeaderMap) -> None:
     warehouse, (day,) = load.warehouse, load.deliveries
     staging, dock = warehouse.hospital_staging, warehouse.county_dock
     with load.step("load_files", staging, "I"):
+        if not Location(load.spark, f"{feed_folder}/{day}").exists():
+            raise FileNotFoundError(f"{feed_folder} has no delivery of {day}")
         hospital_files = read_feed_folder(load.spark, feed_folder, HOSPITAL_CSV.dataset, day)
         county_files = read_feed_folder(load.spark, feed_folder, COUNTY_CSV.dataset, day)
         if day.isoformat() in dock.partitions():
@@ -64,8 +66,8 @@ def landed_rows(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
 
 def log_files(load: Load, parsed: Sequence[DataFrame], marks: Marks | None = None) -> None:
     """Append one event per file to the log: its record count, or why it failed."""
-    outcomes, count = materialize_counted(reduce(DataFrame.union, map(file_outcomes, parsed)))
-    load.log_all(_file_events(outcomes, load.warehouse, load.clock), count, marks)
+    outcomes = reduce(DataFrame.union, map(file_outcomes, parsed))
+    load.log_all(_file_events(outcomes, load.warehouse, load.clock), marks)
 
 
 def _file_events(outcomes: DataFrame, warehouse: Warehouse, clock: Column) -> DataFrame:

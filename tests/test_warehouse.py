@@ -216,6 +216,8 @@ def test_refreshing_from_files_can_be_repeated_for_the_latest_delivery_only(spar
     for stale_day in (DAY_1, DAY_1 + timedelta(days=1)):
         with pytest.raises(ValueError, match=str(stale_day)):
             refresh(stale_day)
+    with pytest.raises(FileNotFoundError, match="2042-08-31"):
+        refresh(date(2042, 8, 31))
     assert contents(warehouse) == before
 
 
