@@ -74,9 +74,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load both facts for a date from the stored dimensions."""
-    warehouse = _warehouse(spark, options)
-    facts.snapshot_hospital_fact(warehouse, options.date)
-    facts.snapshot_state_fact(warehouse, options.date)
+    with Load(_warehouse(spark, options), [options.date]) as load:
+        facts.load_both_facts(load)
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +84,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     with Load(loader.warehouse, loader.warehouse.hospital_dim.deliveries()[-1:]) as load:
         repairs.replay_hospital_infirmary(load, loader.rules)
         loader.merge_dimensions(load)
-        loader.load_facts(load)
+        facts.load_both_facts(load)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

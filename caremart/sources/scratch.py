@@ -18,7 +18,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends or, outside one, until the application does.
     """
-    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    folder = TemporaryFolder(spark, shared_root(spark), purpose)
     made = _scope.get()
     if made is not None:
         made.append(folder)
@@ -57,7 +57,8 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

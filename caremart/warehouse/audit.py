@@ -46,15 +46,15 @@ class Event(NamedTuple):
 
 
 class Tally:
-    """Row counts per delivery and kind. Take it of stored rows: then it reads two columns and is exact."""
+    """Row counts per delivery and value of a ``kind`` column. On stored rows it reads only those two."""
 
     def __init__(
-        self, rows: DataFrame, deliveries: Sequence[date], kind: str = "NULL", day: str = "snapshot_date"
+        self, rows: DataFrame, deliveries: Sequence[date], kind: str | None = None, day: str = "snapshot_date"
     ):
         self._deliveries = deliveries
-        self._groups = rows.groupBy(day, F.expr(kind)).count().collect()
+        self._groups = rows.groupBy(day, kind or F.lit(None)).count().collect()
 
-    def of(self, *kinds: str | bool) -> Counter[date]:
+    def of(self, *kinds: str) -> Counter[date]:
         """The rows of these kinds, or of any, in each delivery; zeros included."""
         counts = Counter(dict.fromkeys(self._deliveries, 0))
         for day, kind, rows in self._groups:
@@ -122,7 +122,7 @@ class Load:
             step.log(action, "error", nothing, shorten(f"{type(error).__name__}: {error}", MAX_MESSAGE))
             raise
 
-    def tally(self, table: Table, kind: str = "NULL") -> Tally:
+    def tally(self, table: Table, kind: str | None = None) -> Tally:
         """Count the stored rows of the load's deliveries in a table that is partitioned by them."""
         return Tally(table.read(self.deliveries), self.deliveries, kind)
 

@@ -18,6 +18,7 @@ from caremart.session import run_together
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
 from caremart.warehouse.audit import Load, Step, Tally
+from caremart.warehouse.dimensions import extend_calendar
 from caremart.warehouse.layout import Dimension, Warehouse
 
 
@@ -45,6 +46,12 @@ def snapshot_state_wording_fact(warehouse: Warehouse, *date_keys: int) -> None:
         _replace_snapshots(load, step, fact, rows, date_keys, grain=["state_dim_id", "hospital_ownership"])
 
 
+def load_both_facts(load: Load) -> None:
+    """Replace the snapshots of the load's dates in both facts. The calendar is extended to the load's day."""
+    extend_calendar(load, [load.now.year])
+    run_together(load.spark, lambda: load_hospital_fact(load), lambda: load_state_fact(load))
+
+
 def load_hospital_fact(load: Load) -> None:
     """County risk, availability and quality per hospital, for the load's dates."""
     warehouse, days = load.warehouse, load.deliveries

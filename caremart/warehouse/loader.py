@@ -67,7 +67,7 @@ class Loader:
             run_together(
                 load.spark, lambda: self.merge_dimensions(load), lambda: staging.mark_dock_processed(load)
             )
-            self.load_facts(load)
+            facts.load_both_facts(load)
             self._note_finished(load, *Stage)
 
     def backfill(
@@ -87,7 +87,7 @@ class Loader:
             with Load(self.warehouse, unstaged, self.now) as load:
                 self.stage(load, hospital_feed, county_dock)
                 self._note_finished(load, Stage.STAGING)
-        work = {Stage.DIMENSIONS: self.merge_dimensions, Stage.FACTS: self.load_facts}
+        work = {Stage.DIMENSIONS: self.merge_dimensions, Stage.FACTS: facts.load_both_facts}
         for day, stage in product(deliveries, work):
             if (day, stage) in finished:
                 continue
@@ -108,7 +108,7 @@ class Loader:
             with Load(self.warehouse, days, self.now) as load:
                 self.stage(load, hospital_feed, county_dock)
                 self.merge_dimensions(load)
-                self.load_facts(load)
+                facts.load_both_facts(load)
                 self._note_finished(load, *Stage)
 
     def finished_stages(self) -> set[tuple[date, Stage]]:
@@ -147,11 +147,6 @@ class Loader:
             lambda: dimensions.add_ownership_groups(load, hospitals, self.lookups.ownership_map),
         )
 
-    def load_facts(self, load: Load) -> None:
-        """Replace the snapshots of the load's dates in both facts."""
-        dimensions.extend_calendar(load, [load.now.year])
-        run_together(load.spark, lambda: facts.load_hospital_fact(load), lambda: facts.load_state_fact(load))
-
     def _note_finished(self, load: Load, *stages: Stage) -> None:
         rows = [(day, stage, utc_now()) for day in load.deliveries for stage in stages]
         self.warehouse.progress.append(local_frame(load.spark, PROGRESS, rows))

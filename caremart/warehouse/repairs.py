@@ -1,6 +1,7 @@
 """Putting stored tables right after the fact: late county rows, and rejects that can be saved."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,11 @@ from caremart.plans.hospitals import (
     with_settled_flags,
 )
 from caremart.schemas import HOSPITAL_FEED
+from caremart.sources.inputs import deliveries_in
 from caremart.sources.scratch import materialize_counted
 from caremart.warehouse.audit import Load, Tally
+from caremart.warehouse.dimensions import extend_calendar
+from caremart.warehouse.facts import snapshot_hospital_fact
 from caremart.warehouse.layout import Dimension
 from caremart.warehouse.staging import processed
 
@@ -48,8 +52,8 @@ def restate(
 def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_map: DataFrame) -> DataFrame:
     """Make stored county history what it would be had ``late_rows`` come in time; return the changes.
 
-    ``dock`` holds all rows, the late ones too. Only the counties that they name are rebuilt. Fact
-    snapshots of the dates concerned should be loaded again afterwards.
+    ``dock`` holds all rows, the late ones too. Only the counties that they name are rebuilt. Stored
+    snapshots of the hospital fact are loaded again from the earliest late delivery on.
     """
     dimension = load.warehouse.county_dim
     with load.step("county_restatement", dimension, "scd2") as step:
@@ -60,7 +64,8 @@ def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_ma
         changes = version_changes(before, dimension.read())
         restated = Tally(changes, load.deliveries, day="scd2_start_date").of()
         step.log("scd2", "success", restated, "versions added, removed or restated")
-        return changes
+    _reload_stale_snapshots(load, late_rows)
+    return changes
 
 
 def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,3 +108,14 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
 
         outcome = judged.withColumn("record_hash", F.when(F.col("reason").isNull(), hospital_hash(rules)))
         return outcome.withColumnRenamed("reason", "new_reason")
+
+
+def _reload_stale_snapshots(load: Load, late_rows: DataFrame) -> None:
+    """Going by the late rows rather than by the changes lets a rerun finish an interrupted restatement."""
+    stored = [date.fromisoformat(key) for key in load.warehouse.hospital_fact.partitions()]
+    if not stored:
+        return
+    since = min(deliveries_in(late_rows), default=date.max)
+    if stale := [day for day in stored if day >= since]:
+        extend_calendar(load, [load.now.year])
+        snapshot_hospital_fact(load.warehouse, *stale, now=load.now)

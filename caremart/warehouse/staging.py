@@ -120,7 +120,7 @@ def _store_parts(load: Load, whole: DataFrame, parts: dict[Table, DataFrame]) ->
 
     def store(table: Table) -> Tally:
         table.replace(parts[table], load.deliveries)
-        return load.tally(table, "reason" if "reason" in table.schema else "NULL")
+        return load.tally(table, "reason" if "reason" in table.schema else None)
 
     *stored, given = run_together(
         load.spark, *(partial(store, table) for table in parts), lambda: Tally(whole, load.deliveries)

@@ -15,6 +15,7 @@ from caremart.warehouse.audit import Load
 from caremart.warehouse.dimensions import extend_calendar
 from caremart.warehouse.facts import load_hospital_fact
 from caremart.warehouse.layout import Warehouse
+from caremart.warehouse.loader import Loader
 from tests.building import DAY_1, DAY_2, DAY_3, county, csv_bytes, deliver, hospital, landed, write_inputs
 from tests.comparing import rows_of
 
@@ -132,6 +133,15 @@ def test_the_file_stream_logs_every_file_once_even_an_empty_one(loads, tmp_path)
     assert logged == [("empty.csv", "error", 0), ("good.csv", "success", 4)]
 
 
+def test_the_docks_of_the_file_stream_can_be_backfilled(loads, tmp_path):
+    deliver(tmp_path, DAY_1, "hospital", "register.csv", csv_bytes("hospital", [hospital("010")]))
+    deliver(tmp_path, DAY_1, "county", "incomes.csv", csv_bytes("county", county("1001")))
+    drain(loads.ingest_files(str(tmp_path)))
+    warehouse = loads.warehouse
+    Loader(warehouse, loads.lookups).backfill(loads.hospital_dock.read(), warehouse.county_dock.read())
+    assert rows_of(warehouse.hospital_fact.read(), "hospital_dim_id", "county_dim_id") == [(1, 1)]
+
+
 def test_the_file_stream_takes_files_too_large_to_read_whole(loads, tmp_path):
     rows = [hospital(str(number), facility_name="LONG,\n" * 5_000) for number in range(600)]
     path = deliver(tmp_path, DAY_1, "hospital", "large.csv", csv_bytes("hospital", rows))

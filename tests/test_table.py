@@ -1,6 +1,7 @@
 """Stored tables change atomically, and scratch space is cleaned up."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caremart.sources.frames import collect_bounded, local_frame
 from caremart.sources.locations import Location
-from caremart.sources.scratch import materialize, scratch_folder, scratch_scope
+from caremart.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from caremart.sources.table import Table
 from tests.comparing import rows_of
 
@@ -89,6 +90,16 @@ def test_a_scope_discards_only_its_own_scratch_folders(spark):
     assert Location(spark, outer).exists()
 
 
+def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
+    def cluster(settings: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(cluster({}))
+
+
 def test_an_oversized_configuration_table_is_an_error(spark):
     with pytest.raises(ValueError, match="more than 2 rows"):
         collect_bounded(spark.range(3), 2, "rules")

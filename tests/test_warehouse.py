@@ -269,6 +269,26 @@ def test_new_thresholds_and_new_deliveries_leave_closed_versions_untouched(spark
     assert warehouse.county_dim.read(closed).inputFiles() == files
 
 
+def test_a_second_change_on_one_day_leaves_a_version_that_was_never_valid(feeds, warehouse):
+    undone = feeds.clean_counties.where(F.col("snapshot_date") == DAY_1)
+    with Load(warehouse, [DAY_2], NOW) as load:
+        dimensions.merge_county_dim(load, undone.withColumn("snapshot_date", F.lit(DAY_2)))
+        facts.load_hospital_fact(load)
+    never_valid = warehouse.county_dim.read().where("scd2_end_date < scd2_start_date")
+    assert rows_of(never_valid, "county_dim_id") == [(3,)]
+    assert rows_of(StoredStar(warehouse).county_versions, "county_dim_id") == [(1,), (2,), (4,)]
+    assert rows_of(warehouse.hospital_fact.read([20240831]), "county_dim_id") == [(4,), (4,)]
+
+
+def test_a_restatement_that_removes_a_version_leaves_no_orphans(spark, feeds, warehouse, tmp_path):
+    late_dir = write_inputs(tmp_path, county_dock=county("1001", DAY_2, figures=["withheld"]))
+    late = FeedStar(spark, late_dir).county_dock
+    with Load(warehouse, [DAY_2], NOW) as load:
+        changes = repairs.restate_counties(load, feeds.county_dock.union(late), late, feeds.lookups.state_map)
+    assert rows_of(changes, "scd2_start_date", "change_type") == [(DAY_1, "restated"), (DAY_2, "removed")]
+    assert rows_of(warehouse.hospital_fact.read([20240831]), "county_dim_id") == [(1,), (1,)]
+
+
 def test_the_lenient_scrub_loads_incomplete_counties(spark, tmp_path):
     dock = county("1001", figures=[None, "25", "30", "120"])
     feeds = FeedStar(spark, write_inputs(tmp_path, hospital_feed=[hospital("010")], county_dock=dock))
