@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from caremart.sources.locations import TemporaryFolder
 
+# Small row groups let the next step split a file among several tasks.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
