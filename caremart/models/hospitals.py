@@ -16,14 +16,14 @@ from caremart.plans.hospitals import HospitalRules, clean_hospitals, latest_per_
 from caremart.plans.star import FeedStar, Star
 from caremart.reports.scorecard import measure_count
 from caremart.schemas import COMPARED_GROUPS, OUTCOMES
-from caremart.sources.inputs import deliveries_in
+from caremart.sources.inputs import deliveries_in, of_deliveries
 
 STARS = range(1, 6)
 
 
 def hospital_expected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating expected from each hospital's county, ownership and type, to compare hospitals fairly."""
-    return expected_ratings(FeedStar(spark, data_dir).computing_once("delivered_hospitals"))
+    return expected_ratings(FeedStar(spark, data_dir))
 
 
 def hospital_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def expected_ratings(star: Star) -> DataFrame:
     """The least-squares fit of the latest snapshot's ratings by county, ownership group and type."""
     key, factors = ["snapshot_date", "facility_id"], ["ownership_group", "hospital_type"]
     latest = star.latest_hospital_fact()
-    rated = star.delivered_hospitals.where(_stars().isNotNull()).drop("hospital_type")
+    delivered = of_deliveries(star.delivered_hospitals, deliveries_in(latest))
+    rated = delivered.where(_stars().isNotNull()).drop("hospital_type")
     rows = latest.join(rated, key).select("facility_id", "fips_code", *factors, "overall_rating")
     return with_additive_fit(rows, "overall_rating", "fips_code", factors, "expected_rating")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
 from typing import Protocol
@@ -46,9 +47,9 @@ class FeedStar:
         self.data_dir = data_dir
         self.lookups = Lookups(spark, data_dir)
 
-    def computing_once(self, *tables: str) -> FeedStar:
-        """Materialize the named tables, for a report that reads them more than once."""
-        plans = [getattr(self, table) for table in tables]
+    def computing_once(self, *tables: str, without: Sequence[str] = ()) -> FeedStar:
+        """Materialize the named tables, less some columns, for a report that reads them more than once."""
+        plans = [getattr(self, table).drop(*without) for table in tables]
         stored = run_together(self.spark, *(partial(materialize, plan) for plan in plans))
         vars(self).update(zip(tables, stored, strict=True))
         return self

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.plans.hospitals import latest_per_delivery
+from caremart.plans.hospitals import TRACKED_COLUMNS, latest_per_delivery
 from caremart.plans.star import FeedStar
 from caremart.reports import access, changes, risk, scorecard
 from caremart.sources.inputs import deliveries_in
 
+# Columns of the hospital history that no fact is made from.
+_BULKY = ("hospital_name", "address", "city", "zip_code", *TRACKED_COLUMNS.values())
+
 
 def risk_by_poverty_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals per risk tier within each poverty band."""
@@ -63,7 +66,7 @@ def nonprofit_access_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_drill_across(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered against scored hospitals per date and state."""
-    star = FeedStar(spark, data_dir).computing_once("clean_counties", "hospital_history")
+    star = FeedStar(spark, data_dir).computing_once("clean_counties", "hospital_history", without=_BULKY)
     return access.fact_drill_across(star)
 
 
@@ -74,7 +77,7 @@ def access_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_deserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties that lack a hospital or one of its services."""
-    star = FeedStar(spark, data_dir).computing_once("county_versions", "hospital_history")
+    star = FeedStar(spark, data_dir).computing_once("county_versions", "hospital_history", without=_BULKY)
     return access.hospital_deserts(star)
 
 

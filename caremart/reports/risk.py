@@ -47,17 +47,18 @@ def top_risk_hospitals(star: Star, snapshot: date | None = None, top: int = 50)
     Both ranks follow one order, so whatever precedes a winner is a winner too, and the ranks can be
     taken after the cut instead of over the whole fact.
     """
-    fact = materialize(_fact(star, snapshot, *_COUNTY_FACTS).select(*_RANKED, *_COUNTY_FACTS))
+    fact = materialize(_fact(star, snapshot).select(*_RANKED))
     overall = Window.orderBy(*_riskiest_first())
     winners = (
-        fact.select(*_RANKED)
-        .orderBy(*_riskiest_first())
+        fact.orderBy(*_riskiest_first())
         .limit(top)
         .withColumn("risk_rank", F.row_number().over(overall))
         .withColumn("risk_rank_in_county", F.row_number().over(overall.partitionBy(*_VERSION)))
     )
+    versions = star.county_versions.withColumnRenamed("scd2_start_date", "county_start_date")
     return (
         winners.join(_county_statistics(fact), list(_VERSION))
+        .join(versions, list(_VERSION))
         .join(poverty_band_income(star), "poverty_band")
         .selectExpr(
             "bigint(risk_rank)",
@@ -80,7 +81,7 @@ def top_risk_hospitals(star: Star, snapshot: date | None = None, top: int = 50)
 
 def county_risk_stats(star: Star) -> DataFrame:
     """The number of fact rows and their mean risk for every county version that has any."""
-    return _county_statistics(star.hospital_fact(*_COUNTY_FACTS))
+    return _county_statistics(star.hospital_fact(*_COUNTY_FACTS), *_COUNTY_FACTS)
 
 
 def county_risk_rank(star: Star) -> DataFrame:
@@ -168,8 +169,8 @@ def _riskiest_first() -> list[Column]:
     return [F.desc("risk_access_index"), F.asc("facility_id"), F.asc("snapshot_date")]
 
 
-def _county_statistics(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(*_VERSION, *_COUNTY_FACTS).agg(
+def _county_statistics(fact: DataFrame, *described_by: str) -> DataFrame:
+    return fact.groupBy(*_VERSION, *described_by).agg(
         F.count("*").alias("hospitals_in_county"),
         unrounded_mean("risk_access_index").alias("avg_county_risk"),
     )

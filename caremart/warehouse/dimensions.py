@@ -4,6 +4,7 @@ Each takes the clean rows of the load's deliveries, one or many, and applies the
 Repeating a step changes nothing, and stored keys never change.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -20,7 +21,7 @@ from caremart.plans.members import hospital_types_seen, merge_ownership_groups,
 from caremart.sources.inputs import Lookups, of_deliveries
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
-from caremart.warehouse.audit import Counts, Load, Tally
+from caremart.warehouse.audit import Load, Tally
 from caremart.warehouse.layout import Dimension
 
 
@@ -82,22 +83,28 @@ def merge_state_dim(load: Load, clean_counties: DataFrame, lookups: Lookups) ->
 
 
 def add_hospital_types(load: Load, clean: DataFrame) -> None:
-    """Add the types that the stored dimension lacks."""
+    """Append the types that the stored dimension lacks."""
     dimension = load.warehouse.type_dim
     with load.step("hospital_type_dim", dimension, "i") as step:
-        stored, seen = dimension.read(), hospital_types_seen(of_deliveries(clean, load.deliveries))
-        missing = seen.join(stored, "hospital_type", "left_anti")
-        members = stored.unionByName(missing, allowMissingColumns=True)
-        step.log("i", "success", _store_labels(load, dimension, members), "types added")
+        seen = hospital_types_seen(of_deliveries(clean, load.deliveries))
+        missing = materialize(seen.join(dimension.read(), "hospital_type", "left_anti"))
+        added = _count_by_first_delivery(load, missing)
+        dimension.add(missing, added.total())
+        step.log("i", "success", added, "types added")
 
 
 def add_ownership_groups(load: Load, clean: DataFrame, ownership_map: DataFrame) -> None:
-    """Add the ownership groups that the stored dimension lacks, the reserved one included."""
+    """Add the ownership groups that the stored dimension lacks, the reserved one included.
+
+    The few stored members are written again with them, since their ``origin`` may have become exact.
+    """
     dimension = load.warehouse.ownership_dim
     with load.step("hospital_ownership_dim", dimension, "i") as step:
         seen = ownership_groups_seen(of_deliveries(clean, load.deliveries), ownership_map)
-        members = merge_ownership_groups(dimension.read(), seen)
-        step.log("i", "success", _store_labels(load, dimension, members), "groups added")
+        members = materialize(merge_ownership_groups(dimension.read(), seen))
+        added = _count_by_first_delivery(load, members.where(F.col(dimension.key).isNull()))
+        dimension.store(members, added.total(), load.deliveries)
+        step.log("i", "success", added, "groups added")
 
 
 def extend_calendar(load: Load, years: Sequence[int]) -> None:
@@ -131,10 +138,5 @@ def _merge_through_roster(
     return changes
 
 
-def _store_labels(load: Load, dimension: Dimension, members: DataFrame) -> Counts:
-    """Store a dimension's members, and return how many each delivery added."""
-    members = materialize(members)
-    keyless = members.where(F.col(dimension.key).isNull())
-    added = Tally(keyless, load.deliveries, day="first_snapshot_date").of()
-    dimension.store(members, added.total(), load.deliveries)
-    return added
+def _count_by_first_delivery(load: Load, members: DataFrame) -> Counter[date]:
+    return Tally(members, load.deliveries, day="first_snapshot_date").of()

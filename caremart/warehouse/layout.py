@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caremart.functions.scores import BANDS, FRACTIONS, PovertyThresholds
 from caremart.operators.ranking import assign_keys
@@ -147,6 +148,14 @@ class Dimension(Table):
             raise ValueError(f"{self.name} has moved on to {merged[-1]}; cannot merge {missed[0]} any more")
         return [day for day in deliveries if day not in past]
 
+    def add(self, members: DataFrame, count: int) -> None:
+        """Give ``count`` new members their keys, and append them."""
+        if count:
+            last_key = self.last_key()
+            keyless = members.withColumn(self.key, F.lit(None).cast("bigint"))
+            keyed = assign_keys(keyless, self.key, self.key_order, last_key, count)
+            self.append(keyed, {"last_key": last_key + count})
+
     def store(
         self,
         rows: DataFrame,
