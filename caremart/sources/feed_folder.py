@@ -28,6 +28,7 @@ DATASETS = ("hospital", "county")
 # A larger file is not read whole.
 LARGE_BYTES = 2 * PIECE_BYTES
 
+_ANY_DAY = "????-??-??"
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMPED_NAME = r"^([0-9]{8}T[0-9]{6}\.[0-9]{6})_(.*)\z"
@@ -44,7 +45,7 @@ def read_feed_folder(
 
     The columns are those of ``feed_files``, and ``path``, ``length`` and ``is_large``.
     """
-    pattern = f"{snapshot_date or '*'}/{dataset}"
+    pattern = f"{snapshot_date or _ANY_DAY}/{dataset}"
     size, empty = Location(spark, folder).size(pattern), empty_files(spark, folder, pattern)
     if not size:
         return empty
@@ -53,7 +54,7 @@ def read_feed_folder(
     return _describe(files, is_large).union(empty)
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str = "*/*") -> DataFrame:
+def empty_files(spark: SparkSession, folder: str, pattern: str = f"{_ANY_DAY}/*") -> DataFrame:
     """The files without any bytes. Spark's sources pass over them, but they are failures to be logged."""
     paths = Location(spark, folder).empty_files(f"{pattern}/[!_.]*")
     return _describe(local_frame(spark, _BINARY_FILE, [(path, None, 0, "") for path in paths]), F.lit(False))
@@ -63,7 +64,7 @@ def watch_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE
     """A stream of the non-empty files that appear in a feed folder. They must be moved in whole."""
     reader = spark.readStream.format("binaryFile").schema(ddl(_BINARY_FILE))
     # A file that keeps an old modification time is late, not stale.
-    files = reader.option("maxFileAge", "36500d").load(f"{folder}/*/*")
+    files = reader.option("maxFileAge", "36500d").load(f"{folder}/{_ANY_DAY}/*")
     files = _describe(in_fewer_tasks(files), F.col("length") > large_bytes)
     unread = files.where("is_large").drop("content")
     return files.where("NOT is_large").unionByName(unread, allowMissingColumns=True)

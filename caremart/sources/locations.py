@@ -31,11 +31,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def size(self, pattern: str) -> int | None:
-        """Bytes in and below the children that match a glob pattern; ``None`` if there are none."""
+    def size(self, pattern: str) -> int:
+        """Bytes in and below the children that match a glob pattern."""
         matches = self._matches(pattern)
-        sizes = [self._files.getContentSummary(status.getPath()).getLength() for status in matches]
-        return sum(sizes) if sizes else None
+        return sum(self._files.getContentSummary(status.getPath()).getLength() for status in matches)
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the children that match a glob pattern."""

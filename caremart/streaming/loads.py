@@ -32,7 +32,7 @@ from caremart.warehouse.audit import Load, utc_now
 from caremart.warehouse.ingest import landed_rows, log_files
 from caremart.warehouse.layout import COUNTY_WIDE, HOSPITAL_STAGING, Warehouse
 from caremart.warehouse.repairs import VERSION_KEY, restate
-from caremart.warehouse.staging import processed
+from caremart.warehouse.staging import staged_hospitals
 
 # When each measure of a wide row first had a figure.
 FIRST_LANDED = {measure: f"{measure}_landed" for measure in MEASURES}
@@ -104,7 +104,7 @@ class StreamingLoads:
 
         def write(batch: Batch) -> None:
             clock = wall_clock(utc_now())
-            clean = hospitals.standardize_hospitals(batch.rows, rules).withColumns(processed(clock))
+            clean = staged_hospitals(batch.rows, rules, clock)
             rejects = hospitals.hospital_rejects(batch.rows, clock)
             run_together(
                 self.spark,

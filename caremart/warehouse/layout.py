@@ -31,7 +31,7 @@ COUNTY_WIDE = {"snapshot_date": "date", **text_columns([*PLACE_COLUMNS, *MEASURE
 COUNTY_STAGING = {**COUNTY_WIDE, "insert_timestamp": "timestamp_ntz"}
 COUNTY_CLEAN = {**COUNTY_STAGING, "record_hash": "string", **PROCESSING}
 HOSPITAL_STAGING = {**text_columns(HOSPITAL_COLUMNS), **LINEAGE, **PROCESSING}
-HOSPITAL_CLEAN = {**HOSPITAL_STAGING, **SCRUB_COLUMNS}
+HOSPITAL_CLEAN = {**HOSPITAL_STAGING, **SCRUB_COLUMNS, "infirmary_id": "string"}
 INFIRMARY = {
     "id": "string",
     "snapshot_date": "date",

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from caremart.functions.text import normalize_zip
 from caremart.operators.quarantine import pack_payload, unpack_payload
 from caremart.plans.counties import clean_counties, merge_counties
-from caremart.plans.hospitals import (
-    HospitalRules,
-    hospital_hash,
-    judge_hospitals,
-    standardize_hospitals,
-    with_settled_flags,
-)
+from caremart.plans.hospitals import HospitalRules, hospital_hash, judge_hospitals, with_settled_flags
 from caremart.schemas import HOSPITAL_FEED
 from caremart.sources.inputs import deliveries_in
 from caremart.sources.scratch import materialize_counted
@@ -23,7 +17,7 @@ from caremart.warehouse.audit import Load, Tally
 from caremart.warehouse.dimensions import extend_calendar
 from caremart.warehouse.facts import snapshot_hospital_fact
 from caremart.warehouse.layout import Dimension
-from caremart.warehouse.staging import processed
+from caremart.warehouse.staging import staged_hospitals
 
 # A row is late if it lands more than this many days after its delivery's date.
 DAYS_ON_TIME = 30
@@ -39,10 +33,12 @@ def restate(
 ) -> None:
     """Swap all rows of the ``touched`` natural keys for their ``rebuilt`` ones.
 
-    A rebuilt row that has a stored twin by ``identity`` inherits its surrogate key.
+    A rebuilt row that has a stored twin by ``identity`` inherits its surrogate key; of several twins,
+    as after two changes on one day, the newest's.
     """
     stored = dimension.read()
-    keyed = rebuilt.drop(dimension.key).join(stored.select(*identity, dimension.key), list(identity), "left")
+    twins = stored.groupBy(*identity).agg(F.max(dimension.key).alias(dimension.key))
+    keyed = rebuilt.drop(dimension.key).join(twins, list(identity), "left")
     untouched = stored.join(touched, touched.columns, "left_anti")
     rows = untouched.unionByName(keyed.select(*dimension.schema))
     rows, new_members = materialize_counted(rows, F.col(dimension.key).isNull())
@@ -90,7 +86,7 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
 
     Recovered rows are appended to clean staging; the rest stay, under the rule they fail now. Returns
     every row tried, with its ``old_reason``, its ``new_reason`` and, if recovered, its ``record_hash``.
-    Staging notes the version of the infirmary it was given, so an interrupted replay can be repeated.
+    A staged row keeps its infirmary id, so repeating an interrupted replay does not stage it twice.
     """
     infirmary, staging = load.warehouse.hospital_infirmary, load.warehouse.hospital_clean
     with load.step("quarantine_replay", staging, "scrub") as step:
@@ -98,10 +94,10 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
         repaired = held.withColumn("zip_code", normalize_zip(F.col("zip_code")))
         judged = judge_hospitals(repaired.withColumnRenamed("reason", "old_reason"), rules)
 
-        if staging.mark("infirmary_version") != infirmary.version():
-            recovered = standardize_hospitals(judged, rules).withColumns(processed(load.clock))
-            stored = staging.append(recovered, {"infirmary_version": infirmary.version()})
-            step.log("scrub", "success", Tally(stored, load.deliveries).of(), "rows recovered")
+        recovered = staged_hospitals(judged, rules, load.clock).withColumn("infirmary_id", F.col("id"))
+        stored = staging.append(recovered.join(staging.read(load.deliveries), "infirmary_id", "left_anti"))
+        step.log("scrub", "success", Tally(stored, load.deliveries).of(), "rows recovered")
+
         payload = pack_payload([*HOSPITAL_FEED, "emergency_flag", "birthing_friendly_flag", "reason"])
         still_held = with_settled_flags(judged.where("reason IS NOT NULL")).withColumn("row_data", payload)
         infirmary.replace(still_held, load.deliveries)

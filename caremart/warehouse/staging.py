@@ -35,17 +35,18 @@ def stage_counties(load: Load, dock: DataFrame) -> None:
 def stage_pending_counties(load: Load) -> None:
     """Append wide rows made from the stored dock's unprocessed rows alone, then mark those rows.
 
-    Staging notes the version of the dock that it was given, so a run that stops between the two
-    writes does not append the same rows again.
+    Staging notes which version and deliveries of the dock it was given, so a run that stops between
+    the two writes does not append the same rows again.
     """
     staging, dock = load.warehouse.county_staging, load.warehouse.county_dock
     with load.step("county_pivot", staging, "scrub") as step:
         if not load.deliveries:
             return
-        if staging.mark("dock_version") != dock.version():
+        source = [dock.version(), *map(str, load.deliveries)]
+        if staging.mark("pivoted") != source:
             pending = dock.read(load.deliveries).where("processed_flag = 0")
             wide = pivot_counties(pending).withColumn("insert_timestamp", load.clock)
-            made = staging.append(wide, {"dock_version": dock.version()})
+            made = staging.append(wide, {"pivoted": source})
             step.log("scrub", "success", Tally(made, load.deliveries).of(), "wide rows made")
         mark_dock_processed(load)
 
@@ -55,16 +56,11 @@ def mark_dock_processed(load: Load) -> None:
     dock = load.warehouse.county_dock
     pending = F.col("processed_flag") == 0
     marks = {
-        name: F.when(pending, value).otherwise(F.col(name)) for name, value in processed(load.clock).items()
+        name: F.when(pending, value).otherwise(F.col(name)) for name, value in _processed(load.clock).items()
     }
     dock.replace(dock.read(load.deliveries).withColumns(marks), load.deliveries)
 
 
-def processed(clock: Column) -> dict[str, Column]:
-    """The columns that mark a row as processed."""
-    return {"processed_flag": F.lit(1), "processed_date": clock}
-
-
 def scrub_county_staging(load: Load, state_map: DataFrame | None) -> None:
     """Split county staging into clean rows and rejects. Without a state map the lenient rules apply."""
     warehouse = load.warehouse
@@ -72,7 +68,7 @@ def scrub_county_staging(load: Load, state_map: DataFrame | None) -> None:
         wide = warehouse.county_staging.read(load.deliveries)
         judged = judge_counties_leniently(wide) if state_map is None else judge_counties(wide, state_map)
         parts = {
-            warehouse.county_clean: passed(judged).withColumns(processed(load.clock)),
+            warehouse.county_clean: passed(judged).withColumns(_processed(load.clock)),
             warehouse.county_infirmary: quarantined(judged, wide.columns, load.clock),
         }
         kept, rejected = _store_parts(load, wide, parts)
@@ -89,7 +85,7 @@ def scrub_hospital_feed(load: Load, feed: DataFrame, rules: HospitalRules) -> No
     with load.step("scrub_hospitals", warehouse.hospital_clean, "scrub") as step:
         judged = judge_hospitals(feed, rules)
         parts = {
-            warehouse.hospital_clean: standardize_hospitals(judged, rules).withColumns(processed(load.clock)),
+            warehouse.hospital_clean: staged_hospitals(judged, rules, load.clock),
             warehouse.hospital_infirmary: hospital_rejects(judged, load.clock),
         }
         kept, rejected = _store_parts(load, feed, parts)
@@ -100,6 +96,12 @@ def scrub_hospital_feed(load: Load, feed: DataFrame, rules: HospitalRules) -> No
         step.log("scrub", "success", kept.of(), "clean rows")
 
 
+def staged_hospitals(judged: DataFrame, rules: HospitalRules, clock: Column) -> DataFrame:
+    """The judged rows that passed, as clean staging keeps them. Only recovered rows have an infirmary id."""
+    never_quarantined = {"infirmary_id": F.lit(None).cast("string")}
+    return standardize_hospitals(judged, rules).withColumns(_processed(clock) | never_quarantined)
+
+
 def county_verdicts(warehouse: Warehouse) -> DataFrame:
     """Every scrubbed county row, from clean staging and the infirmary, with its reason or its hash."""
     clean = warehouse.county_clean.read().select(*WIDE_COLUMNS, "record_hash")
@@ -115,6 +117,10 @@ def hospital_verdicts(warehouse: Warehouse) -> DataFrame:
     return rejects.select("snapshot_date", *shown, "reason").unionByName(clean, allowMissingColumns=True)
 
 
+def _processed(clock: Column) -> dict[str, Column]:
+    return {"processed_flag": F.lit(1), "processed_date": clock}
+
+
 def _store_parts(load: Load, whole: DataFrame, parts: dict[Table, DataFrame]) -> list[Tally]:
     """Store the clean and the rejected part of some rows, and verify that they add up to the whole."""
 

@@ -1,5 +1,7 @@
 """What the streams promise beyond their final results: progress after each batch, and exactly-once writes."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -128,6 +130,7 @@ def test_the_file_stream_logs_every_file_once_even_an_empty_one(loads, tmp_path)
     drain(loads.ingest_files(str(tmp_path)))
     deliver(tmp_path, DAY_1, "county", "good.csv", csv_bytes("county", county("1001")))
     deliver(tmp_path, DAY_1, "county", "_SUCCESS", b"")
+    shutil.copytree(tmp_path / str(DAY_1), tmp_path / "not a delivery")
     drain(loads.ingest_files(str(tmp_path)))
     logged = rows_of(loads.warehouse.log.read(), "source_file", "status", "rows_processed")
     assert logged == [("empty.csv", "error", 0), ("good.csv", "success", 4)]

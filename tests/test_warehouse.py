@@ -279,6 +279,10 @@ def test_a_second_change_on_one_day_leaves_a_version_that_was_never_valid(feeds,
     assert rows_of(StoredStar(warehouse).county_versions, "county_dim_id") == [(1,), (2,), (4,)]
     assert rows_of(warehouse.hospital_fact.read([20240831]), "county_dim_id") == [(4,), (4,)]
 
+    with Load(warehouse, [DAY_2], NOW) as load:
+        repairs.restate_counties(load, feeds.county_dock, feeds.county_dock, feeds.lookups.state_map)
+    assert rows_of(warehouse.county_dim.read(), "county_dim_id") == [(1,), (2,), (4,)]
+
 
 def test_a_restatement_that_removes_a_version_leaves_no_orphans(spark, feeds, warehouse, tmp_path):
     late_dir = write_inputs(tmp_path, county_dock=county("1001", DAY_2, figures=["withheld"]))
@@ -318,6 +322,17 @@ def test_an_interrupted_replay_recovers_each_row_once(spark, feeds, warehouse):
     assert {row.id for row in held.collect()} < ids
 
 
+def test_rules_may_widen_between_an_interrupted_replay_and_its_rerun(spark, feeds, warehouse):
+    warehouse.hospital_infirmary.replace = crash
+    with pytest.raises(OSError), Load(warehouse, [DAY_2]) as load:
+        repairs.replay_hospital_infirmary(load, feeds.rules.accepting({"yes": 1}))
+    with Load(Warehouse(spark, warehouse.root), [DAY_2]) as load:
+        repairs.replay_hospital_infirmary(load, feeds.rules.accepting({"yes": 1, "Maybe": 0}))
+    recovered = warehouse.hospital_clean.read().where("infirmary_id IS NOT NULL")
+    assert rows_of(recovered, "facility_id") == [("040",), ("050",), ("060",)]
+    assert warehouse.hospital_infirmary.read([DAY_2]).isEmpty()
+
+
 def test_pending_dock_rows_are_staged_once_even_across_a_crash(spark, tmp_path):
     earlier = datetime(2024, 5, 2)
     dock = [*county("1001", figures=["9"], processed_flag=1, processed_date=earlier), *county("1001")]
