@@ -7,7 +7,7 @@ one. A window never holds more than a row per delivery. Pass ``None`` for an emp
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,6 +44,17 @@ def merge_type2(dimension: DataFrame | None, batch: DataFrame, key: str) -> Data
     return versions.unionByName(dimension.where("current_flag = 'N'"), allowMissingColumns=True)
 
 
+def rewind_type2(versions: DataFrame, day: date) -> DataFrame:
+    """The dimension as it stood before the delivery of ``day``, ready to merge that and later ones again."""
+    was_current = F.col("scd2_end_date") >= date_literal(day - timedelta(days=1))
+    return versions.where(F.col("scd2_start_date") < date_literal(day)).withColumns(
+        {
+            "scd2_end_date": F.when(was_current, date_literal(OPEN_END)).otherwise(F.col("scd2_end_date")),
+            "current_flag": F.when(was_current, "Y").otherwise("N"),
+        }
+    )
+
+
 def versions_on(versions: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each type 2 version once for each of ``days`` on which it is valid, as ``snapshot_date``.
 

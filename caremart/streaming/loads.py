@@ -31,7 +31,7 @@ from caremart.streaming.sinks import Batch, for_each_batch
 from caremart.warehouse.audit import Load, utc_now
 from caremart.warehouse.ingest import landed_rows, log_files
 from caremart.warehouse.layout import COUNTY_WIDE, HOSPITAL_STAGING, Warehouse
-from caremart.warehouse.repairs import VERSION_KEY, restate
+from caremart.warehouse.repairs import remerge_counties, restate
 from caremart.warehouse.staging import staged_hospitals
 
 # When each measure of a wide row first had a figure.
@@ -51,7 +51,8 @@ LATEST_HOSPITALS = {
 class StreamingLoads:
     """Builds the streams of one warehouse. Each method returns a writer; pick a trigger and start it.
 
-    Checkpoints lie in the warehouse folder, so a stream that is built and started again resumes.
+    Checkpoints lie in the warehouse folder, so a stream that is built and started again resumes. A
+    dimension that a stream keeps must get all its rows, past deliveries too, through that stream.
     """
 
     def __init__(self, warehouse: Warehouse, lookups: Lookups):
@@ -119,54 +120,85 @@ class StreamingLoads:
         return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "pivot_counties", self._assemble)
 
     def merge_counties(self, dock: DataFrame) -> DataStreamWriter:
-        """Keep the county dimension equal to a load of all rows so far; a batch rebuilds its own counties."""
-        dimension = self.warehouse.county_dim
+        """Keep the county dimension equal to a load of all rows so far.
+
+        A batch winds its own counties back to its earliest delivery and merges them again from there.
+        """
 
         def write(batch: Batch) -> None:
-            with Load(self.warehouse, self._assemble(batch)) as load:
-                touched = materialize(batch.rows.select("fips_code").distinct())
-                wide = self.assembled_counties.read().join(touched, "fips_code", "left_semi")
-                clean = passed(counties.judge_counties(wide, self.lookups.state_map))
-                rebuilt = counties.merge_counties(None, clean, self.warehouse.thresholds)
-                restate(load, dimension, touched, rebuilt, VERSION_KEY)
+            days = self._assemble(batch)
+            if not days:
+                return
+            touched = materialize(batch.rows.select("fips_code").distinct())
+            wide = _since(self.assembled_counties, days[0]).join(touched, "fips_code", "left_semi")
+            clean = passed(counties.judge_counties(wide, self.lookups.state_map))
+            with Load(self.warehouse, days) as load:
+                remerge_counties(load, touched, days[0], clean)
 
         return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "merge_counties", write)
 
     def merge_hospitals(self, feed: DataFrame) -> DataStreamWriter:
-        """Keep the hospital dimension equal to a load of all rows so far; a batch rebuilds its own ones."""
+        """Keep the hospital dimension equal to a load of all rows so far.
+
+        A facility's rows of new deliveries are merged onto its stored row. A type 3 row cannot be wound
+        back, so after a correction or a late row the facility is rebuilt from all its deliveries.
+        """
         dimension, rules = self.warehouse.hospital_dim, HospitalRules.from_lookups(self.lookups)
 
         def write(batch: Batch) -> None:
+            days = deliveries_in(batch.rows)
+            if not days:
+                return
+            arrivals = materialize(_arrivals(batch.rows, _since(self.latest_hospitals, days[0])))
             clean = hospitals.clean_hospitals(batch.rows, rules).select(*LATEST_HOSPITALS)
-            days = _fold(batch, self.latest_hospitals, clean, hospitals.latest_per_delivery)
+            _fold(batch, self.latest_hospitals, days, clean, hospitals.latest_per_delivery)
+
+            stored = dimension.read().join(arrivals.where("in_order"), "facility_id", "left_semi")
+            delivered = self.latest_hospitals.read().join(arrivals, "facility_id")
+            unmerged = delivered.where("snapshot_date >= since OR NOT in_order")
+            merged = final_states(hospitals.hospital_history(stored, unmerged))
             with Load(self.warehouse, days) as load:
-                touched = materialize(batch.rows.select("facility_id").distinct())
-                delivered = self.latest_hospitals.read().join(touched, "facility_id", "left_semi")
-                rebuilt = final_states(hospitals.hospital_history(None, delivered))
-                restate(load, dimension, touched, rebuilt, ["facility_id"])
+                restate(load, dimension, arrivals.select("facility_id"), merged, ["facility_id"])
 
         register = feed.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS)
         return self._writer(register, "merge_hospitals", write)
 
     def _assemble(self, batch: Batch) -> list[date]:
+        """Fold a batch into the wide rows, and return its deliveries."""
         landed = (
             F.min(F.when(counties.figure_for(measure).isNotNull(), F.col("insert_timestamp"))).alias(name)
             for measure, name in FIRST_LANDED.items()
         )
-        parts = counties.pivot_counties(batch.rows, *landed)
-        return _fold(batch, self.assembled_counties, parts, _combine_wide)
+        days, parts = deliveries_in(batch.rows), counties.pivot_counties(batch.rows, *landed)
+        _fold(batch, self.assembled_counties, days, parts, _combine_wide)
+        return days
 
     def _writer(self, stream: DataFrame, name: str, write: Callable[[Batch], object]) -> DataStreamWriter:
         return for_each_batch(stream, f"{self.warehouse.root}/checkpoints/{name}", write)
 
 
+def _since(table: Table, day: date) -> DataFrame:
+    return table.read(stored for stored in table.partitions() if stored >= day.isoformat())
+
+
+def _arrivals(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each facility of a batch with its first delivery there, ``since``.
+
+    ``in_order`` tells that no earlier batch had that delivery or a later one. In a batch that is
+    handed over again it is false, so nothing shifts twice.
+    """
+    first = rows.groupBy("facility_id").agg(F.min("snapshot_date").alias("since"))
+    last = earlier.groupBy("facility_id").agg(F.max("snapshot_date").alias("known_until"))
+    return first.join(last, "facility_id", "left").selectExpr(
+        "facility_id", "since", "known_until IS NULL OR known_until < since AS in_order"
+    )
+
+
 def _fold(
-    batch: Batch, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[date]:
-    """Combine rows with the stored ones of the batch's deliveries, and return those deliveries."""
-    days = deliveries_in(batch.rows)
+    batch: Batch, table: Table, days: list[date], rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Combine rows with the stored ones of the batch's deliveries."""
     batch.replace(table, combine(table.read(days).unionByName(rows)), days)
-    return days
 
 
 def _combine_wide(parts: DataFrame) -> DataFrame:

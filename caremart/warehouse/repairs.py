@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions.dates import date_literal
 from caremart.functions.text import normalize_zip
 from caremart.operators.quarantine import pack_payload, unpack_payload
+from caremart.operators.scd import rewind_type2
 from caremart.plans.counties import clean_counties, merge_counties
 from caremart.plans.hospitals import HospitalRules, hospital_hash, judge_hospitals, with_settled_flags
 from caremart.schemas import HOSPITAL_FEED
 from caremart.sources.inputs import deliveries_in
-from caremart.sources.scratch import materialize_counted
+from caremart.sources.scratch import materialize, materialize_counted
 from caremart.warehouse.audit import Load, Tally
 from caremart.warehouse.dimensions import extend_calendar
 from caremart.warehouse.facts import snapshot_hospital_fact
@@ -45,22 +47,31 @@ def restate(
     dimension.store(rows, new_members, load.deliveries)
 
 
+def remerge_counties(load: Load, touched: DataFrame, since: date, clean: DataFrame) -> None:
+    """Wind the ``touched`` counties back to before ``since``, and merge their clean rows from then on."""
+    dimension = load.warehouse.county_dim
+    rewound = rewind_type2(dimension.read().join(touched, "fips_code", "left_semi"), since)
+    restate(load, dimension, touched, merge_counties(rewound, clean, load.warehouse.thresholds), VERSION_KEY)
+
+
 def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_map: DataFrame) -> DataFrame:
     """Make stored county history what it would be had ``late_rows`` come in time; return the changes.
 
-    ``dock`` holds all rows, the late ones too. Only the counties that they name are rebuilt. Stored
-    snapshots of the hospital fact are loaded again from the earliest late delivery on.
+    ``dock`` holds all rows, the late ones too. Only the counties that these name are merged again, and
+    only from the earliest late delivery on; so are the stored snapshots of the hospital fact.
     """
-    dimension = load.warehouse.county_dim
+    dimension, late_days = load.warehouse.county_dim, deliveries_in(late_rows)
     with load.step("county_restatement", dimension, "scd2") as step:
         before = dimension.read()
-        touched = late_rows.select("fips_code").distinct()
-        clean = clean_counties(dock.join(touched, "fips_code", "left_semi"), state_map)
-        restate(load, dimension, touched, merge_counties(None, clean, load.warehouse.thresholds), VERSION_KEY)
+        if late_days:
+            touched, since = materialize(late_rows.select("fips_code").distinct()), late_days[0]
+            affected = dock.where(F.col("snapshot_date") >= date_literal(since))
+            affected = affected.join(touched, "fips_code", "left_semi")
+            remerge_counties(load, touched, since, clean_counties(affected, state_map))
+            _reload_hospital_fact(load, since)
         changes = version_changes(before, dimension.read())
         restated = Tally(changes, load.deliveries, day="scd2_start_date").of()
         step.log("scd2", "success", restated, "versions added, removed or restated")
-    _reload_stale_snapshots(load, late_rows)
     return changes
 
 
@@ -106,12 +117,8 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
         return outcome.withColumnRenamed("reason", "new_reason")
 
 
-def _reload_stale_snapshots(load: Load, late_rows: DataFrame) -> None:
-    """Going by the late rows rather than by the changes lets a rerun finish an interrupted restatement."""
-    stored = [date.fromisoformat(key) for key in load.warehouse.hospital_fact.partitions()]
-    if not stored:
-        return
-    since = min(deliveries_in(late_rows), default=date.max)
+def _reload_hospital_fact(load: Load, since: date) -> None:
+    stored = map(date.fromisoformat, load.warehouse.hospital_fact.partitions())
     if stale := [day for day in stored if day >= since]:
         extend_calendar(load, [load.now.year])
         snapshot_hospital_fact(load.warehouse, *stale, now=load.now)

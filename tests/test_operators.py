@@ -104,6 +104,13 @@ def test_type_2_is_the_same_however_deliveries_are_batched(batches, cuts):
     assert_same_rows(dimension.select(*columns).collect(), expected)
 
 
+def test_a_rewound_dimension_is_the_one_of_that_time(batches):
+    _, frame = batches
+    earlier = scd.merge_type2(None, frame.where(F.col("snapshot_date") < DAYS[2]), "key")
+    rewound = scd.rewind_type2(scd.merge_type2(None, frame, "key"), DAYS[2])
+    assert_same_rows(rewound.collect(), earlier.collect())
+
+
 @pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 2, 3, 4, 5], [0, 2, 5]])
 def test_type_3_is_the_same_however_deliveries_are_batched(batches, cuts):
     rows, frame = batches

@@ -95,6 +95,23 @@ def test_hospital_shifts_follow_deliveries_and_a_superseded_row_leaves_no_trace(
     assert ratings_after(hospital("010", DAY_1, insert_timestamp=landed(DAY_3))) == [(1, 4, None)]
 
 
+def test_a_batch_handed_over_again_after_all_its_writes_shifts_nothing(feeds, loads, monkeypatch):
+    dimension = loads.warehouse.hospital_dim
+
+    def store_then_crash(*arguments, store=dimension.store):
+        store(*arguments)
+        raise OSError("the cluster is gone")
+
+    ratings = {DAY_1: "1", DAY_2: "2", DAY_3: "1"}
+    feeds.land(hospital_feed=[hospital("010", day, hospital_overall_rating=r) for day, r in ratings.items()])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(dimension, "store", store_then_crash)
+        drain(loads.merge_hospitals(feeds.hospitals))
+    before = dimension.read().collect()
+    drain(loads.merge_hospitals(feeds.hospitals))
+    assert dimension.version() == 2 and dimension.read().collect() == before
+
+
 def test_a_streamed_dimension_cannot_be_snapshot_into_an_empty_fact(feeds, loads):
     feeds.land(hospital_feed=[hospital("010")])
     drain(loads.merge_hospitals(feeds.hospitals))

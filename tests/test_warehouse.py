@@ -1,6 +1,7 @@
 """Loading, reloading, resuming and repairing a stored warehouse."""
 
 import json
+import shutil
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -69,17 +70,15 @@ def feeds(spark, tmp_path_factory) -> FeedStar:
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, feeds) -> Warehouse:
+def loaded(spark, feeds, tmp_path_factory) -> Warehouse:
     """A warehouse loaded delivery by delivery, for tests that only read."""
-    return backfilled(Warehouse.temporary(spark), feeds)
+    return backfilled(Warehouse(spark, tmp_path_factory.mktemp("warehouse")), feeds)
 
 
 @pytest.fixture
-def warehouse(spark, feeds) -> Warehouse:
-    """A warehouse loaded in one pass, for tests that change it."""
-    warehouse = Warehouse.temporary(spark)
-    Loader(warehouse, feeds.lookups, now=NOW).catch_up(feeds.hospital_feed, feeds.county_dock)
-    return warehouse
+def warehouse(spark, loaded, tmp_path) -> Warehouse:
+    """A copy of it, for tests that change it."""
+    return Warehouse(spark, shutil.copytree(loaded.root, tmp_path / "copy"))
 
 
 def backfilled(warehouse: Warehouse, feeds: FeedStar, **options) -> Warehouse:
@@ -141,7 +140,9 @@ def test_tables_can_be_queried_with_sql(spark, loaded):
     assert rows_of(joined, "facility_id") == [("005",), ("010",), ("010",), ("020",)]
 
 
-def test_loading_at_once_ends_like_loading_one_by_one(loaded, warehouse):
+def test_loading_at_once_ends_like_loading_one_by_one(spark, feeds, loaded):
+    warehouse = Warehouse.temporary(spark)
+    Loader(warehouse, feeds.lookups, now=NOW).catch_up(feeds.hospital_feed, feeds.county_dock)
     assert contents(warehouse) == contents(loaded)
 
 
