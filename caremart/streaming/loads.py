@@ -1,8 +1,8 @@
 """Streams that keep the warehouse's tables up to date.
 
 Rows may land months late and none may be dropped, so no watermark could ever bound Spark's state
-store here. The state is kept in stored tables instead, partitioned by delivery, and a batch rewrites
-only the deliveries it touches.
+store here. The state is kept in stored tables instead, partitioned by delivery, and a batch writes
+only to the deliveries it touches.
 """
 
 from collections.abc import Callable
@@ -40,7 +40,7 @@ FIGURE_KEY = ("snapshot_date", *COUNTY_COLUMNS)
 
 ASSEMBLED_COUNTIES = {**COUNTY_WIDE, **dict.fromkeys(FIRST_LANDED.values(), "timestamp_ntz")}
 DISTINCT_FIGURES = {"snapshot_date": "date", **text_columns(COUNTY_COLUMNS), "first_landed": "timestamp_ntz"}
-LATEST_HOSPITALS = {
+STREAMED_HOSPITALS = {
     "snapshot_date": "date",
     "insert_timestamp": "timestamp_ntz",
     **text_columns(HOSPITAL_COLUMNS),
@@ -64,7 +64,7 @@ class StreamingLoads:
         self.hospital_dock = table("dock.hospital", HOSPITAL_STAGING)
         self.distinct_figures = table("dock.county_distinct", DISTINCT_FIGURES)
         self.assembled_counties = table("staging.county_assembled", ASSEMBLED_COUNTIES)
-        self.latest_hospitals = table("staging.hospital_latest", LATEST_HOSPITALS)
+        self.streamed_hospitals = table("staging.hospital_streamed", STREAMED_HOSPITALS)
 
     def ingest_files(self, feed_folder: str) -> DataStreamWriter:
         """Append the records of each arriving CSV file to its dataset's dock, and log the file."""
@@ -149,13 +149,12 @@ class StreamingLoads:
             days = deliveries_in(batch.rows)
             if not days:
                 return
-            arrivals = materialize(_arrivals(batch.rows, _since(self.latest_hospitals, days[0])))
-            clean = hospitals.clean_hospitals(batch.rows, rules).select(*LATEST_HOSPITALS)
-            _fold(batch, self.latest_hospitals, days, clean, hospitals.latest_per_delivery)
+            arrivals = materialize(_arrivals(batch.rows, _since(self.streamed_hospitals, days[0])))
+            batch.append(self.streamed_hospitals, hospitals.clean_hospitals(batch.rows, rules))
 
             stored = dimension.read().join(arrivals.where("in_order"), "facility_id", "left_semi")
-            delivered = self.latest_hospitals.read().join(arrivals, "facility_id")
-            unmerged = delivered.where("snapshot_date >= since OR NOT in_order")
+            clean = self.streamed_hospitals.read().join(arrivals, "facility_id")
+            unmerged = hospitals.latest_per_delivery(clean.where("snapshot_date >= since OR NOT in_order"))
             merged = final_states(hospitals.hospital_history(stored, unmerged))
             with Load(self.warehouse, days) as load:
                 restate(load, dimension, arrivals.select("facility_id"), merged, ["facility_id"])
@@ -169,8 +168,9 @@ class StreamingLoads:
             F.min(F.when(counties.figure_for(measure).isNotNull(), F.col("insert_timestamp"))).alias(name)
             for measure, name in FIRST_LANDED.items()
         )
-        days, parts = deliveries_in(batch.rows), counties.pivot_counties(batch.rows, *landed)
-        _fold(batch, self.assembled_counties, days, parts, _combine_wide)
+        days, table = deliveries_in(batch.rows), self.assembled_counties
+        parts = table.read(days).unionByName(counties.pivot_counties(batch.rows, *landed))
+        batch.replace(table, _combine_wide(parts), days)
         return days
 
     def _writer(self, stream: DataFrame, name: str, write: Callable[[Batch], object]) -> DataStreamWriter:
@@ -194,13 +194,6 @@ def _arrivals(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _fold(
-    batch: Batch, table: Table, days: list[date], rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Combine rows with the stored ones of the batch's deliveries."""
-    batch.replace(table, combine(table.read(days).unionByName(rows)), days)
-
-
 def _combine_wide(parts: DataFrame) -> DataFrame:
     return aggregate_text(
         parts,
