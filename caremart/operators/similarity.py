@@ -16,8 +16,10 @@ ship_with_tasks(__name__)
 
 # The chance of missing a pair that is exactly at the threshold; it falls fast above it.
 MISS_RATE = 0.02
-# A bucket with more texts than this is split by rare trigrams before its texts are paired.
-CROWDED = 64
+# A bucket with more than about this many texts is split by rare trigrams before they are paired.
+CROWDED = 128
+# Bucket sizes are estimated from this share of the texts. They steer the work, never the result.
+SIZING_SHARE = 1 / 16
 
 # Hashing this many texts at a time keeps the working arrays in the processor's cache.
 _TEXTS_PER_SLICE = 1_000
@@ -39,10 +41,10 @@ def similar_texts(texts: DataFrame, threshold: float, crowded: int = CROWDED) ->
     signed = materialize(
         signed.withColumns({"row": F.monotonically_increasing_id(), "grams": F.array_distinct("grams")})
     )
-    members = _shared_buckets(signed, threshold, crowded)
+    members = _bucket_members(signed, threshold, crowded)
     candidates = (
         members.withColumnRenamed("row", "row_a")
-        .join(members.withColumnRenamed("row", "row_b"), "bucket")
+        .join(members.withColumnRenamed("row", "row_b").hint("merge"), "bucket")
         .where("row_a < row_b")
         .select("row_a", "row_b")
         .distinct()
@@ -60,16 +62,17 @@ def _band_shape(block_size: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_RATE) / math.log1p(-min(threshold**hashes, 0.99))), hashes
 
 
-def _shared_buckets(signed: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """Each ``row`` with each ``bucket`` in which it has company."""
-    members = signed.select("row", F.explode("buckets").alias("bucket"))
-    is_crowded = F.col("count") > crowded
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    shared, in_crowds = materialize_counted(members.join(materialize(sizes), "bucket"), is_crowded)
-    small = shared.where(~is_crowded).drop("count")
-    if not in_crowds:
-        return small
-    return materialize(small.unionByName(_split_by_rare_grams(shared.where(is_crowded), signed, threshold)))
+def _bucket_members(signed: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Each ``row`` with each of its buckets, the crowded ones subdivided."""
+    bucket = F.explode("buckets").alias("bucket")
+    sizes = signed.sample(SIZING_SHARE, seed=0).select(bucket).groupBy("bucket").count()
+    crowds, found = materialize_counted(sizes.where(F.col("count") > crowded * SIZING_SHARE))
+    members = signed.select("row", bucket)
+    if not found:
+        return members
+    in_crowds = materialize(members.join(crowds, "bucket", "left_semi"))
+    subdivided = materialize(_split_by_rare_grams(in_crowds, signed, threshold))
+    return members.join(crowds, "bucket", "left_anti").unionByName(subdivided)
 
 
 def _split_by_rare_grams(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:

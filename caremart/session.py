@@ -92,9 +92,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """Read in no more tasks than the session is sized for, where each task leaves a file or a sketch."""
+    """Read in just enough tasks to keep the session evenly busy, where each leaves a file or a sketch."""
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.coalesce(4 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def ship_with_tasks(module_name: str) -> None:
