@@ -99,9 +99,9 @@ def master_ids(delivered: DataFrame) -> DataFrame:
     not enough: different hospitals share switchboards and campuses. The id delivered most often leads.
     """
     evidence = {"phone": _phone(), "site": _site(), "id": F.regexp_replace(F.trim("facility_id"), "^0+", "")}
-    named = delivered.withColumns({"text": _plain_name(), **evidence})
+    sightings = delivered.withColumns(evidence).select("facility_id", "facility_name", *evidence).distinct()
     claims = (
-        materialize(named.select("facility_id", "text", *evidence).distinct())
+        materialize(sightings.withColumn("text", F.explode(_name_forms())).drop("facility_name"))
         .unpivot(["facility_id", "text"], list(evidence), "kind", "value")
         .dropna()
         .select("facility_id", "text", F.concat_ws(":", "kind", "value").alias("block"))
@@ -122,13 +122,18 @@ def master_ids(delivered: DataFrame) -> DataFrame:
 
 
 def master_records(delivered: DataFrame) -> DataFrame:
-    """One row per hospital. Each value is the latest usable one, from the best-established id on a tie."""
+    """One row per hospital.
+
+    Each value is the latest usable one. Where several registrations give one in the same delivery, that
+    with the best-spelt name is believed, and then that which was delivered most often.
+    """
     usable = {name: F.when(~is_blank(F.col(name)), F.col(name)) for name in MASTER_COLUMNS}
     usable["telephone_number"] = _phone()
     usable["overall_rating"] = F.when(F.col("overall_rating").between(1, 5), F.col("overall_rating"))
-    standing = ("snapshot_date", "deliveries")
+    rows = delivered.withColumns(usable).join(master_ids(delivered), "facility_id")
+    standing = ("snapshot_date", "spelling", "deliveries")
     return aggregate_text(
-        delivered.withColumns(usable).join(master_ids(delivered), "facility_id"),
+        rows.join(_spelling_scores(delivered), "facility_id", "left"),
         ["master_id"],
         *(F.max(F.when(F.isnotnull(name), F.struct(*standing, name)))[name].alias(name) for name in usable),
         F.max("registrations").alias("registrations"),
@@ -137,6 +142,15 @@ def master_records(delivered: DataFrame) -> DataFrame:
     )
 
 
+def _spelling_scores(delivered: DataFrame) -> DataFrame:
+    """How common the words of each facility's names are in the register. A typo makes a rare word."""
+    names = delivered.select("facility_id", "facility_name").distinct()
+    word = F.explode(F.regexp_extract_all(F.lower("facility_name"), F.lit(r"\p{L}+"), 0))
+    words = names.withColumn("word", word)
+    counted = join_summary(words, words.groupBy("word").count(), ["word"])
+    return counted.groupBy("facility_id").agg(F.avg("count").alias("spelling"))
+
+
 def _same_hospital_links(claims: DataFrame) -> DataFrame:
     """Edges between ids that claim one block under equal or nearly equal names."""
     several = (F.min("facility_id") < F.max("facility_id")).alias("contested")
@@ -163,7 +177,9 @@ def _site() -> Column:
     return F.when(address != "", F.concat("zip_code", F.lit(" "), address))
 
 
-def _plain_name() -> Column:
-    """The name's letters and digits, without a legal form and with "hosp" spelt out."""
-    name = F.regexp_replace(F.lower("facility_name"), r"\bhosp\b", "hospital")
-    return F.nullif(F.regexp_replace(name, r"\b(inc|llc|ltd)\b|[^\p{L}\p{N}]", ""), F.lit(""))
+def _name_forms() -> Column:
+    """The name's letters and digits: as written, and without a legal form but with "hosp" spelt out."""
+    written = F.lower("facility_name")
+    tidied = F.regexp_replace(F.regexp_replace(written, r"\bhosp\b", "hospital"), r"\b(inc|llc|ltd)\b", "")
+    forms = (F.regexp_replace(form, r"[^\p{L}\p{N}]", "") for form in (written, tidied))
+    return F.array_remove(F.array_distinct(F.array(*forms)), "")

@@ -38,7 +38,10 @@ def with_additive_fit(
 
 
 def _factor_effects(cells: DataFrame, absorbed: str, factor_count: int) -> dict[str, float]:
-    """Solve (X'X - X'PX) b = X'y - X'Py, where P takes the means within the absorbed groups."""
+    """Solve (X'X - X'PX) b = X'y - X'Py, where P takes the means within the absorbed groups.
+
+    A group is reduced to one count per level before its levels are paired, however many rows it has.
+    """
     per_level = cells.withColumn("level", F.explode("_levels"))
     plain = per_level.select("level", F.explode("_levels").alias("other"), F.col("n").alias("xx"), "y")
     groups = (

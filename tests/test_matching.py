@@ -49,6 +49,13 @@ def test_a_master_record_takes_the_latest_usable_values(spark, tmp_path):
     ]
 
 
+def test_the_spelling_that_other_hospitals_use_wins(spark, tmp_path):
+    names = {"010": "ASH HSOP", "020": "ASH HOSP", "030": "ELM HOSP"}
+    register = [hospital(key, facility_name=name, telephone_number=PHONE) for key, name in names.items()]
+    records = facilities.facility_golden_records(spark, write_inputs(tmp_path, hospital_feed=register))
+    assert rows_of(records, "facility_name", "registrations") == [("ASH HOSP", 2), ("ELM HOSP", 1)]
+
+
 def test_master_records_account_for_every_id(spark, odd_dir):
     ids = {row["facility_id"] for row in defined_rows(odd_dir, "hospital_batch_dedup")}
     records = facilities.facility_golden_records(spark, odd_dir).collect()

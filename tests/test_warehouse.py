@@ -43,6 +43,7 @@ NOW = datetime(2025, 1, 15, 6, 30)
 DIMENSIONS = ("county_dim", "hospital_dim", "state_dim", "type_dim", "ownership_dim")
 STAR_TABLES = (*DIMENSIONS, "hospital_fact", "state_fact")
 
+# Two made-up deliveries, with changes, absences, and junk for each rule to reject.
 HOSPITALS = [
     hospital("010"),
     hospital("020", county_parish="BIRCH", emergency_services="No", hospital_ownership="Proprietary group"),
