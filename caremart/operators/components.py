@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,10 @@ from pyspark.sql import functions as F
 from caremart.operators.grouping import aggregate_text
 from caremart.operators.joins import join_summary
 from caremart.session import ship_with_tasks
-from caremart.sources.scratch import materialize, materialize_counted
+from caremart.sources.scratch import materialize, materialize_counted, materialized
 
 ship_with_tasks(__name__)
 
-# Once contraction has left no more edges than this, one task joins them up in a fraction of a pass.
-LAST_EDGES = 100_000
-
 
 def link_sharers(rows: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with the same ``shared`` values: each to the least of them.
@@ -28,21 +26,21 @@ def link_sharers(rows: DataFrame, node: str, shared: list[str]) -> DataFrame:
     return linked.select(F.col(node).alias("a"), "b").where("a <> b")
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+@materialized
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with its ``component``, which is one of its nodes.
 
-    In every pass each node merges into whichever of itself and its neighbours has the least hash.
-    That shrinks any graph by a constant factor, so chains take logarithmically many passes and all
-    passes together shuffle a few times the input. Each pass is written down to cut the lineage.
+    In every pass each node merges into the node of least hash that it reaches within any one batch of
+    edges, which includes its neighbours. That shrinks any graph by a constant factor at least, so chains
+    take logarithmically many passes and all passes together shuffle a few times the input. Each pass is
+    written down to cut the lineage.
     """
     edges, merges = materialize(edges), []
     for seed in count():
-        merges.append(materialize(_least_neighbours(edges, seed)))
+        merges.append(materialize(_least_reached(edges, seed)))
         edges, remaining = materialize_counted(_contracted(edges, merges[-1]))
-        if remaining <= last_edges:
+        if not remaining:
             break
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_union_find, merges[0].schema))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -50,31 +48,41 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
         labels = merge.join(onward, "component", "left").select(
             "node", F.coalesce("_final", "component").alias("component")
         )
-    return materialize(labels)
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return aggregate_text(offers, ["node"], F.min("offer")["id"].alias("component"))
+    return labels
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each node reaches, given that of before and more edges. Nodes count from 0."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((onward := roots[roots]) != roots).any():
+            roots = onward
+    return roots
+
+
+def _least_reached(edges: DataFrame, seed: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"))
+    offers = hashed.mapInArrow(_offers, f"node {kind}, hash bigint, id {kind}")
+    return aggregate_text(offers, ["node"], F.min(F.struct("hash", "id"))["id"].alias("component"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([edges["a_hash"], edges["b_hash"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.argsort(by_hash)[codes].reshape(2, -1)
+        least = by_hash[unite(np.arange(len(hashes)), a, b)]
+        yield pa.record_batch(
+            {"node": ends.dictionary.take(by_hash), "hash": hashes[least], "id": ends.dictionary.take(least)}
+        )
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     ends = edges.join(merge.toDF("a", "_a"), "a").join(merge.toDF("b", "_b"), "b")
     return ends.where("_a <> _b").selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = pa.Table.from_batches(list(batches))
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
-        parent[root(a)] = root(b)
-    nodes, kind = list(parent), edges["a"].type
-    yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})

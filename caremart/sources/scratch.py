@@ -1,9 +1,10 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,18 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
 
 
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many steps: its result is materialized, and the steps' scratch is then discarded."""
+
+    @wraps(job)
+    def run(*args, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, job(*args, **options))
+
+    return run
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext

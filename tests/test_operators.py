@@ -175,12 +175,14 @@ def test_orphans_are_counted_per_foreign_key(spark):
     assert rows_of(audit, *audit.columns) == [("a", 4, 0, 0), ("b", 4, 3, 2)]
 
 
-@pytest.mark.parametrize("last_edges", [0, 1_000])
-def test_components_follow_long_chains_and_large_stars(spark, pick, last_edges):
+@pytest.mark.parametrize("batch_edges", ["3", "10000"])
+def test_components_follow_long_chains_and_large_stars(spark, pick, batch_edges):
     nodes = pick.sample(range(10_000), 500)
     chain, star, pair = nodes[:298], nodes[298:498], nodes[498:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    labels = connected_components(local_frame(spark, {"a": "int", "b": "int"}, edges), last_edges)
+    pick.shuffle(edges)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        labels = connected_components(local_frame(spark, {"a": "int", "b": "int"}, edges))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == sorted(map(sorted, (chain, star, pair)))
 
