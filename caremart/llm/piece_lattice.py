@@ -7,10 +7,8 @@ No piece spans two bytes that are neighbours in no piece, so a text falls apart
 mostly words. Each different stretch of a batch is filtered once, and every occurrence is sampled by itself.
 """
 
-from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,21 +33,22 @@ class PieceVocabulary:
         if not all(model.is_byte(piece) for piece in self.byte_ids.tolist()):
             raise ValueError(f"{model_file} has no byte fallback, so it cannot encode every text")
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        self.ordinary = [piece for piece in ids if not any(holds(piece) for holds in special)]
-        spellings = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ") for piece in self.ordinary}
+        ordinary = [piece for piece in ids if not any(holds(piece) for holds in special)]
+        spellings = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ") for piece in ordinary}
         encoded = {piece: spelling.encode() for piece, spelling in spellings.items()}
+        self._trie, self._joinable = _Trie(encoded), _neighbouring_bytes(encoded)
         encoded |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
 
         self.spellings = pa.array([encoded.get(piece, b"") for piece in ids], pa.binary())
         self.lengths = pc.binary_length(self.spellings).to_numpy()
         self.is_character = np.array([len(spellings.get(piece, "")) == 1 for piece in ids])
         self.prefix = b" " if model.encode("a", out_type=str)[0].startswith(_SPACE_MARK) else b""
-        scores = np.array([model.get_score(piece) for piece in self.ordinary])
+        scores = np.array([model.get_score(piece) for piece in ordinary])
         if (scores == scores.round()).all():
             zipf = 1 / np.arange(1, len(scores) + 1)
             scores = np.log(zipf / zipf.sum())
         self.log_probabilities = np.full(len(ids), scores.min())
-        self.log_probabilities[self.ordinary] = scores
+        self.log_probabilities[ordinary] = scores
 
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
         """The ids of one sampled cut per text. It depends on the text, its seed and ``alpha`` alone."""
@@ -61,7 +60,7 @@ class PieceVocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binaries(data, cuts).dictionary_encode()
-        lattice = _Lattice(self, stretches.dictionary, alpha)
+        lattice = _Lattice(self, *utf8_of(stretches.dictionary), alpha)
 
         text_of = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         streams = _scrambled(seeds.view(np.uint64))[text_of] - offsets[text_of].astype(np.uint64)
@@ -78,48 +77,75 @@ class PieceVocabulary:
         bare = pc.binary_replace_slice(joined, 0, len(self.prefix), b"")
         return pc.if_else(pc.starts_with(joined, self.prefix), bare, joined)
 
-    def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last byte and the id of every piece in ``data``. A character without a piece is its bytes."""
-        found = self._automaton.iter(data.tobytes().decode("latin-1"))
-        lasts, pieces = np.fromiter(chain.from_iterable(found), np.int32).reshape(-1, 2).T
+    def matches(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last byte and the id of every piece in ``data`` that is no longer than the ``room`` there.
+
+        A character that has no piece of its own is matched byte by byte.
+        """
+        lasts, pieces = self._trie.matches(data, room)
         character = np.cumsum(data >> 6 != 0b10)
         has_piece = np.zeros(len(data) + 1, bool)
         has_piece[character[lasts[self.is_character[pieces]]]] = True
         loose = np.flatnonzero(~has_piece[character])
         return np.concatenate([lasts, loose]), np.concatenate([pieces, self.byte_ids[data[loose]]])
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece, spelling in zip(self.ordinary, self.spellings.take(self.ordinary).to_pylist(), strict=True):
-            automaton.add_word(spelling.decode("latin-1"), piece)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _joinable(self) -> np.ndarray:
-        """For each pair of bytes, whether a piece or a character can hold them side by side."""
-        data, offsets = utf8_of(self.spellings)
-        inner = np.setdiff1d(np.arange(len(data)), offsets)
-        pairs = np.zeros((256, 256), bool)
-        pairs[data[inner - 1], data[inner]] = True
-        pairs[:, 0x80:0xC0] = True
-        return pairs.ravel()
+
+class _Trie:
+    """The pieces, spelt backwards, in flat arrays: a node's child by a byte is ``cells[base[node] + byte]``.
+
+    Each node has cells only from its least to its greatest byte. Any other byte lands in the cells of another
+    node, which ``parent`` reveals.
+    """
+
+    def __init__(self, spellings: dict[int, bytes]):
+        children: dict[tuple[int, int], int] = {}
+        leaves = []
+        for spelling in spellings.values():
+            node = 0
+            for byte in reversed(spelling):
+                node = children.setdefault((node, byte), len(children) + 1)
+            leaves.append(node)
+        parents, labels = np.array(list(children), np.int32).T
+        self.parent = np.insert(parents, 0, -1)
+        self.piece = np.full_like(self.parent, -1)
+        self.piece[leaves] = list(spellings)
+
+        least, greatest = np.full_like(self.parent, 255), np.zeros_like(self.parent)
+        np.minimum.at(least, parents, labels)
+        np.maximum.at(greatest, parents, labels)
+        firsts = 256 + offsets_of(np.maximum(greatest - least + 1, 0))
+        self.base = firsts[:-1] - least
+        self.cells = np.zeros(firsts[-1] + 256, np.int32)
+        self.cells[self.base[parents] + labels] = list(children.values())
+
+    def matches(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Walk back from all bytes at once, each for at most its ``room``: where pieces end, and which."""
+        lasts, nodes = np.arange(len(data)), np.zeros(len(data), np.int32)
+        ends, pieces = [lasts[:0]], [nodes[:0]]
+        while len(lasts):
+            length = len(ends)
+            children = self.cells.take(self.base.take(nodes) + data.take(lasts - (length - 1)))
+            going = np.flatnonzero((self.parent.take(children) == nodes) & (room.take(lasts) >= length))
+            lasts, nodes = lasts.take(going), children.take(going)
+            spelt = self.piece.take(nodes)
+            whole = np.flatnonzero(spelt >= 0)
+            ends.append(lasts.take(whole))
+            pieces.append(spelt.take(whole))
+        return np.concatenate(ends), np.concatenate(pieces)
 
 
 class _Lattice:
     """All pieces within some stretches, each with its chance of being the last piece of its prefix."""
 
-    def __init__(self, vocabulary: PieceVocabulary, stretches: pa.Array, alpha: float):
-        data, self.offsets = utf8_of(stretches)
-        self.depths = ranges(1, np.diff(self.offsets))
-        lasts, pieces = vocabulary.matches(data)
+    def __init__(self, vocabulary: PieceVocabulary, data: np.ndarray, offsets: np.ndarray, alpha: float):
+        self.offsets, self.depths = offsets, ranges(1, np.diff(offsets))
+        lasts, pieces = vocabulary.matches(data, self.depths)
         # Sorted by prefix length, the edges of all stretches can be filtered together, one length at a time.
-        order = np.flatnonzero(vocabulary.lengths[pieces] <= self.depths[lasts])
-        order = order[np.argsort(lasts[order], kind="stable")]
-        depths = self.depths[lasts[order]].astype(np.min_scalar_type(self.depths.max(initial=0)))
-        order = order[np.argsort(depths, kind="stable")]
-        lasts, self.pieces = lasts[order], pieces[order]
+        by_depth = np.argsort(self.depths.astype(np.min_scalar_type(self.depths.max(initial=0))), kind="stable")
+        places = np.empty_like(by_depth)
+        places[by_depth] = np.arange(len(data))
+        edges = np.sort(places[lasts] << 32 | pieces)
+        lasts, self.pieces = by_depth[edges >> 32], edges & 0xFFFFFFFF
         self.lengths = vocabulary.lengths[self.pieces]
 
         firsts = np.flatnonzero(np.diff(lasts, prepend=-1))
@@ -163,6 +189,15 @@ class _Lattice:
         return np.exp(log_weights - forward[lasts])
 
 
+def _neighbouring_bytes(spellings: dict[int, bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a piece or a character can hold them side by side."""
+    pairs = np.zeros((256, 256), bool)
+    for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+        pairs[pair] = True
+    pairs[:, 0x80:0xC0] = True
+    return pairs.ravel()
+
+
 def _scrambled(counters: np.ndarray) -> np.ndarray:
     """Random bits for each counter, with the constants of SplitMix64 (Steele, Lea and Flood, 2014)."""
     bits = counters * np.uint64(0x9E3779B97F4A7C15)

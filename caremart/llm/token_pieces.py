@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
+import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,59 +13,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caremart.llm.batches import binaries, lists, offsets_of, over_texts, ranges, structs
+from caremart.llm.batches import binaries, lists, offsets_of, over_texts, ranges, structs, text_slices
 from caremart.llm.words import Words, places_in
 
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 * 2**20
-_ENCODED_AT_ONCE = 8192
+# The library keeps a few hundred bytes for each byte that it is given at once.
+_LIBRARY_BYTES = 2**16
 _REMEMBERED_WORDS = 1_000_000
-# A text with every kind of white space, on which a tokenizer shows whether it sees anything but the words.
-_PROBE = " One's  two,\tthree\n\n4 5\r\n(six)\v.\f. É "
+
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?)#*$%&"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
+# Every letter, mark and kind of white space, on which the short cuts must agree with the library.
+_PROBE = f" One's  two, Three\n\n4 (5) {' '.join(_LETTERS)}{string.whitespace}{_LETTERS}{_MARKS} a{' a'.join(_MARKS)} "
 
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library. It travels with the tasks; executors need no file.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after the other. A task then
-    remembers the words it has seen and tokenizes only new ones.
+    If the tokenizer drops white space and splits punctuation from letters, a text's ids are those of its words
+    and their trailing marks in turn. A task then tokenizes each different word once, and hands those of plain
+    letters straight to the subword model. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without special tokens, and their number per text."""
-        if not self._drops_white_space:
-            ids = self._tokenized(texts)
-            return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int64)
-        words = Words(texts)
-        ids = self._remembered(words.vocabulary.cast(pa.string())).take(words.codes)
-        return ids.flatten().to_numpy(), words.total(pc.list_value_length(ids).to_numpy()).astype(np.int64)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without special tokens."""
+        return self._by_words(texts) if self._goes_by_words else self._by_library(texts)
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        words = Words(texts.cast(pa.string()))
+        spelt = words.vocabulary
+        plain = pc.match_substring_regex(spelt, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_rtrim(spelt, _MARKS), spelt)
+        marks = pc.if_else(plain, pc.utf8_ltrim(spelt, _LETTERS), "")
+        in_turn = np.arange(2 * len(spelt)).reshape(2, -1).T.ravel()
+        halves = self._remembered(pa.concat_arrays([stems, marks])).take(in_turn)
+        ids = lists(halves.flatten(), np.diff(halves.offsets.to_numpy()[::2])).take(words.codes)
+        return lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[offsets_of(words.counts)]))
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
         places = places_in(words, self._words).copy()
-        new = np.flatnonzero(places == len(self._words))
-        places[new] += np.arange(len(new), dtype=places.dtype)
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._tokenized(words.take(new))])
+        unseen = np.flatnonzero(places == len(self._words))
+        new = words.take(unseen).dictionary_encode()
+        places[unseen] += new.indices.to_numpy()
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(new.dictionary)])
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+    def _tokenized(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        tokenize, alphabet = self._tokenizer.model.tokenize, self._alphabet
+        simple = words.filter(letters).to_numpy(zero_copy_only=False)
+        by_model = pa.array(([token.id for token in tokenize(word.translate(alphabet))] for word in simple), _IDS)
+        ids = pa.concat_arrays([self._by_library(words.filter(~letters)), by_model])
+        return ids.take(np.argsort(np.argsort(letters, kind="stable")))
 
-    def _tokenized(self, texts: pa.Array) -> pa.ListArray:
+    def _by_library(self, texts: pa.Array) -> pa.ListArray:
         parts = []
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[first : first + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        for part in text_slices(texts, _LIBRARY_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.chunked_array(parts, _IDS).combine_chunks()
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already gives every core a task.
@@ -75,9 +96,19 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._tokenized(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        return whole == list(chain.from_iterable(words))
+    def _alphabet(self) -> dict[int, str]:
+        """Each letter as the subword model gets it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letters = [normalizer.normalize_str(letter) if normalizer else letter for letter in _LETTERS]
+        spelt = [splitter.pre_tokenize_str(letter)[0][0] if splitter else letter for letter in letters]
+        return dict(zip(map(ord, _LETTERS), spelt, strict=True))
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE])
+        hidden_in_words = any(set(token) <= {*_LETTERS, *_MARKS} or token.split() != [token] for token in added)
+        return not hidden_in_words and self._by_words(probe) == self._by_library(probe)
 
 
 def token_pieces(
@@ -91,13 +122,16 @@ def token_pieces(
     """
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, counts = encoder.encode(texts)
-        ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
+        encoded = encoder.encode(texts)
+        counts = pc.list_value_length(encoded).to_numpy().astype(np.int64) + 1
+        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(counts - 1), end_id).astype("<u4", copy=False)
         n_pieces = -(-counts // capacity)
         piece = ranges(0, n_pieces)
         lengths = np.minimum(np.repeat(counts, n_pieces) - piece * capacity, capacity)
         content = binaries(ids, offsets_of(lengths))
-        return lists(structs(piece=piece.astype(np.int32), start=piece * capacity, length=lengths, ids=content), n_pieces)
+        pieces = structs(piece=piece.astype(np.int32), start=piece * capacity, length=lengths, ids=content)
+        return lists(pieces, n_pieces)
 
-    pieces = docs.select(F.col(key).alias("key"), over_texts(cut, _PIECES, text, slice_bytes=_SLICE_BYTES).alias("pieces"))
-    return pieces.select(F.col("key").alias(key), F.inline("pieces"))
+    pieces = over_texts(cut, _PIECES, text, slice_bytes=_SLICE_BYTES)
+    documents = docs.select(F.col(key).alias("key"), pieces.alias("pieces"))
+    return documents.select(F.col("key").alias(key), F.inline("pieces"))
