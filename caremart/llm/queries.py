@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from caremart.llm.boosted_trees import Forest
 from caremart.llm.html_text import extract_main_text
+from caremart.llm.language_model import score_documents, train_language_model
 from caremart.llm.packing import Packing, pack
+from caremart.llm.personal_data import bootstrap_tagger, find_personal_data
+from caremart.llm.personal_patterns import KINDS
 from caremart.llm.piece_lattice import PieceVocabulary
 from caremart.llm.quality_classifier import MIN_SCORE, score_quality, train_quality_model
 from caremart.llm.quality_rules import judge_documents
@@ -20,12 +23,14 @@ from caremart.llm.sampled_pieces import encode_sampled
 from caremart.llm.sampling import fold_of
 from caremart.llm.simhash import near_duplicate_groups
 from caremart.llm.token_pieces import TextEncoder, token_pieces
+from caremart.llm.toxicity import score_toxicity, train_toxicity_model
 from caremart.llm.vector_search import nearest_neighbours
 from caremart.sources.inputs import input_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+TOXIC_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,6 +75,29 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "lossless")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model trained on four fifths of them, beside a unigram's."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 5) == 1
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, verdict and number of toxic passages. A third of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 3) == 1
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    n_passages = F.size("passages").cast("long").alias("n_passages")
+    return score_toxicity(docs, model).select(*_verdicts(held_out, TOXIC_SCORE), n_passages)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -82,6 +110,24 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the patterns' finds counted by kind and as a digest, and all spans as "kind:start:end"."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *map(counted, KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether the fixed rules and the norm of its language and source keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
