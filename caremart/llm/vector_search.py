@@ -5,7 +5,6 @@ from it, so its memory is bounded whatever the data, and the best answers of all
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -22,7 +21,6 @@ _REACH = 1.5
 # Vectors lie on a unit sphere, where no distance exceeds 2.
 _FIRST_RADIUS = 0.5
 _QUERIES_AT_ONCE = 32
-_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -85,6 +83,7 @@ class ProjectionIndex:
 
     def __init__(self, vectors: np.ndarray, owners: np.ndarray, method: CollisionCounting):
         self.vectors, self.owners, self.method = vectors, owners, method
+        self._repeats_owners = len(np.unique(owners)) < len(owners)
         self.scale = _norms(vectors).max()
         inside = vectors / self.scale
         lifted = np.column_stack([inside, np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))])
@@ -99,7 +98,7 @@ class ProjectionIndex:
         collisions = NormalDist(method.projections * chance, (method.projections * chance * (1 - chance)) ** 0.5)
         self.threshold = int(np.clip(collisions.inv_cdf(1 - method.recall), 1, method.projections))
 
-    def search(self, queries: np.ndarray, askers: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, queries: np.ndarray, askers: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the owners of its ``k`` best vectors other than its asker, and their scores.
 
         Nothing is hashed again as the radius grows; the windows around the query's projections just widen. A
@@ -107,25 +106,22 @@ class ProjectionIndex:
         """
         norms = _norms(queries)
         centres = (self.lines[:, :-1] @ (queries / norms[:, None]).T).astype(np.float32)
-        verified = askers[:, None] == self.owners
-        best = np.full((len(queries), self.owners.max() + 1), -np.inf)
-        radius = np.full(len(queries), _FIRST_RADIUS)
-        searching = np.arange(len(queries))
-        while len(searching):
-            frequent = self.collisions(centres[:, searching], radius[searching]) >= self.threshold
-            asking, found = np.nonzero(frequent & ~verified[searching])
-            verified[searching] |= frequent
-            self._verify(queries, searching[asking], found, best)
-
-            last = np.partition(best[searching], -k, axis=1)[:, -k] if k <= best.shape[1] else -np.inf
-            needed = np.sqrt(np.maximum(2 - 2 * last / norms[searching] / self.scale, 0))
-            unsettled = (needed > radius[searching]) & ~verified[searching].all(axis=1)
-            radius[searching] = np.minimum(needed, radius[searching] * self.method.growth)
-            searching = searching[unsettled]
-        for scores in best:
-            found = np.flatnonzero(scores > -np.inf)
-            found = found[np.argsort(-scores[found], kind="stable")[:k]]
-            yield found, scores[found]
+        unverified = askers[:, None] != self.owners
+        best = [(self.owners[:0], np.empty(0))] * len(queries)
+        radius = dict.fromkeys(range(len(queries)), _FIRST_RADIUS)
+        while searching := list(radius):
+            counts = self.collisions(centres[:, searching], np.array(list(radius.values())))
+            for query, frequent in zip(searching, counts >= self.threshold, strict=True):
+                rows = np.flatnonzero(frequent & unverified[query])
+                unverified[query, rows] = False
+                _, scores = best[query] = self._verified(queries[query], rows, *best[query], k)
+                cosine = scores[-1] / norms[query] / self.scale if len(scores) == k else -math.inf
+                needed = math.sqrt(max(2 - 2 * cosine, 0))
+                if needed > radius[query] and unverified[query].any():
+                    radius[query] = min(needed, radius[query] * self.method.growth)
+                else:
+                    del radius[query]
+        return best
 
     def collisions(self, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """Per query and vector, on how many lines the vector falls into the query's window."""
@@ -137,10 +133,17 @@ class ProjectionIndex:
             counts += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
         return counts
 
-    def _verify(self, queries: np.ndarray, asking: np.ndarray, found: np.ndarray, best: np.ndarray) -> None:
-        for first in range(0, len(found), _PAIRS_AT_ONCE):
-            query, row = asking[first : first + _PAIRS_AT_ONCE], found[first : first + _PAIRS_AT_ONCE]
-            np.fmax.at(best, (query, self.owners[row]), np.einsum("ij,ij->i", queries[query], self.vectors[row]))
+    def _verified(
+        self, query: np.ndarray, rows: np.ndarray, owners: np.ndarray, scores: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best owners and their scores, among those so far and those of some more rows."""
+        # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
+        scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[rows], query)])
+        owners = np.concatenate([owners, self.owners[rows]])
+        order = np.lexsort([owners, -scores])
+        if self._repeats_owners:
+            order = order[np.sort(np.unique(owners[order], return_index=True)[1])]
+        return owners[order[:k]], scores[order[:k]]
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
