@@ -7,6 +7,7 @@ from the floor, and dives back where the page's boxes and links resume.
 
 import html
 import re
+import string
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -26,6 +27,8 @@ _PARAGRAPHS = frozenset(
 _BOXES = frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav section table".split()
 )
+_BLOCKS = _PARAGRAPHS | _BOXES
+_ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
@@ -50,6 +53,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# How narrowly a page marks some text as its content.
+_MAIN, _ARTICLE = 1, 2
+# A mark is believed if it covers this share of the page's text; less is likely a teaser.
+_MARKED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -69,15 +76,16 @@ class _Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
     tag: str = ""
+    block: str = ""
     furniture: bool = False
-    content: bool = False
+    content: int = 0
     link: bool = False
 
 
 class _Line(NamedTuple):
     text: str = ""
     length: int = 0
-    content: bool = False
+    content: int = 0
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), markup: str = "html") -> DataFrame:
@@ -99,9 +107,11 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The text of one page between its first surge and its last dive."""
     lines = _strip_markup(page)
     # Where a page marks its content, text elsewhere does not lift the curve.
-    marked = any(line.content and line.length for line in lines)
-    surge, dive = surge_and_dive([line.length if line.content or not marked else 0 for line in lines], blocks)
-    return " ".join(line.text for line in lines[surge:dive] if line.text and (line.content or not marked))
+    masses = [sum(line.length for line in lines if line.content >= mark) for mark in (0, _MAIN, _ARTICLE)]
+    mark = max(mark for mark, mass in enumerate(masses) if mass >= _MARKED_SHARE * masses[0])
+    lines = [line if line.content >= mark else _Line() for line in lines]
+    surge, dive = surge_and_dive([line.length for line in lines], blocks)
+    return " ".join(line.text for line in lines[surge:dive] if line.text)
 
 
 def surge_and_dive(lengths: list[int], blocks: LineBlocks) -> tuple[int, int]:
@@ -121,7 +131,7 @@ def surge_and_dive(lengths: list[int], blocks: LineBlocks) -> tuple[int, int]:
 
 def _strip_markup(page: str) -> list[_Line]:
     writer = _LineWriter()
-    first, *rest = _MARKUP.split(page.removeprefix("﻿"))
+    first, *rest = _MARKUP.split(page.removeprefix("\ufeff"))
     writer.write(first)
     for closing, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5], strict=True):
         if closing:
@@ -145,6 +155,9 @@ class _LineWriter:
 
     def open(self, tag: str, attributes: str) -> None:
         self._break_at(tag)
+        block = self._places[-1].block
+        if (block == "p" and tag in _BLOCKS and tag != "br") or (block == tag and tag in _ENDED_BY_SIBLING):
+            self.close(block)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
             self._places.append(_inside(self._places[-1], tag, attributes))
             self._open[tag] = self._open.get(tag, 0) + 1
@@ -171,7 +184,7 @@ class _LineWriter:
         self._parts, self._length = [], 0
 
     def _break_at(self, tag: str) -> None:
-        if tag in _PARAGRAPHS or tag in _BOXES:
+        if tag in _BLOCKS:
             self.end_line()
             if tag in _BOXES and not self._open.get("article"):
                 self.lines.append(_Line())
@@ -180,17 +193,27 @@ class _LineWriter:
 def _inside(outer: _Place, tag: str, attributes: str) -> _Place:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if tag in ("html", "body"):
-        return _Place(tag)
+        return _Place(tag, tag)
     if tag == "main" or values.get("role") == "main":
-        return _Place(tag, content=True)
-    names = " ".join(values.get(name, "") for name in ("role", "class", "id")).split()
-    words = {word for name in names if not _DESCRIPTIVE.search(name) for word in re.findall("[a-z]+", name)}
-    furniture = (
-        outer.furniture
-        or tag in _FURNITURE
+        return _Place(tag, tag, content=max(outer.content, _MAIN))
+    return _Place(
+        tag,
+        block=tag if tag in _BLOCKS else outer.block,
+        furniture=outer.furniture or _is_furniture(tag, values, in_content=outer.content > 0),
+        content=_ARTICLE if tag == "article" else outer.content,
+        link=outer.link or (tag == "a" and "href" in values),
+    )
+
+
+def _is_furniture(tag: str, values: dict[str, str], in_content: bool) -> bool:
+    # The id of a heading repeats its words.
+    naming = ("role", "class") if tag[1:].isdigit() else ("role", "class", "id")
+    names = [name for key in naming for name in values.get(key, "").split() if not _DESCRIPTIVE.search(name)]
+    words = {word.rstrip(string.digits) for name in names for word in re.split("[-_]", name)}
+    return (
+        tag in _FURNITURE
         or not words.isdisjoint(_FURNITURE_WORDS)
-        or ((tag == "header" or "header" in words) and not outer.content)
+        or ("header" in (tag, *words) and not in_content)
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
-    return _Place(tag, furniture, outer.content or tag == "article", outer.link or (tag == "a" and "href" in values))
