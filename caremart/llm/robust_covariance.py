@@ -9,6 +9,8 @@ means nothing. A coordinate that is constant in most of a group then neither bre
 rest of the group.
 """
 
+from itertools import count
+from operator import itemgetter
 from statistics import NormalDist
 
 import numpy as np
@@ -22,6 +24,7 @@ from caremart.sources.scratch import materialize
 
 SUPPORT = 0.6
 _INLIERS = 0.975
+_FINALISTS = 3
 
 
 def robust_estimates(vectors: DataFrame, width: int, min_rows: int, shard_rows: int) -> DataFrame:
@@ -58,27 +61,31 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
 def tightest_subset(rows: np.ndarray) -> np.ndarray:
     """The ``SUPPORT`` share of the rows whose covariance has the least determinant that is found.
 
-    Concentration starts from a few robust guesses of the shape, so no random subsets are needed.
+    Concentration starts from the rows nearest the median, and from either end of each principal axis, since a
+    dense cluster of outliers can capture the median. The best starts after two steps are followed to the end.
     """
     centred = rows - np.median(rows, axis=0)
     scaled = centred / np.hypot(1.4826 * np.median(np.abs(centred), axis=0), 1)
-    signs = scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
-    identity = np.eye(rows.shape[1])
-    shapes = [identity, *(part.T @ part / len(rows) + identity / 100 for part in (np.tanh(scaled), signs))]
-    fits = [_concentrate(rows, _distances(scaled, 0, shape)) for shape in shapes]
-    return min(fits, key=lambda fit: fit[0])[1]
-
-
-def _concentrate(rows: np.ndarray, distances: np.ndarray) -> tuple[float, np.ndarray]:
-    """Refit to the closest rows for as long as the determinant falls."""
-    size, least = int(np.ceil(SUPPORT * len(rows))), np.inf
-    while True:
-        subset = np.argsort(distances, kind="stable")[:size]
+    along_axes = np.linalg.eigh(scaled.T @ scaled).eigenvectors.T @ scaled.T
+    starts = [np.linalg.norm(scaled, axis=1), *along_axes, *-along_axes]
+    trials = sorted((_concentrate(rows, _closest(start), steps=2) for start in starts), key=itemgetter(0))
+    return min((_concentrate(rows, subset) for _, subset in trials[:_FINALISTS]), key=itemgetter(0))[1]
+
+
+def _concentrate(rows: np.ndarray, subset: np.ndarray, steps: int | None = None) -> tuple[float, np.ndarray]:
+    """Refit to the closest rows for so many steps, or while the determinant falls: its logarithm and the subset."""
+    least = np.inf
+    for step in count():
         centre, covariance = _estimate(_moments(rows[subset]), SUPPORT)
         volume = np.linalg.slogdet(covariance).logabsdet
-        if volume > least - 1e-9:
+        if step == steps or volume > least - 1e-9:
             return volume, subset
-        least, distances = volume, _distances(rows, centre, covariance)
+        least, subset = volume, _closest(_distances(rows, centre, covariance))
+
+
+def _closest(distances: np.ndarray) -> np.ndarray:
+    size = int(np.ceil(SUPPORT * len(distances)))
+    return np.argpartition(distances, size - 1)[:size]
 
 
 def _inlier_moments(shard: pa.Table) -> pa.Table:
