@@ -49,7 +49,7 @@ def train_on_stream(optimizer: Adam, symbols: np.ndarray, lanes: int, window: in
 
     inputs, targets = in_lanes(np.roll(symbols, 1)), in_lanes(symbols)
     real = in_lanes(np.ones(len(symbols), bool))
-    state = np.zeros((optimizer.weights["recurrent"].shape[1], lanes), np.float32)
+    state = _blank_state(optimizer.weights, lanes)
     for first in range(0, len(inputs), window):
         steps = slice(first, first + window)
         state, gradients = gradients_of_window(optimizer.weights, state, inputs[steps], targets[steps], real[steps])
@@ -62,7 +62,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(lengths), _SCORED_LANES):
         lanes = longest_first[first : first + _SCORED_LANES]
-        state, done = np.zeros((weights["recurrent"].shape[1], len(lanes)), np.float32), 0
+        state, done = _blank_state(weights, len(lanes)), 0
         while len(lanes):
             steps = np.arange(done, min(done + _SCORED_AT_ONCE // len(lanes), lengths[lanes[0]]))[:, None]
             places = starts[lanes] + np.minimum(steps, lengths[lanes] - 1)
@@ -108,6 +108,10 @@ def gradients_of_window(
     return states[-1], gradients
 
 
+def _blank_state(weights: Weights, lanes: int) -> np.ndarray:
+    return np.zeros((weights["recurrent"].shape[1], lanes), weights["recurrent"].dtype)
+
+
 def _run(weights: Weights, state: np.ndarray, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
     """The state after each input. ``tape`` receives what the gradients need."""
     hidden = len(state)

@@ -127,7 +127,8 @@ def train_language_model(
     vocabulary = Vocabulary(top["word"].combine_chunks(), top["count"].to_numpy(), training.buckets, n_symbols)
     masses = _masses(counts.where(~is_end), vocabulary, n_documents)
 
-    weights = gru.initial_weights(masses.reshape(training.classes, -1), training.embedding, training.hidden, training.seed)
+    by_class = masses.reshape(training.classes, training.members)
+    weights = gru.initial_weights(by_class, training.embedding, training.hidden, training.seed)
     n_shards = max(1, math.ceil(n_tokens / len(training.rates) / training.shard_tokens))
     with scratch_scope():
         streams = materialize(_symbol_streams(docs, vocabulary, len(training.rates), n_shards, key, text), "part")

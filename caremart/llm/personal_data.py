@@ -44,7 +44,9 @@ class Tagging:
     seed: int = 0
 
 
-def train_tagger(labelled: DataFrame, tagging: Tagging = Tagging(), text: str = "text", spans: str = "spans") -> CharTagger:
+def train_tagger(
+    labelled: DataFrame, tagging: Tagging = Tagging(), text: str = "text", spans: str = "spans"
+) -> CharTagger:
     """Fit the tagger to texts with labelled ``spans``, each a kind, a start and an end.
 
     Excerpts are taken around each span and at one other place in each text. Null spans and other kinds are
@@ -67,7 +69,9 @@ def train_tagger(labelled: DataFrame, tagging: Tagging = Tagging(), text: str =
     return tagger
 
 
-def bootstrap_tagger(docs: DataFrame, tagging: Tagging = Tagging(), key: str = "doc_id", text: str = "text") -> CharTagger:
+def bootstrap_tagger(
+    docs: DataFrame, tagging: Tagging = Tagging(), key: str = "doc_id", text: str = "text"
+) -> CharTagger:
     """Fit the tagger to a corpus without labels: the patterns label a sample of its documents."""
     sample = thinned(docs, key, tagging.max_excerpts).select(F.col(text).alias("text"))
     labels = over_texts(lambda texts: pa.array(pattern_spans(texts), _ARROW_SPANS), _SPANS, "text")
@@ -89,7 +93,9 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, text: str = "text")
     return with_fields(docs, over_texts(find, f"struct<base_spans: {_SPANS}, spans: {_SPANS}>", text))
 
 
-def redact_personal_data(docs: DataFrame, tagger: CharTagger, text: str = "text", length: str | None = None) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, tagger: CharTagger, text: str = "text", length: str | None = None
+) -> DataFrame:
     """Replace each span in ``text`` by its kind, such as "[EMAIL]". Spans that overlap become one.
 
     The ``length`` column, if one is named, follows a changed text. All else stays as it is, a null text too.
@@ -97,7 +103,8 @@ def redact_personal_data(docs: DataFrame, tagger: CharTagger, text: str = "text"
 
     def redact(texts: pa.Array) -> pa.Array:
         found = _with_tagged_spans(texts, pattern_spans(texts), tagger)
-        return pa.array([_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)], pa.string())
+        changed = [_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]
+        return pa.array(changed, pa.string())
 
     redacted = unused_name(docs, "redacted")
     changes: dict[str, Column] = {text: F.coalesce(redacted, text)}

@@ -39,7 +39,9 @@ _DECOYS = (
     "978-#-###-#####-#", "##.######", "## ## ##", "%%%%%%", "%%-%-%-%%", "https://~.~.com/~/####", "www.~.org",
     "~.txt", "@~", "at ~", "at ~. ~", "~ dot ~", "~=%%%%", "~::~", "[#]", "(~)", "*", "***", "~***", "********",
 )
-_SURROUNDINGS = (*(" {} ",) * 6, " {}. ", " {}, ", "\n{} ", " {}\n", "\n{}\n", " {}.\n", ": {} ", " ({}) ", " <{}> ", ' "{}" ')
+_SURROUNDINGS = (
+    *(" {} ",) * 6, " {}. ", " {}, ", "\n{} ", " {}\n", "\n{}\n", " {}.\n", ": {} ", " ({}) ", " <{}> ", ' "{}" ',
+)
 _TAGS = {kind: tag for tag, kind in enumerate(KINDS, 1)}
 _LETTERS = string.ascii_lowercase * 3 + "aeiou" * 6 + "éü"
 

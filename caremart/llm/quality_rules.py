@@ -84,6 +84,7 @@ def keep_conforming(docs: DataFrame, rules: Rules = Rules(), text: str = "text")
     norms = _norms(materialize(docs.select(_scopes(rules).alias("scopes"), _counts(text).alias("counts"))), rules)
     scope, whitening, counts, vector = (unused_name(docs, name) for name in (*norms.columns, "counts", "vector"))
     normed = docs.join(norms.toDF(scope, whitening), _scopes(rules)[0] == F.col(scope), "left")
+    # Behind a generator, the vector is computed once instead of being inlined into every term of the distance.
     measured = normed.withColumn(counts, _counts(text)).withColumn(vector, F.explode(F.array(_vector(F.col(counts)))))
     kept = _kept(_base_failed(F.col(counts), rules), _distance(F.col(vector), F.col(whitening)), rules)
     return measured.where(kept).drop(scope, whitening, counts, vector)

@@ -105,7 +105,7 @@ def count_stems(sample: DataFrame, folds: int, max_stems: int) -> StemCounts:
     totals = np.array([total or 0.0 for total in tokens.agg(*map(F.sum, cells)).first()]).reshape(folds, 2)
 
     forms = F.array_distinct(F.array("token", *(F.substring("token", 1, length) for length in STEM_LENGTHS)))
-    stems = tokens.withColumn("stem", F.explode(forms)).groupBy("stem").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    stems = tokens.withColumn("stem", F.explode(forms)).groupBy("stem").sum(*cells).toDF("stem", *cells)
     clean, toxic = (sum(map(F.col, cells[label::2])) for label in (0, 1))
     all_clean, all_toxic = (totals.sum(axis=0) + 1).tolist()
     leaning = stems.where((toxic > 2) & (toxic / all_toxic > math.exp(MIN_LOG_ODDS - 1) * clean / all_clean))
