@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import join_summary
 from caremart.schemas import COUNTY_COLUMNS, HOSPITAL_COLUMNS
+from caremart.sources.csv_grammar import fields_of, first_record, is_unclosed, records_of
 from caremart.sources.frames import collect_bounded
 from caremart.sources.large_files import PIECE_BYTES, cut_into_pieces
 from caremart.sources.scratch import materialize
@@ -39,10 +41,8 @@ NULL_TOKENS = (
 )
 MAX_HEADER_MAPPINGS = 10_000
 FILE_COLUMNS = ("file_name", "dataset", "snapshot_date", "received_at")
-
-# A quote counts only at the start of a field. Possessive quantifiers keep matching linear.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# The number of ways in which a file can fail.
+_PROBLEMS = 5
 
 
 @dataclass(frozen=True)
@@ -84,15 +84,17 @@ def parse_files(
 ) -> DataFrame:
     """Split the files of a feed folder into records and judge them, for the two functions below.
 
-    A large file is shared out among tasks in pieces, and fails as a whole if any piece does.
+    A large file is shared out among tasks in pieces, and fails as a whole if any piece does. Its rows and its
+    outcome are the same however it is cut.
     """
     parsed = _parse(files.where("NOT is_large"), csv, header_map)
     large = files.where("is_large").drop("content")
-    if large.isEmpty():
-        return parsed
-    pieces = _parse(cut_into_pieces(large, piece_bytes), csv, header_map)
-    verdicts = materialize(pieces.groupBy(*FILE_COLUMNS).agg(F.min("error").alias("error")))
-    return parsed.unionByName(pieces.drop("error").join(verdicts, list(FILE_COLUMNS)))
+    if not large.isEmpty():
+        pieces = materialize(_parse(cut_into_pieces(large, piece_bytes), csv, header_map))
+        of_any_piece = F.array(*(F.max(F.col("problems")[rank]) for rank in range(_PROBLEMS))).alias("problems")
+        verdicts = pieces.groupBy(*FILE_COLUMNS).agg(of_any_piece)
+        parsed = parsed.unionByName(join_summary(pieces.drop("problems"), materialize(verdicts), FILE_COLUMNS))
+    return parsed.withColumn("error", F.get(F.array_compact("problems"), 0)).drop("problems")
 
 
 def file_records(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
@@ -113,10 +115,9 @@ def compare_headers(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) ->
     """One row per file and name: ``mapped``, ``missing`` from the file, or ``ignored`` by the map."""
     targets = header_map.targets(csv)
     mapped = _string_array(list(targets))
-    first_record = F.regexp_substr(_decoded(csv), F.lit(_RECORD))
     names = (
-        files.select("file_name", first_record.alias("_record"))
-        .select("file_name", F.coalesce(_fields(F.col("_record")), _string_array([])).alias("_names"))
+        files.select("file_name", first_record(_decoded(csv)).alias("_record"))
+        .select("file_name", F.coalesce(fields_of(F.col("_record")), _string_array([])).alias("_names"))
         .withColumn("header", F.explode(F.array_union("_names", mapped)))
     )
     position = F.nullifzero(F.array_position("_names", F.col("header")).cast("int"))
@@ -139,11 +140,13 @@ def _parse(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame
 
     missing = F.array_except(F.array_compact(wanted), header)
     too_wide = F.array_max(F.transform(rows, F.size)) > F.size(header)
-    error = (
-        F.when(rows.isNull(), f"not valid {csv.encoding}")
-        .when(F.size(rows) == 0, "the file is empty")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-        .when(F.lit(csv.strict) & too_wide, "a record has more fields than the header")
+    ill_encoded = F.lit(csv.encoding == "UTF-8") & ~F.is_valid_utf8(F.col("content").cast("string"))
+    problems = F.array(
+        F.when(is_unclosed(F.try_element_at("lines", F.lit(-1))), "a quoted field is never closed"),
+        F.when(ill_encoded, f"not valid {csv.encoding}"),
+        F.when(F.size(rows) == 0, "the file is empty"),
+        F.when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))),
+        F.when(F.lit(csv.strict) & too_wide, "a record has more fields than the header"),
     )
 
     def mapped(fields: Column) -> Column:
@@ -153,29 +156,20 @@ def _parse(files: DataFrame, csv: CsvFormat, header_map: HeaderMap) -> DataFrame
     indexes = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
     fitting = F.filter(rows, lambda fields, line: (line > 0) & (F.size(fields) <= F.size(header)))
     return (
-        files.withColumn("rows", F.transform(F.regexp_extract_all(_decoded(csv), F.lit(_RECORD), 0), _fields))
+        files.withColumn("lines", records_of(_decoded(csv)))
+        .withColumn("rows", F.transform("lines", fields_of))
         .withColumn("indexes", indexes)
-        .select(*FILE_COLUMNS, error.alias("error"), F.transform(fitting, mapped).alias("records"))
+        .select(*FILE_COLUMNS, problems.alias("problems"), F.transform(fitting, mapped).alias("records"))
         .withColumn("record_count", F.size("records"))
     )
 
 
 def _decoded(csv: CsvFormat) -> Column:
-    """The file's text, less a UTF-8 byte-order mark; null if the bytes are not valid."""
+    """The file's text, less a UTF-8 byte-order mark."""
     if csv.encoding == "UTF-8":
-        return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"^\x{FEFF}", "")
+        return F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\x{FEFF}", "")
     return F.decode("content", csv.encoding)
 
 
-def _fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
-
-
 def _string_array(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")

@@ -10,12 +10,13 @@ from datetime import date
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.schemas import ddl
 from caremart.session import in_fewer_tasks, ship_with_tasks
-from caremart.sources.frames import local_frame
+from caremart.sources.frames import conform, local_frame
 from caremart.sources.inputs import read_input
 from caremart.sources.large_files import PIECE_BYTES
 from caremart.sources.locations import Location
@@ -55,9 +56,14 @@ def read_feed_folder(
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str = f"{_ANY_DAY}/*") -> DataFrame:
-    """The files without any bytes. Spark's sources pass over them, but they are failures to be logged."""
-    paths = Location(spark, folder).empty_files(f"{pattern}/[!_.]*")
-    return _describe(local_frame(spark, _BINARY_FILE, [(path, None, 0, "") for path in paths]), F.lit(False))
+    """The files without any bytes. Spark's sources pass over them, but they are failures to be logged.
+
+    There are two folders per delivery, and the executors list them.
+    """
+    folders = local_frame(spark, {"folder": "string"}, [(path,) for path in Location(spark, folder).paths(pattern)])
+    paths = folders.mapInArrow(_list_empty_files, "path string")
+    files = paths.selectExpr("path", "NULL AS modificationTime", "0 AS length", "'' AS content")
+    return _describe(conform(files, _BINARY_FILE), F.lit(False))
 
 
 def watch_feed_folder(spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES) -> DataFrame:
@@ -89,6 +95,16 @@ def unpack_archive(archive: DataFrame, folder: str | None = None, below: Column
     return folder
 
 
+def _list_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["folder"].to_pylist():
+            files, folder = locate(path)
+            listed = [] if files.get_file_info(folder).is_file else files.get_file_info(FileSelector(folder))
+            names = [file.base_name for file in listed if file.is_file and not file.size]
+            shown = [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
+            yield pa.record_batch({"path": pa.array(shown, pa.string())})
+
+
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folders = {folder: locate(folder) for folder in batch["folder"].unique().to_pylist()}

@@ -1,87 +1,124 @@
-"""Cutting a CSV file that is too large for one task into pieces that are CSV files themselves.
+"""Dealing the records of CSV files that are too large for one task into pieces that are CSV files themselves.
 
-A line break ends a record only outside quotes, and whether a place in the file is inside quotes
-depends on all that comes before it. So tasks first count the quotes in their byte ranges, and a
-running sum over those counts tells each range where its first record begins. Quotes must be
-balanced, as RFC 4180 demands.
+Spark's text source splits the files and finds their lines. A line break ends a record only outside a quoted
+field, which depends on all the lines before it. So each line says whether it ends inside a field if it starts
+outside one, and if it starts inside one. Windows chain these answers: over the lines of each split, and then
+over the splits of each file.
 """
 
 import re
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from caremart.session import ship_with_tasks, spread
-from caremart.sources.task_files import locate
-
-ship_with_tasks(__name__)
+from caremart.operators.joins import join_summary
+from caremart.sources.csv_grammar import first_record, is_unclosed
+from caremart.sources.scratch import materialize
 
 PIECE_BYTES = 8 * 1024 * 1024
-MAX_HEADER_BYTES = 1024 * 1024
 
-_REST_OF_RECORD = re.compile(rb'(?:[^"\n]*+"[^"]*+")*+[^"\n]*+\n')
-_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*+" + _REST_OF_RECORD.pattern)
+# This encoding maps bytes to characters one to one, whatever a file's real one is.
+_RAW = "ISO-8859-1"
+_BYTE_ORDER_MARK = "\xef\xbb\xbf"
+_SPLIT = ["path", "split"]
 
 
 def cut_into_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Several rows per file (``path``, ``length``), each with the header and some records as ``content``."""
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(piece_bytes).cast("bigint"))
-    scanned = _extend_rows(
-        spread(files.withColumn("offset", F.explode(offsets)), "path", "offset"),
-        lambda row: _scan(row["path"], row["offset"], piece_bytes),
-        "quotes bigint, if_outside bigint, if_inside bigint",
+    lines = materialize(_lines(files))
+    base = F.col("base")
+    record = F.coalesce(base + _in_fact("earlier_end"), "earlier_end", F.lit(0))
+    placed = (
+        lines.join(materialize(_splits(lines)), _SPLIT)
+        .withColumns({"start": base + F.col("start"), "record": record})
+        # The first line of a field that is never closed is enough to fail the file.
+        .where("record < last_end OR record = start")
     )
-    in_order = Window.partitionBy("path").orderBy("offset")
-    inside_quotes = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 1
-    start = F.when(F.col("offset") == 0, 0).when(inside_quotes, F.col("if_inside"))
-    pieces = (
-        scanned.withColumn("start", start.otherwise(F.col("if_outside")))
-        .where("start IS NOT NULL")
-        .withColumn("end", F.coalesce(F.lead("start").over(in_order), "length"))
+    text = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("start", "line")))["line"], F.lit(""))
+    headers = placed.where("record = header_start").groupBy("path").agg(text.alias("header"))
+    bodies = placed.where("record > header_start").groupBy("path", F.floor(F.col("record") / piece_bytes))
+
+    # The text source drops a byte-order mark, which shows in the number of bytes it read.
+    read = lines.groupBy("path").agg(F.sum(F.col("end") - F.col("start")).alias("read"))
+    mark = F.when(F.col("read") < F.col("length"), _BYTE_ORDER_MARK)
+    heads = materialize(files.join(headers, "path", "left").join(read, "path", "left"))
+    pieces = join_summary(bodies.agg(text.alias("body")), heads, ["path"])
+    content = F.encode(F.concat_ws("", mark, "header", "body"), _RAW).alias("content")
+    return heads.unionByName(pieces, allowMissingColumns=True).select(*files.columns, content)
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``start`` and ``end`` in its split, and what follows from either state of the split."""
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    folders, shortest, longest = files.agg(F.collect_set(folder), F.min("length"), F.max("length")).first()
+    text = files.sparkSession.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in folders], lineSep="\n")
+    lines = text.where(F.col("_metadata.file_size").between(shortest, longest)).select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.decode(F.col("value").cast("binary"), _RAW).alias("line"),
     )
-    filled = _extend_rows(
-        spread(pieces, "path", "offset"),
-        lambda row: _read_piece(row["path"], row["start"], row["end"]),
-        "content binary",
+    line, size = F.col("line"), F.length("line") + 1
+    in_split = Window.partitionBy(*_SPLIT).orderBy("number")
+    lines = lines.join(files, "path", "left_semi").withColumns(
+        {
+            "end": F.sum(size).over(in_split),
+            "if_outside": line.contains('"') & is_unclosed(first_record(line)),
+            "if_inside": ~line.contains('"') | is_unclosed(first_record(F.concat(F.lit('"'), line))),
+        }
+    )
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    ends = {f"earlier_end_{case}": _last_end(case).over(before) for case in ("if_outside", "if_inside")}
+    return _chained(lines, in_split).withColumns({"start": F.col("end") - size, **ends})
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its ``base`` offset, whether it ``starts_inside`` a field, and where some records of its file end."""
+    summaries = lines.groupBy(*_SPLIT).agg(
+        F.max("end").alias("size"),
+        F.min(F.when(~F.col("line").isin("", "\r"), F.col("start"))).alias("first_text"),
+        *(F.max_by(case, "end").alias(case) for case in ("if_outside", "if_inside")),
+        *(_last_end(case).alias(f"end_{case}") for case in ("if_outside", "if_inside")),
+    )
+    file = Window.partitionBy("path")
+    in_file, base = file.orderBy("split"), F.col("base")
+    splits = (
+        _chained(summaries, in_file)
+        .withColumn("base", F.sum("size").over(in_file) - F.col("size"))
+        .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
+    )
+    end = F.max(base + _in_fact("end"))
+    return splits.select(
+        *_SPLIT,
+        "base",
+        "starts_inside",
+        end.over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_end"),
+        end.over(file).alias("last_end"),
+        F.min(base + F.col("first_text")).over(file).alias("header_start"),
     )
-    return filled.select(*files.columns, "content")
-
-
-def _scan(path: str, offset: int, size: int) -> dict:
-    """A range's quotes, and where its first record begins if the range starts outside or inside quotes."""
-    data = _read(path, offset, size)
-    outside = _REST_OF_RECORD.match(data)
-    inside = _REST_OF_RECORD.match(data, data.index(b'"') + 1) if b'"' in data else None
-    return {
-        "quotes": data.count(b'"'),
-        "if_outside": outside and offset + outside.end(),
-        "if_inside": inside and offset + inside.end(),
-    }
-
 
-def _read_piece(path: str, start: int, end: int) -> dict:
-    header = _HEADER.match(_read(path, 0, min(start, MAX_HEADER_BYTES)))
-    return {"content": (header[0] if header else b"") + _read(path, start, end - start)}
 
+def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn each step's ``if_outside`` and ``if_inside`` into those of all steps up to it.
 
-def _read(path: str, offset: int, size: int) -> bytes:
-    files, inner_path = locate(path)
-    with files.open_input_file(inner_path) as file:
-        return file.read_at(size, offset)
+    A step keeps the state, flips it, or settles it whatever it was. So the state is that of the last settling
+    step, or else the first state, flipped once for each flipping step since.
+    """
+    outside, inside, odd = F.col("if_outside"), F.col("if_inside"), F.col("_odd")
+    return (
+        steps.withColumn("_odd", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("_settled", F.last(F.when(outside == inside, outside != odd), ignorenulls=True).over(so_far))
+        .withColumn("if_outside", F.coalesce("_settled", F.lit(False)) != odd)
+        .withColumn("if_inside", F.coalesce("_settled", F.lit(True)) != odd)
+        .drop("_odd", "_settled")
+    )
 
 
-def _extend_rows(rows: DataFrame, compute: Callable[[dict], dict], columns: str) -> DataFrame:
-    """Add columns that take megabytes of reading per row; one row at a time is held in memory."""
-    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
+def _in_fact(name: str) -> Column:
+    """Of a value worked out for both states in which a split may start, the one that holds."""
+    return F.expr(f"if(starts_inside, {name}_if_inside, {name}_if_outside)")
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([row | compute(row)], arrow_schema)
 
-    return rows.mapInArrow(extend, schema)
+def _last_end(case: str) -> Column:
+    """Aggregate: where the last line that ends a record ends."""
+    return F.max(F.when(~F.col(case), F.col("end")))

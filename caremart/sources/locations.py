@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-# How Hadoop prints a file's status.
-_LISTED_FILE = re.compile(r"\{path=((?:(?!; isDirectory=).)*); isDirectory=false; length=([0-9]+);")
-
 
 class Location:
     """A file or folder, handled through Hadoop's ``FileSystem`` with the session's credentials."""
@@ -45,15 +41,9 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """Qualified paths of the files without any bytes that match a glob pattern.
-
-        The listing comes over as one text; asking the JVM about each file would take longer than loading it.
-        """
-        matches = self._matches(pattern)
-        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
-        listing = arrays.toString(matches) if matches else ""
-        return [path for path, length in _LISTED_FILE.findall(listing) if length == "0"]
+    def paths(self, pattern: str) -> list[str]:
+        """Qualified paths of what matches a glob pattern."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -63,14 +53,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:

@@ -2,16 +2,25 @@
 
 import csv
 import io
+import re
 
-from caremart.sources.csv_files import COUNTY_CSV, HOSPITAL_CSV, NULL_TOKENS
+from caremart.sources.csv_files import COUNTY_CSV, HOSPITAL_CSV
 
 FORMATS = {"hospital": HOSPITAL_CSV, "county": COUNTY_CSV}
+# The values that mean "no value", stated here a second time so that a change in the library shows.
+NULL_TOKENS = {
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+}
+# Python's reader would end a record at a lone CR, so it gets this character instead.
+_LONE_CR = "\ue000"
 
 
 def split_file(file: dict) -> list[list[str]]:
     """The header and records of an archived file."""
     text = file["content"].decode("utf-8-sig" if file["dataset"] == "hospital" else "latin-1")
-    return [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
+    records = csv.reader(io.StringIO(re.sub(r"\r(?!\n|\Z)", _LONE_CR, text), newline=""))
+    return [[field.replace(_LONE_CR, "\r") for field in fields] for fields in records if fields]
 
 
 def read_file(file: dict, header_map: list[dict]) -> list[dict] | None:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from caremart.session import session_settings
 from caremart.sources.csv_files import HeaderMap, file_outcomes, file_records, parse_files
 from caremart.sources.feed_folder import read_feed_folder
 from caremart.sources.inputs import Lookups
@@ -177,3 +178,47 @@ def test_large_files_are_read_in_pieces_and_fail_as_a_whole(spark, tmp_path, emp
         ("small.csv", 3),
         ("spoilt at the end.csv", 0),
     ]
+
+
+# Each line of a file with the county name and the value that it must give.
+AWKWARD_LINES = [
+    (b'1,AL,5" North,POVALL,1\r\n', '5" North', "1"),
+    (b'2,AL,"Suite\n2",POVALL,2\n\n', "Suite\n2", "2"),
+    (b"3,AL,Al\rder,POVALL,3\r\r\n", "Al\rder", "3\r"),
+    (b'4,AL,"a ""b"",\r\n\r\n9,AL,c,POVALL,9\r\n",POVALL,"\n4"\r\n', 'a "b",\r\n\r\n9,AL,c,POVALL,9\r\n', "\n4"),
+    (b'5,AL,"Pe\xf1as" 7" wide,POVALL,5"\n', '"Peñas" 7" wide', '5"'),
+    (b'"\n",AL,"""",POVALL,""\n', '"', None),
+]
+
+
+@pytest.mark.parametrize(("large_bytes", "piece_bytes", "split_bytes"), [(9999, 1, 9999), (0, 1, 97), (0, 300, 9999)])
+def test_rows_and_outcomes_do_not_depend_on_how_a_file_is_cut(
+    spark, tmp_path, empty_dir, large_bytes, piece_bytes, split_bytes
+):
+    header = b'\r\n\n"Long\nnote",' + COUNTY_HEADER
+    body = b"".join(b"," + line for line, _, _ in AWKWARD_LINES) * 8
+    contents = {
+        "awkward +%41.csv": header + body.rstrip(),
+        "blank.csv": b"\r\n\n",
+        "header.csv": header,
+        "marked.csv": b"\xef\xbb\xbf" + COUNTY_HEADER,
+        "unclosed.csv": COUNTY_HEADER + b'1,AL,A,POVALL,1\n2,AL,"B\n' + b"3,AL,C,POVALL,3\n" * 9,
+    }
+    for name, content in contents.items():
+        deliver(tmp_path, DAY_1, "county", name, content)
+    csv, header_map = FORMATS["county"], HeaderMap(Lookups(spark, empty_dir).header_map)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        files = read_feed_folder(spark, tmp_path, "county", DAY_1, large_bytes)
+        parsed = parse_files(files, csv, header_map, piece_bytes)
+
+    records = file_records(parsed, csv).select("county_name", "value").collect()
+    assert_same_rows(records, [line[1:] for line in AWKWARD_LINES] * 8)
+    assert rows_of(file_outcomes(parsed), "file_name", "error", "record_count") == [
+        ("awkward +%41.csv", None, 48),
+        ("blank.csv", "the file is empty", 0),
+        ("header.csv", None, 0),
+        ("marked.csv", "missing columns: FIPS", 0),
+        ("unclosed.csv", "a quoted field is never closed", 0),
+    ]
+    if not large_bytes:
+        assert max(rows_of(parsed, "record_count")) <= (12,), "a stray quote must not make one huge piece"
