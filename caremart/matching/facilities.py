@@ -14,6 +14,12 @@ from caremart.sources.scratch import materialize
 
 SIMILARITY_THRESHOLD = 0.7
 
+# Words that tell sister hospitals apart, and so are never each other's typos; nor are two numbers.
+SISTER_WORDS = "north|south|east|west|northeast|northwest|southeast|southwest|i|ii|iii|iv|[0-9]+"
+# Two other words are both real if names use each in this many ZIP codes, and neither is this much rarer.
+REAL_WORD_PLACES = 3
+TYPO_RARITY = 10
+
 # What a master record says about a hospital.
 MASTER_COLUMNS = (
     "facility_name",
@@ -96,17 +102,24 @@ def master_ids(delivered: DataFrame) -> DataFrame:
 
     Two ids are one hospital if they ever went by nearly the same name while sharing a telephone
     number, an address, or the id itself but for padding and leading zeros. A shared contact alone is
-    not enough: different hospitals share switchboards and campuses. The id delivered most often leads.
+    not enough: different hospitals share switchboards and campuses. A telephone number counts only within
+    one ZIP code, since a chain may have one for all its sites, and names that differ by real words, as in
+    "St Mary" and "St Mark", are not nearly the same. The id delivered most often leads.
     """
-    evidence = {"phone": _phone(), "site": _site(), "id": F.regexp_replace(F.trim("facility_id"), "^0+", "")}
-    sightings = delivered.withColumns(evidence).select("facility_id", "facility_name", *evidence).distinct()
+    evidence = {
+        "phone": F.concat("zip_code", _phone()),
+        "site": _site(),
+        "id": F.regexp_replace(F.trim("facility_id"), "^0+", ""),
+    }
+    named = delivered.withColumns({**evidence, "name": F.lower("facility_name")})
+    sightings = materialize(named.select("facility_id", "name", "zip_code", *evidence).distinct())
     claims = (
-        materialize(sightings.withColumn("text", F.explode(_name_forms())).drop("facility_name"))
-        .unpivot(["facility_id", "text"], list(evidence), "kind", "value")
+        sightings.withColumn("text", F.explode(_name_forms()))
+        .unpivot(["facility_id", "name", "text"], list(evidence), "kind", "value")
         .dropna()
-        .select("facility_id", "text", F.concat_ws(":", "kind", "value").alias("block"))
+        .select("facility_id", "name", "text", F.concat_ws(":", "kind", "value").alias("block"))
     )
-    labels = connected_components(_same_hospital_links(claims)).toDF("facility_id", "component")
+    labels = connected_components(_same_hospital_links(materialize(claims), sightings)).toDF("facility_id", "component")
 
     registrations = materialize(
         delivered.groupBy("facility_id")
@@ -151,19 +164,48 @@ def _spelling_scores(delivered: DataFrame) -> DataFrame:
     return counted.groupBy("facility_id").agg(F.avg("count").alias("spelling"))
 
 
-def _same_hospital_links(claims: DataFrame) -> DataFrame:
-    """Edges between ids that claim one block under equal or nearly equal names."""
+def _same_hospital_links(claims: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Edges between ids that claim one block under equal names, or under names that differ by a typo."""
     several = (F.min("facility_id") < F.max("facility_id")).alias("contested")
     contested = aggregate_text(claims, ["block"], several).where("contested")
     claims = materialize(join_summary(claims, contested, ["block"], "left_semi"))
-    names = aggregate_text(claims, ["block", "text"], F.min("facility_id").alias("a"))
-    misspelt = (
+    names = aggregate_text(claims, ["block", "text"], F.min("facility_id").alias("a"), F.min("name").alias("name_a"))
+    near = materialize(
         near_texts(claims, claims)
         .where("text < known_text")
         .join(names, ["block", "text"])
-        .join(names.toDF("block", "known_text", "b"), ["block", "known_text"])
+        .join(names.toDF("block", "known_text", "b", "name_b"), ["block", "known_text"])
+        .where("a <> b")
+    )
+    return link_sharers(claims, "facility_id", ["block", "text"]).union(_typos(near, sightings))
+
+
+def _typos(near: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Of the pairs of nearly equal names, those that a typo explains, by the words that only one name has.
+
+    Two real words in each other's place tell two hospitals apart. Otherwise the name with the rarer word is the
+    misspelt one, and it joins only its nearest, so that a typo cannot bridge two hospitals.
+    """
+    usage = sightings.select(F.explode(_words("name")).alias("word"), "zip_code").distinct()
+    usage, words = materialize(usage.groupBy("word").count()), near
+    for own, other in ("ab", "ba"):
+        differing = F.explode_outer(F.array_except(_words(f"name_{own}"), _words(f"name_{other}")))
+        counts = usage.toDF(f"word_{own}", f"places_{own}")
+        words = words.withColumn(f"word_{own}", differing).join(counts, f"word_{own}", "left")
+    fewer, more = F.least(F.zeroifnull("places_a"), F.zeroifnull("places_b")), F.greatest("places_a", "places_b")
+    sisters = F.concat("word_a", F.lit(" "), "word_b").rlike(f"^({SISTER_WORDS}) ({SISTER_WORDS})$")
+    both_real = sisters | ((fewer >= REAL_WORD_PLACES) & (fewer * TYPO_RARITY >= more))
+    lead = F.min("places_a") - F.min("places_b")
+    misspelt = F.when(lead < 0, F.array("a")).when(lead > 0, F.array("b")).otherwise(F.array("a", "b"))
+    pairs = words.groupBy("block", "a", "b", "edit_distance").agg(
+        F.count_if(both_real).alias("real_words"), misspelt.alias("misspelt")
     )
-    return link_sharers(claims, "facility_id", ["block", "text"]).union(misspelt.select("a", "b"))
+    nearest = pairs.where("real_words = 0").groupBy("block", "misspelt").agg(F.min(F.struct("edit_distance", "a", "b")))
+    return nearest.toDF("block", "misspelt", "pair").select("pair.a", "pair.b")
+
+
+def _words(name: str) -> Column:
+    return F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _phone() -> Column:
@@ -179,7 +221,7 @@ def _site() -> Column:
 
 def _name_forms() -> Column:
     """The name's letters and digits: as written, and without a legal form but with "hosp" spelt out."""
-    written = F.lower("facility_name")
+    written = F.col("name")
     tidied = F.regexp_replace(F.regexp_replace(written, r"\bhosp\b", "hospital"), r"\b(inc|llc|ltd)\b", "")
     forms = (F.regexp_replace(form, r"[^\p{L}\p{N}]", "") for form in (written, tidied))
     return F.array_remove(F.array_distinct(F.array(*forms)), "")

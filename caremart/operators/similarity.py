@@ -1,140 +1,100 @@
-"""Pairs of texts with similar character trigrams: MinHash proposes them and exact Jaccard decides."""
+"""All pairs of texts with similar character trigrams, by prefix filtering (Xiao et al., 2008).
 
-import math
-from collections.abc import Iterator
+Under any one order of the trigrams, two similar texts share one among the first few of each. Taking the rarest
+first leaves boilerplate out. Texts meet on those trigrams alone. Before a pair's overlap is counted, enough
+trigrams must be left after the shared one, and bitmaps of the two sets must differ little; neither test can lose
+a similar pair.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import join_summary
-from caremart.session import ship_with_tasks
-from caremart.sources.scratch import materialize, materialize_counted
+from caremart.session import shuffle_partitions
+from caremart.sources.scratch import materialize
 
-ship_with_tasks(__name__)
+# The texts that share a trigram are compared in slices of about this many, each in a task of its own.
+SLICE_TEXTS = 2048
 
-# The chance of missing a pair that is exactly at the threshold; it falls fast above it.
-MISS_RATE = 0.02
-# A bucket with more than about this many texts is split by rare trigrams before they are paired.
-CROWDED = 128
-# Bucket sizes are estimated from this share of the texts. They steer the work, never the result.
-SIZING_SHARE = 1 / 16
+_BITMAP_WORDS = 4
+# Keeps rounding from making a filter stricter than the threshold.
+_SLACK = 1e-9
 
-# Hashing this many texts at a time keeps the working arrays in the processor's cache.
-_TEXTS_PER_SLICE = 1_000
 
+def similar_texts(texts: DataFrame, threshold: float, slice_texts: int = SLICE_TEXTS) -> DataFrame:
+    """Exactly the pairs (``id_a`` < ``id_b``, ``similarity``) in a block whose Jaccard index reaches ``threshold``.
 
-def similar_texts(texts: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
-    """Pairs (``id_a`` < ``id_b``, ``similarity``) within a block whose Jaccard index reaches ``threshold``.
-
-    ``texts`` has a unique ``id``, a ``block`` and a ``text`` of three or more characters. It is read twice,
-    so it should be stored, and equal texts should have been collapsed. No reported pair is false.
-    """
-    largest_block = texts.groupBy("block").count().agg(F.max("count")).first()[0] or 1
-    shape = _band_shape(largest_block, threshold)
-    signed = texts.select("id", "text", F.xxhash64("block").alias("seed")).mapInArrow(
-        lambda batches: _sign(batches, shape),
-        f"id {texts.schema['id'].dataType.simpleString()}, grams array<bigint>, buckets array<bigint>",
-    )
-    # Pairs are found by row number, which is cheaper to shuffle and compare than an id.
-    signed = materialize(
-        signed.withColumns({"row": F.monotonically_increasing_id(), "grams": F.array_distinct("grams")})
-    )
-    members = _bucket_members(signed, threshold, crowded)
-    candidates = (
-        members.withColumnRenamed("row", "row_a")
-        .join(members.withColumnRenamed("row", "row_b").hint("merge"), "bucket")
-        .where("row_a < row_b")
-        .select("row_a", "row_b")
-        .distinct()
-    )
-    return _scored(candidates, signed).where(F.col("similarity") >= threshold)
-
-
-def _band_shape(block_size: int, threshold: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each.
-
-    Unrelated texts agree on up to a quarter of their hashes, so a band grows by one hash whenever the
-    block quadruples. Each text then meets about as few strangers in a large block as in a small one.
+    ``texts`` has a unique ``id``, a ``block`` and a ``text`` of three or more characters. Equal texts should have
+    been collapsed. Neither the result for a block nor the work on it depends on other blocks.
     """
-    hashes = min(max(round(math.log(block_size, 4)), 4), 10)
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-min(threshold**hashes, 0.99))), hashes
-
-
-def _bucket_members(signed: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """Each ``row`` with each of its buckets, the crowded ones subdivided."""
-    bucket = F.explode("buckets").alias("bucket")
-    sizes = signed.sample(SIZING_SHARE, seed=0).select(bucket).groupBy("bucket").count()
-    crowds, found = materialize_counted(sizes.where(F.col("count") > crowded * SIZING_SHARE))
-    members = signed.select("row", bucket)
-    if not found:
-        return members
-    in_crowds = materialize(members.join(crowds, "bucket", "left_semi"))
-    subdivided = materialize(_split_by_rare_grams(in_crowds, signed, threshold))
-    return members.join(crowds, "bucket", "left_anti").unionByName(subdivided)
-
-
-def _split_by_rare_grams(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Subdivide buckets that boilerplate has filled, without losing a similar pair.
-
-    Under any one order of the trigrams, two similar texts share one of the first
-    ``size - ceil(threshold * size) + 1`` of each. Taking the rarest first leaves the boilerplate out.
-    """
-    needed = F.size("grams") - F.ceil(threshold * F.size("grams") - 1e-9) + 1
-    crowd = signed.join(members.select("row").distinct(), "row")
-    grams = crowd.select("row", needed.alias("needed"), F.explode("grams").alias("gram"))
-    rare = (
-        join_summary(grams, grams.groupBy("gram").count(), ["gram"])
-        .withColumn("position", F.row_number().over(Window.partitionBy("row").orderBy("count", "gram")))
-        .where("position <= needed")
-    )
-    return members.join(rare, "row").select("row", F.xxhash64("bucket", "gram").alias("bucket"))
-
-
-def _scored(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    sets = materialize(_rarest_first(texts))
+    candidates = _candidates(sets, threshold - _SLACK, slice_texts)
     for side in "ab":
-        described = signed.selectExpr(*(f"{name} AS {name}_{side}" for name in ("row", "id", "grams")))
+        described = sets.selectExpr(*(f"{name} AS {name}_{side}" for name in ("row", "id", "grams")))
         candidates = candidates.join(described, f"row_{side}")
     # Behind a generator, the overlap is computed once instead of being inlined wherever it is used.
     overlap = F.explode(F.array(F.size(F.array_intersect("grams_a", "grams_b"))))
-    return candidates.withColumn("shared", overlap).selectExpr(
+    scored = candidates.withColumn("shared", overlap).selectExpr(
         "least(id_a, id_b) AS id_a",
         "greatest(id_a, id_b) AS id_b",
         "shared / (size(grams_a) + size(grams_b) - shared) AS similarity",
     )
+    return scored.where(F.col("similarity") >= threshold)
 
 
-def _sign(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    bands = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
-    for batch in batches:
-        for start in range(0, batch.num_rows, _TEXTS_PER_SLICE):
-            texts = batch.slice(start, _TEXTS_PER_SLICE)
-            grams, offsets = _packed_trigrams(texts["text"].to_pylist())
-            hashed = _mixed(grams)
-            buckets = np.tile(texts["seed"].to_numpy().view(np.uint64), (len(bands), 1))
-            for band, multipliers in enumerate(bands):
-                for multiplier in multipliers:
-                    least = np.minimum.reduceat(hashed * multiplier, offsets[:-1])
-                    buckets[band] = _mixed(buckets[band] ^ least)
-            per_text = _lists(buckets.T.ravel(), np.arange(texts.num_rows + 1) * len(bands))
-            yield pa.record_batch({"id": texts["id"], "grams": _lists(grams, offsets), "buckets": per_text})
+def _rarest_first(texts: DataFrame) -> DataFrame:
+    """Each text's ``grams``, as three 21-bit code points in one number, with their ``counts`` in its block."""
+    points = F.col("points")
 
+    def packed(at: Column) -> Column:
+        return F.shiftleft(points[at], 42) + F.shiftleft(points[at + 1], 21) + points[at + 2]
 
-def _packed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' trigrams, each as three 21-bit code points in one number, and the texts' offsets."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    counts = np.array([len(text) - 2 for text in texts])
-    at = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-    return (points[at] << 42) | (points[at + 1] << 21) | points[at + 2], np.r_[0, np.cumsum(counts)]
+    spelt = texts.withColumn("points", F.transform(F.split("text", ""), lambda letter: F.ascii(letter).cast("long")))
+    distinct = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(points) - 3), packed))
+    grams = spelt.select("id", "block", F.explode(distinct).alias("gram"))
+    counted = join_summary(grams, grams.groupBy("block", "gram").count(), ["block", "gram"])
+    ordered = counted.groupBy("id", "block").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("set"))
+    # Pairs are found by row number, which is cheaper to shuffle and compare than an id.
+    return ordered.selectExpr(
+        "monotonically_increasing_id() AS row", "id", "block", "set.gram AS grams", "set.count AS counts"
+    )
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+def _candidates(sets: DataFrame, threshold: float, slice_texts: int) -> DataFrame:
+    """Each pair of rows that may be similar, once; ``row_a`` has the smaller set."""
+    slices = F.ceil(F.col("count") / slice_texts)
+    one_slice, each_slice = F.pmod(F.xxhash64("row_a"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    smaller = _prefixes(sets, 2 * threshold / (1 + threshold), "a").withColumn("slice", one_slice)
+    larger = _prefixes(sets, threshold, "b").withColumn("slice", each_slice)
+    key, tasks = ["block", "gram", "slice"], shuffle_partitions(sets.sparkSession)
+
+    both = F.expr("size_a + size_b")
+    needed = both * threshold / (1 + threshold)
+    enough_left = F.expr("least(size_a - position_a, size_b - position_b)") >= needed
+    differing = sum(F.expr(f"bit_count(bits_{word}_a ^ bits_{word}_b)") for word in range(_BITMAP_WORDS))
+    return (
+        larger.repartition(tasks, *key)
+        .join(smaller.repartition(tasks, *key).hint("merge"), key)
+        .where(
+            F.expr("size_a < size_b OR size_a = size_b AND row_a < row_b")
+            & enough_left
+            & (differing <= both - 2 * needed)
+            # Only the first trigram that two texts share reports them.
+            & ~F.arrays_overlap("earlier_a", "earlier_b")
+        )
+        .select("row_a", "row_b")
+    )
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
+def _prefixes(sets: DataFrame, least_overlap: float, side: str) -> DataFrame:
+    """A row for each trigram that can be the first of an overlap of at least this share of the text."""
+    size = F.size("grams")
+    bits = F.transform("grams", lambda gram: F.pmod(F.hash(gram), 64 * _BITMAP_WORDS))
+    folded = "aggregate(bits, 0L, (held, bit) -> held | shiftleft(bigint(bit DIV 64 = {}), bit))"
+    bitmap = {f"bits_{word}": F.expr(folded.format(word)) for word in range(_BITMAP_WORDS)}
+    prefix = F.posexplode(F.slice("grams", 1, (size - F.ceil(least_overlap * size) + 1).cast("int")))
+    described = sets.withColumn("bits", bits).withColumns(bitmap).select("*", prefix.alias("position", "gram"))
+    own = {name: F.col(name) for name in ("row", "position", *bitmap)}
+    own |= {"size": size, "earlier": F.slice("grams", 1, F.col("position"))}
+    count = F.get("counts", "position").alias("count")
+    return described.select("block", "gram", count, *(value.alias(f"{name}_{side}") for name, value in own.items()))

@@ -1,12 +1,15 @@
 """Finding double registrations, and merging them into master records."""
 
-import math
+import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
+from caremart.definitions import sql_definition
 from caremart.matching import facilities
 from tests.building import DAY_1, DAY_2, DAY_3, hospital, write_inputs
-from tests.comparing import defined_rows, rows_of
+from tests.comparing import assert_matches_sql, defined_rows, rows_of
 
 # Made-up hospitals: one under four ids, a neighbour on its switchboard, a namesake, and two placeholders.
 PHONE = "(555) 010-0001"
@@ -24,14 +27,64 @@ REGISTER = [
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-def test_similar_pairs_are_true_and_nearly_complete(spark, request, folder):
+def test_similar_pairs_are_exactly_the_true_ones(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    true_pairs = {tuple(row.values()) for row in defined_rows(data_dir, "all_similar_facilities")}
-    found = [tuple(row) for row in facilities.similar_facility_pairs(spark, data_dir).collect()]
-    missed = true_pairs - set(found)
-    assert found and len(found) == len(set(found)) and set(found) <= true_pairs
-    assert len(missed) <= math.ceil(len(true_pairs) / 50)
-    assert all(similarity < 1 for *_, similarity in missed)
+    pairs = facilities.similar_facility_pairs(spark, data_dir)
+    assert_matches_sql(pairs, data_dir, sql_definition("all_similar_facilities"))
+
+
+def test_two_groups_of_copies_near_the_threshold_give_all_their_pairs(spark, tmp_path):
+    register = [
+        hospital(f"{street}-{copy}", facility_name="ash valley hospital", address=f"{street} main street")
+        for street in (1024, 8956)
+        for copy in range(10)
+    ]
+    assert facilities.similar_facility_pairs(spark, write_inputs(tmp_path, hospital_feed=register)).count() == 190
+
+
+def test_sister_hospitals_and_namesakes_on_one_number_stay_apart(spark, tmp_path):
+    sisters = [
+        ("MERCY HOSPITAL EAST", "MERCY HOSPITAL WEST", {"zip_code": "01299"}),
+        ("NORTH VALLEY HOSPITAL", "SOUTH VALLEY HOSPITAL", {"zip_code": "01299"}),
+        ("ST MARY HOSPITAL", "ST MARK HOSPITAL", {"zip_code": "01299"}),
+        ("MEMORIAL HOSPITAL", "MEMORIAL HOSPITAL", {"zip_code": "98101", "state_code": "WA"}),
+        ("GRACE HOSPITAL EAST", "GRACE HOSPITAL WEST", {}),
+        ("CITY CLINIC 1", "CITY CLINIC 2", {}),
+    ]
+    register = []
+    for number, (one, other, elsewhere) in enumerate(sisters):
+        phone = {"telephone_number": f"(123) 456-789{number}"}
+        register += [hospital(f"{number}A", facility_name=one, **phone)]
+        register += [hospital(f"{number}B", facility_name=other, **phone, **elsewhere)]
+    crosswalk = facilities.facility_crosswalk(spark, write_inputs(tmp_path, hospital_feed=register))
+    assert rows_of(crosswalk, "registrations") == [(1,)] * len(register)
+
+
+def test_precision_and_recall_on_a_register_with_known_truth(spark, tmp_path):
+    """Each made-up town has two like-named hospitals on one switchboard, and some are registered again."""
+    pick, register = random.Random(0), []
+    patrons = [("MARY", "MARK"), ("JOHN", "JOAN"), ("LUKE", "JUDE"), ("EAST", "WEST")]
+    for town in range(120):
+        stem = "".join(pick.choices("BCDFGKLMNPRTAEIOU", k=8))
+        shared = {"zip_code": f"{10_000 + town}", "telephone_number": f"(555) 010-{town:04}"}
+        for patron in pick.choice(patrons):
+            name = f"{stem} {patron} HOSPITAL"
+            for copy in range(pick.choice([1, 2, 3])):
+                at = pick.randrange(len(name)) if copy else len(name)
+                spelling = name[:at] + pick.choice(["", "X"] if copy else [""]) + name[at + 1 :]
+                register.append(hospital(f"{town}-{patron}/{copy}", facility_name=spelling, **shared))
+
+    def pairs(labels: dict[str, str]) -> set[tuple[str, str]]:
+        groups = defaultdict(list)
+        for facility, label in sorted(labels.items()):
+            groups[label].append(facility)
+        return {pair for group in groups.values() for pair in combinations(group, 2)}
+
+    crosswalk = facilities.facility_crosswalk(spark, write_inputs(tmp_path, hospital_feed=register))
+    masters = dict(rows_of(crosswalk, "facility_id", "master_id"))
+    found, true = pairs(masters), pairs({facility: facility.split("/")[0] for facility in masters})
+    assert len(found & true) >= 0.95 * len(found), "precision"
+    assert len(found & true) >= 0.9 * len(true), "recall"
 
 
 def test_ids_merge_only_with_a_shared_contact_and_a_like_name(spark, tmp_path):
