@@ -56,13 +56,14 @@ def predict_ratings(feed: DataFrame, rules: HospitalRules) -> DataFrame:
         # The added 2 pulls the shares of hospitals with few measures towards "no different".
         measures = better + same + worse + 2
         features += [better / measures, *with_missing_marker(worse / measures)]
-    examples = latest_per_delivery(clean_hospitals(feed, rules), with_quality=True).select(
+    clean = clean_hospitals(feed, rules).where("facility_id IS NOT NULL")
+    examples = latest_per_delivery(clean, with_quality=True).select(
         "snapshot_date", "facility_id", _stars().alias("label"), feature_array(features)
     )
     return with_linear_prediction(
         examples,
         LinearRegression(regParam=1e-4, solver="normal"),
-        train=F.col("snapshot_date") < _from_last(deliveries_in(feed), 1),
+        train=F.col("snapshot_date") < _from_last(deliveries_in(clean), 1),
         response=lambda stars: clamp(stars, STARS[0], STARS[-1]),
         name="predicted_rating",
     ).selectExpr("facility_id", "label AS rating", "predicted_rating")

@@ -19,7 +19,8 @@ def suggest_groups(classified: DataFrame) -> DataFrame:
     """Learn from the wordings that match a rule, and suggest a group for the others.
 
     A wording within two edits of known ones takes the group of the nearest. Any other is decided by
-    the votes of its character trigrams, which say less and so give a lower ``confidence``.
+    the votes of its character trigrams, which say less and so give a lower ``confidence``. One that has
+    no trigram in common with any known wording gets the commonest group, with a confidence of 0.
     """
     wordings = materialize(
         classified.where("ownership_group IS NOT NULL").withColumn("text", F.lower("hospital_ownership"))
@@ -31,11 +32,15 @@ def suggest_groups(classified: DataFrame) -> DataFrame:
         .agg(F.sum("row_count").alias("support"))
     )
     texts = unmatched.select("text").distinct()
-    candidates = _by_nearest_wording(texts, known).unionByName(_by_trigram_votes(texts, known))
+    commonest = known.groupBy("suggested_group").agg(F.sum("support").alias("support"))
+    commonest = commonest.orderBy(F.desc("support"), "suggested_group").select("suggested_group").limit(1)
+    candidates = _by_nearest_wording(texts, known).unionByName(trigram_votes(texts, known))
     best = greatest_per_key(candidates, ["text"], ["is_typo", "confidence", "support"])
-    return unmatched.join(best, "text", "left").select(
-        "hospital_ownership", "row_count", "suggested_group", "confidence"
+    suggested = unmatched.join(best, "text", "left").withColumn(
+        "suggested_group", F.coalesce("suggested_group", commonest.scalar())
     )
+    confidence = F.when(F.isnotnull("suggested_group"), F.zeroifnull("confidence")).alias("confidence")
+    return suggested.select("hospital_ownership", "row_count", "suggested_group", confidence)
 
 
 def _by_nearest_wording(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,10 +54,12 @@ def _by_nearest_wording(texts: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _by_trigram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """A trigram divides its vote by how common it is within each group, so small groups are heard.
+def trigram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``text`` with the ``confidence`` that its trigrams have in each ``suggested_group``.
 
-    The shares are squared, so telling trigrams outweigh those that many groups have.
+    A trigram divides its vote by how common it is within each group, so small groups are heard. The shares
+    are squared, so telling trigrams outweigh those that many groups have. The votes are stored before the
+    join, so Spark can broadcast them if they are few, and split a frequent trigram if they are not.
     """
     group_sizes = known.groupBy("suggested_group").agg(F.count("*").alias("support"))
     prevalence = F.col("count") / F.col("support")
@@ -65,14 +72,13 @@ def _by_trigram_votes(texts: DataFrame, known: DataFrame) -> DataFrame:
     )
     return (
         _by_trigram(texts)
-        .join(votes.hint("merge"), "gram")
+        .join(materialize(votes), "gram")
         .groupBy("text", "suggested_group", "support", F.lit(False).alias("is_typo"))
         .agg(F.round(F.sum(F.col("vote") / F.col("size")), 6).alias("confidence"))
     )
 
 
 def _by_trigram(texts: DataFrame) -> DataFrame:
-    # Three spaces of padding give every wording a trigram in common with every group.
-    padded = F.concat(F.lit("   "), "text", F.lit("  "))
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
     with_grams = texts.withColumn("grams", trigrams(padded))
     return with_grams.select(*texts.columns, F.size("grams").alias("size"), F.explode("grams").alias("gram"))

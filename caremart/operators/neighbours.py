@@ -1,15 +1,10 @@
 """Exact nearest neighbours in few dimensions.
 
-Space is cut into cells of about equal population. A point first looks within its own cell, which
-tells it how far away its neighbours can be at most; it then visits only the cells within that reach.
+Space is cut into cells, and crowded cells again, until each holds a bounded number of points. A point
+first looks within its own cell, which tells it how far away its neighbours can be at most; it then
+visits only the cells within that reach. The cuts are tables like any other, so there may be any number.
 """
 
-from __future__ import annotations
-
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,50 +12,19 @@ from pyspark.sql import functions as F
 
 from caremart.operators.joins import join_summary
 from caremart.session import ship_with_tasks
-from caremart.sources.scratch import materialize_counted
+from caremart.sources.scratch import materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
-POINTS_PER_CELL = 256
-# The cuts are chosen from a sample of this many points per cell, for at most 2**16 cells.
-SAMPLE_PER_CELL = 16
-MAX_DEPTH = 16
+# No cell has more different positions than this.
+POINTS_PER_CELL = 1024
 
+# One pass halves a crowded cell up to so many times, at cuts chosen from a sample of about so many points.
+_HALVINGS = 6
+_SAMPLE = 16 * 2**_HALVINGS
 _DISTANCES_AT_ONCE = 1_000_000
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """A complete k-d tree in heap order: node ``n`` has the children ``2n`` and ``2n + 1``."""
-
-    depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def around(cls, sample: np.ndarray, depth: int) -> _Cells:
-        """Halve the sample again and again along its widest axis."""
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        parts = {1: sample}
-        for node in range(1, 2**depth):
-            part = parts.pop(node)
-            if len(part):
-                axes[node] = np.abs(part - np.median(part, axis=0)).mean(axis=0).argmax()
-                cuts[node] = _even_cut(part[:, axes[node]])
-            below = part[:, axes[node]] <= cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[below], part[~below]
-        return cls(depth, axes, cuts)
-
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell within its reach. A reach of 0 finds its own cell alone."""
-        index, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            above = points[index, self.axes[node]] - self.cuts[node]
-            left, right = above <= reach[index], -above < reach[index]
-            index, node = np.r_[index[left], index[right]], np.r_[2 * node[left], 2 * node[right] + 1]
-        return index, node
-
-
 def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
     """The ``k`` nearest others of every point (``id``, ``position``), by Euclidean distance and then id.
 
@@ -69,21 +33,18 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
     first searches, so a pile of copies costs no more than one point.
     """
     copies = points.withColumn("copy", F.row_number().over(Window.partitionBy("position").orderBy("id")))
-    targets, size = materialize_counted(copies.where(F.col("copy") <= k + 1).select("id", "position", "copy"))
-    depth = min(math.ceil(math.log2(max(size / points_per_cell, 1))), MAX_DEPTH)
-    share = min(SAMPLE_PER_CELL * 2**depth / max(size, 1), 1.0)
-    cells = _Cells.around(_matrix(targets.select("position").sample(share, seed=0).toArrow()), depth)
+    targets = copies.where(F.col("copy") <= k + 1).select("id", "position", "copy")
+    residents, passes = split_into_cells(targets, points_per_cell)
 
+    visitors = residents.groupBy("cell").applyInArrow(
+        lambda cell: _reaches(cell, k + 1), "position array<double>, reach double, cell bigint"
+    )
+    for trees in passes:
+        visitors = _descend(visitors, trees)
     kind = points.schema["id"].dataType.simpleString()
-    located = f"id {kind}, position array<double>, copy int, cell bigint"
-
-    def residents() -> DataFrame:
-        return targets.mapInArrow(lambda batches: _locate(batches, cells), located)
-
-    visitors = residents().groupBy("cell").applyInArrow(lambda own: _plan_visits(own, cells, k + 1), located)
     found = (
         visitors.groupBy("cell")
-        .cogroup(residents().groupBy("cell"))
+        .cogroup(residents.selectExpr("id AS id", "position AS position", "cell AS cell").groupBy("cell"))
         .applyInArrow(
             lambda seeking, cell: _search(seeking, cell, k + 1),
             f"position array<double>, neighbour {kind}, distance double",
@@ -104,6 +65,51 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
     )
 
 
+def split_into_cells(points: DataFrame, points_per_cell: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points with their ``cell``, and the cuts of each pass. Only a position's ``copy`` 1 counts."""
+    placed, passes = materialize(points.selectExpr("*", "0D AS reach", "0L AS cell")), []
+    while True:
+        firsts = placed.where("copy = 1")
+        sizes = firsts.groupBy("cell").count()
+        crowded, found = materialize_counted(sizes.where(F.col("count") > points_per_cell))
+        if not found:
+            return placed, passes
+        sample = firsts.join(crowded, "cell").where(F.pmod(F.xxhash64("cell", "position"), F.col("count")) < _SAMPLE)
+        trees = sample.groupBy("cell").applyInArrow(
+            lambda cell: _tree(cell, points_per_cell), "cell bigint, axes array<int>, cuts array<double>"
+        )
+        passes.append(materialize(trees))
+        placed = materialize(_descend(placed, passes[-1]))
+
+
+def _tree(sample: pa.Table, points_per_cell: int) -> pa.Table:
+    """Halve a cell again and again along its widest axis, in heap order: node n has the children 2n and 2n + 1.
+
+    A part that is likely to fill no more than half a cell has an infinite cut, and so stays whole.
+    """
+    enough = max(len(sample) / sample["count"][0].as_py() * points_per_cell / 2, 1)
+    axes, cuts = np.zeros(2**_HALVINGS, np.int32), np.full(2**_HALVINGS, np.inf)
+    parts = {1: _matrix(sample)}
+    for node in range(1, 2**_HALVINGS):
+        part = parts.pop(node)
+        if len(part) > enough:
+            axes[node] = np.abs(part - np.median(part, axis=0)).mean(axis=0).argmax()
+            cuts[node] = _even_cut(part[:, axes[node]])
+        below = part[:, axes[node]] <= cuts[node]
+        parts[2 * node], parts[2 * node + 1] = part[below], part[~below]
+    return pa.table({"cell": sample["cell"][:1], "axes": [axes], "cuts": [cuts]})
+
+
+def _descend(points: DataFrame, trees: DataFrame) -> DataFrame:
+    """Move the points of cells that have a tree into each part within their ``reach``; at 0 that is just one."""
+    walking = points.join(trees, "cell", "left").withColumn("node", F.lit(1))
+    above = "(position[axes[node]] - cuts[node])"
+    first, last = f"2 * node + if({above} > reach, 1, 0)", f"2 * node + if(-{above} < reach, 1, 0)"
+    for _ in range(_HALVINGS):
+        walking = walking.withColumn("node", F.expr(f"explode(sequence({first}, {last}))"))
+    return walking.withColumn("cell", F.expr("if(cuts IS NULL, cell, xxhash64(cell, node))")).select(*points.columns)
+
+
 def _even_cut(values: np.ndarray) -> float:
     """The value that has closest to half of the values at or below it."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -116,22 +122,14 @@ def _matrix(points: pa.Table) -> np.ndarray:
     return points["position"].combine_chunks().flatten().to_numpy().reshape(points.num_rows, -1)
 
 
-def _in_cells(points: pa.Table, cells: _Cells, reach: np.ndarray) -> pa.Table:
-    index, cell = cells.within(_matrix(points), reach)
-    return points.select(["id", "position", "copy"]).take(index).append_column("cell", pa.array(cell))
-
-
-def _locate(batches: Iterator[pa.RecordBatch], cells: _Cells) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _in_cells(pa.Table.from_batches([batch]), cells, np.zeros(batch.num_rows)).to_batches()
-
-
-def _plan_visits(cell: pa.Table, cells: _Cells, wanted: int) -> pa.Table:
+def _reaches(cell: pa.Table, wanted: int) -> pa.Table:
+    """Each position of a cell with the distance within which it has enough neighbours, back at the root."""
     seekers = cell.filter(cell["copy"].to_numpy() == 1)
     reach = np.full(seekers.num_rows, np.inf if cell.num_rows < wanted else 0.0)
     seeker, _, distance = _closest(_matrix(seekers), _matrix(cell), wanted)
     np.maximum.at(reach, seeker, distance)
-    return _in_cells(seekers, cells, np.nextafter(reach, np.inf))
+    root = np.zeros(seekers.num_rows, np.int64)
+    return pa.table({"position": seekers["position"], "reach": np.nextafter(reach, np.inf), "cell": root})
 
 
 def _search(seekers: pa.Table, cell: pa.Table, wanted: int) -> pa.Table:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from caremart.functions.text import is_blank
 from caremart.sources.frames import collect_bounded
+from caremart.sources.scratch import materialize
 
 MAX_RULES = 5_000
+# Testing up to this many rules on every row costs less than finding the distinct values first.
+FEW_RULES = 32
 UNMATCHED = "OTHER"
 
 _WILDCARDS = {"%": ".*", "_": "."}
@@ -23,7 +26,8 @@ class TextRules:
     any run of characters, ``_`` for one character, and a backslash makes the next one literal. With
     ``fold_case`` the text is lowercased too; without it a rule holding capitals never matches.
 
-    The rules become part of the plan, so classifying a feed takes neither a join nor a shuffle.
+    A few rules become part of the plan, so that classifying a feed takes neither a join nor a shuffle.
+    Many are tested once on each distinct value, and the labels are joined back.
     """
 
     def __init__(self, rules: DataFrame, label: str, fold_case: bool):
@@ -43,13 +47,19 @@ class TextRules:
         """Every label that a value can get."""
         return sorted({UNMATCHED, *(rule.label for rule in self.rules)})
 
-    def classify(self, rows: DataFrame, column: str, label_as: str) -> DataFrame:
-        """Add the winning rule's label: ``OTHER`` if none matches, null for a null or blank value."""
+    def classify(self, rows: DataFrame, column: str, label_as: str, unmatched: str | None = UNMATCHED) -> DataFrame:
+        """Add the winning rule's label: ``unmatched`` if none matches, null for a null or blank value."""
         lowered = F.col("_lowered")
-        label = F.when(lowered.isNull(), None)
-        for rule in self.rules:
-            label = label.when(_occurs(rule.text, lowered), rule.label)
-        return _with_lowered(rows, column).withColumn(label_as, label.otherwise(UNMATCHED)).drop("_lowered")
+        matches = (F.when(_occurs(rule.text, lowered), rule.label) for rule in self.rules)
+        label = F.when(lowered.isNotNull(), F.coalesce(*matches, F.lit(unmatched).cast("string")))
+
+        def labelled(values: DataFrame) -> DataFrame:
+            return _with_lowered(values, column).withColumn(label_as, label).drop("_lowered")
+
+        if len(self.rules) <= FEW_RULES:
+            return labelled(rows)
+        labels = materialize(labelled(rows.select(column).distinct())).withColumnRenamed(column, "_value")
+        return rows.drop(label_as).join(labels, F.col(column) == F.col("_value"), "left").drop("_value")
 
     def explain(self, rows: DataFrame, column: str, label_as: str) -> DataFrame:
         """As ``classify``, adding the winner's ``rule_priority`` and the count of ``rules_matched``."""

@@ -5,8 +5,9 @@ import pytest
 
 from caremart.models import counties, hospitals, wordings
 from caremart.schemas import MEASURES
+from caremart.sources.frames import local_frame
 from tests.brute_force import edit_distance
-from tests.building import county, hospital, read_inputs, write_inputs
+from tests.building import DAY_1, DAY_2, DAY_3, county, hospital, read_inputs, write_inputs
 from tests.comparing import defined_rows, rows_of
 
 
@@ -154,3 +155,28 @@ def test_typos_get_the_group_of_the_wording_they_come_from(spark, medium_dir):
         if len(near) == 1:
             verdicts.append(row.suggested_group in near)
     assert len(verdicts) >= 20 and np.mean(verdicts) >= 0.92
+
+
+def test_trigram_votes_alone_place_held_out_wordings(spark, medium_dir):
+    matched = [row for row in defined_rows(medium_dir, "ownership_classification") if row["rules_matched"]]
+    labelled = sorted({(row["hospital_ownership"].lower(), row["ownership_group"]) for row in matched})
+    held_out, known = dict(labelled[::3]), sorted(set(labelled) - set(labelled[::3]))
+    votes = wordings.trigram_votes(
+        local_frame(spark, {"text": "string"}, [(text,) for text in held_out]),
+        local_frame(spark, {"text": "string", "suggested_group": "string"}, known),
+    )
+    winners = {text: group for text, _, group in rows_of(votes, "text", "confidence", "suggested_group")}
+    assert len(held_out) >= 20 and np.mean([winners[text] == group for text, group in held_out.items()]) >= 0.9
+
+
+def test_a_wording_unlike_any_known_one_gets_the_commonest_group(spark, tmp_path):
+    owners = ["Proprietary", "Voluntary non-profit", "Voluntary non-profit", "Zzq"]
+    register = [hospital(str(number), hospital_ownership=owner) for number, owner in enumerate(owners)]
+    suggestions = wordings.ownership_group_suggestions(spark, write_inputs(tmp_path, hospital_feed=register))
+    assert suggestions.collect() == [("Zzq", 1, "NON_PROFIT", 0.0)]
+
+
+def test_a_later_delivery_of_rejects_alone_does_not_empty_the_rating_model(spark, tmp_path):
+    register = [hospital(str(number), day) for number in range(10) for day in (DAY_1, DAY_2)]
+    register += [hospital("1", DAY_3, zip_code=None), hospital(None, DAY_3)]
+    assert hospitals.hospital_rating_model(spark, write_inputs(tmp_path, hospital_feed=register)).count() == 10

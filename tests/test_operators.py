@@ -17,7 +17,7 @@ from caremart.operators import ranking, scd
 from caremart.operators.components import connected_components, link_sharers
 from caremart.operators.constraints import Constraints, ConstraintViolation, audit_foreign_keys, enforce
 from caremart.operators.edit_distance import near_texts
-from caremart.operators.neighbours import nearest_neighbours
+from caremart.operators.neighbours import nearest_neighbours, split_into_cells
 from caremart.operators.similarity import similar_texts
 from caremart.operators.text_rules import TextRules
 from caremart.session import session_settings
@@ -213,10 +213,12 @@ def test_near_texts_are_all_found(spark, pick, few_texts):
     assert_same_rows(near_texts(*frames, few_texts).collect(), expected)
 
 
-def test_splitting_crowded_buckets_loses_no_similar_pair(spark, pick):
+@pytest.mark.parametrize("slice_texts", [1_000, 2])
+def test_similar_texts_are_exactly_those_of_brute_force(spark, pick, slice_texts):
     streets = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz🏥", k=24)) for _ in range(150)]
     variants = {f"{street[:at]}#{street[at + 1 :]}" for street in streets for at in pick.sample(range(24), 2)}
     texts = [f"the same chain of hospitals {street}" for street in sorted(variants)]
+    texts += sorted({"".join(pick.choices("ab", k=pick.randrange(3, 14))) for _ in range(150)})
     true_pairs = {
         (a, b): similarity
         for a, b in combinations(range(len(texts)), 2)
@@ -224,10 +226,8 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark, pick):
     }
     schema = {"id": "int", "block": "string", "text": "string"}
     frame = local_frame(spark, schema, [(n, "one", text) for n, text in enumerate(texts)])
-    whole, split = (sorted(similar_texts(frame, 0.7, crowded).collect()) for crowded in (1_000, 1))
-    assert whole == split
-    assert all(true_pairs[a, b] == similarity for a, b, similarity in split)
-    assert len(split) >= 0.95 * len(true_pairs) > 100
+    assert len(true_pairs) > 100
+    assert_same_rows(similar_texts(frame, 0.7, slice_texts).collect(), ((*pair, s) for pair, s in true_pairs.items()))
 
 
 @pytest.mark.parametrize("size", [1, 4, 700])
@@ -242,3 +242,23 @@ def test_nearest_neighbours_are_exact_despite_copies_and_outliers(spark, size):
         expected += [(point, rank, other, distances[other]) for rank, other in enumerate(others[:5], 1)]
     points = spark.createDataFrame(enumerate(positions.tolist()), "id int, position array<double>")
     assert_same_rows(nearest_neighbours(points, 5, points_per_cell=8).collect(), expected)
+
+
+def test_cells_stay_bounded_as_the_points_grow(spark):
+    points = spark.range(20_000).selectExpr("id", "array(pow(rand(1), 9), double(id % 3)) AS position", "1 AS copy")
+    residents, passes = split_into_cells(points, points_per_cell=20)
+    sizes = [size for _, size in residents.groupBy("cell").count().collect()]
+    assert len(passes) >= 2 and max(sizes) <= 20 and sum(sizes) == 20_000
+
+
+def test_many_rules_are_tested_on_distinct_values_and_give_the_same_labels(spark):
+    schema = {"priority": "bigint", "match_text": "string", "label": "string"}
+    telling = [(900, "t_n", "TEN"), (901, "o%e", "ONE")]
+    idle = [(number, f"never%{number}", "NEVER") for number in range(100)]
+    values = local_frame(spark, {"value": "string"}, [("Ten",), ("one",), ("six",), (" ",), (None,)] * 2)
+    few, many = (
+        TextRules(local_frame(spark, schema, rules), "label", False).classify(values, "value", "label")
+        for rules in (telling, idle + telling)
+    )
+    assert rows_of(many, "value", "label") == rows_of(few, "value", "label")
+    assert set(rows_of(many, "label")) == {(None,), ("ONE",), ("OTHER",), ("TEN",)}
