@@ -13,7 +13,7 @@ from caremart.reports import access, changes, risk
 from caremart.session import build_session
 from caremart.sources.inputs import Lookups, read_input
 from caremart.sources.seeds import write_starter_lookups
-from caremart.warehouse import facts, repairs
+from caremart.warehouse import facts, repairs, violations
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.loader import Loader
@@ -44,6 +44,7 @@ REPORTS: dict[str, Callable[[StoredStar], DataFrame]] = {
     "hospital_dim_drift": audits.stale_hospital_values,
     "facility_golden_records": lambda star: facilities.master_records(star.delivered_hospitals),
     "orphaned_facts": lambda star: audits.orphaned_facts(star.warehouse),
+    "broken_constraints": lambda star: violations.check_warehouse(star.warehouse),
     "snapshot_totals": lambda star: facts.snapshot_totals(star.warehouse),
     "log": lambda star: star.warehouse.log.read().orderBy("log_id", ascending=False),
 }
@@ -87,6 +88,17 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
         facts.load_both_facts(load)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a faulty delivery back out of the dimensions and facts."""
+    repairs.withdraw_delivery(_warehouse(spark, options), Lookups(spark, options.lookups), options.date)
+
+
+def _reclassify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply new ownership and type rules to all stored deliveries."""
+    rules = Lookups(spark, options.rules)
+    repairs.reclassify(_warehouse(spark, options), rules.ownership_map, rules.type_map)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a report of the stored warehouse, or write it to a new folder."""
     report = REPORTS[options.name](StoredStar(_warehouse(spark, options)))
@@ -128,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--at-once", action="store_true", help="merge all deliveries in one pass")
     command("snapshot", _snapshot, warehouse, day)
     command("replay-quarantine", _replay, warehouse, lookups, scrub)
+    command("withdraw", _withdraw, warehouse, lookups, day)
+    reclassify = command("reclassify", _reclassify, warehouse)
+    reclassify.add_argument("--rules", required=True, help="folder holding the new ownership_map and type_map")
     report = command("report", _report, warehouse)
     report.add_argument("name", choices=REPORTS, metavar="name", help=f"one of: {', '.join(REPORTS)}")
     report.add_argument("--rows", type=int, default=60, help="rows to show")

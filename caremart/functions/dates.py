@@ -7,8 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OPEN_END = date(9999, 12, 31)
-_EPOCH = datetime(1970, 1, 1)
-_SECONDS_PER_DAY = 86_400
 
 
 def date_literal(day: date) -> Column:
@@ -45,13 +43,3 @@ def wall_clock(moment: datetime) -> Column:
 def date_key(day: Column) -> Column:
     """The calendar dimension's key of a day: the number yyyymmdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
-def as_utc_instant(moment: Column) -> Column:
-    """Read a ``timestamp_ntz`` as UTC. Watermarks and time windows need instants."""
-    return F.timestamp_seconds((moment - wall_clock(_EPOCH)).cast("decimal(18,6)"))
-
-
-def utc_date(instant: Column) -> Column:
-    """The day of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

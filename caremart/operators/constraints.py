@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.joins import join_summary
+
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be stored break a constraint."""
@@ -26,12 +28,29 @@ class Constraints:
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     unique: Sequence[str] = ()
 
+    def breaches(self) -> dict[tuple[str, str], Column]:
+        """By column and rule, whether a row breaks it. Uniqueness is no matter of one row, and is left out."""
+        broken = {(name, "not_null"): F.col(name).isNull() for name in self.not_null}
+        broken |= {(name, "max_length"): F.length(name) > most for name, most in self.max_length.items()}
+        return broken | {(name, "allowed"): ~F.col(name).isin(*values) for name, values in self.allowed.items()}
+
+
+def list_violations(rows: DataFrame, constraints: Constraints, *identity: Column) -> DataFrame:
+    """Per row and broken rule: the row's ``identity``, the ``column_name``, the ``rule`` and the ``stored_value``."""
+    broken = constraints.breaches()
+    if key := list(constraints.unique):
+        repeated = rows.groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1").dropna()
+        rows, broken[key[-1], "unique"] = join_summary(rows, repeated, key, "left"), F.col("_copies").isNotNull()
+    findings = (
+        F.when(breach, F.expr(f"struct('{name}' AS column_name, '{rule}' AS rule, string(`{name}`) AS stored_value)"))
+        for (name, rule), breach in broken.items()
+    )
+    return rows.select(*identity, F.inline(F.array_compact(F.array(*findings))))
+
 
 def audit_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """``column_name``, ``rule``, ``violations`` and ``rows_checked`` for every rule, in one pass."""
-    broken = {(name, "not_null"): F.col(name).isNull() for name in constraints.not_null}
-    broken |= {(name, "max_length"): F.length(name) > most for name, most in constraints.max_length.items()}
-    broken |= {(name, "allowed"): ~F.col(name).isin(*values) for name, values in constraints.allowed.items()}
+    broken = constraints.breaches()
     counters = {rule: f"_broken_{index}" for index, rule in enumerate(broken)}
 
     per_key = rows.groupBy(*constraints.unique).agg(

@@ -29,6 +29,12 @@ def greatest_per_key(
     return best.select("*", "_best.*").drop("_best")
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two tables hold unequally often, with the ``surplus`` of the second. Null equals null."""
+    signed = before.withColumn("surplus", F.lit(-1)).unionByName(after.withColumn("surplus", F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+
+
 def most_frequent(value: str, count: str, among: Column) -> Column:
     """Aggregate over counted values: the one with the greatest count, ties going to the least value."""
     return F.min(F.when(among, F.struct((-F.col(count)).alias("rarity"), value)))[value]

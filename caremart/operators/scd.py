@@ -94,6 +94,33 @@ def type3_states(
     )
 
 
+def with_latest(states: DataFrame, key: str, source: str, current: str, prior: str | None = None) -> DataFrame:
+    """Keep in ``current`` the ``source`` of a member's latest ``delivered`` row, be it null.
+
+    ``prior`` takes the value that the latest real change displaced, whatever the record hash says. The stored
+    row, which has no ``snapshot_date``, brings its own values of both.
+    """
+    history = _history(key)
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+
+    def boxed(name: str) -> Column:
+        # In a struct, a null is a value like any other.
+        return F.struct((F.col(name) if name in states.columns else F.lit(None)).alias("value"))
+
+    stored = F.col("snapshot_date").isNull()
+    latest = F.last(F.when(stored, boxed(current)).when(F.col("delivered"), boxed(source)), ignorenulls=True)
+    if prior is None:
+        return states.withColumn(current, latest.over(so_far)["value"])
+    displaced = F.when(stored, boxed(prior)).when(F.col("_before") != F.col("_now"), F.col("_before"))
+    return (
+        states.withColumns({"_now": latest.over(so_far), "_before": latest.over(earlier)})
+        .withColumn(prior, F.last(displaced, ignorenulls=True).over(so_far)["value"])
+        .withColumn(current, F.col("_now.value"))
+        .drop("_now", "_before")
+    )
+
+
 def type1_states(
     dimension: DataFrame | None, batch: DataFrame, key: str, fixed: Sequence[str], overwritten: Sequence[str]
 ) -> DataFrame:

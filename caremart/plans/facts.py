@@ -68,10 +68,11 @@ def hospital_access(
     days: Sequence[date],
     thresholds: scores.PovertyThresholds = scores.FRACTIONS,
     keep: Sequence[str] = (),
+    keep_of_roster: Sequence[str] = (),
 ) -> DataFrame:
     """The hospital fact: one row per delivered hospital that has a type and a county on that day.
 
-    ``keep`` names further columns of the county version to pass on.
+    ``keep`` and ``keep_of_roster`` name further columns of the county version and the hospital to pass on.
     """
     directory = county_directory(versions, days, keep).withColumns(
         {"risk_access_index": scores.risk_access_index(), "high_risk_area": scores.high_risk_area(thresholds)}
@@ -89,6 +90,7 @@ def hospital_access(
         scores.availability_score(emergency).alias("availability_score"),
         scores.quality_score(F.col("overall_rating_2025"), birthing, emergency).alias("quality_score"),
         *(f"county.{name}" for name in keep),
+        *keep_of_roster,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caremart.functions.text import as_count, record_hash, zip_problem
 from caremart.operators.grouping import greatest_per_key
 from caremart.operators.quarantine import passed, quarantined
-from caremart.operators.scd import type3_states
+from caremart.operators.scd import type3_states, with_latest
 from caremart.operators.text_rules import TextRules
 from caremart.schemas import HOSPITAL_COLUMNS, LOOKUPS, REGISTER_COLUMNS
 from caremart.sources.frames import local_frame
@@ -42,8 +42,11 @@ TRACKED_COLUMNS = {
     "overall_rating_2025": "overall_rating_2024",
 }
 
-# What the facts need of a delivered row besides the dimension's values.
-DELIVERED_COLUMNS = ("hospital_type_normalized", "ownership_group", "hospital_ownership")
+# The latest type, and the latest ownership group with the one that it replaced.
+CLASS_COLUMNS = ("hospital_type", "ownership_group_2025", "ownership_group_2024")
+
+# What the facts need of a delivered row besides the dimension's values, with the wordings behind its classes.
+DELIVERED_COLUMNS = ("hospital_type_normalized", "type_wording", "ownership_group", "hospital_ownership")
 
 
 @dataclass(frozen=True)
@@ -170,7 +173,7 @@ def dimension_values() -> dict[str, Column]:
 
 def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataFrame:
     """Each hospital's dimension row after each of its ``latest_per_delivery`` rows."""
-    batch = delivered.select(
+    batch = delivered.withColumnRenamed("hospital_type", "type_wording").select(
         "snapshot_date",
         "facility_id",
         "record_hash",
@@ -181,3 +184,9 @@ def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataF
     )
     fixed = ("hospital_dim_id", "first_snapshot_date", *DESCRIPTIVE_COLUMNS)
     return type3_states(dimension, batch, "facility_id", fixed, TRACKED_COLUMNS)
+
+
+def with_classes(history: DataFrame) -> DataFrame:
+    """Fill ``CLASS_COLUMNS`` from each facility's stored row and those of its rows that are ``delivered``."""
+    typed = with_latest(history, "facility_id", "hospital_type_normalized", "hospital_type")
+    return with_latest(typed, "facility_id", "ownership_group", "ownership_group_2025", "ownership_group_2024")

@@ -11,12 +11,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark would look up each file of a stream's batch in a task of its own, and follow each batch with an
-# empty one that only expires state.
-STREAM_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# Spark would look up each file of a stream's batch in a task of its own.
+STREAM_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
 # Results never depend on these; they only make jobs faster or quieter.
 RECOMMENDED_SETTINGS = {

@@ -2,17 +2,23 @@
 
 Spark's overwrite mode empties a folder before it writes, so a job can neither read the table it
 replaces nor fail safely. Here every write goes to a new folder, and a small commit file then lists
-the folders that make up the table. Nothing is ever deleted.
+the folders, or single files of them, that make up the table. Nothing is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from caremart.operators.joins import join_summary
 from caremart.schemas import Schema, ddl
 from caremart.sources.frames import conform, local_frame
 from caremart.sources.locations import Location
@@ -50,7 +56,7 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({folder.rpartition("=")[2] for folder in self._latest().folders if "/" in folder})
+        return sorted({_partition_of(folder) for folder in self._latest().folders if self.partition_by})
 
     def version(self) -> int:
         """The number of writes so far."""
@@ -67,12 +73,26 @@ class Table:
         self._commit(base, base.folders + written, marks)
         return self._read(written)
 
+    def append_few(self, rows: Sequence[Sequence], marks: Marks | None = None) -> None:
+        """Add a few rows from Python, such as log entries, to an unpartitioned table. This takes no Spark job."""
+        base, content = self._latest(), pa.BufferOutputStream()
+        schema = to_arrow_schema(StructType.fromDDL(ddl(self.schema)))
+        pq.write_table(pa.table(list(zip(*rows, strict=True)), schema=schema), content)
+        write = _new_folder(base)
+        Location(self.spark, f"{self.path}/{write}/part-0.parquet").write_bytes(content.getvalue().to_pybytes())
+        self._commit(base, [*base.folders, write], marks)
+
     def replace(
-        self, rows: DataFrame, partitions: Iterable | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        marks: Marks | None = None,
+        approve: Callable[[DataFrame], Marks | None] | None = None,
     ) -> None:
         """Replace the whole table, or only the given partitions.
 
-        A named partition for which there are no rows ends up empty. The others keep their files.
+        A named partition for which there are no rows ends up empty. The others keep their files. ``approve``
+        sees the written rows before anyone else; it may raise to refuse them, or return further marks.
         """
         base = self._latest()
         written = self._write(rows, base)
@@ -83,23 +103,45 @@ class Table:
             if strays:
                 raise ValueError(f"{self.name}: rows outside the partitions to replace: {sorted(strays)}")
             kept = set(base.folders) - set(self._within(base.folders, partitions))
-        self._commit(base, sorted(kept) + written, marks)
+        further = approve(self._read(written)) if approve else None
+        self._commit(base, sorted(kept) + written, {**(marks or {}), **(further or {})})
+
+    def swap(
+        self, keys: DataFrame, rows: DataFrame, partitions: Iterable | None = None, marks: Marks | None = None
+    ) -> None:
+        """Take out the rows that match ``keys`` in all its columns, nulls included, and add ``rows``.
+
+        Only the files that hold such rows are written again, and only ``partitions`` are searched for them.
+        ``keys`` is read twice, so it should be stored.
+        """
+        base = self._latest()
+        holders = set()
+        if searched := base.folders if partitions is None else self._within(base.folders, partitions):
+            file = F.substring_index("_metadata.file_path", "/", -3 if self.partition_by else -2).alias("_file")
+            found = join_summary(self._scan(searched).select(*keys.columns, file), keys, keys.columns, "left_semi")
+            holders = {file for (file,) in found.select("_file").distinct().collect()}
+        opened = {file.rpartition("/")[0] for file in holders}
+        listed = [part for folder in base.folders for part in (self._files(folder) if folder in opened else [folder])]
+        bystanders = join_summary(self._read(sorted(holders)), keys, keys.columns, "left_anti")
+        written = self._write(bystanders.unionByName(conform(rows, self.schema)), base)
+        self._commit(base, [part for part in listed if part not in holders] + written, marks)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention policy may remove once no job runs."""
-        used = set(self._latest().folders)
+        used = {"/".join(part.split("/")[: 2 if self.partition_by else 1]) for part in self._latest().folders}
         table = Location(self.spark, self.path)
         stored = [folder for write in table.names("_write=*") for folder in self._folders(write) or [write]]
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, self.schema)
+        return self._scan(folders).select(*self.schema) if folders else local_frame(self.spark, self.schema)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
-        write = f"_write=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
+        write = _new_folder(base)
         writer = conform(rows, self.schema).write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -112,11 +154,14 @@ class Table:
         names = Location(self.spark, f"{self.path}/{write}").names(f"{self.partition_by}=*")
         return [f"{write}/{name}" for name in names]
 
+    def _files(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.path}/{folder}").names("part-*")]
+
     def _within(self, folders: list[str], partitions: Iterable) -> list[str]:
         if not self.partition_by:
             raise ValueError(f"{self.name} is not partitioned")
-        names = {f"{self.partition_by}={value}" for value in partitions}
-        return [folder for folder in folders if folder.rpartition("/")[2] in names]
+        values = set(map(str, partitions))
+        return [folder for folder in folders if _partition_of(folder) in values]
 
     def _latest(self) -> _Commit:
         commits = Location(self.spark, f"{self.path}/_commits")
@@ -127,3 +172,11 @@ class Table:
         commit = _Commit(base.version + 1, folders, {**base.marks, **(marks or {})})
         target = Location(self.spark, f"{self.path}/_commits/{commit.version:010d}.json")
         target.publish_text(json.dumps(vars(commit)))
+
+
+def _new_folder(base: _Commit) -> str:
+    return f"_write=v{base.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.split("/")[1].partition("=")[2]

@@ -1,8 +1,8 @@
 """Streams that keep the warehouse's tables up to date.
 
 Rows may land months late and none may be dropped, so no watermark could ever bound Spark's state
-store here. The state is kept in stored tables instead, partitioned by delivery, and a batch writes
-only to the deliveries it touches.
+store here. The state is kept in stored tables instead, partitioned by delivery. A batch reads no
+delivery before its own earliest, and writes again only the files that hold its keys.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,6 @@ from caremart.functions.dates import wall_clock
 from caremart.operators.grouping import aggregate_text
 from caremart.operators.joins import join_summary
 from caremart.operators.quarantine import passed
-from caremart.operators.scd import final_states
 from caremart.plans import counties, hospitals
 from caremart.plans.hospitals import SCRUB_COLUMNS, HospitalRules
 from caremart.schemas import COUNTY_COLUMNS, HOSPITAL_COLUMNS, MEASURES, text_columns
@@ -25,21 +24,25 @@ from caremart.session import cached, run_together
 from caremart.sources.csv_files import COUNTY_CSV, HOSPITAL_CSV, HeaderMap, parse_files
 from caremart.sources.feed_folder import empty_files, watch_feed_folder
 from caremart.sources.inputs import Lookups, deliveries_in
-from caremart.sources.scratch import materialize
+from caremart.sources.scratch import materialize, materialize_counted
 from caremart.sources.table import Table
 from caremart.streaming.sinks import Batch, for_each_batch
+from caremart.warehouse import dimensions, facts
 from caremart.warehouse.audit import Load, utc_now
 from caremart.warehouse.ingest import landed_rows, log_files
 from caremart.warehouse.layout import COUNTY_WIDE, HOSPITAL_STAGING, Warehouse
-from caremart.warehouse.repairs import remerge_counties, restate
+from caremart.warehouse.remerge import remerge_counties, remerge_hospitals, remerge_states
 from caremart.warehouse.staging import staged_hospitals
 
 # When each measure of a wide row first had a figure.
 FIRST_LANDED = {measure: f"{measure}_landed" for measure in MEASURES}
 FIGURE_KEY = ("snapshot_date", *COUNTY_COLUMNS)
+_FIGURE_ROW = (*FIGURE_KEY, "insert_timestamp")
+_REGISTER_ROW = ("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS)
 
 ASSEMBLED_COUNTIES = {**COUNTY_WIDE, **dict.fromkeys(FIRST_LANDED.values(), "timestamp_ntz")}
 DISTINCT_FIGURES = {"snapshot_date": "date", **text_columns(COUNTY_COLUMNS), "first_landed": "timestamp_ntz"}
+EMPTY_FILES = {"snapshot_date": "date", **text_columns(["dataset", "file_name"])}
 STREAMED_HOSPITALS = {
     "snapshot_date": "date",
     "insert_timestamp": "timestamp_ntz",
@@ -65,15 +68,16 @@ class StreamingLoads:
         self.distinct_figures = table("dock.county_distinct", DISTINCT_FIGURES)
         self.assembled_counties = table("staging.county_assembled", ASSEMBLED_COUNTIES)
         self.streamed_hospitals = table("staging.hospital_streamed", STREAMED_HOSPITALS)
+        self.logged_empty_files = table("etl.empty_files", EMPTY_FILES)
 
     def ingest_files(self, feed_folder: str) -> DataStreamWriter:
         """Append the records of each arriving CSV file to its dataset's dock, and log the file."""
         header_map = HeaderMap(self.lookups.header_map)
 
         def write(batch: Batch) -> None:
-            logged = self.warehouse.log.read().selectExpr("snapshot_date", "source_file AS file_name")
+            logged = self.logged_empty_files.read()
             newly_empty = empty_files(self.spark, feed_folder).join(logged, logged.columns, "left_anti")
-            files = materialize(batch.rows.unionByName(newly_empty))
+            files, n_empty = materialize_counted(batch.rows.unionByName(newly_empty), F.col("length") == 0)
             register, figures = (
                 parse_files(files.where(F.col("dataset") == csv.dataset), csv, header_map)
                 for csv in (HOSPITAL_CSV, COUNTY_CSV)
@@ -86,6 +90,8 @@ class StreamingLoads:
                 )
                 if batch.is_new_to(self.warehouse.log):
                     log_files(load, [register, figures], batch.marks)
+            if n_empty:
+                batch.append(self.logged_empty_files, files.where("length = 0"))
 
         return self._writer(watch_feed_folder(self.spark, feed_folder), "ingest_files", write)
 
@@ -97,7 +103,7 @@ class StreamingLoads:
             stored = self.distinct_figures.read(deliveries_in(batch.rows))
             batch.append(self.distinct_figures, join_summary(arrived, stored, FIGURE_KEY, "left_anti"))
 
-        return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "drop_resent_figures", write)
+        return self._writer(dock.select(*_FIGURE_ROW), "drop_resent_figures", write)
 
     def scrub_hospitals(self, feed: DataFrame) -> DataStreamWriter:
         """Route each register row to clean staging or to the infirmary."""
@@ -117,7 +123,11 @@ class StreamingLoads:
 
     def pivot_counties(self, dock: DataFrame) -> DataStreamWriter:
         """Assemble wide county rows from attribute rows. ``merge_counties`` does so too; run one of them."""
-        return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "pivot_counties", self._assemble)
+
+        def write(batch: Batch) -> None:
+            self._assemble(batch, batch.rows, deliveries_in(batch.rows))
+
+        return self._writer(dock.select(*_FIGURE_ROW), "pivot_counties", write)
 
     def merge_counties(self, dock: DataFrame) -> DataStreamWriter:
         """Keep the county dimension equal to a load of all rows so far.
@@ -126,52 +136,81 @@ class StreamingLoads:
         """
 
         def write(batch: Batch) -> None:
-            days = self._assemble(batch)
-            if not days:
-                return
-            touched = materialize(batch.rows.select("fips_code").distinct())
-            wide = _since(self.assembled_counties, days[0]).join(touched, "fips_code", "left_semi")
-            clean = passed(counties.judge_counties(wide, self.lookups.state_map))
-            with Load(self.warehouse, days) as load:
-                remerge_counties(load, touched, days[0], clean)
+            if days := deliveries_in(batch.rows):
+                self._assemble(batch, batch.rows, days)
+                with Load(self.warehouse, days) as load:
+                    self._merge_counties(load, batch.rows)
 
-        return self._writer(dock.select(*FIGURE_KEY, "insert_timestamp"), "merge_counties", write)
+        return self._writer(dock.select(*_FIGURE_ROW), "merge_counties", write)
 
     def merge_hospitals(self, feed: DataFrame) -> DataStreamWriter:
         """Keep the hospital dimension equal to a load of all rows so far.
 
-        A facility's rows of new deliveries are merged onto its stored row. A type 3 row cannot be wound
-        back, so after a correction or a late row the facility is rebuilt from all its deliveries.
+        A batch takes its own facilities from the roster before its earliest delivery and merges them from there.
         """
-        dimension, rules = self.warehouse.hospital_dim, HospitalRules.from_lookups(self.lookups)
+        rules = HospitalRules.from_lookups(self.lookups)
 
         def write(batch: Batch) -> None:
-            days = deliveries_in(batch.rows)
-            if not days:
-                return
-            arrivals = materialize(_arrivals(batch.rows, _since(self.streamed_hospitals, days[0])))
-            batch.append(self.streamed_hospitals, hospitals.clean_hospitals(batch.rows, rules))
+            if days := deliveries_in(batch.rows):
+                clean = hospitals.clean_hospitals(batch.rows, rules)
+                with Load(self.warehouse, days) as load:
+                    self._merge_hospitals(load, batch, clean)
 
-            stored = dimension.read().join(arrivals.where("in_order"), "facility_id", "left_semi")
-            clean = self.streamed_hospitals.read().join(arrivals, "facility_id")
-            unmerged = hospitals.latest_per_delivery(clean.where("snapshot_date >= since OR NOT in_order"))
-            merged = final_states(hospitals.hospital_history(stored, unmerged))
+        return self._writer(feed.select(*_REGISTER_ROW), "merge_hospitals", write)
+
+    def keep_warehouse(self, feed: DataFrame, dock: DataFrame) -> DataStreamWriter:
+        """Keep all dimensions and both facts equal to a load of all rows so far, so that reports can be run.
+
+        The two feeds share one checkpoint, as a table takes one writer. Run this instead of the two streams above.
+        Snapshots that a batch does not change keep their files.
+        """
+        rules, lookups = HospitalRules.from_lookups(self.lookups), self.lookups
+
+        def write(batch: Batch) -> None:
+            if not (days := deliveries_in(batch.rows)):
+                return
+            register, figures = batch.rows.where("is_hospital"), batch.rows.where("is_hospital IS NULL")
+            clean, _ = run_together(
+                self.spark,
+                lambda: materialize(hospitals.clean_hospitals(register.select(*_REGISTER_ROW), rules)),
+                lambda: self._assemble(batch, figures, days),
+            )
             with Load(self.warehouse, days) as load:
-                restate(load, dimension, arrivals.select("facility_id"), merged, ["facility_id"])
+                run_together(
+                    self.spark,
+                    lambda: self._merge_hospitals(load, batch, clean),
+                    lambda: self._merge_counties(load, figures),
+                    lambda: remerge_states(load, days[0], self._clean_counties(days[0]), lookups),
+                    lambda: dimensions.add_hospital_types(load, clean),
+                    lambda: dimensions.add_ownership_groups(load, clean, lookups.ownership_map),
+                )
+                facts.restate_facts(load, days[0], added=days)
 
-        register = feed.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS)
-        return self._writer(register, "merge_hospitals", write)
+        register = feed.select(*_REGISTER_ROW, F.lit(True).alias("is_hospital"))
+        both = register.unionByName(dock.select(*_FIGURE_ROW), allowMissingColumns=True)
+        return self._writer(both, "keep_warehouse", write)
 
-    def _assemble(self, batch: Batch) -> list[date]:
-        """Fold a batch into the wide rows, and return its deliveries."""
+    def _assemble(self, batch: Batch, figures: DataFrame, days: list[date]) -> None:
+        """Fold a batch's figures, which are of ``days``, into the wide rows of their places."""
         landed = (
             F.min(F.when(counties.figure_for(measure).isNotNull(), F.col("insert_timestamp"))).alias(name)
             for measure, name in FIRST_LANDED.items()
         )
-        days, table = deliveries_in(batch.rows), self.assembled_counties
-        parts = table.read(days).unionByName(counties.pivot_counties(batch.rows, *landed))
-        batch.replace(table, _combine_wide(parts), days)
-        return days
+        table, key = self.assembled_counties, counties.PLACE_KEY
+        stored = join_summary(table.read(days), figures.select(*key).distinct(), key, "left_semi")
+        batch.upsert(table, _combine_wide(stored.unionByName(counties.pivot_counties(figures, *landed))), key, days)
+
+    def _clean_counties(self, since: date) -> DataFrame:
+        return passed(counties.judge_counties(_since(self.assembled_counties, since), self.lookups.state_map))
+
+    def _merge_counties(self, load: Load, figures: DataFrame) -> None:
+        since, touched = load.deliveries[0], materialize(figures.select("fips_code").distinct())
+        remerge_counties(load, since, self._clean_counties(since), touched)
+
+    def _merge_hospitals(self, load: Load, batch: Batch, clean: DataFrame) -> None:
+        batch.append(self.streamed_hospitals, clean)
+        since, touched = load.deliveries[0], materialize(clean.select("facility_id").distinct())
+        remerge_hospitals(load, since, _since(self.streamed_hospitals, since), touched)
 
     def _writer(self, stream: DataFrame, name: str, write: Callable[[Batch], object]) -> DataStreamWriter:
         return for_each_batch(stream, f"{self.warehouse.root}/checkpoints/{name}", write)
@@ -181,19 +220,6 @@ def _since(table: Table, day: date) -> DataFrame:
     return table.read(stored for stored in table.partitions() if stored >= day.isoformat())
 
 
-def _arrivals(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each facility of a batch with its first delivery there, ``since``.
-
-    ``in_order`` tells that no earlier batch had that delivery or a later one. In a batch that is
-    handed over again it is false, so nothing shifts twice.
-    """
-    first = rows.groupBy("facility_id").agg(F.min("snapshot_date").alias("since"))
-    last = earlier.groupBy("facility_id").agg(F.max("snapshot_date").alias("known_until"))
-    return first.join(last, "facility_id", "left").selectExpr(
-        "facility_id", "since", "known_until IS NULL OR known_until < since AS in_order"
-    )
-
-
 def _combine_wide(parts: DataFrame) -> DataFrame:
     return aggregate_text(
         parts,

@@ -1,29 +1,37 @@
-"""Streams over landing time, which is nearly in order, so that watermarks can bound their state."""
+"""Streams over landing time that watch the feeds.
 
-from datetime import timedelta
+A file may be read weeks after the rows that landed beside it. A watermark would drop its rows unseen, so the
+state is kept in stored tables instead: such rows count like any other, and the log says how many there were.
+"""
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.functions.dates import as_utc_instant, utc_date
+from caremart.functions.dates import wall_clock
 from caremart.operators.joins import join_summary
 from caremart.plans.hospitals import HospitalRules, judge_hospitals
-from caremart.schemas import MEASURE_ATTRIBUTES
-from caremart.session import shuffle_partitions
-from caremart.sources.scratch import materialize
+from caremart.schemas import MEASURE_ATTRIBUTES, text_columns
+from caremart.sources.inputs import deliveries_in
 from caremart.sources.table import Table
 from caremart.streaming.sinks import Batch, for_each_batch
+from caremart.warehouse.audit import Load
+from caremart.warehouse.layout import Warehouse
 
-# How far a row may be read behind rows that landed after it.
-READ_DELAY = "1 day"
+# A row is reported as delayed if it is read after one that landed this much later.
+READ_DELAY = timedelta(days=1)
 
+WINDOW_DAYS = 7
 # A week raises an alert if it has at least this many rows, and more than one in so many is rejected.
 ALERT_MIN_ROWS = 20
 ALERT_ONE_IN = 10
 
 PAIRING_GAP = timedelta(days=14)
-_JOIN_KEY = ("snapshot_date", "state", "county", "salt")
+_PLACE = ["snapshot_date", "state", "county"]
 
 REJECT_RATES = {
     "window_start": "date",
@@ -41,94 +49,96 @@ INCOME_PAIRS = {
     "income_text": "string",
     "income_landed": "timestamp_ntz",
 }
-
-
-def reject_rates(feed: DataFrame, rules: HospitalRules, read_delay: str = READ_DELAY) -> DataFrame:
-    """Landed and rejected register rows per state, in seven-day windows that start at every midnight."""
-    landed, rejected = F.col("landed"), F.col("rejected")
-    return (
-        _with_event_time(judge_hospitals(feed, rules), "landed_at", read_delay)
-        .groupBy(F.window("landed_at", "7 days", "1 day"), "state_code")
-        .agg(F.count("*").alias("landed"), F.count("reason").alias("rejected"))
-        .select(
-            utc_date(F.col("window.start")).alias("window_start"),
-            "state_code",
-            landed,
-            rejected,
-            (rejected / landed).alias("reject_rate"),
-            ((landed >= ALERT_MIN_ROWS) & (rejected * ALERT_ONE_IN > landed)).alias("alert"),
-        )
-    )
-
-
-def store_reject_rates(rates: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
-    """Upsert the windows that each batch changes, so that alerts need not wait for a window to close."""
-
-    def write(batch: Batch) -> None:
-        stored, changed = table.read(), materialize(batch.rows)
-        unchanged = join_summary(stored, changed, ["window_start", "state_code"], "left_anti")
-        batch.replace(table, unchanged.unionByName(changed))
-
-    return for_each_batch(rates, checkpoint, write).outputMode("update")
-
-
-def county_salts(register: DataFrame, path: str) -> DataFrame:
-    """Over how many join keys to spread each large county, judging by past register rows.
-
-    A streaming join cannot split a large partition by itself. Only counties with more than half a
-    partition's share of the rows are listed, so there are at most two per shuffle partition. The list
-    must not change under a checkpoint: the first call stores it at ``path`` and later ones read it.
-    """
-    spark = register.sparkSession
-    sizes = register.groupBy(*_place("county_parish")).count()
-    share = F.col("count") / sizes.select(F.sum("count")).scalar()
-    salts = sizes.select("state", "county", F.ceil(2 * shuffle_partitions(spark) * share).alias("salts"))
-    salts.where("salts > 1").write.mode("ignore").parquet(path)
-    return F.broadcast(spark.read.schema(salts.schema).parquet(path))
-
-
-def income_pairs(
-    feed: DataFrame, dock: DataFrame, salts: DataFrame, read_delay: str = READ_DELAY
-) -> DataFrame:
-    """Register rows with the income rows of their county and delivery that landed within two weeks.
-
-    In a county that ``county_salts`` lists, each hospital takes one salt and each income row all of them.
-    """
-    salt_count = F.coalesce("salts", F.lit(1))
-    register = (
-        _with_event_time(feed, "hospital_at", read_delay)
-        .select("*", *_place("county_parish"))
-        .join(salts, ["state", "county"], "left")
-        .withColumn("salt", F.pmod(F.hash("facility_id", "insert_timestamp"), salt_count))
-        .selectExpr(*_JOIN_KEY, "facility_id", "insert_timestamp AS hospital_landed", "hospital_at")
-    )
-    figures = dock.where(F.col("attribute") == MEASURE_ATTRIBUTES["median_household_income"])
-    incomes = (
-        _with_event_time(figures, "income_at", read_delay)
-        .select("*", F.col("value").alias("income_text"), *_place("county_name"))
-        .join(salts, ["state", "county"], "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-        .selectExpr(*_JOIN_KEY, "fips_code", "income_text", "insert_timestamp AS income_landed", "income_at")
-    )
-    # Spark adds days to an instant in the session's zone, so the bound that expires state has a day to
-    # spare, and the wall-clock times decide.
-    spare = f"INTERVAL {PAIRING_GAP.days + 1} DAYS"
-    return (
-        register.join(incomes, list(_JOIN_KEY))
-        .where(f"income_at >= hospital_at - {spare} AND income_at <= hospital_at + {spare}")
-        .where(F.abs(F.col("income_landed") - F.col("hospital_landed")) <= F.lit(PAIRING_GAP))
-        .select(*INCOME_PAIRS)
-    )
-
-
-def store_income_pairs(pairs: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append pairs to a Parquet folder. Spark's file sink keeps its own log of what was written."""
-    return pairs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-
-
-def _place(county: str) -> list[Column]:
-    return [F.lower("state_code").alias("state"), F.lower(county).alias("county")]
-
-
-def _with_event_time(rows: DataFrame, name: str, read_delay: str) -> DataFrame:
-    return rows.withColumn(name, as_utc_instant(F.col("insert_timestamp"))).withWatermark(name, read_delay)
+PAIRED_ROWS = {
+    "snapshot_date": "date",
+    **text_columns(["state", "county", "facility_id", "fips_code", "income_text"]),
+    "is_hospital": "boolean",
+    "insert_timestamp": "timestamp_ntz",
+}
+READ_PROGRESS = {"batch": "bigint", "newest_landing": "timestamp_ntz", "delayed_rows": "bigint"}
+
+
+class Monitors:
+    """Builds the monitors of one warehouse. Each method returns a writer; pick a trigger and start it."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._table = partial(Table, warehouse.spark, warehouse.root)
+        self.reject_rates = self._table("monitor.reject_rates", REJECT_RATES)
+        self.income_pairs = self._table("monitor.income_pairs", INCOME_PAIRS)
+        self._paired_rows = self._table("monitor.paired_rows", PAIRED_ROWS, "snapshot_date")
+
+    def watch_reject_rates(self, feed: DataFrame, rules: HospitalRules) -> DataStreamWriter:
+        """Count landed and rejected register rows per state, in seven-day windows that start at every midnight.
+
+        Each batch is added to its windows at once, so alerts need not wait for a window to close.
+        """
+        key, landed, rejected = ["window_start", "state_code"], F.col("landed"), F.col("rejected")
+        alert = (landed >= ALERT_MIN_ROWS) & (rejected * ALERT_ONE_IN > landed)
+        verdicts = {"reject_rate": rejected / landed, "alert": alert}
+
+        def write(batch: Batch) -> None:
+            daily = batch.rows.groupBy(F.to_date("insert_timestamp").alias("day"), "state_code").agg(
+                F.count("*").alias("landed"), F.count("reason").alias("rejected")
+            )
+            added = daily.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")))
+            stored = join_summary(self.reject_rates.read(), added.select(*key), key, "left_semi")
+            windows = stored.unionByName(added, allowMissingColumns=True).groupBy(*key)
+            totals = windows.agg(F.sum(landed).alias("landed"), F.sum(rejected).alias("rejected"))
+            batch.upsert(self.reject_rates, totals.withColumns(verdicts), key)
+
+        return self._writer(judge_hospitals(feed, rules), self.reject_rates, write)
+
+    def pair_incomes(self, feed: DataFrame, dock: DataFrame) -> DataStreamWriter:
+        """Append each register row with the income rows of its county and delivery that landed within two weeks.
+
+        A batch meets the stored rows of its own deliveries. These are batch joins, so adaptive execution splits
+        whichever county is large at the time.
+        """
+
+        def write(batch: Batch) -> None:
+            earlier = self._paired_rows.read(deliveries_in(batch.rows))
+            pairs = income_pairs(earlier.unionByName(batch.rows), batch.rows).union(income_pairs(batch.rows, earlier))
+            # Pairs first: a batch that is handed over again must not meet its own stored rows.
+            batch.append(self.income_pairs, pairs)
+            batch.append(self._paired_rows, batch.rows)
+
+        figures = dock.where(F.col("attribute") == MEASURE_ATTRIBUTES["median_household_income"])
+        incomes = figures.select(*_placed("county_name", False), "fips_code", F.col("value").alias("income_text"))
+        register = feed.select(*_placed("county_parish", True), "facility_id")
+        both = register.unionByName(incomes, allowMissingColumns=True)
+        return self._writer(both.dropna(subset=_PLACE), self.income_pairs, write)
+
+    def _writer(self, stream: DataFrame, target: Table, write: Callable[[Batch], None]) -> DataStreamWriter:
+        progress = self._table(f"{target.name}_progress", READ_PROGRESS)
+
+        def write_and_count(batch: Batch) -> None:
+            write(batch)
+            if batch.is_new_to(progress):
+                self._count_delayed(batch, target, progress)
+
+        return for_each_batch(stream, f"{self.warehouse.root}/checkpoints/{target.name}", write_and_count)
+
+    def _count_delayed(self, batch: Batch, target: Table, progress: Table) -> None:
+        landing = F.col("insert_timestamp")
+        before = wall_clock(datetime.fromisoformat(progress.mark("newest", "1900-01-01")))
+        is_delayed = landing + READ_DELAY < before
+        newest, delayed = batch.rows.agg(F.greatest(F.max(landing), before), F.count_if(is_delayed)).first()
+        if delayed:
+            with Load(self.warehouse, []) as load, load.step("delayed_rows", target, "I") as step:
+                step.log("I", "warning", {None: delayed}, "rows were read late, and counted all the same")
+        progress.append_few([(batch.number, newest, delayed)], {**batch.marks, "newest": str(newest)})
+
+
+def income_pairs(hospitals: DataFrame, incomes: DataFrame) -> DataFrame:
+    """The hospital rows among ``hospitals``, each with those of ``incomes`` that it pairs with."""
+    register = hospitals.where("is_hospital").selectExpr(*_PLACE, "facility_id", "insert_timestamp AS hospital_landed")
+    of_income = ("fips_code", "income_text", "insert_timestamp AS income_landed")
+    figures = incomes.where("NOT is_hospital").selectExpr(*_PLACE, *of_income)
+    in_time = F.abs(F.col("income_landed") - F.col("hospital_landed")) <= F.lit(PAIRING_GAP)
+    return register.join(figures, _PLACE).where(in_time).select(*INCOME_PAIRS)
+
+
+def _placed(county: str, is_hospital: bool) -> list[Column | str]:
+    place = F.lower("state_code").alias("state"), F.lower(county).alias("county")
+    return ["snapshot_date", *place, F.lit(is_hospital).alias("is_hospital"), "insert_timestamp"]

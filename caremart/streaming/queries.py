@@ -14,17 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caremart.plans.counties import VERSION_COLUMNS, WIDE_COLUMNS
 from caremart.plans.hospitals import TRACKED_COLUMNS, HospitalRules
-from caremart.schemas import HOSPITAL_COLUMNS, LINEAGE, ddl
+from caremart.schemas import HOSPITAL_COLUMNS, LINEAGE
 from caremart.session import run_together
 from caremart.sources.feed_folder import read_archive
 from caremart.sources.inputs import Lookups, read_input
-from caremart.sources.scratch import scratch_folder
-from caremart.sources.table import Table
-from caremart.streaming import monitors
 from caremart.streaming.loads import FIGURE_KEY, FIRST_LANDED, StreamingLoads
+from caremart.streaming.monitors import Monitors
 from caremart.streaming.replay import Replay
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.staging import hospital_verdicts
+from caremart.warehouse.stored_star import StoredStar
 
 _LANDED = "insert_timestamp"
 
@@ -77,14 +76,23 @@ def stream_county_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hospital_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep current and prior hospital values up to date under corrections and late rows."""
-    feed = read_input(spark, data_dir, "hospital_feed").select("snapshot_date", _LANDED, *HOSPITAL_COLUMNS)
-    loads = _replayed(data_dir, feed, StreamingLoads.merge_hospitals)
+    loads = _replayed(data_dir, _register(spark, data_dir), StreamingLoads.merge_hospitals)
     described = ("facility_id", "hospital_name", "state_code", "county_name")
     return loads.warehouse.hospital_dim.read().select(
         *described, *TRACKED_COLUMNS, *TRACKED_COLUMNS.values(), "record_hash"
     )
 
 
+def stream_warehouse_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the dimensions and both facts up to date from both feeds; show every row of either fact."""
+    feed, dock, loads = _register(spark, data_dir), _figures(spark, data_dir), _new_loads(spark, data_dir)
+    _replay_both(feed, dock, loads.keep_warehouse)
+    star = StoredStar(loads.warehouse)
+    hospitals = star.hospital_fact().select(F.lit("hospital_access_fact").alias("fact_table"), "*")
+    states = star.state_fact.drop("population").withColumn("fact_table", F.lit("state_ownership_fact"))
+    return hospitals.unionByName(states, allowMissingColumns=True)
+
+
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-sent county figures while letting real corrections through."""
     loads = _replayed(data_dir, _figures(spark, data_dir), StreamingLoads.drop_resent_figures)
@@ -95,31 +103,24 @@ def stream_reject_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of rejected register rows per state over sliding weeks, and raise alerts."""
     judged_by = ("zip_code", "emergency_services", "birthing_friendly_designation")
     feed = read_input(spark, data_dir, "hospital_feed").select(_LANDED, "state_code", *judged_by)
-    root = scratch_folder(spark, "monitor")
-    table = Table(spark, root, "monitor.reject_rates", monitors.REJECT_RATES)
-    rules = HospitalRules.from_lookups(Lookups(spark, data_dir))
+    monitors, rules = Monitors(Warehouse.temporary(spark)), HospitalRules.from_lookups(Lookups(spark, data_dir))
     replay = Replay(spark, _LANDED, feed)
-    rates = monitors.reject_rates(replay.stream_of(feed), rules)
-    replay.run(lambda: monitors.store_reject_rates(rates, table, f"{root}/checkpoint"))
-    return table.read()
+    stream = replay.stream_of(feed)
+    replay.run(lambda: monitors.watch_reject_rates(stream, rules))
+    return monitors.reject_rates.read()
 
 
 def stream_hospital_income_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair register rows with the income rows of their county and delivery as both feeds stream in."""
     placed_by = ("snapshot_date", "state_code", "county_parish")
     feed = read_input(spark, data_dir, "hospital_feed").select(_LANDED, "facility_id", *placed_by)
-    dock = _figures(spark, data_dir)
-    root = scratch_folder(spark, "monitor")
-    replay = Replay(spark, _LANDED, feed, dock)
-    register, figures, salts = run_together(
-        spark,
-        lambda: replay.stream_of(feed),
-        lambda: replay.stream_of(dock),
-        lambda: monitors.county_salts(feed, f"{root}/salts"),
-    )
-    pairs = monitors.income_pairs(register, figures, salts)
-    replay.run(lambda: monitors.store_income_pairs(pairs, f"{root}/pairs", f"{root}/checkpoint"))
-    return spark.read.schema(ddl(monitors.INCOME_PAIRS)).parquet(f"{root}/pairs")
+    monitors = Monitors(Warehouse.temporary(spark))
+    _replay_both(feed, _figures(spark, data_dir), monitors.pair_incomes)
+    return monitors.income_pairs.read()
+
+
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "hospital_feed").select("snapshot_date", _LANDED, *HOSPITAL_COLUMNS)
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +139,9 @@ def _replayed(
     stream = replay.stream_of(history)
     replay.run(lambda: job(loads, stream))
     return loads
+
+
+def _replay_both(feed: DataFrame, dock: DataFrame, job: Callable[[DataFrame, DataFrame], DataStreamWriter]) -> None:
+    replay = Replay(feed.sparkSession, _LANDED, feed, dock)
+    streams = run_together(feed.sparkSession, lambda: replay.stream_of(feed), lambda: replay.stream_of(dock))
+    replay.run(lambda: job(*streams))

@@ -18,9 +18,10 @@ ROWS_PER_PARTITION = 100_000
 
 
 class Replay:
-    """Releases history into watched folders in waves of about equal size, in the order in which it landed.
+    """Releases history into watched folders in waves, in the order in which it landed.
 
-    All tables of one replay are cut at the same times, so streams that are joined stay in step.
+    Each wave has an equal share of the distinct landing times, so none is empty however many rows share one
+    time. All tables of one replay are cut at the same times, so streams that are joined stay in step.
     """
 
     def __init__(self, spark: SparkSession, time_column: str, *history: DataFrame, waves: int = WAVES):
@@ -29,10 +30,11 @@ class Replay:
         self._folders: list[Location] = []
         times = reduce(DataFrame.union, (rows.select(time_column) for rows in history))
         shares = [wave / waves for wave in range(1, waves)]
-        cuts, rows = times.select(F.percentile_approx(time_column, shares, 100), F.count("*")).first()
+        distinct = times.groupBy(time_column).count()
+        cuts, rows = distinct.agg(F.percentile_approx(time_column, shares), F.zeroifnull(F.sum("count"))).first()
         later = ((F.col(time_column) > wall_clock(cut)).cast("int") for cut in cuts or [])
         self._wave = sum(later, F.lit(0))
-        # Adaptive execution cannot merge partitions that hold state, so a short history gets few of them.
+        # A short history gets few partitions, whatever the session is sized for.
         needed = max(rows // ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
         partitions = min(needed, shuffle_partitions(spark))
         self._settings = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}

@@ -1,12 +1,12 @@
 """Exactly-once writes from a stream to stored tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.sources.scratch import scratch_scope
+from caremart.sources.scratch import materialize, scratch_scope
 from caremart.sources.table import Marks, Table
 
 
@@ -36,10 +36,11 @@ class Batch:
         if self.is_new_to(table):
             table.append(rows, self.marks)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
-        """Store the table's state after this batch, unless that has been done."""
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], partitions: Iterable | None = None) -> None:
+        """Store rows in the place of those with their ``key``, unless that has been done. Other files stay."""
         if self.is_new_to(table):
-            table.replace(rows, partitions, self.marks)
+            rows = materialize(rows)
+            table.swap(rows.select(*key), rows, partitions, self.marks)
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, write: Callable[[Batch], object]) -> DataStreamWriter:

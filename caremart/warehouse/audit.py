@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
-from textwrap import shorten
+from threading import RLock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import wall_clock
 from caremart.operators.ranking import assign_keys
-from caremart.sources.frames import local_frame
 from caremart.sources.scratch import materialize_counted, scratch_scope
 from caremart.sources.table import Marks, Table
-from caremart.warehouse.layout import LOG, Warehouse
-
-# Enough for an error's cause, without its stack trace.
-MAX_MESSAGE = 600
+from caremart.warehouse.layout import Warehouse
 
 # Rows per delivery; under ``None`` where they belong to none in particular.
 Counts = Mapping[date | None, int]
@@ -63,17 +59,41 @@ class Tally:
         return counts
 
 
+class Meter:
+    """Row counts per delivery that are taken while ``rows`` are written, so that they cost no job of their own.
+
+    Each keyword names a SQL condition to count.
+    """
+
+    def __init__(self, rows: DataFrame, deliveries: Sequence[date], day: str = "snapshot_date", **conditions: str):
+        self._deliveries, self._observation = deliveries, Observation()
+
+        def counts(condition: str) -> Column:
+            each = (f"count_if(`{day}` = DATE'{delivery}' AND ({condition}))" for delivery in deliveries)
+            return F.expr(f"array({', '.join([*each, f'count_if({condition})'])})")
+
+        self.rows = rows.observe(self._observation, *(counts(sql).alias(name) for name, sql in conditions.items()))
+
+    def of(self, name: str) -> Counter[date]:
+        """The rows that met a condition in each delivery; zeros included. The write must have ended."""
+        return Counter(dict(zip(self._deliveries, self._observation.get[name], strict=False)))
+
+    def total(self, name: str) -> int:
+        """The rows that met a condition, whatever their day."""
+        return self._observation.get[name][-1]
+
+
 class Step:
     """One step of a load, as far as the log is concerned."""
 
-    def __init__(self, events: list[Event], process: str, table: Table):
-        self._events = events
+    def __init__(self, note: Callable[[list[Event]], None], process: str, table: Table):
+        self._note = note
         self._process = process
         self._table = table
 
     def log(self, action: str, status: str, counts: Counts, message: str, skip_zero: bool = False) -> None:
         """Note one event per delivery."""
-        self._events.extend(
+        self._note(
             [
                 Event(day, self._process, self._table.name, action, rows, status, message, None, utc_now())
                 for day, rows in counts.items()
@@ -85,8 +105,9 @@ class Step:
 class Load:
     """Work on some deliveries of a warehouse; use it in a ``with`` block.
 
-    Events are appended to the log in one write when the block ends, however it ends, and the block's
-    scratch folders are discarded. ``now`` is the time stamped on rows.
+    The start of the first step is stored at once, so that a load that is killed leaves a trace. The other
+    events are appended in one write when the block ends, however it ends, and the block's scratch folders
+    are discarded. ``now`` is the time stamped on rows.
     """
 
     def __init__(self, warehouse: Warehouse, deliveries: Iterable[date], now: datetime | None = None):
@@ -95,6 +116,8 @@ class Load:
         self.deliveries = sorted(set(deliveries))
         self.now = now or utc_now()
         self._events: list[Event] = []
+        self._begun = False
+        self._lock = RLock()
         self._on_exit = ExitStack()
 
     def __enter__(self) -> Load:
@@ -113,13 +136,13 @@ class Load:
     @contextmanager
     def step(self, process: str, table: Table, action: str) -> Iterator[Step]:
         """Log the start of a step and, should it fail, its error."""
-        step = Step(self._events, process, table)
+        step = Step(self._note, process, table)
         nothing = dict.fromkeys(self.deliveries or [None], 0)
         step.log(action, "started", nothing, "started")
         try:
             yield step
         except Exception as error:
-            step.log(action, "error", nothing, shorten(f"{type(error).__name__}: {error}", MAX_MESSAGE))
+            step.log(action, "error", nothing, f"{type(error).__name__}: {error}")
             raise
 
     def tally(self, table: Table, kind: str | None = None) -> Tally:
@@ -136,10 +159,17 @@ class Load:
         numbered = assign_keys(events, "log_id", order, last_id, count)
         log.append(numbered, {**(marks or {}), "last_key": last_id + count})
 
+    def _note(self, events: list[Event]) -> None:
+        with self._lock:
+            self._events += events
+            if not self._begun:
+                self._begun = True
+                self._flush()
+
     def _flush(self) -> None:
-        if not self._events:
-            return
-        log = self.warehouse.log
-        rows = [(log_id, *event) for log_id, event in enumerate(self._events, log.mark("last_key", 0) + 1)]
-        log.append(local_frame(self.spark, LOG, rows), {"last_key": rows[-1][0]})
-        self._events.clear()
+        with self._lock:
+            if self._events:
+                log = self.warehouse.log
+                rows = [(log_id, *event) for log_id, event in enumerate(self._events, log.mark("last_key", 0) + 1)]
+                log.append_few(rows, {"last_key": rows[-1][0]})
+                self._events.clear()

@@ -4,8 +4,7 @@ Each takes the clean rows of the load's deliveries, one or many, and applies the
 Repeating a step changes nothing, and stored keys never change.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,16 +12,19 @@ from pyspark.sql import functions as F
 
 from caremart.functions.dates import OPEN_END
 from caremart.functions.scores import county_bands
+from caremart.operators.ranking import FEW_MEMBERS
 from caremart.operators.scd import INSERTED, UPDATED, carry_forward
 from caremart.plans.calendar import calendar
 from caremart.plans.counties import merge_counties, state_history
-from caremart.plans.hospitals import DELIVERED_COLUMNS, hospital_history, latest_per_delivery
+from caremart.plans.hospitals import hospital_history, latest_per_delivery, with_classes
 from caremart.plans.members import hospital_types_seen, merge_ownership_groups, ownership_groups_seen
 from caremart.sources.inputs import Lookups, of_deliveries
-from caremart.sources.scratch import materialize
-from caremart.sources.table import Table
-from caremart.warehouse.audit import Load, Tally
-from caremart.warehouse.layout import Dimension
+from caremart.sources.scratch import materialize, materialize_counted
+from caremart.warehouse.audit import Load, Meter
+from caremart.warehouse.layout import HOSPITAL_DELIVERY, Dimension, RosteredDimension
+from caremart.warehouse.violations import ConstraintWatch
+
+_CHANGES = {"inserted": f"change = '{INSERTED}'", "updated": f"change = '{UPDATED}'"}
 
 
 def merge_county_dim(load: Load, clean: DataFrame) -> None:
@@ -32,12 +34,17 @@ def merge_county_dim(load: Load, clean: DataFrame) -> None:
         days = dimension.due(load.deliveries)
         if not days:
             return
+        merged = merge_counties(dimension.read([OPEN_END]), of_deliveries(clean, days), load.warehouse.thresholds)
+        watch = ConstraintWatch(dimension, merged.where("change IS NOT NULL OR current_flag = 'N'"), days[0])
+        meter = Meter(watch.rows, days, "scd2_start_date", opened="change IS NOT NULL", **_CHANGES)
+        changed = materialize(meter.rows).drop("change")
+        closed, opened = meter.of("updated"), meter.of("opened")
+
         end_dates = [OPEN_END, *(day - timedelta(days=1) for day in days)]
-        batch = of_deliveries(clean, days)
-        versions = materialize(merge_counties(dimension.read(end_dates), batch, load.warehouse.thresholds))
-        changes = Tally(versions, days, "change", day="scd2_start_date")
-        closed, opened = changes.of(UPDATED), changes.of(UPDATED, INSERTED)
-        dimension.store(versions, opened.total(), days, partitions=end_dates)
+        unchanged = dimension.read(end_dates).join(changed, dimension.key, "left_anti")
+        versions = unchanged.unionByName(dimension.numbered(changed, opened.total()))
+        dimension.replace(versions, end_dates, dimension.marks_after(opened.total(), days))
+        watch.record(load)
 
         step.log("u", "success", closed, "versions closed", skip_zero=True)
         step.log("i", "success", opened, "versions opened", skip_zero=True)
@@ -55,31 +62,25 @@ def band_current_counties(load: Load) -> None:
 
 def merge_hospital_dim(load: Load, clean: DataFrame) -> None:
     """Type 3: shift changed services and ratings to the prior columns, and add new hospitals."""
-    warehouse = load.warehouse
-
-    def roster(stored: DataFrame, days: Sequence[date]) -> DataFrame:
-        history = hospital_history(stored, latest_per_delivery(of_deliveries(clean, days)))
-        return carry_forward(history, days, DELIVERED_COLUMNS)
-
-    with load.step("hospital_scd3", warehouse.hospital_dim, "scd3") as step:
-        changes = _merge_through_roster(load, warehouse.hospital_dim, warehouse.hospital_roster, roster)
-        step.log("U", "success", changes.of(UPDATED), "hospitals changed")
-        step.log("I", "success", changes.of(INSERTED), "hospitals added")
+    dimension = load.warehouse.hospital_dim
+    with load.step("hospital_scd3", dimension, "scd3") as step:
+        if days := dimension.due(load.deliveries):
+            clean = of_deliveries(clean, days)
+            keys, _ = member_keys(dimension, clean, only_new=True)
+            changes = store_rosters(load, dimension, hospital_rosters(dimension.read(), clean, keys, days), days)
+            step.log("U", "success", changes.of("updated"), "hospitals changed")
+            step.log("I", "success", changes.of("inserted"), "hospitals added")
 
 
 def merge_state_dim(load: Load, clean_counties: DataFrame, lookups: Lookups) -> None:
     """Type 1: overwrite name, region and population of the states seen, and add new ones."""
-    warehouse = load.warehouse
-
-    def roster(stored: DataFrame, days: Sequence[date]) -> DataFrame:
-        seen = of_deliveries(clean_counties, days)
-        history = state_history(stored, seen, lookups.state_map, lookups.state_population)
-        return carry_forward(history, days)
-
-    with load.step("state_scd1", warehouse.state_dim, "scd1") as step:
-        changes = _merge_through_roster(load, warehouse.state_dim, warehouse.state_roster, roster)
-        step.log("U", "success", changes.of(UPDATED), "states changed", skip_zero=True)
-        step.log("I", "success", changes.of(INSERTED), "states added")
+    dimension = load.warehouse.state_dim
+    with load.step("state_scd1", dimension, "scd1") as step:
+        if days := dimension.due(load.deliveries):
+            rosters = state_rosters(dimension, dimension.read(), clean_counties, lookups, days)
+            changes = store_rosters(load, dimension, rosters, days, recheck_all=True)
+            step.log("U", "success", changes.of("updated"), "states changed", skip_zero=True)
+            step.log("I", "success", changes.of("inserted"), "states added")
 
 
 def add_hospital_types(load: Load, clean: DataFrame) -> None:
@@ -87,24 +88,21 @@ def add_hospital_types(load: Load, clean: DataFrame) -> None:
     dimension = load.warehouse.type_dim
     with load.step("hospital_type_dim", dimension, "i") as step:
         seen = hospital_types_seen(of_deliveries(clean, load.deliveries))
-        missing = materialize(seen.join(dimension.read(), "hospital_type", "left_anti"))
-        added = _count_by_first_delivery(load, missing)
-        dimension.add(missing, added.total())
-        step.log("i", "success", added, "types added")
+        missing = seen.join(dimension.read(), "hospital_type", "left_anti")
+        added = _store_members(load, dimension, missing.withColumn(dimension.key, F.lit(None).cast("bigint")))
+        step.log("i", "success", added.of("new"), "types added")
 
 
 def add_ownership_groups(load: Load, clean: DataFrame, ownership_map: DataFrame) -> None:
-    """Add the ownership groups that the stored dimension lacks, the reserved one included.
+    """Append the ownership groups that the stored dimension lacks, the reserved one included.
 
-    The few stored members are written again with them, since their ``origin`` may have become exact.
+    A stored member is written again only when its ``origin`` turns exact.
     """
     dimension = load.warehouse.ownership_dim
     with load.step("hospital_ownership_dim", dimension, "i") as step:
-        seen = ownership_groups_seen(of_deliveries(clean, load.deliveries), ownership_map)
-        members = materialize(merge_ownership_groups(dimension.read(), seen))
-        added = _count_by_first_delivery(load, members.where(F.col(dimension.key).isNull()))
-        dimension.store(members, added.total(), load.deliveries)
-        step.log("i", "success", added, "groups added")
+        stored, seen = dimension.read(), ownership_groups_seen(of_deliveries(clean, load.deliveries), ownership_map)
+        changed = merge_ownership_groups(stored, seen).join(stored, ["ownership_group", "origin"], "left_anti")
+        step.log("i", "success", _store_members(load, dimension, changed).of("new"), "groups added")
 
 
 def extend_calendar(load: Load, years: Sequence[int]) -> None:
@@ -119,24 +117,68 @@ def extend_calendar(load: Load, years: Sequence[int]) -> None:
             step.log("I", "success", {None: (date(last, 12, 31) - date(first, 1, 1)).days + 1}, "days stored")
 
 
-def _merge_through_roster(
-    load: Load,
-    dimension: Dimension,
-    rosters: Table,
-    roster: Callable[[DataFrame, Sequence[date]], DataFrame],
-) -> Tally:
-    """Store the dimension as it stands after each delivery; the last roster becomes the dimension.
+def member_keys(dimension: Dimension, clean: DataFrame, only_new: bool = False) -> tuple[DataFrame, int]:
+    """The natural and surrogate keys of the members in some clean rows, and how many had to get a new one."""
+    members, is_new = _with_stored_keys(dimension, clean), F.col(dimension.key).isNull()
+    members, count = materialize_counted(members.where(is_new) if only_new else members, is_new)
+    return dimension.numbered(members, count).select(dimension.natural_key, dimension.key), count
+
+
+def hospital_rosters(stored: DataFrame, clean: DataFrame, keys: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The hospitals after each of ``days``, from those ``stored`` before. ``keys`` must cover all others."""
+    history = hospital_history(stored, latest_per_delivery(clean))
+    history = with_classes(history.withColumn("delivered", F.col("snapshot_date").isNotNull()))
+    return carry_forward(_keyed(history, keys), days, list(HOSPITAL_DELIVERY))
 
-    Types 1 and 3 forget their past, so the rosters are what lets a fact be loaded for an earlier date.
-    """
-    days = dimension.due(load.deliveries)
-    if not days:
-        return Tally(rosters.read(days), days)
-    rosters.replace(roster(dimension.read(), days), days, dict.fromkeys(map(str, days), "stored"))
-    changes = Tally(rosters.read(days), days, "change")
-    dimension.store(rosters.read(days[-1:]), changes.of(INSERTED).total(), days)
-    return changes
 
+def state_rosters(
+    dimension: Dimension, stored: DataFrame, clean_counties: DataFrame, lookups: Lookups, days: Sequence[date]
+) -> DataFrame:
+    """The states after each of ``days``, from those ``stored`` before. The state map bounds their number."""
+    seen = of_deliveries(clean_counties, days).join(lookups.state_map, "state_code", "left_semi")
+    keys = dimension.numbered(_with_stored_keys(dimension, seen), FEW_MEMBERS).select("state_code", dimension.key)
+    return carry_forward(_keyed(state_history(stored, seen, lookups.state_map, lookups.state_population), keys), days)
 
-def _count_by_first_delivery(load: Load, members: DataFrame) -> Counter[date]:
-    return Tally(members, load.deliveries, day="first_snapshot_date").of()
+
+def store_rosters(
+    load: Load,
+    dimension: RosteredDimension,
+    rosters: DataFrame,
+    days: Sequence[date],
+    withdrawn: Iterable[date] = (),
+    recheck_all: bool = False,
+) -> Meter:
+    """Replace the rosters of ``days`` and drop the ``withdrawn`` ones, in one write that also counts the changes.
+
+    Members are checked when they are new, or with ``recheck_all`` always, as where values are overwritten.
+    """
+    replaced, marks = [*days, *withdrawn], dimension.marks_after(0, days, withdrawn)
+    watch = ConstraintWatch(dimension, rosters, date.min if recheck_all else min(replaced))
+    meter = Meter(watch.rows, days, new=f"{_CHANGES['inserted']} AND {dimension.key} > {marks['last_key']}", **_CHANGES)
+    dimension.replace(meter.rows, replaced, marks, lambda _: {"last_key": marks["last_key"] + meter.total("new")})
+    watch.record(load)
+    return meter
+
+
+def _with_stored_keys(dimension: Dimension, clean: DataFrame) -> DataFrame:
+    named = clean.where(F.col(dimension.natural_key).isNotNull())
+    members = named.groupBy(dimension.natural_key).agg(F.min("snapshot_date").alias(dimension.first_date))
+    return members.join(dimension.read().select(dimension.natural_key, dimension.key), dimension.natural_key, "left")
+
+
+def _keyed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    natural_key, key = keys.columns
+    joined = history.join(keys.toDF(natural_key, "_key"), natural_key, "left")
+    return joined.withColumn(key, F.coalesce(key, "_key")).drop("_key")
+
+
+def _store_members(load: Load, dimension: Dimension, changed: DataFrame) -> Meter:
+    """Store new members, which have no key yet, and changed ones. If there are none, nothing is written."""
+    watch = ConstraintWatch(dimension, changed, min(load.deliveries, default=date.max))
+    meter = Meter(watch.rows, load.deliveries, dimension.first_date, new=f"{dimension.key} IS NULL", all="true")
+    changed = materialize(meter.rows)
+    if meter.total("all"):
+        members, marks = dimension.numbered(changed, meter.total("new")), dimension.marks_after(meter.total("new"), [])
+        dimension.swap(changed.select(dimension.natural_key), members, marks=marks)
+        watch.record(load)
+    return meter

@@ -1,25 +1,29 @@
 """Loading the snapshot facts from the stored dimensions.
 
-A load resolves its dates and checks its keys before it writes, and then replaces only the snapshots
-of its own dates, so a rerun adds nothing.
+A load resolves its dates first, checks the keys of what it has written before that becomes visible, and
+replaces only the snapshots of its own dates, so a rerun adds nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import date_key, date_literal
+from caremart.functions.scores import BANDS
 from caremart.operators.constraints import Constraints, enforce
+from caremart.operators.grouping import differences
 from caremart.plans.calendar import dates_of_keys, require_dates
 from caremart.plans.facts import hospital_access, state_access, state_access_by_group
 from caremart.session import run_together
+from caremart.sources.frames import conform
+from caremart.sources.inputs import of_deliveries
 from caremart.sources.scratch import materialize
 from caremart.sources.table import Table
-from caremart.warehouse.audit import Load, Step, Tally
+from caremart.warehouse.audit import Load, Meter, Step
 from caremart.warehouse.dimensions import extend_calendar
-from caremart.warehouse.layout import Dimension, Warehouse
+from caremart.warehouse.layout import Dimension, RosteredDimension, Warehouse
 
 
 def snapshot_hospital_fact(warehouse: Warehouse, *snapshot_dates: date, now: datetime | None = None) -> None:
@@ -41,9 +45,10 @@ def snapshot_state_wording_fact(warehouse: Warehouse, *date_keys: int) -> None:
         Load(warehouse, dates_of_keys(warehouse.date_dim.read(), date_keys)) as load,
         load.step("state_ownership_fact_raw", fact, "I") as step,
     ):
-        rows = state_access(_hospitals(load), _states(load), "hospital_ownership")
+        rows = state_access(*_hospitals_and_states(warehouse, load.deliveries), "hospital_ownership")
         rows = _with_keys(rows, state_code=warehouse.state_dim)
-        _replace_snapshots(load, step, fact, rows, date_keys, grain=["state_dim_id", "hospital_ownership"])
+        keys = dict(zip(load.deliveries, sorted(set(date_keys)), strict=True))
+        _replace_snapshots(step, fact, rows, keys, grain=["state_dim_id", "hospital_ownership"])
 
 
 def load_both_facts(load: Load) -> None:
@@ -52,30 +57,61 @@ def load_both_facts(load: Load) -> None:
     run_together(load.spark, lambda: load_hospital_fact(load), lambda: load_state_fact(load))
 
 
-def load_hospital_fact(load: Load) -> None:
-    """County risk, availability and quality per hospital, for the load's dates."""
-    warehouse, days = load.warehouse, load.deliveries
+def restate_facts(load: Load, since: date, added: Sequence[date] = ()) -> None:
+    """Bring the stored snapshots from ``since`` on, and the ``added`` ones, in line with the dimensions.
+
+    A snapshot that would come out the same keeps its files and its load date.
+    """
+
+    def restate(fact: Table, load_fact: Callable[..., None]) -> None:
+        if days := sorted({*added, *(day for day in snapshot_dates(fact) if day >= since)}):
+            load_fact(load, days, only_changed=True)
+
+    warehouse = load.warehouse
+    if added or warehouse.hospital_fact.version():
+        extend_calendar(load, [day.year for day in (*added, load.now)])
+    run_together(
+        load.spark,
+        lambda: restate(warehouse.hospital_fact, load_hospital_fact),
+        lambda: restate(warehouse.state_fact, load_state_fact),
+    )
+
+
+def snapshot_dates(fact: Table) -> list[date]:
+    """The dates that a fact has been loaded for, even if no row came of it."""
+    return [date.fromisoformat(day) for day in fact.mark("snapshots", [])]
+
+
+def drop_snapshot(fact: Table, day: date) -> None:
+    """Take one date out of a fact, if it has been loaded."""
+    if day in (days := snapshot_dates(fact)):
+        fact.replace(fact.read([]), [f"{day:%Y%m%d}"], {"snapshots": [str(kept) for kept in days if kept != day]})
+
+
+def load_hospital_fact(load: Load, days: Sequence[date] | None = None, only_changed: bool = False) -> None:
+    """County risk and bands, availability and quality per hospital, for some dates or else the load's."""
+    warehouse, days = load.warehouse, days or load.deliveries
     fact = warehouse.hospital_fact
     with load.step("hospital_access_fact", fact, "I") as step:
         keys = require_dates(warehouse.date_dim.read(), [*days, load.now.date()])
         oldest = date_literal(min(days, default=date.max))
         versions = warehouse.county_dim.read().where(F.col("scd2_end_date") >= oldest)
-        rows = hospital_access(_hospitals(load), versions, days, warehouse.thresholds, keep=["county_dim_id"])
-        rows = _with_keys(rows, facility_id=warehouse.hospital_dim, hospital_type=warehouse.type_dim)
+        hospitals, of_county = _rosters_as_of(warehouse.hospital_dim, days), ["county_dim_id", *BANDS]
+        rows = hospital_access(hospitals, versions, days, warehouse.thresholds, of_county, ["hospital_dim_id"])
+        rows = _with_keys(rows, hospital_type=warehouse.type_dim)
         rows = rows.withColumn("fact_insert_date_dim_id", F.lit(keys[load.now.date()]))
-        _replace_snapshots(load, step, fact, rows, [keys[day] for day in days], grain=["hospital_dim_id"])
+        _replace_snapshots(step, fact, rows, {day: keys[day] for day in days}, ["hospital_dim_id"], only_changed)
 
 
-def load_state_fact(load: Load) -> None:
-    """Hospitals and services per 100,000 residents by state and ownership group, for the load's dates."""
-    warehouse = load.warehouse
+def load_state_fact(load: Load, days: Sequence[date] | None = None, only_changed: bool = False) -> None:
+    """Hospitals and services per 100,000 residents by state and ownership group, for some dates or the load's."""
+    warehouse, days = load.warehouse, days or load.deliveries
     fact = warehouse.state_fact
     with load.step("state_ownership_fact", fact, "I") as step:
-        keys = require_dates(warehouse.date_dim.read(), load.deliveries)
-        rows = state_access_by_group(_hospitals(load), _states(load))
+        keys = require_dates(warehouse.date_dim.read(), days)
+        rows = state_access_by_group(*_hospitals_and_states(warehouse, days))
         rows = _with_keys(rows, state_code=warehouse.state_dim, ownership_group=warehouse.ownership_dim)
-        grain = ["state_dim_id", "hospital_ownership_dim_id"]
-        _replace_snapshots(load, step, fact, rows, list(keys.values()), grain)
+        _replace_snapshots(step, fact, rows, keys, ["state_dim_id", "hospital_ownership_dim_id"], only_changed)
 
 
 def snapshot_totals(warehouse: Warehouse) -> DataFrame:
@@ -110,20 +146,14 @@ def _members(dimensions: Sequence[Dimension]) -> Mapping[str, DataFrame]:
     return {dimension.key: dimension.read().select(dimension.key) for dimension in dimensions}
 
 
-def _hospitals(load: Load) -> DataFrame:
-    return _rosters_as_of(load.warehouse.hospital_roster, load.warehouse.hospital_dim, load.deliveries)
-
-
-def _states(load: Load) -> DataFrame:
-    return _rosters_as_of(load.warehouse.state_roster, load.warehouse.state_dim, load.deliveries)
+def _hospitals_and_states(warehouse: Warehouse, days: Sequence[date]) -> list[DataFrame]:
+    return [_rosters_as_of(dimension, days) for dimension in (warehouse.hospital_dim, warehouse.state_dim)]
 
 
-def _rosters_as_of(rosters: Table, dimension: Dimension, days: Sequence[date]) -> DataFrame:
+def _rosters_as_of(dimension: RosteredDimension, days: Sequence[date]) -> DataFrame:
     """The roster of each day. A day between deliveries takes that of the delivery before it."""
-    merged = dimension.deliveries()
+    rosters, merged = dimension.rosters, dimension.deliveries()
     sources = {day: max((delivery for delivery in merged if delivery <= day), default=None) for day in days}
-    if missing := [source for source in sources.values() if source and not rosters.mark(str(source))]:
-        raise ValueError(f"{rosters.name} lacks {missing[0]}; only batch loads store rosters")
     rows = rosters.read(day for day in days if sources[day] == day)
     for day, source in sources.items():
         if source and source != day:
@@ -142,12 +172,19 @@ def _with_keys(rows: DataFrame, **dimensions: Dimension) -> DataFrame:
 
 
 def _replace_snapshots(
-    load: Load, step: Step, fact: Table, rows: DataFrame, date_keys: Sequence[int], grain: Sequence[str]
+    step: Step, fact: Table, rows: DataFrame, keys: Mapping[date, int], grain: Sequence[str], only_changed: bool = False
 ) -> None:
-    """Check that every foreign key found its member and that the primary key is unique; then write."""
-    foreign_keys = [name for name in fact.schema if name.endswith("_dim_id")]
-    rows = materialize(rows.select("snapshot_date", *fact.schema))
-    keys = Constraints(not_null=foreign_keys, unique=["date_dim_id", *grain])
-    _, tally = run_together(load.spark, lambda: enforce(rows, keys), lambda: Tally(rows, load.deliveries))
-    fact.replace(rows, date_keys)
-    step.log("I", "success", tally.of(), "snapshot rows stored")
+    """Write the snapshots of some dates, and commit them if no member is missing and the primary key is unique."""
+    loaded = snapshot_dates(fact)
+    if only_changed and not keys.keys().isdisjoint(loaded):
+        rows = materialize(conform(rows, {"snapshot_date": "date", **fact.schema}))
+        compared = [name for name in fact.schema if name != "fact_insert_date_dim_id"]
+        differing = differences(fact.read(keys.values()).select(compared), rows.select(compared))
+        changed = {key for (key,) in differing.select("date_dim_id").distinct().collect()}
+        keys = {day: key for day, key in keys.items() if key in changed or day not in loaded}
+        rows = of_deliveries(rows, keys)
+    if keys:
+        rules = Constraints([name for name in fact.schema if name.endswith("_dim_id")], unique=["date_dim_id", *grain])
+        meter, marks = Meter(rows, list(keys), stored="true"), {"snapshots": sorted(map(str, {*loaded, *keys}))}
+        fact.replace(meter.rows, keys.values(), marks, lambda written: enforce(written, rules))
+        step.log("I", "success", meter.of("stored"), "snapshot rows stored")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.session import cached, run_together
@@ -18,6 +18,7 @@ from caremart.sources.csv_files import (
 )
 from caremart.sources.feed_folder import read_feed_folder
 from caremart.sources.locations import Location
+from caremart.sources.scratch import materialize_counted
 from caremart.sources.table import Marks
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
@@ -52,6 +53,15 @@ def load_files(load: Load, feed_folder: str, header_map: HeaderMap) -> None:
             log_files(load, [hospitals, counties])
 
 
+def newest_receipts(dock: DataFrame) -> DataFrame:
+    """The dock rows of one delivery, less those of files that were later sent again under the same name."""
+    receipt = ["source_file", "insert_timestamp"]
+    newest = F.max("insert_timestamp").over(Window.partitionBy("source_file"))
+    receipts = dock.select(receipt).distinct().withColumn("newest", newest)
+    replaced, count = materialize_counted(receipts.where("insert_timestamp < newest"))
+    return dock.join(replaced, receipt, "left_anti") if count else dock
+
+
 def landed_rows(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
     """The records of parsed files, stamped with their origin and marked as not yet processed."""
     return file_records(parsed, csv).selectExpr(

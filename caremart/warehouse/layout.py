@@ -7,12 +7,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremart.functions.scores import BANDS, FRACTIONS, PovertyThresholds
+from caremart.operators.constraints import Constraints
 from caremart.operators.ranking import assign_keys
 from caremart.plans.facts import HOSPITAL_MEASURES, STATE_MEASURES
-from caremart.plans.hospitals import DELIVERED_COLUMNS, DESCRIPTIVE_COLUMNS, SCRUB_COLUMNS
+from caremart.plans.hospitals import CLASS_COLUMNS, DELIVERED_COLUMNS, DESCRIPTIVE_COLUMNS, SCRUB_COLUMNS
 from caremart.schemas import (
     COUNTY_DOCK,
     HOSPITAL_COLUMNS,
@@ -25,7 +25,7 @@ from caremart.schemas import (
     text_columns,
 )
 from caremart.sources.scratch import scratch_folder
-from caremart.sources.table import Table
+from caremart.sources.table import Marks, Table
 
 COUNTY_WIDE = {"snapshot_date": "date", **text_columns([*PLACE_COLUMNS, *MEASURES]), "dock_rows": "bigint"}
 COUNTY_STAGING = {**COUNTY_WIDE, "insert_timestamp": "timestamp_ntz"}
@@ -59,6 +59,7 @@ HOSPITAL_DIM = {
     "birthing_friendly_flag_2024": "boolean",
     "overall_rating_2024": "int",
     "record_hash": "string",
+    **text_columns(CLASS_COLUMNS),
     "first_snapshot_date": "date",
 }
 STATE_DIM = {
@@ -80,13 +81,24 @@ DATE_DIM = {
     "full_date": "date",
     **dict.fromkeys(["year", "quarter", "month", "day"], "int"),
 }
-HOSPITAL_ROSTER = {"snapshot_date": "date", **HOSPITAL_DIM, **text_columns([*DELIVERED_COLUMNS, "change"])}
-STATE_ROSTER = {"snapshot_date": "date", **STATE_DIM, "change": "string"}
+# What a roster holds beside a member's columns. All of it is null where the member missed the delivery.
+HOSPITAL_DELIVERY = {"delivered": "boolean", **text_columns(DELIVERED_COLUMNS)}
+
+# What a relational copy of each dimension would demand of its members.
+COUNTY_RULES = Constraints(["county_name"], {"fips_code": 5, "state_code": 2, "county_name": 100})
+HOSPITAL_RULES = Constraints(
+    ["hospital_name"], {"facility_id": 20, "hospital_name": 255, "address": 255, "city": 100, "county_name": 100}
+)
+STATE_RULES = Constraints(max_length={"state_code": 2, "state_name": 100, "census_region": 50})
+TYPE_RULES = Constraints(max_length={"hospital_type": 200})
+OWNERSHIP_RULES = Constraints(max_length={"ownership_group": 50})
+VIOLATIONS = {"natural_key": "string", "first_date": "date", **text_columns(["column_name", "rule", "stored_value"])}
 
 HOSPITAL_FACT = {
     **dict.fromkeys(["date_dim_id", "fact_insert_date_dim_id"], "int"),
     **dict.fromkeys(["hospital_dim_id", "county_dim_id", "hospital_type_dim_id"], "bigint"),
     **HOSPITAL_MEASURES,
+    **text_columns(BANDS),
 }
 STATE_FACT = {
     "date_dim_id": "int",
@@ -113,7 +125,11 @@ PROGRESS = {"snapshot_date": "date", "stage": "string", "finished_at": "timestam
 
 
 class Dimension(Table):
-    """A table whose first column is a surrogate key. New members are numbered by ``key_order``."""
+    """A table whose first column is a surrogate key and whose second is the natural one.
+
+    New members are numbered by their ``first_date`` and then by their natural key. Members that break the
+    ``constraints`` are stored like any other, and listed in ``violations``.
+    """
 
     def __init__(
         self,
@@ -121,12 +137,15 @@ class Dimension(Table):
         root: str,
         name: str,
         schema: Schema,
-        key_order: Sequence[str],
+        constraints: Constraints,
+        first_date: str = "first_snapshot_date",
         partition_by: str | None = None,
     ):
         super().__init__(spark, root, name, schema, partition_by)
-        self.key = next(iter(schema))
-        self.key_order = key_order
+        self.key, self.natural_key, *_ = schema
+        self.first_date = first_date
+        self.constraints = constraints
+        self.violations = Table(spark, root, f"etl.violations.{name}", VIOLATIONS, "first_date")
 
     def last_key(self) -> int:
         """The greatest key ever handed out. Keys of members that a repair removed are not used again."""
@@ -148,26 +167,38 @@ class Dimension(Table):
             raise ValueError(f"{self.name} has moved on to {merged[-1]}; cannot merge {missed[0]} any more")
         return [day for day in deliveries if day not in past]
 
-    def add(self, members: DataFrame, count: int) -> None:
-        """Give ``count`` new members their keys, and append them."""
-        if count:
-            last_key = self.last_key()
-            keyless = members.withColumn(self.key, F.lit(None).cast("bigint"))
-            keyed = assign_keys(keyless, self.key, self.key_order, last_key, count)
-            self.append(keyed, {"last_key": last_key + count})
+    def numbered(self, rows: DataFrame, new_members: int) -> DataFrame:
+        """Give the ``new_members`` rows without a key the next keys."""
+        return assign_keys(rows, self.key, [self.first_date, self.natural_key], self.last_key(), new_members)
+
+    def marks_after(self, new_members: int, merged: Iterable[date], withdrawn: Iterable[date] = ()) -> Marks:
+        """The marks of a write that adds so many members, and merges or takes out some deliveries."""
+        days = {*self.deliveries(), *merged} - {*withdrawn}
+        return {"last_key": self.last_key() + new_members, "deliveries": sorted(map(str, days))}
 
-    def store(
-        self,
-        rows: DataFrame,
-        new_members: int,
-        deliveries: Iterable[date],
-        partitions: Iterable | None = None,
-    ) -> None:
-        """Give the ``new_members`` rows without a key theirs, and replace the table or some partitions."""
-        last_key = self.last_key()
-        merged = sorted(day.isoformat() for day in {*self.deliveries(), *deliveries})
-        keyed = assign_keys(rows, self.key, self.key_order, last_key, new_members)
-        self.replace(keyed, partitions, {"last_key": last_key + new_members, "deliveries": merged})
+
+class RosteredDimension(Dimension):
+    """A dimension that is stored as its *rosters*: all its members as they stood after each delivery.
+
+    Types 1 and 3 forget their past, so the rosters are what lets a fact be loaded for an earlier date, and
+    history be merged again from one. The latest roster is the dimension; a delivery takes a single write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, schema: Schema, constraints: Constraints, delivery: Schema
+    ):
+        stored = {**schema, **delivery, "change": "string", "snapshot_date": "date"}
+        super().__init__(spark, root, name, stored, constraints, partition_by="snapshot_date")
+        self.rosters = Table(spark, root, name, stored, self.partition_by)
+        self.member_columns = list(schema)
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The members as they stand now, or as they stood after the given delivery."""
+        return super().read(self.deliveries()[-1:] if partitions is None else partitions).select(*self.member_columns)
+
+    def before(self, day: date) -> DataFrame:
+        """The members as they stood before the delivery of a day."""
+        return self.read([delivery for delivery in self.deliveries() if delivery < day][-1:])
 
 
 class Warehouse:
@@ -181,7 +212,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self.thresholds = thresholds
-        table, dimension = partial(Table, spark, root), partial(Dimension, spark, root)
+        table, dimension, rostered = (partial(kind, spark, root) for kind in (Table, Dimension, RosteredDimension))
 
         self.county_dock = table("dock.county", COUNTY_DOCK, "snapshot_date")
         self.county_staging = table("staging.county", COUNTY_STAGING, "snapshot_date")
@@ -191,17 +222,13 @@ class Warehouse:
         self.hospital_clean = table("staging.hospital_clean", HOSPITAL_CLEAN, "snapshot_date")
         self.hospital_infirmary = table("staging.hospital_infirmary", INFIRMARY, "snapshot_date")
 
-        self.county_dim = dimension(
-            "dim.county", COUNTY_DIM, ["scd2_start_date", "fips_code"], partition_by="scd2_end_date"
-        )
-        since = "first_snapshot_date"
-        self.hospital_dim = dimension("dim.hospital", HOSPITAL_DIM, [since, "facility_id"])
-        self.state_dim = dimension("dim.state", STATE_DIM, [since, "state_code"])
-        self.type_dim = dimension("dim.hospital_type", TYPE_DIM, [since, "hospital_type"])
-        self.ownership_dim = dimension("dim.hospital_ownership", OWNERSHIP_DIM, [since, "ownership_group"])
+        self.county_dim = dimension("dim.county", COUNTY_DIM, COUNTY_RULES, "scd2_start_date", "scd2_end_date")
+        self.hospital_dim = rostered("dim.hospital", HOSPITAL_DIM, HOSPITAL_RULES, HOSPITAL_DELIVERY)
+        self.state_dim = rostered("dim.state", STATE_DIM, STATE_RULES, {})
+        self.type_dim = dimension("dim.hospital_type", TYPE_DIM, TYPE_RULES)
+        self.ownership_dim = dimension("dim.hospital_ownership", OWNERSHIP_DIM, OWNERSHIP_RULES)
         self.date_dim = table("dim.date", DATE_DIM)
-        self.hospital_roster = table("dim.hospital_roster", HOSPITAL_ROSTER, "snapshot_date")
-        self.state_roster = table("dim.state_roster", STATE_ROSTER, "snapshot_date")
+        self.hospital_roster, self.state_roster = self.hospital_dim.rosters, self.state_dim.rosters
 
         self.hospital_fact = table("fact.hospital_access", HOSPITAL_FACT, "date_dim_id")
         self.state_fact = table("fact.state_ownership_access", STATE_FACT, "date_dim_id")
@@ -210,6 +237,17 @@ class Warehouse:
         self.log = table("etl.log", LOG)
         self.progress = table("etl.progress", PROGRESS)
 
+    @property
+    def dimensions(self) -> dict[str, Dimension]:
+        """The dimensions that are filled from the feeds, under the names of the steps that load them."""
+        return {
+            "county_scd2": self.county_dim,
+            "hospital_scd3": self.hospital_dim,
+            "state_scd1": self.state_dim,
+            "hospital_type_dim": self.type_dim,
+            "hospital_ownership_dim": self.ownership_dim,
+        }
+
     def create_views(self) -> None:
         """Offer every table, as it is now, to Spark SQL under its attribute's name."""
         for name, table in vars(self).items():

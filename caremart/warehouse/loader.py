@@ -11,12 +11,11 @@ from caremart.plans.calendar import years_covered
 from caremart.plans.hospitals import HospitalRules
 from caremart.session import run_together
 from caremart.sources.csv_files import HeaderMap
-from caremart.sources.frames import local_frame
 from caremart.sources.inputs import Lookups, deliveries_in, of_deliveries
 from caremart.warehouse import dimensions, facts, staging
 from caremart.warehouse.audit import Load, utc_now
-from caremart.warehouse.ingest import load_files
-from caremart.warehouse.layout import PROGRESS, Warehouse
+from caremart.warehouse.ingest import load_files, newest_receipts
+from caremart.warehouse.layout import Warehouse
 
 
 class Stage(StrEnum):
@@ -62,8 +61,7 @@ class Loader:
             if not warehouse.hospital_dim.due(days):
                 raise ValueError(f"{snapshot_date} has been loaded and is no longer the latest delivery")
             load_files(load, feed_folder, HeaderMap(self.lookups.header_map))
-            hospitals, counties = warehouse.hospital_staging.read(), warehouse.county_dock.read(days)
-            self.stage(load, hospitals, counties)
+            self.stage(load, warehouse.hospital_staging.read(), newest_receipts(warehouse.county_dock.read(days)))
             run_together(
                 load.spark, lambda: self.merge_dimensions(load), lambda: staging.mark_dock_processed(load)
             )
@@ -148,5 +146,5 @@ class Loader:
         )
 
     def _note_finished(self, load: Load, *stages: Stage) -> None:
-        rows = [(day, stage, utc_now()) for day in load.deliveries for stage in stages]
-        self.warehouse.progress.append(local_frame(load.spark, PROGRESS, rows))
+        rows = [(day, stage.value, utc_now()) for day in load.deliveries for stage in stages]
+        self.warehouse.progress.append_few(rows)

@@ -18,7 +18,7 @@ from caremart.operators.quarantine import unpack_payload
 from caremart.plans.calendar import years_covered
 from caremart.plans.counties import VERSION_COLUMNS, WIDE_COLUMNS, clean_counties
 from caremart.plans.facts import HOSPITAL_MEASURES
-from caremart.plans.hospitals import SCRUB_COLUMNS
+from caremart.plans.hospitals import CLASS_COLUMNS, SCRUB_COLUMNS
 from caremart.plans.star import FeedStar
 from caremart.schemas import HOSPITAL_COLUMNS, text_columns
 from caremart.session import run_together
@@ -33,7 +33,7 @@ from caremart.sources.csv_files import (
 from caremart.sources.feed_folder import read_archive, read_feed_folder, unpack_archive
 from caremart.sources.inputs import Lookups, deliveries_in, read_input
 from caremart.sources.scratch import materialize, scratch_scope
-from caremart.warehouse import dimensions, facts, repairs, staging
+from caremart.warehouse import dimensions, facts, repairs, staging, violations
 from caremart.warehouse.audit import Load
 from caremart.warehouse.ingest import load_files, log_files
 from caremart.warehouse.layout import Warehouse
@@ -250,7 +250,7 @@ def county_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store county history from the rows that came in time, merge the late ones, and list what changed."""
     dock, state_map = read_input(spark, data_dir, "county_dock"), Lookups(spark, data_dir).state_map
-    late = F.datediff(F.to_date("insert_timestamp"), "snapshot_date") > repairs.DAYS_ON_TIME
+    late = repairs.is_late()
     with _first_load(spark, dock) as load:
         dimensions.merge_county_dim(load, clean_counties(dock.where(~late), state_map))
         return repairs.restate_counties(load, dock, dock.where(late), state_map)
@@ -261,7 +261,7 @@ def hospital_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = FeedStar(spark, data_dir).clean_hospitals
     clean = clean.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS, *SCRUB_COLUMNS)
     warehouse = _merge_one_by_one(clean, dimensions.merge_hospital_dim)
-    return warehouse.hospital_dim.read().drop("first_snapshot_date")
+    return warehouse.hospital_dim.read().drop("first_snapshot_date", *CLASS_COLUMNS)
 
 
 def state_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,18 +298,45 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_access_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hospital fact of every delivery."""
-    return StoredStar(warehouse_with_hospital_fact(spark, data_dir)).hospital_fact()
+    return StoredStar(warehouse_with_hospital_fact(FeedStar(spark, data_dir))).hospital_fact()
 
 
-def warehouse_with_hospital_fact(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse holding the hospital fact and the dimensions it points to."""
+def warehouse_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bands stored on each hospital fact row, beside its hospital's latest type and its last two owners."""
+    warehouse = warehouse_with_hospital_fact(FeedStar(spark, data_dir))
+    dates = warehouse.date_dim.read().selectExpr("date_dim_id", "full_date AS snapshot_date")
+    fact = warehouse.hospital_fact.read().join(dates, "date_dim_id")
+    hospitals = warehouse.hospital_dim.read().join(fact, "hospital_dim_id", "left")
+    return hospitals.select("facility_id", "snapshot_date", *BANDS, *CLASS_COLUMNS)
+
+
+def dimension_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that the dimension loads found to break a declared constraint, with the offending values."""
     feeds = FeedStar(spark, data_dir)
+    with _first_load(spark, feeds.hospital_feed, feeds.county_dock) as load:
+        loader = Loader(load.warehouse, feeds.lookups)
+        loader.stage(load, feeds.hospital_feed, feeds.county_dock)
+        loader.merge_dimensions(load)
+    return violations.recorded_violations(load.warehouse)
+
+
+def loaded_warehouse(feeds: FeedStar) -> Warehouse:
+    """A temporary warehouse with every table loaded from the landed feeds."""
+    warehouse = Warehouse.temporary(feeds.spark)
+    Loader(warehouse, feeds.lookups).catch_up(feeds.hospital_feed, feeds.county_dock)
+    return warehouse
+
+
+def warehouse_with_hospital_fact(feeds: FeedStar, dock: DataFrame | None = None) -> Warehouse:
+    """A temporary warehouse holding the hospital fact and its dimensions, from all county rows or from ``dock``."""
+    spark = feeds.spark
+    counties = clean_counties(feeds.county_dock if dock is None else dock, feeds.lookups.state_map)
     with _first_load(spark, feeds.hospital_feed, feeds.county_dock) as load:
         hospitals = feeds.clean_hospitals
         run_together(
             spark,
             lambda: dimensions.merge_hospital_dim(load, hospitals),
-            lambda: dimensions.merge_county_dim(load, feeds.clean_counties),
+            lambda: dimensions.merge_county_dim(load, counties),
             lambda: dimensions.add_hospital_types(load, hospitals),
             lambda: dimensions.extend_calendar(load, [day.year for day in (*load.deliveries, load.now)]),
         )
@@ -333,9 +360,8 @@ def state_ownership_fact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each step did in each delivery when the landed feeds were loaded, from the stored log."""
-    feeds, warehouse = FeedStar(spark, data_dir), Warehouse.temporary(spark)
-    Loader(warehouse, feeds.lookups).catch_up(feeds.hospital_feed, feeds.county_dock)
-    outcomes = warehouse.log.read().where("status <> 'started' AND snapshot_date IS NOT NULL")
+    log = loaded_warehouse(FeedStar(spark, data_dir)).log.read().where(F.col("process_name") != violations.PROCESS)
+    outcomes = log.where("status <> 'started' AND snapshot_date IS NOT NULL")
     return outcomes.selectExpr(
         "snapshot_date", "process_name AS step", "action_type", "status", "rows_processed", "message"
     )

@@ -1,24 +1,24 @@
-"""Putting stored tables right after the fact: late county rows, and rejects that can be saved."""
+"""Putting stored tables right after the fact: late rows, faulty deliveries, new rules, and rejects to save."""
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.dates import date_literal
 from caremart.functions.text import normalize_zip
 from caremart.operators.quarantine import pack_payload, unpack_payload
-from caremart.operators.scd import rewind_type2
-from caremart.plans.counties import clean_counties, merge_counties
-from caremart.plans.hospitals import HospitalRules, hospital_hash, judge_hospitals, with_settled_flags
+from caremart.operators.text_rules import TextRules
+from caremart.plans.counties import clean_counties
+from caremart.plans.hospitals import HospitalRules, hospital_hash, judge_hospitals, with_classes, with_settled_flags
 from caremart.schemas import HOSPITAL_FEED
-from caremart.sources.inputs import deliveries_in
-from caremart.sources.scratch import materialize, materialize_counted
+from caremart.session import run_together
+from caremart.sources.inputs import Lookups, deliveries_in, of_deliveries
+from caremart.sources.scratch import materialize
+from caremart.warehouse import dimensions, facts
 from caremart.warehouse.audit import Load, Tally
-from caremart.warehouse.dimensions import extend_calendar
-from caremart.warehouse.facts import snapshot_hospital_fact
-from caremart.warehouse.layout import Dimension
+from caremart.warehouse.layout import Warehouse
+from caremart.warehouse.remerge import VERSION_KEY, remerge_counties, remerge_hospitals, remerge_states
 from caremart.warehouse.staging import staged_hospitals
 
 # A row is late if it lands more than this many days after its delivery's date.
@@ -27,38 +27,17 @@ DAYS_ON_TIME = 30
 # Spellings of the two answers that offices send although the flag maps do not list them.
 CASUAL_ANSWERS = {"yes": 1, "YES": 1, "no": 0, "NO": 0}
 
-VERSION_KEY = ("fips_code", "scd2_start_date")
 
-
-def restate(
-    load: Load, dimension: Dimension, touched: DataFrame, rebuilt: DataFrame, identity: Sequence[str]
-) -> None:
-    """Swap all rows of the ``touched`` natural keys for their ``rebuilt`` ones.
-
-    A rebuilt row that has a stored twin by ``identity`` inherits its surrogate key; of several twins,
-    as after two changes on one day, the newest's.
-    """
-    stored = dimension.read()
-    twins = stored.groupBy(*identity).agg(F.max(dimension.key).alias(dimension.key))
-    keyed = rebuilt.drop(dimension.key).join(twins, list(identity), "left")
-    untouched = stored.join(touched, touched.columns, "left_anti")
-    rows = untouched.unionByName(keyed.select(*dimension.schema))
-    rows, new_members = materialize_counted(rows, F.col(dimension.key).isNull())
-    dimension.store(rows, new_members, load.deliveries)
-
-
-def remerge_counties(load: Load, touched: DataFrame, since: date, clean: DataFrame) -> None:
-    """Wind the ``touched`` counties back to before ``since``, and merge their clean rows from then on."""
-    dimension = load.warehouse.county_dim
-    rewound = rewind_type2(dimension.read().join(touched, "fips_code", "left_semi"), since)
-    restate(load, dimension, touched, merge_counties(rewound, clean, load.warehouse.thresholds), VERSION_KEY)
+def is_late() -> Column:
+    """Whether a feed row landed too long after its delivery's date."""
+    return F.datediff(F.to_date("insert_timestamp"), "snapshot_date") > DAYS_ON_TIME
 
 
 def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_map: DataFrame) -> DataFrame:
     """Make stored county history what it would be had ``late_rows`` come in time; return the changes.
 
     ``dock`` holds all rows, the late ones too. Only the counties that these name are merged again, and
-    only from the earliest late delivery on; so are the stored snapshots of the hospital fact.
+    only from the earliest late delivery on. Stored snapshots that this changes are loaded again.
     """
     dimension, late_days = load.warehouse.county_dim, deliveries_in(late_rows)
     with load.step("county_restatement", dimension, "scd2") as step:
@@ -67,8 +46,8 @@ def restate_counties(load: Load, dock: DataFrame, late_rows: DataFrame, state_ma
             touched, since = materialize(late_rows.select("fips_code").distinct()), late_days[0]
             affected = dock.where(F.col("snapshot_date") >= date_literal(since))
             affected = affected.join(touched, "fips_code", "left_semi")
-            remerge_counties(load, touched, since, clean_counties(affected, state_map))
-            _reload_hospital_fact(load, since)
+            remerge_counties(load, since, clean_counties(affected, state_map), touched)
+            facts.restate_facts(load, since)
         changes = version_changes(before, dimension.read())
         restated = Tally(changes, load.deliveries, day="scd2_start_date").of()
         step.log("scd2", "success", restated, "versions added, removed or restated")
@@ -117,8 +96,71 @@ def replay_hospital_infirmary(load: Load, rules: HospitalRules) -> DataFrame:
         return outcome.withColumnRenamed("reason", "new_reason")
 
 
-def _reload_hospital_fact(load: Load, since: date) -> None:
-    stored = map(date.fromisoformat, load.warehouse.hospital_fact.partitions())
-    if stale := [day for day in stored if day >= since]:
-        extend_calendar(load, [load.now.year])
-        snapshot_hospital_fact(load.warehouse, *stale, now=load.now)
+def withdraw_delivery(warehouse: Warehouse, lookups: Lookups, day: date, now: datetime | None = None) -> None:
+    """Make dimensions and facts what they would be had the delivery of ``day`` never been loaded.
+
+    Later deliveries are merged again from clean staging, and members that remain keep their keys. The day's
+    clean rows go; its dock and infirmary rows stay as evidence, and a backfill does not load it again. Every
+    step can be repeated, so after a failure simply withdraw the day once more.
+    """
+    with Load(warehouse, [day], now) as load, load.step("delivery_withdrawal", warehouse.progress, "D") as step:
+        for fact in (warehouse.hospital_fact, warehouse.state_fact, warehouse.state_wording_fact):
+            facts.drop_snapshot(fact, day)
+        later = [delivery for delivery in warehouse.county_dim.deliveries() if delivery > day]
+        hospitals, counties = warehouse.hospital_clean.read(later), warehouse.county_clean.read(later)
+        # A county that the delivery did not change owes nothing to it.
+        opened = warehouse.county_dim.read().where(F.col("scd2_start_date") == date_literal(day)).select("fips_code")
+        remerges = {
+            warehouse.county_dim: lambda: remerge_counties(load, day, counties, opened, withdrawn=[day]),
+            warehouse.hospital_dim: lambda: remerge_hospitals(load, day, hospitals, withdrawn=[day]),
+            warehouse.state_dim: lambda: remerge_states(load, day, counties, lookups, withdrawn=[day]),
+        }
+        if due := [remerge for dimension, remerge in remerges.items() if day in dimension.deliveries()]:
+            run_together(load.spark, *due)
+        facts.restate_facts(load, day)
+        for staging in (warehouse.hospital_clean, warehouse.county_clean):
+            withdrawn = load.tally(staging).of()
+            if withdrawn.total():
+                staging.replace(staging.read([]), [day])
+            step.log("D", "success", withdrawn, f"rows withdrawn from {staging.name}")
+
+
+def reclassify(warehouse: Warehouse, ownership: DataFrame, types: DataFrame, now: datetime | None = None) -> None:
+    """Apply new rows of the ownership and type maps, ahead of all older rules, to everything that is stored.
+
+    A wording that a new rule matches takes its label, and any other keeps the one it has. Members are added as
+    needed, and only the deliveries and snapshots that change are written again. Add the rules to the lookups as
+    well, so that future loads follow them.
+    """
+    owners, kinds = TextRules(ownership, "ownership_group", False), TextRules(types, "hospital_type", True)
+
+    def relabelled(rows: DataFrame, type_wording: str) -> DataFrame:
+        rows = kinds.classify(owners.classify(rows, "hospital_ownership", "_group", None), type_wording, "_type", None)
+        return rows.withColumns(
+            {
+                "moved": F.expr("_group <> ownership_group OR _type <> hospital_type_normalized"),
+                "ownership_group": F.coalesce("_group", "ownership_group"),
+                "hospital_type_normalized": F.coalesce("_type", "hospital_type_normalized"),
+            }
+        )
+
+    staging, dimension = warehouse.hospital_clean, warehouse.hospital_dim
+    with Load(warehouse, dimension.deliveries(), now) as load, load.step("reclassification", dimension, "U") as step:
+        clean = relabelled(staging.read(), "hospital_type")
+        rosters = relabelled(dimension.rosters.read(), "type_wording")
+        labels = ("snapshot_date", "hospital_type_normalized", "hospital_ownership", "ownership_group")
+        seen = clean.select(*labels).union(rosters.select(*labels))
+        staged_days, moved, *_ = run_together(
+            load.spark,
+            lambda: deliveries_in(clean.where("moved")),
+            lambda: Tally(rosters.where("moved"), load.deliveries).of(),
+            lambda: dimensions.add_hospital_types(load, seen),
+            lambda: dimensions.add_ownership_groups(load, seen, ownership),
+        )
+        if staged_days:
+            staging.replace(of_deliveries(clean, staged_days), staged_days)
+        if days := [day for day in load.deliveries if day >= min(+moved, default=date.max)]:
+            history = of_deliveries(rosters, days).unionByName(dimension.before(days[0]), allowMissingColumns=True)
+            dimension.replace(of_deliveries(with_classes(history), days), days)
+        facts.restate_facts(load, date.min)
+        step.log("U", "success", moved, "hospitals moved to another type or group")

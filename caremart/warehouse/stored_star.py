@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from caremart.functions.scores import BANDS
 from caremart.plans.facts import HOSPITAL_FACT_COLUMNS, STATE_MEASURES
-from caremart.plans.hospitals import latest_per_delivery
+from caremart.plans.hospitals import CLASS_COLUMNS, latest_per_delivery
 from caremart.warehouse.layout import Dimension, Warehouse
 
 
@@ -27,8 +28,8 @@ class StoredStar:
 
     @property
     def hospitals(self) -> DataFrame:
-        """The hospital dimension."""
-        return self.warehouse.hospital_dim.read()
+        """The hospital dimension. Reports take types and owners from the deliveries they belong to."""
+        return self.warehouse.hospital_dim.read().drop(*CLASS_COLUMNS)
 
     @property
     def states(self) -> DataFrame:
@@ -74,7 +75,7 @@ class StoredStar:
     def _with_natural_keys(self, fact: DataFrame, *county_columns: str) -> DataFrame:
         warehouse = self.warehouse
         version = ("fips_code", "scd2_start_date AS county_start_date", *county_columns)
-        fact = _described(self._dated(fact), warehouse.type_dim, "hospital_type")
+        fact = _described(self._dated(fact.drop(*BANDS)), warehouse.type_dim, "hospital_type")
         fact = _described(fact, warehouse.county_dim, *version)
         fact = _described(fact, warehouse.hospital_dim, "facility_id")
         return fact.select(*HOSPITAL_FACT_COLUMNS, *county_columns)

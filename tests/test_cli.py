@@ -9,7 +9,7 @@ from caremart.warehouse.stored_star import StoredStar
 from tests.building import DAY_1, county, csv_bytes, deliver, hospital
 from tests.comparing import assert_same_rows, rows_of
 
-ONLY_OF_STORED_TABLES = ("orphaned_facts", "snapshot_totals", "log")
+ONLY_OF_STORED_TABLES = ("orphaned_facts", "broken_constraints", "snapshot_totals", "log")
 
 
 def test_from_files_to_a_report(spark, tmp_path, capsys):

@@ -31,6 +31,8 @@ DEFINED_QUERIES = [
     warehouse.hospital_access_fact,
     warehouse.state_ownership_fact,
     warehouse.state_ownership_fact_raw,
+    warehouse.warehouse_declared_columns,
+    warehouse.dimension_constraint_checks,
     rules.zip_validation,
     rules.zip_normalization,
     rules.emergency_flag_lookup,
@@ -86,6 +88,7 @@ DEFINED_QUERIES = [
     streams.stream_county_pivot,
     streams.stream_county_scd2,
     streams.stream_hospital_scd3,
+    streams.stream_warehouse_facts,
     streams.stream_resend_dedup,
     streams.stream_reject_rate_windows,
     streams.stream_hospital_income_join,

@@ -1,7 +1,7 @@
 """Column expressions against values worked out by hand."""
 
 import hashlib
-from datetime import date
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
@@ -123,9 +123,8 @@ def test_rates_are_null_without_residents_or_on_overflow(spark):
 
 
 def test_wall_clock_times_ignore_the_session_zone(spark):
-    instant = dates.as_utc_instant(F.col("time"))
-    hour_skipped_in_new_york = [("2024-03-10 02:30:00.000001",)]
+    hour_skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 0, 1)
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        both = F.struct(F.unix_micros(instant), dates.utc_date(instant))
-        result = evaluate(spark, both, {"time": "timestamp_ntz"}, hour_skipped_in_new_york)
-    assert result == [(1_710_037_800_000_001, date(2024, 3, 10))]
+        time = dates.wall_clock(hour_skipped_in_new_york)
+        result = spark.range(1).select(time, F.to_date(time)).collect()
+    assert result == [(hour_skipped_in_new_york, date(2024, 3, 10))]

@@ -6,14 +6,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.models.wordings import trigram_votes
 from caremart.operators.joins import join_summary
 from caremart.plans.star import FeedStar
 from caremart.session import session_settings
 from caremart.sources import inputs
 from caremart.sources.frames import local_frame
 from caremart.sources.table import Table
+from caremart.streaming.monitors import income_pairs
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_MEANS_SKEWED = {
+    **NO_AUTOMATIC_BROADCAST,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -65,12 +72,30 @@ def test_filters_on_a_stored_table_prune_its_partitions(spark, tmp_path, capsys)
 
 
 def test_a_join_to_a_summary_splits_the_hot_key(spark, capsys):
-    small_means_skewed = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST | small_means_skewed):
+    with session_settings(spark, SMALL_MEANS_SKEWED):
         rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
         joined = join_summary(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         assert len(joined.collect()) == 20_000
         assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_a_trigram_that_every_wording_has_is_split(spark, capsys):
+    with session_settings(spark, SMALL_MEANS_SKEWED):
+        texts = spark.range(20_000, numPartitions=8).selectExpr("'a' AS text")
+        known = spark.sql("SELECT 'a' AS text, 'A' AS suggested_group")
+        votes = trigram_votes(texts, known)
+        assert len(votes.collect()) == 1 and "skew=true" in plan_of(votes, capsys)
+
+
+def test_the_income_join_splits_whichever_county_is_hot(spark, capsys):
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "DATE'2024-04-30' AS snapshot_date",
+        "'al' AS state",
+        "if(id % 10 = 1, string(id), 'hot') AS county",
+        "id > 0 AS is_hospital",
+        *(f"string(id) AS {name}" for name in ("facility_id", "fips_code", "income_text")),
+        "TIMESTAMP_NTZ'2024-05-01' AS insert_timestamp",
+    )
+    with session_settings(spark, SMALL_MEANS_SKEWED):
+        pairs = income_pairs(rows, rows)
+        assert len(pairs.collect()) == 17_999 and "skew=true" in plan_of(pairs, capsys)

@@ -5,19 +5,20 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caremart.plans.hospitals import HospitalRules
 from caremart.plans.star import FeedStar
+from caremart.reports.access import nonprofit_access_ranking
+from caremart.reports.risk import risk_by_poverty_band, top_risk_hospitals
 from caremart.schemas import INPUT_TABLES, ddl
 from caremart.sources.feed_folder import LARGE_BYTES
 from caremart.sources.inputs import Lookups
-from caremart.streaming import monitors
 from caremart.streaming.loads import StreamingLoads
+from caremart.streaming.monitors import Monitors
 from caremart.streaming.replay import Replay
 from caremart.streaming.sinks import for_each_batch
-from caremart.warehouse.audit import Load
-from caremart.warehouse.dimensions import extend_calendar
-from caremart.warehouse.facts import load_hospital_fact
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.loader import Loader
+from caremart.warehouse.stored_star import StoredStar
 from tests.building import DAY_1, DAY_2, DAY_3, county, csv_bytes, deliver, hospital, landed, write_inputs
 from tests.comparing import rows_of
 
@@ -98,48 +99,60 @@ def test_hospital_shifts_follow_deliveries_and_a_superseded_row_leaves_no_trace(
 def test_a_batch_handed_over_again_after_all_its_writes_shifts_nothing(feeds, loads, monkeypatch):
     dimension = loads.warehouse.hospital_dim
 
-    def store_then_crash(*arguments, store=dimension.store):
+    def store_then_crash(*arguments, store=dimension.swap):
         store(*arguments)
         raise OSError("the cluster is gone")
 
     ratings = {DAY_1: "1", DAY_2: "2", DAY_3: "1"}
     feeds.land(hospital_feed=[hospital("010", day, hospital_overall_rating=r) for day, r in ratings.items()])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(dimension, "store", store_then_crash)
+        patch.setattr(dimension, "swap", store_then_crash)
         drain(loads.merge_hospitals(feeds.hospitals))
     before = dimension.read().collect()
     drain(loads.merge_hospitals(feeds.hospitals))
     assert dimension.version() == 2 and dimension.read().collect() == before
 
 
-def test_a_streamed_dimension_cannot_be_snapshot_into_an_empty_fact(feeds, loads):
-    feeds.land(hospital_feed=[hospital("010")])
-    drain(loads.merge_hospitals(feeds.hospitals))
-    with pytest.raises(ValueError, match="only batch loads"), Load(loads.warehouse, [DAY_1]) as load:
-        extend_calendar(load, [DAY_1.year, load.now.year])
-        load_hospital_fact(load)
+def test_a_streamed_warehouse_answers_reports_and_a_small_batch_leaves_unrelated_files(spark, feeds, loads, tmp_path):
+    warehouse, richer = loads.warehouse, ["60000", "25", "30", "12"]
+    register = [hospital("010"), hospital("010", DAY_2), hospital("020", DAY_2, county_parish="BIRCH")]
+    dock = [*county("1001"), *county("1001", DAY_2, richer)]
+    feeds.land(hospital_feed=register, county_dock=dock)
+    drain(loads.keep_warehouse(feeds.hospitals, feeds.counties))
+    tables = (warehouse.county_dim, warehouse.hospital_roster, loads.assembled_counties, warehouse.ownership_dim)
+    before = [set(table.read().inputFiles()) for table in tables]
+    first_snapshot = warehouse.hospital_fact.read([20240430]).inputFiles()
 
+    late = {"county_dock": county("1003", county_name="Birch"), "hospital_feed": [hospital("030", DAY_3)]}
+    feeds.land(**late)
+    drain(loads.keep_warehouse(feeds.hospitals, feeds.counties))
+    assert all(files <= set(table.read().inputFiles()) for files, table in zip(before, tables, strict=True))
+    assert warehouse.hospital_fact.read([20240430]).inputFiles() == first_snapshot
 
-def test_the_join_pairs_across_batches_and_then_forgets(spark, feeds, tmp_path):
-    salts = spark.sql("SELECT 'al' AS state, 'alder' AS county, 2 AS salts")
+    everything = {"hospital_feed": register + late["hospital_feed"], "county_dock": dock + late["county_dock"]}
+    rebuilt = FeedStar(spark, write_inputs(tmp_path / "all", **everything))
+    for report in (nonprofit_access_ranking, top_risk_hospitals, risk_by_poverty_band):
+        assert report(StoredStar(warehouse)).collect() == report(rebuilt).collect() != []
 
-    def run(**tables) -> int:
-        feeds.land(**tables)
-        pairs = monitors.income_pairs(feeds.hospitals, feeds.counties, salts)
-        query = drain(monitors.store_income_pairs(pairs, f"{tmp_path}/pairs", f"{tmp_path}/checkpoint"))
-        return sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress)
 
-    run(hospital_feed=[hospital("010")])
+def test_the_join_pairs_across_batches_however_late_a_row_is_read(feeds, loads):
+    monitors = Monitors(loads.warehouse)
     in_time, too_late = (county(f"{days}", insert_timestamp=landed(DAY_1, days)) for days in (15, 15.00001))
-    run(hospital_feed=[hospital("020", DAY_2)], county_dock=[*in_time, *too_late, *county("3", DAY_3)])
-    assert run(hospital_feed=[hospital("030", DAY_3, county_parish=None)]) == 5
-    assert rows_of(spark.read.parquet(f"{tmp_path}/pairs"), "facility_id", "fips_code") == [("010", "15")]
+    for tables in ({"hospital_feed": [hospital("010"), hospital("020", DAY_3)]}, {"county_dock": in_time + too_late}):
+        feeds.land(**tables)
+        drain(monitors.pair_incomes(feeds.hospitals, feeds.counties))
+    assert rows_of(monitors.income_pairs.read(), "facility_id", "fips_code") == [("010", "15")]
+    assert rows_of(loads.warehouse.log.read().where("status = 'warning'"), "rows_processed") == [(2,)]
 
 
-def test_only_large_counties_are_salted_and_the_choice_is_kept(spark, tmp_path):
-    register = spark.range(900).selectExpr("'AL' AS state_code", "string(greatest(id, 299)) AS county_parish")
-    for history in (register, register.limit(10)):
-        assert monitors.county_salts(history, f"{tmp_path}/salts").collect() == [("al", "299", 6)]
+def test_a_row_read_three_weeks_behind_is_counted_in_its_windows_and_logged(feeds, loads):
+    monitors, rules = Monitors(loads.warehouse), HospitalRules.from_lookups(loads.lookups)
+    on_time = [hospital("010"), hospital("020", insert_timestamp=landed(DAY_1, 22))]
+    for rows in (on_time, [hospital("030", zip_code=None)]):
+        feeds.land(hospital_feed=rows)
+        drain(monitors.watch_reject_rates(feeds.hospitals, rules))
+    assert rows_of(monitors.reject_rates.read(), "landed", "rejected") == [(1, 0)] * 7 + [(2, 1)] * 7
+    assert rows_of(loads.warehouse.log.read().where("status = 'warning'"), "rows_processed") == [(1,)]
 
 
 def test_the_file_stream_logs_every_file_once_even_an_empty_one(loads, tmp_path):
@@ -171,8 +184,9 @@ def test_the_file_stream_takes_files_too_large_to_read_whole(loads, tmp_path):
     assert rows_of(loads.warehouse.log.read(), "source_file", "rows_processed") == [("large.csv", 600)]
 
 
-def test_a_replay_comes_in_three_batches_in_landing_order(spark, small_dir, tmp_path):
-    dock, batches = FeedStar(spark, small_dir).county_dock, []
+def test_a_replay_comes_in_three_batches_in_landing_order_even_if_many_rows_land_last(spark, tmp_path):
+    landing = "timestampadd(HOUR, least(id, 60), TIMESTAMP_NTZ'2024-05-01') AS insert_timestamp"
+    dock, batches = spark.range(100).selectExpr(landing), []
     replay = Replay(spark, "insert_timestamp", dock)
     stream = replay.stream_of(dock)
     replay.run(

@@ -40,6 +40,24 @@ def test_an_empty_replacement_empties_the_partition(spark, table):
     assert table.partitions() == ["2", "3"]
 
 
+def test_a_swap_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    table.append(spark.range(4, numPartitions=2).selectExpr("2 AS day", "nullif(string(id), '0') AS value"))
+    before = set(table.read().inputFiles())
+    table.swap(local_frame(spark, SCHEMA, [(2, None)]), local_frame(spark, SCHEMA, [(2, "new")]))
+    assert rows_of(table.read([2]), "value") == [("1",), ("2",), ("3",), ("b",), ("new",)]
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert table.partitions() == ["1", "2", "3"] and not table.unused_folders()
+
+
+def test_rows_that_are_not_approved_never_show(spark, table):
+    def refuse(written):
+        raise ValueError(f"{written.count()} bad row")
+
+    with pytest.raises(ValueError, match="1 bad row"):
+        table.replace(local_frame(spark, SCHEMA, [(2, "bad")]), [2], approve=refuse)
+    assert table.version() == 1
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself(table):
     before = table.read()
     table.replace(before.withColumn("value", F.upper("value")))

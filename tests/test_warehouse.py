@@ -1,7 +1,9 @@
 """Loading, reloading, resuming and repairing a stored warehouse."""
 
 import json
+import os
 import shutil
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -20,7 +22,9 @@ from caremart.plans.counties import NOT_NUMERIC, VERSION_COLUMNS, clean_counties
 from caremart.plans.hospitals import BIRTHING_UNMAPPED, EMERGENCY_UNMAPPED
 from caremart.plans.star import FeedStar
 from caremart.quality.audits import orphaned_facts
-from caremart.warehouse import dimensions, facts, queries, repairs, staging
+from caremart.schemas import LOOKUPS
+from caremart.sources.frames import local_frame
+from caremart.warehouse import dimensions, facts, queries, repair_queries, repairs, staging, violations
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.loader import Loader, LoadStopped, Stage, refresh_warehouse
@@ -418,3 +422,131 @@ def test_a_date_outside_the_calendar_fails_a_role_lookup(spark):
     rows = spark.sql("SELECT DATE'2023-12-31' AS day")
     with pytest.raises(PySparkException, match="not in the date dimension: 2023-12-31"):
         with_date_role(rows, "day", calendar(spark, range(2024, 2025)), "snapshot", key_as="key").collect()
+
+
+def test_a_county_file_that_is_sent_again_replaces_its_earlier_rows(spark, empty_dir, tmp_path):
+    deliver(tmp_path / "feed", DAY_1, "hospital", "h.csv", csv_bytes("hospital", [hospital("010")]))
+    for sent_at, income in enumerate(("90000", "45000")):
+        content = csv_bytes("county", county("1001", figures=[income, "25", "30", "12"]))
+        os.utime(deliver(tmp_path / "feed", DAY_1, "county", "c.csv", content), (0, 1_714_600_000 + sent_at))
+        refresh_warehouse(spark, tmp_path / "feed", tmp_path / "warehouse", DAY_1, empty_dir)
+    fact = StoredStar(Warehouse(spark, tmp_path / "warehouse")).hospital_fact("median_household_income")
+    assert rows_of(fact, "median_household_income", "high_risk_area") == [(45000, 1)]
+
+
+def test_a_load_stores_its_start_at_once_and_the_whole_cause_of_its_failure(spark):
+    warehouse, cause = Warehouse.temporary(spark), "a very long cause\n" * 100
+    with pytest.raises(OSError), Load(warehouse, [DAY_1]) as load, load.step("work", warehouse.county_dim, "I"):
+        assert rows_of(warehouse.log.read(), "status") == [("started",)]
+        raise OSError(cause)
+    assert rows_of(warehouse.log.read().where("status = 'error'"), "message") == [(f"OSError: {cause}",)]
+
+
+def test_known_ownership_groups_leave_their_dimension_untouched(feeds, warehouse):
+    version = warehouse.ownership_dim.version()
+    with Load(warehouse, [DAY_1, DAY_2]) as load:
+        dimensions.add_ownership_groups(load, feeds.clean_hospitals, feeds.lookups.ownership_map)
+    assert warehouse.ownership_dim.version() == version
+
+
+def test_a_repeated_load_shifts_no_owner_twice_and_reports_each_broken_constraint_once(spark, warehouse, tmp_path):
+    register = [hospital("010", DAY_3, hospital_ownership="Proprietary"), hospital("9" * 21, DAY_3, facility_name=None)]
+    for _ in range(2):
+        with Load(warehouse, [DAY_3]) as load:
+            clean = FeedStar(spark, write_inputs(tmp_path / "more", hospital_feed=register)).clean_hospitals
+            dimensions.merge_hospital_dim(load, clean)
+    owners = rows_of(warehouse.hospital_dim.read(), "facility_id", "ownership_group_2025", "ownership_group_2024")
+    assert ("010", "FOR_PROFIT", "NON_PROFIT") in owners and ("9" * 21, "NON_PROFIT", None) in owners
+    broken = [("facility_id", "max_length"), ("hospital_name", "not_null")]
+    assert rows_of(violations.recorded_violations(warehouse), "column_name", "rule") == broken
+    assert (DAY_3, 2) in rows_of(warehouse.log.read().where("action_type = 'check'"), "snapshot_date", "rows_processed")
+
+    warehouse.county_dim.append(warehouse.county_dim.read().limit(1).withColumn("current_flag", F.lit("?")))
+    damage = [("county_dim_id", "unique")] * 2 + [("current_flag", "allowed")]
+    assert rows_of(violations.check_warehouse(warehouse), "column_name", "rule") == damage + broken
+
+
+def keyed_rows(data_dir: str, name: str, *key: str) -> dict[tuple, dict]:
+    """The rows of a SQL definition by their key, without surrogate ids."""
+    return {
+        tuple(row[column] for column in key): {column: row[column] for column in row if not column.endswith("_dim_id")}
+        for row in defined_rows(data_dir, name)
+    }
+
+
+def test_fact_restatement_lists_the_rows_that_late_county_rows_change(spark, odd_dir, tmp_path):
+    before, after = (
+        keyed_rows(data_dir, "hospital_access_fact", "snapshot_date", "facility_id")
+        for data_dir in (on_time_copy(odd_dir, tmp_path), odd_dir)
+    )
+    expected, names = [], ("fips_code", "county_start_date", "risk_access_index", "high_risk_area")
+    for key in before.keys() | after.keys():
+        values = [side.get(key, {}).get(name) for name in names for side in (before, after)]
+        if values[::2] != values[1::2]:
+            change = "added" if key not in before else "removed" if key not in after else "restated"
+            expected.append((*key, change, *values))
+    assert {"added", "restated"} <= {row[2] for row in expected}
+    assert_same_rows(repair_queries.fact_restatement(spark, odd_dir).collect(), expected)
+
+
+def test_a_withdrawal_ends_like_a_load_without_that_delivery(spark, odd_dir, tmp_path):
+    tables = read_inputs(odd_dir)
+    for feed in ("hospital_feed", "county_dock"):
+        tables[feed] = [row for row in tables[feed] if row["snapshot_date"] != DAY_2]
+    without = write_inputs(tmp_path, **tables)
+    keys = {
+        "county_scd2": repairs.VERSION_KEY,
+        "hospital_scd3": ["facility_id"],
+        "state_scd1": ["state_code"],
+        "hospital_access_fact": ["snapshot_date", "facility_id"],
+        "state_ownership_fact": ["snapshot_date", "state_code", "ownership_group"],
+    }
+    expected = []
+    for name, count, total in map(dict.values, defined_rows(without, "warehouse_restart")):
+        old, new = (keyed_rows(data_dir, name, *keys[name]) for data_dir in (odd_dir, without))
+        changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        expected.append((name, len(old.keys() - new), len(new.keys() - old), changed, count, total))
+    assert_same_rows(repair_queries.delivery_withdrawal(spark, odd_dir, DAY_2).collect(), expected)
+
+
+@pytest.mark.parametrize(("day", "keys"), [(DAY_1, [(1, "010"), (3, "005")]), (DAY_2, [(1, "010"), (2, "020")])])
+def test_a_withdrawal_keeps_keys_leaves_no_orphans_and_can_be_repeated(feeds, warehouse, day, keys):
+    repairs.withdraw_delivery(warehouse, feeds.lookups, day, NOW)
+    assert rows_of(warehouse.hospital_dim.read(), "hospital_dim_id", "facility_id") == keys
+    assert rows_of(orphaned_facts(warehouse), "orphan_rows") == [(0,)] * 8
+    assert facts.snapshot_dates(warehouse.state_fact) == sorted({DAY_1, DAY_2} - {day})
+
+    versions = [getattr(warehouse, name).version() for name in STAR_TABLES]
+    repairs.withdraw_delivery(warehouse, feeds.lookups, day, NOW)
+    assert [getattr(warehouse, name).version() for name in STAR_TABLES] == versions
+
+
+def test_new_rules_move_hospitals_as_a_load_under_the_extended_maps_would(spark, odd_dir, tmp_path):
+    owners, types, tables = [("army", "MILITARY"), ("ment", "STATE")], [("SPA", "RESORT")], read_inputs(odd_dir)
+    for name, rules in (("ownership_map", owners), ("type_map", types)):
+        tables[name] += [(priority, *rule) for priority, rule in enumerate(rules, -9)]
+
+    def counts(data_dir: str) -> Counter:
+        states = keyed_rows(data_dir, "state_ownership_fact", "snapshot_date", "state_code", "ownership_group")
+        found = Counter({("ownership", *key): row["hospital_count"] for key, row in states.items()})
+        versions = keyed_rows(data_dir, "county_scd2", *repairs.VERSION_KEY)
+        for row in defined_rows(data_dir, "hospital_access_fact"):
+            state = versions[row["fips_code"], row["county_start_date"]]["state_code"]
+            found["type", row["snapshot_date"], state, row["hospital_type"]] += 1
+        return found
+
+    old, new = counts(odd_dir), counts(write_inputs(tmp_path, **tables))
+    expected = [(*key, old[key], new[key]) for key in old | new if old[key] != new[key]]
+    assert {row[0] for row in expected} == {"ownership", "type"}
+    assert_same_rows(repair_queries.map_change_reclassification(spark, odd_dir, owners, types).collect(), expected)
+
+
+def test_reclassifying_restates_the_owners_in_the_dimension_and_can_be_repeated(spark, warehouse):
+    owners = local_frame(spark, LOOKUPS["ownership_map"], [(1, "group", "CHAIN")])
+    repairs.reclassify(warehouse, owners, local_frame(spark, LOOKUPS["type_map"]), NOW)
+    hospitals = rows_of(warehouse.hospital_dim.read(), "hospital_dim_id", "ownership_group_2025", "overall_rating_2024")
+    assert hospitals == [(1, "NON_PROFIT", 4), (2, "CHAIN", None), (3, "FOR_PROFIT", None)]
+
+    versions = [getattr(warehouse, name).version() for name in STAR_TABLES]
+    repairs.reclassify(warehouse, owners, local_frame(spark, LOOKUPS["type_map"]), NOW)
+    assert [getattr(warehouse, name).version() for name in STAR_TABLES] == versions
