@@ -183,25 +183,26 @@ def _same_hospital_links(claims: DataFrame, sightings: DataFrame) -> DataFrame:
 def _typos(near: DataFrame, sightings: DataFrame) -> DataFrame:
     """Of the pairs of nearly equal names, those that a typo explains, by the words that only one name has.
 
-    Two real words in each other's place tell two hospitals apart. Otherwise the name with the rarer word is the
-    misspelt one, and it joins only its nearest, so that a typo cannot bridge two hospitals.
+    Two real words in each other's place tell two hospitals apart. Otherwise a name joins just one other, its
+    nearest among those with no rarer word, so that a typo cannot bridge two hospitals.
     """
-    usage = sightings.select(F.explode(_words("name")).alias("word"), "zip_code").distinct()
-    usage, words = materialize(usage.groupBy("word").count()), near
+    uses = sightings.select(F.explode(_words("name")).alias("word"), "zip_code", "facility_id").distinct()
+    usage, words = materialize(uses.groupBy("word").agg(F.count_distinct("zip_code"), F.count("*"))), near
     for own, other in ("ab", "ba"):
         differing = F.explode_outer(F.array_except(_words(f"name_{own}"), _words(f"name_{other}")))
-        counts = usage.toDF(f"word_{own}", f"places_{own}")
+        counts = usage.toDF(f"word_{own}", f"places_{own}", f"uses_{own}")
         words = words.withColumn(f"word_{own}", differing).join(counts, f"word_{own}", "left")
     fewer, more = F.least(F.zeroifnull("places_a"), F.zeroifnull("places_b")), F.greatest("places_a", "places_b")
     sisters = F.concat("word_a", F.lit(" "), "word_b").rlike(f"^({SISTER_WORDS}) ({SISTER_WORDS})$")
     both_real = sisters | ((fewer >= REAL_WORD_PLACES) & (fewer * TYPO_RARITY >= more))
-    lead = F.min("places_a") - F.min("places_b")
-    misspelt = F.when(lead < 0, F.array("a")).when(lead > 0, F.array("b")).otherwise(F.array("a", "b"))
-    pairs = words.groupBy("block", "a", "b", "edit_distance").agg(
-        F.count_if(both_real).alias("real_words"), misspelt.alias("misspelt")
+    pairs = words.groupBy(*near.columns).agg(
+        F.count_if(both_real).alias("real_words"), F.zeroifnull(F.min("uses_a") - F.min("uses_b")).alias("lead")
     )
-    nearest = pairs.where("real_words = 0").groupBy("block", "misspelt").agg(F.min(F.struct("edit_distance", "a", "b")))
-    return nearest.toDF("block", "misspelt", "pair").select("pair.a", "pair.b")
+    choices = pairs.where("real_words = 0").selectExpr(
+        "*", "stack(2, text, lead, known_text, -lead) AS (chooser, own_lead)"
+    )
+    nearest = F.min(F.struct("edit_distance", "own_lead", "a", "b")).alias("pair")
+    return choices.where("own_lead <= 0").groupBy("block", "chooser").agg(nearest).select("pair.a", "pair.b")
 
 
 def _words(name: str) -> Column:
