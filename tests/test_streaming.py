@@ -124,8 +124,9 @@ def test_a_streamed_warehouse_answers_reports_and_a_small_batch_leaves_unrelated
     first_snapshot = warehouse.hospital_fact.read([20240430]).inputFiles()
 
     late = {"county_dock": county("1003", county_name="Birch"), "hospital_feed": [hospital("030", DAY_3)]}
-    feeds.land(**late)
-    drain(loads.keep_warehouse(feeds.hospitals, feeds.counties))
+    for table, rows in late.items():
+        feeds.land(**{table: rows})
+        drain(loads.keep_warehouse(feeds.hospitals, feeds.counties))
     assert all(files <= set(table.read().inputFiles()) for files, table in zip(before, tables, strict=True))
     assert warehouse.hospital_fact.read([20240430]).inputFiles() == first_snapshot
 
