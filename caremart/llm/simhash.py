@@ -60,14 +60,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with its columns as they were: that of the least key, nulls last.
 
-    Rows that share a key are told apart by their text, and one of several repeated rows stays.
+    Rows that share a key are told apart by their text, and one of several repeated rows stays. The texts are
+    shuffled once.
     """
     identity = F.struct(F.isnull(key).alias("unkeyed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     prints = materialize(docs.select(identity.alias("id"), fingerprint(text, simhash).alias("fingerprint")))
     own, place = unused_name(docs, "id"), unused_name(docs, "place")
     chosen = _least_ids(prints, simhash).where("id = least").select(F.col("id").alias(own))
     repeats = Window.partitionBy(own).orderBy(F.xxhash64(F.to_json(F.struct(docs.drop(text)["*"]))))
-    single = docs.withColumn(own, identity).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    # Stored fields are nullable. Left to the join, this cast would hide the window's partitioning from it.
+    identified = docs.withColumn(own, identity.cast(chosen.schema[own].dataType))
+    single = identified.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
     return single.join(chosen, own, "left_semi").drop(own, place)
 
 

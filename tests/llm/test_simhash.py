@@ -1,6 +1,8 @@
 """SimHash groups against fingerprints and links worked out one by one."""
 
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +12,7 @@ import xxhash
 from caremart.llm import queries
 from caremart.llm.hamming import close_pairs, spanning_links
 from caremart.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from caremart.session import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import document, frame, lowered_words, prose, read_rows, with_clashing_columns
 
@@ -84,3 +87,9 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays_whole(spark, odd_r
     assert kept.columns == docs.columns
     leaders = {row[:2] for row, (doc_id, _, least) in zip(rows, expected, strict=True) if doc_id == least}
     assert_same_rows(kept.select("doc_id", "text").collect(), leaders)
+
+
+def test_dropping_shuffles_the_texts_once_and_the_chosen_keys_once(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), redirect_stdout(StringIO()) as plan:
+        drop_near_duplicates(queries.read_table(spark, small_dir, "documents")).explain()
+    assert plan.getvalue().count("Exchange") == 2
