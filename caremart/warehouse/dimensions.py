@@ -18,6 +18,7 @@ from caremart.plans.calendar import calendar
 from caremart.plans.counties import merge_counties, state_history
 from caremart.plans.hospitals import hospital_history, latest_per_delivery, with_classes
 from caremart.plans.members import hospital_types_seen, merge_ownership_groups, ownership_groups_seen
+from caremart.session import run_together
 from caremart.sources.inputs import Lookups, of_deliveries
 from caremart.sources.scratch import materialize, materialize_counted
 from caremart.warehouse.audit import Load, Meter
@@ -35,16 +36,21 @@ def merge_county_dim(load: Load, clean: DataFrame) -> None:
         if not days:
             return
         merged = merge_counties(dimension.read([OPEN_END]), of_deliveries(clean, days), load.warehouse.thresholds)
-        watch = ConstraintWatch(dimension, merged.where("change IS NOT NULL OR current_flag = 'N'"), days[0])
-        meter = Meter(watch.rows, days, "scd2_start_date", opened="change IS NOT NULL", **_CHANGES)
+        # Unchanged versions are watched too, so that a rerun records what an interrupted load did not.
+        watch = ConstraintWatch(dimension, merged, days[0])
+        touched = watch.rows.where("change IS NOT NULL OR current_flag = 'N'")
+        meter = Meter(touched, days, "scd2_start_date", opened="change IS NOT NULL", **_CHANGES)
         changed = materialize(meter.rows).drop("change")
         closed, opened = meter.of("updated"), meter.of("opened")
 
         end_dates = [OPEN_END, *(day - timedelta(days=1) for day in days)]
         unchanged = dimension.read(end_dates).join(changed, dimension.key, "left_anti")
         versions = unchanged.unionByName(dimension.numbered(changed, opened.total()))
-        dimension.replace(versions, end_dates, dimension.marks_after(opened.total(), days))
-        watch.record(load)
+        run_together(
+            load.spark,
+            lambda: dimension.replace(versions, end_dates, dimension.marks_after(opened.total(), days)),
+            lambda: watch.record(load, unchanged.unionByName(changed)),
+        )
 
         step.log("u", "success", closed, "versions closed", skip_zero=True)
         step.log("i", "success", opened, "versions opened", skip_zero=True)

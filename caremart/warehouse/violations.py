@@ -29,13 +29,17 @@ class ConstraintWatch:
         days = F.collect_set(F.when(offends, F.col(dimension.first_date).cast("string")))
         self.rows = rows.observe(self._observation, F.array_join(days, " ").alias("days"))
 
-    def record(self, load: Load) -> None:
-        """Once the dimension is written: replace the stored violations of those members, and log their count."""
+    def record(self, load: Load, members: DataFrame | None = None) -> None:
+        """Once ``rows`` are written: replace the stored violations of the watched members, and log their count.
+
+        They are looked for among ``members``, or else in the whole dimension as it is stored.
+        """
         dimension, table = self._dimension, self._dimension.violations
         found = map(date.fromisoformat, {*self._observation.get["days"].split(), *table.partitions()})
         if days := sorted(day for day in found if day >= self._since):
             with load.step(PROCESS, dimension, "check") as step:
-                members = dimension.read().where(F.col(dimension.first_date).isin(*map(date_literal, days)))
+                members = dimension.read() if members is None else members
+                members = members.where(F.col(dimension.first_date).isin(*map(date_literal, days)))
                 meter = Meter(_violations(dimension, members, dimension.constraints), days, "first_date", all="true")
                 table.replace(meter.rows, days)
                 step.log("check", "warning", meter.of("all"), "constraints broken", skip_zero=True)

@@ -466,6 +466,18 @@ def test_a_repeated_load_shifts_no_owner_twice_and_reports_each_broken_constrain
     assert rows_of(violations.check_warehouse(warehouse), "column_name", "rule") == damage + broken
 
 
+def test_a_rerun_records_the_county_violations_that_a_crash_left_out(spark, warehouse, tmp_path, monkeypatch):
+    clean = FeedStar(spark, write_inputs(tmp_path / "more", county_dock=county("1234567", DAY_3))).clean_counties
+    with monkeypatch.context() as patch, pytest.raises(OSError), Load(warehouse, [DAY_3]) as load:
+        patch.setattr(warehouse.county_dim.violations, "replace", crash)
+        dimensions.merge_county_dim(load, clean)
+    assert DAY_3 in warehouse.county_dim.deliveries()
+    for _ in range(2):
+        with Load(warehouse, [DAY_3]) as load:
+            dimensions.merge_county_dim(load, clean)
+        assert rows_of(warehouse.county_dim.violations.read(), "natural_key", "rule") == [("1234567", "max_length")]
+
+
 def keyed_rows(data_dir: str, name: str, *key: str) -> dict[tuple, dict]:
     """The rows of a SQL definition by their key, without surrogate ids."""
     return {
