@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
