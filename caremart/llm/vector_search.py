@@ -21,6 +21,8 @@ _REACH = 1.5
 # Vectors lie on a unit sphere, where no distance exceeds 2.
 _FIRST_RADIUS = 0.5
 _QUERIES_AT_ONCE = 32
+# Fewer queries than this do not pay for indexing a shard once more.
+_LEAST_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -29,16 +31,26 @@ class CollisionCounting:
 
     Each vector is projected on ``projections`` random lines. The search radius grows by ``growth`` per round,
     and a vector within it is verified with a probability of at least ``recall``. A task holds about
-    ``shard_rows`` vectors and ``block_rows`` queries.
+    ``shard_rows`` vectors and up to about ``block_rows`` queries.
     """
 
     projections: int = 128
     growth: float = 1.5
     recall: float = 0.95
     shard_rows: int = 16_384
-    block_rows: int = 1024
+    block_rows: int = 16_384
     seed: int = 0
 
+    def grid(self, n_vectors: int, n_queries: int, tasks: int) -> tuple[int, int]:
+        """The numbers of shards and of blocks. The latter changes no answer.
+
+        Each block costs a shuffled copy and an index of every shard. So blocks are full, unless the shards are
+        too few to keep ``tasks`` busy.
+        """
+        n_shards = max(1, math.ceil(n_vectors / self.shard_rows))
+        busy = min(math.ceil(tasks / n_shards), math.ceil(n_queries / _LEAST_BLOCK))
+        return n_shards, max(1, busy, math.ceil(n_queries / self.block_rows))
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -57,10 +69,9 @@ def nearest_neighbours(
     """
     kind = vectors.schema[key].dataType.simpleString()
     vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
-    n_shards = max(1, math.ceil(vectors.count() / method.shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / method.block_rows))
-    cell = ["width", "shard", "block"]
-    tasks = shuffle_partitions(vectors.sparkSession)
+    spark = vectors.sparkSession
+    n_shards, n_blocks = method.grid(vectors.count(), queries.count(), spark.sparkContext.defaultParallelism)
+    cell, tasks = ["width", "shard", "block"], shuffle_partitions(spark)
     shards = _dealt(vectors, "shard", n_shards, "block", n_blocks).repartition(tasks, *cell).groupBy(*cell)
     blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).repartition(tasks, *cell).groupBy(*cell)
 

@@ -45,6 +45,13 @@ def test_wider_windows_only_add_collisions_and_the_threshold_parts_near_from_far
     assert wide[distances <= 1.1].min() >= index.threshold > wide[distances >= 1.5].max()
 
 
+def test_blocks_are_full_unless_that_leaves_tasks_idle():
+    method = CollisionCounting(shard_rows=10_000, block_rows=10_000)
+    assert method.grid(0, 0, tasks=8) == method.grid(500, 25, tasks=8) == (1, 1)
+    assert method.grid(20_000, 10_000, tasks=8) == (2, 4)
+    assert method.grid(20_000_000, 1_000_000, tasks=1000) == (2000, 100)
+
+
 def test_recall_on_the_sample_embeddings(spark, medium_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_rows(medium_dir, "embeddings")}
     found = queries.nearest_embeddings(spark, medium_dir).collect()
