@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+# Just under the largest block that the GNU allocator adapts its thresholds to; see mallopt(3).
+_KEPT_BLOCK_BYTES = 30 * 2**20
 
 
 def whole_text(column: str) -> Column:
@@ -26,6 +28,7 @@ def over_texts(
     """
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keep_freed_memory()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0], slice_bytes):
@@ -35,6 +38,15 @@ def over_texts(
     return F.arrow_udf(in_slices, returns).asNondeterministic()(whole_text(text), *others)
 
 
+def keep_freed_memory() -> None:
+    """Let this process reuse its temporary arrays instead of asking the system for fresh pages each time.
+
+    The GNU allocator keeps free memory up to twice the largest block that it has seen released. The block's
+    pages are never touched, so this costs nothing, and other allocators ignore it.
+    """
+    np.empty(_KEPT_BLOCK_BYTES, np.uint8)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive slices with about ``slice_bytes`` of text each."""
     return slices_of(np.diff(utf8_of(texts)[1]), slice_bytes)

@@ -24,6 +24,7 @@ from caremart.llm import gru
 from caremart.llm.adam import Adam, Weights
 from caremart.llm.batches import (
     binaries,
+    keep_freed_memory,
     lists,
     offsets_of,
     over_texts,
@@ -208,6 +209,7 @@ def _trained(weights: Weights, streams: DataFrame, window: int, rate: float) ->
     """The mean, by tokens, of the copies of the network that the shards have trained."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         optimizer, tokens = Adam({name: values.copy() for name, values in weights.items()}), 0
         for batch in batches:
             symbols = utf8_of(batch.sort_by("lot")["symbols"])[0].view(np.uint16)
