@@ -94,31 +94,36 @@ def type3_states(
     )
 
 
-def with_latest(states: DataFrame, key: str, source: str, current: str, prior: str | None = None) -> DataFrame:
-    """Keep in ``current`` the ``source`` of a member's latest ``delivered`` row, be it null.
+def with_latest(states: DataFrame, key: str, sources: Mapping[str, str], priors: Mapping[str, str]) -> DataFrame:
+    """Keep in each column of ``sources`` what its source holds in a member's latest ``delivered`` row, be it null.
 
-    ``prior`` takes the value that the latest real change displaced, whatever the record hash says. The stored
-    row, which has no ``snapshot_date``, brings its own values of both.
+    ``priors`` maps some of them to a column for the value that the latest real change displaced, whatever the
+    record hash says. The stored row, which has no ``snapshot_date``, brings its own values of all. Any number of
+    columns takes two passes over a member's rows.
     """
     history = _history(key)
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.col("snapshot_date").isNull()
 
     def boxed(name: str) -> Column:
         # In a struct, a null is a value like any other.
         return F.struct((F.col(name) if name in states.columns else F.lit(None)).alias("value"))
 
-    stored = F.col("snapshot_date").isNull()
-    latest = F.last(F.when(stored, boxed(current)).when(F.col("delivered"), boxed(source)), ignorenulls=True)
-    if prior is None:
-        return states.withColumn(current, latest.over(so_far)["value"])
-    displaced = F.when(stored, boxed(prior)).when(F.col("_before") != F.col("_now"), F.col("_before"))
-    return (
-        states.withColumns({"_now": latest.over(so_far), "_before": latest.over(earlier)})
-        .withColumn(prior, F.last(displaced, ignorenulls=True).over(so_far)["value"])
-        .withColumn(current, F.col("_now.value"))
-        .drop("_now", "_before")
-    )
+    def latest(name: str, rows: WindowSpec) -> Column:
+        value = F.when(stored, boxed(name)).when(F.col("delivered"), boxed(sources[name]))
+        return F.last(value, ignorenulls=True).over(rows)
+
+    def displaced(name: str) -> Column:
+        before = F.col(f"_before_{name}")
+        value = F.when(stored, boxed(priors[name])).when(before != F.col(f"_now_{name}"), before)
+        return F.last(value, ignorenulls=True).over(so_far)["value"]
+
+    boxes = {f"_now_{name}": latest(name, so_far) for name in sources}
+    boxes |= {f"_before_{name}": latest(name, earlier) for name in priors}
+    values = {name: F.col(f"_now_{name}.value") for name in sources}
+    values |= {prior: displaced(name) for name, prior in priors.items()}
+    return states.withColumns(boxes).withColumns(values).drop(*boxes)
 
 
 def type1_states(

@@ -188,5 +188,5 @@ def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataF
 
 def with_classes(history: DataFrame) -> DataFrame:
     """Fill ``CLASS_COLUMNS`` from each facility's stored row and those of its rows that are ``delivered``."""
-    typed = with_latest(history, "facility_id", "hospital_type_normalized", "hospital_type")
-    return with_latest(typed, "facility_id", "ownership_group", "ownership_group_2025", "ownership_group_2024")
+    sources = {"hospital_type": "hospital_type_normalized", "ownership_group_2025": "ownership_group"}
+    return with_latest(history, "facility_id", sources, priors={"ownership_group_2025": "ownership_group_2024"})
