@@ -17,6 +17,9 @@ from caremart.llm.batches import offsets_of
 END = 0
 _SCORED_LANES = 512
 _SCORED_AT_ONCE = 4096
+_PREDICTED_AT_ONCE = 512
+# A step has four terms: the reset gate, the update gate, and the candidate's share from the state and from the input.
+_RECURRENT, _DRIVEN = [0, 1, 2], [0, 1, 3]
 
 
 def initial_weights(masses: np.ndarray, embedding: int, hidden: int, seed: int) -> Weights:
@@ -84,26 +87,29 @@ def gradients_of_window(
     states = _run(weights, state, inputs, tape)
     d_states, gradients = _Prediction(weights, states, targets).gradients(real / real.size)
 
-    hidden = len(state)
-    d_gates = np.empty((len(inputs), 3 * hidden, state.shape[1]), state.dtype)
-    gradients["recurrent"], d_state = np.zeros_like(weights["recurrent"]), 0
-    for step, (going_on, before, reset, update, recalled, candidate) in reversed(list(enumerate(tape))):
-        d_state = d_state + d_states[step]
-        d_new = d_state * (1 - update)
-        d_candidate = d_new * (1 - candidate * candidate)
-        d_recalled = d_candidate * reset
-        d_gates[step, :hidden] = d_recalled * recalled * (1 - reset)
-        d_gates[step, hidden:-hidden] = d_new * (before - candidate) * update
-        d_gates[step, -hidden:] = d_recalled
-        gradients["recurrent"] += d_gates[step] @ before.T
-        d_state = (d_state * update + weights["recurrent"].T @ d_gates[step]) * going_on
-        d_gates[step, -hidden:] = d_candidate
-
-    gradients["bias"] = d_gates.sum(axis=0).sum(axis=1, keepdims=True)
-    gradients["input"] = (d_gates @ weights["embedding"].take(inputs, axis=0)).sum(axis=0)
-    d_embedded = (weights["input"].T @ d_gates).transpose(1, 0, 2).reshape(-1, inputs.size)
+    hidden, cell = len(state), _cell_matrices(weights)
+    backwards = np.ascontiguousarray(np.vstack(cell)[:, :-1].T)
+    d_cell, d_state = np.zeros_like(cell), np.zeros_like(state)
+    d_embedded = np.empty((weights["embedding"].shape[1], *inputs.shape), state.dtype)
+    d_reset, d_update, d_recalled, d_candidate = d_gates = np.empty((len(cell), *state.shape), state.dtype)
+    for step, (going_on, seen, reset, update, recalled, candidate, kept) in reversed(list(enumerate(tape))):
+        d_state += d_states[step]
+        d_before = d_state * update
+        d_state -= d_before
+        np.multiply(d_state, kept, out=d_update)
+        np.multiply(d_state, 1 - candidate * candidate, out=d_candidate)
+        np.multiply(d_candidate, reset, out=d_recalled)
+        np.multiply(d_candidate - d_recalled, recalled, out=d_reset)
+        d_cell += d_gates @ seen.T
+        d_seen = backwards @ d_gates.reshape(backwards.shape[1], -1)
+        d_embedded[:, step] = d_seen[hidden:]
+        np.add(d_before, d_seen[:hidden], out=d_state)
+        d_state *= going_on
+
+    d_driven = np.vstack(d_cell[_DRIVEN, :, hidden:])
+    gradients.update(recurrent=np.vstack(d_cell[_RECURRENT, :, :hidden]), input=d_driven[:, :-1], bias=d_driven[:, -1:])
     read = inputs.ravel().astype(np.intp)
-    sums = [np.bincount(read, feature, len(weights["embedding"])) for feature in d_embedded]
+    sums = [np.bincount(read, feature.ravel(), len(weights["embedding"])) for feature in d_embedded]
     gradients["embedding"] = np.stack(sums, axis=1).astype(state.dtype)
     return states[-1], gradients
 
@@ -112,65 +118,74 @@ def _blank_state(weights: Weights, lanes: int) -> np.ndarray:
     return np.zeros((weights["recurrent"].shape[1], lanes), weights["recurrent"].dtype)
 
 
+def _cell_matrices(weights: Weights) -> np.ndarray:
+    """All of a step as one product: from the state, the input and a 1 to the four terms of the cell."""
+    hidden, embedding = weights["recurrent"].shape[1], weights["input"].shape[1]
+    cell = np.zeros((4, hidden, hidden + embedding + 1), weights["recurrent"].dtype)
+    cell[_RECURRENT, :, :hidden] = weights["recurrent"].reshape(3, hidden, -1)
+    cell[_DRIVEN, :, hidden:] = np.hstack([weights["input"], weights["bias"]]).reshape(3, hidden, -1)
+    return cell
+
+
 def _run(weights: Weights, state: np.ndarray, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """The state after each input. ``tape`` receives what the gradients need."""
-    hidden = len(state)
-    embedded = weights["embedding"].take(inputs, axis=0)
+    """The state after each input. ``tape`` receives what the gradients need. Steps work in place, to stay in cache."""
+    hidden, lanes = state.shape
+    cell = _cell_matrices(weights)
+    # The gates use sigmoid(x) = (1 + tanh(x / 2)) / 2, which cannot overflow.
+    cell[:2] /= 2
     going_on = (inputs != END).astype(state.dtype)
-    states = np.empty((len(inputs), *state.shape), state.dtype)
-    with np.errstate(over="ignore"):
-        for step in range(len(inputs)):
-            before = state * going_on[step]
-            driven, recalled = weights["input"] @ embedded[step].T + weights["bias"], weights["recurrent"] @ before
-            gates = _sigmoid(driven[:-hidden] + recalled[:-hidden])
-            reset, update = gates[:hidden], gates[hidden:]
-            candidate = 2 * _sigmoid(2 * (driven[-hidden:] + reset * recalled[-hidden:])) - 1
-            state = states[step] = candidate + update * (before - candidate)
-            if tape is not None:
-                tape.append((going_on[step], before, reset, update, recalled[-hidden:], candidate))
+    states = np.empty((len(inputs), hidden, lanes), state.dtype)
+    for step, symbols in enumerate(inputs):
+        seen = np.empty((cell.shape[2], lanes), state.dtype)
+        before = np.multiply(state, going_on[step], out=seen[:hidden])
+        seen[hidden:-1], seen[-1] = weights["embedding"].take(symbols, axis=0).T, 1
+        reset, update, recalled, candidate = terms = cell @ seen
+        gates = np.tanh(terms[:2], out=terms[:2])
+        gates += 1
+        gates *= 0.5
+        recalled *= reset
+        candidate += recalled
+        kept = before - np.tanh(candidate, out=candidate)
+        kept *= update
+        state = np.add(candidate, kept, out=states[step])
+        if tape is not None:
+            tape.append((going_on[step], seen, reset, update, recalled, candidate, kept))
     return states
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
-
-
 class _Prediction:
-    """Both softmaxes for a window. Its tokens are sorted by class, so each class needs one matrix product."""
+    """Both softmaxes for a window. Its tokens are sorted by class, so one product gives a run all its logits."""
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        self.weights, self.shape = weights, targets.shape
-        n_classes, n_members, width = weights["members"].shape
-        self.order = np.argsort(targets.ravel(), kind="stable")
+        self.n_classes, n_members, width = weights["members"].shape
+        self.shape, self.order = targets.shape, np.argsort(targets.ravel(), kind="stable")
         classes, members = np.divmod(targets.ravel()[self.order], n_members)
-        bounds = pairwise(offsets_of(np.bincount(classes, minlength=n_classes)).tolist())
-        self.runs = [(kind, slice(first, end)) for kind, (first, end) in enumerate(bounds) if first < end]
+        cuts = np.union1d(offsets_of(np.bincount(classes)), np.arange(0, targets.size, _PREDICTED_AT_ONCE))
+        self.runs = [(classes[first], slice(first, end)) for first, end in pairwise(cuts.tolist())]
+        self.output = np.hstack([np.tile(weights["classes"], (self.n_classes, 1, 1)), weights["members"]])
 
-        rows = np.ones((*targets.shape, width), states.dtype)
-        rows[..., :-1] = states.transpose(0, 2, 1)
+        rows = np.empty((*targets.shape, width), states.dtype)
+        rows[..., :-1], rows[..., -1] = states.transpose(0, 2, 1), 1
         self.rows = rows.reshape(-1, width).take(self.order, axis=0)
-        within = np.empty((n_members, targets.size), states.dtype)
+        self.values = np.empty((self.n_classes + n_members, targets.size), states.dtype)
         for kind, run in self.runs:
-            within[:, run] = weights["members"][kind] @ self.rows[run].T
-        self.chances = _softmax(weights["classes"] @ self.rows.T), _softmax(within)
-        self.outcomes = (classes, np.arange(targets.size)), (members, np.arange(targets.size))
+            np.matmul(self.output[kind], self.rows[run].T, out=self.values[:, run])
+        self.softmaxes = list(map(_Softmax, np.split(self.values, [self.n_classes]), (classes, members)))
 
     def log_probabilities(self) -> np.ndarray:
-        of_class, of_member = (chances[outcome] for chances, outcome in zip(self.chances, self.outcomes, strict=True))
-        return self._unsorted(np.log(np.maximum(of_class * of_member, np.finfo(of_class.dtype).tiny)))
+        return self._unsorted(sum(softmax.log_probabilities() for softmax in self.softmaxes))
 
     def gradients(self, shares: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """Of the loss that weighs each token by its share: by the states, and by the output weights."""
+        """Of the loss that weighs each token by its share: by the states, and by the output weights. Call it once."""
         shares = shares.ravel()[self.order].astype(self.rows.dtype)
-        d_classes, d_members = (chances * shares for chances in self.chances)
-        d_classes[self.outcomes[0]] -= shares
-        d_members[self.outcomes[1]] -= shares
-        gradients = {"classes": d_classes @ self.rows, "members": np.zeros_like(self.weights["members"])}
-        d_rows = d_classes.T @ self.weights["classes"]
+        for softmax in self.softmaxes:
+            softmax.leave_gradients(shares)
+        d_output, d_rows = np.zeros_like(self.output), np.empty_like(self.rows[:, :-1])
         for kind, run in self.runs:
-            gradients["members"][kind] = d_members[:, run] @ self.rows[run]
-            d_rows[run] += d_members[:, run].T @ self.weights["members"][kind]
-        return np.ascontiguousarray(self._unsorted(d_rows)[..., :-1].transpose(0, 2, 1)), gradients
+            d_output[kind] += self.values[:, run] @ self.rows[run]
+            np.matmul(self.values[:, run].T, self.output[kind, :, :-1], out=d_rows[run])
+        gradients = {"classes": d_output[:, : self.n_classes].sum(axis=0), "members": d_output[:, self.n_classes :]}
+        return self._unsorted(d_rows).transpose(0, 2, 1), gradients
 
     def _unsorted(self, values: np.ndarray) -> np.ndarray:
         places = np.empty_like(self.order)
@@ -178,8 +193,20 @@ class _Prediction:
         return values.take(places.reshape(self.shape), axis=0)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+class _Softmax:
+    """One softmax per column, with the outcome that came true. It works in the memory of ``logits``."""
+
+    def __init__(self, logits: np.ndarray, outcomes: np.ndarray):
+        self._places = outcomes.astype(np.intp) * len(outcomes) + np.arange(len(outcomes))
+        logits -= logits.max(axis=0)
+        self._chosen = logits.take(self._places)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = self._odds.sum(axis=0)
+
+    def log_probabilities(self) -> np.ndarray:
+        return self._chosen - np.log(self._totals)
+
+    def leave_gradients(self, shares: np.ndarray) -> None:
+        """Put the gradients of the weighted loss where the logits were."""
+        self._odds *= shares / self._totals
+        self._odds.ravel()[self._places] -= shares

@@ -40,6 +40,28 @@ def test_truncated_backpropagation_gives_the_gradients_of_the_likelihood(weights
     assert_gradients(weights, gradients, lambda: -gru.log_likelihoods(weights, symbols, lengths).sum() / 12)
 
 
+def test_the_network_follows_the_equations_of_a_gated_recurrent_unit(weights):
+    symbols, state, expected = np.array([3, 7, 7, 11, 5, 2, gru.END]), np.zeros(5), 0.0
+    for read, symbol in zip(np.roll(symbols, 1), symbols, strict=True):
+        driven = (weights["input"] @ weights["embedding"][read] + weights["bias"][:, 0]).reshape(3, -1)
+        recalled = (weights["recurrent"] @ state).reshape(3, -1)
+        reset, update = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        kind, member = divmod(symbol, 4)
+        for output, outcome in ((weights["classes"], kind), (weights["members"][kind], member)):
+            odds = np.exp(output @ [*state, 1])
+            expected += math.log(odds[outcome] / odds.sum())
+    assert gru.log_likelihoods(weights, symbols, np.array([len(symbols)])) == pytest.approx([expected])
+
+
+def test_gradients_are_right_where_a_class_takes_several_products(weights):
+    targets = np.random.default_rng(0).integers(1, 12, (3, 500))
+    targets[-1] = gru.END
+    inputs, symbols, lengths = np.roll(targets, 1, axis=0), targets.T.ravel(), np.full(500, 3)
+    _, gradients = gru.gradients_of_window(weights, np.zeros((5, 500)), inputs, targets, np.ones((3, 500), bool))
+    assert_gradients(weights, gradients, lambda: -gru.log_likelihoods(weights, symbols, lengths).sum() / 1500)
+
+
 def test_the_factored_softmax_sums_to_one(weights):
     # The last symbol is read as the start, so every second position is a first symbol.
     symbols = np.array([[symbol, gru.END] for symbol in range(12)]).ravel()
