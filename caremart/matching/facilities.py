@@ -37,22 +37,22 @@ MASTER_COLUMNS = (
 
 def similar_facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely double registrations: facilities of one state with nearly the same name and address."""
-    return similar_facilities(FeedStar(spark, data_dir).delivered_hospitals)
+    return similar_facilities(FeedStar(spark, data_dir, sift=True).delivered_hospitals)
 
 
 def facility_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility ids grouped by chains of shared telephone numbers or addresses."""
-    return site_clusters(FeedStar(spark, data_dir).delivered_hospitals)
+    return site_clusters(FeedStar(spark, data_dir, sift=True).delivered_hospitals)
 
 
 def facility_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master id of every facility id, for counting each real hospital once."""
-    return master_ids(materialize(FeedStar(spark, data_dir).delivered_hospitals))
+    return master_ids(_registrations(spark, data_dir))
 
 
 def facility_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per real hospital, however often it was re-registered or misspelt."""
-    return master_records(materialize(FeedStar(spark, data_dir).delivered_hospitals))
+    return master_records(_registrations(spark, data_dir))
 
 
 def similar_facilities(delivered: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -155,6 +155,12 @@ def master_records(delivered: DataFrame) -> DataFrame:
     )
 
 
+def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows, computed once, with just the columns that master records are made from."""
+    delivered = FeedStar(spark, data_dir, sift=True).delivered_hospitals
+    return materialize(delivered.select("facility_id", "snapshot_date", *MASTER_COLUMNS))
+
+
 def _spelling_scores(delivered: DataFrame) -> DataFrame:
     """How common the words of each facility's names are in the register. A typo makes a rare word."""
     names = delivered.select("facility_id", "facility_name").distinct()

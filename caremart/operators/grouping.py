@@ -1,10 +1,13 @@
 """Grouping that stays spread over the cluster when one key holds most rows."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.operators.sieve import with_sieve
+
 
 def aggregate_text(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for minima and maxima of strings or structs.
@@ -16,13 +19,23 @@ def aggregate_text(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None, sift: bool = False
 ) -> DataFrame:
     """For each key the row that is greatest by ``order`` (nulls lowest), then by its other columns.
 
     Every task reduces its own rows first, so a key with a billion copies shuffles one row per task.
     ``count_as`` names an added column holding the number of rows that competed.
+
+    ``sift`` is for wide rows whose keys seldom repeat. The keys' hashes are counted first, and a row that is
+    alone with its key is neither sorted nor shuffled. The result is the same, but ``rows`` are read three times.
     """
+    if sift:
+        key_hash = F.xxhash64(*keys)
+        repeated = rows.groupBy(key_hash.alias("hash")).count().where("count > 1").select("hash")
+        marked = with_sieve(rows, key_hash, repeated, "_rivalled")
+        best = greatest_per_key(marked.where("_rivalled").drop("_rivalled"), keys, order, count_as)
+        alone = marked.where("NOT _rivalled").drop("_rivalled")
+        return best.unionByName(alone.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else alone)
     others = [name for name in rows.columns if name not in (*keys, *order)]
     counts = [F.count("*").alias(count_as)] if count_as else []
     best = aggregate_text(rows, keys, F.max(F.struct(*order, *others)).alias("_best"), *counts)
@@ -35,6 +48,21 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*before.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
 
 
+def differing_parts(before: DataFrame, after: DataFrame, part: str) -> set:
+    """The values of ``part``, which must be few and not null, under which two stored tables hold different rows.
+
+    Unequal checksums prove a difference without a shuffle of rows. Only the other parts are compared row by row.
+    """
+    checksum = F.sum(F.hash(*before.columns).cast("decimal(10,0)")).alias("checksum")
+    sums = [rows.groupBy(part).agg(F.count("*").alias("rows"), checksum) for rows in (before, after)]
+    totals = Counter(map(tuple, sums[0].union(sums[1]).collect()))
+    changed = {value for (value, *_), sides in totals.items() if sides == 1}
+    if alike := [value for (value, *_), sides in totals.items() if sides == 2]:
+        differing = differences(*(rows.where(F.col(part).isin(alike)) for rows in (before, after)))
+        changed |= {value for (value,) in differing.select(part).distinct().collect()}
+    return changed
+
+
 def most_frequent(value: str, count: str, among: Column) -> Column:
     """Aggregate over counted values: the one with the greatest count, ties going to the least value."""
     return F.min(F.when(among, F.struct((-F.col(count)).alias("rarity"), value)))[value]

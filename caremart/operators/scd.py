@@ -6,7 +6,7 @@ year costs one shuffle, like merging one delivery, and ends in the same state as
 one. A window never holds more than a row per delivery. Pass ``None`` for an empty dimension.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -66,12 +66,18 @@ def versions_on(versions: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def type3_states(
-    dimension: DataFrame | None, batch: DataFrame, key: str, fixed: Sequence[str], tracked: Mapping[str, str]
+    dimension: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    fixed: Sequence[str],
+    tracked: Mapping[str, str],
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each member as it stands after each of its batch rows, and as stored (null ``snapshot_date``).
 
     ``tracked`` maps current to prior columns. A change of ``record_hash`` shifts all of them at once;
     an equal hash keeps them, whatever the row says. ``fixed`` columns keep the member's first value.
+    ``gather`` may partition stored and batch rows by ``key`` in a cheaper way than a plain shuffle.
     """
     history = _history(key)
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,7 +89,7 @@ def type3_states(
     last_taken = F.last(F.when(stored | F.col("change").isNotNull(), F.struct(*tracked)), ignorenulls=True)
     displaced = F.when(stored, stored_priors).when(F.col("change") == UPDATED, F.col("_before"))
     return (
-        _timeline(dimension, batch.withColumns(no_priors), key, F.col("record_hash"), fixed)
+        _timeline(dimension, batch.withColumns(no_priors), key, F.col("record_hash"), fixed, gather)
         .withColumns({"_current": last_taken.over(so_far), "_before": last_taken.over(earlier)})
         .withColumn("_prior", F.last(displaced, ignorenulls=True).over(so_far))
         .withColumns(
@@ -169,13 +175,19 @@ def _history(key: str) -> WindowSpec:
 
 
 def _timeline(
-    stored: DataFrame | None, batch: DataFrame, key: str, fingerprint: Column, fixed: Sequence[str] = ()
+    stored: DataFrame | None,
+    batch: DataFrame,
+    key: str,
+    fingerprint: Column,
+    fixed: Sequence[str] = (),
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Stored and batch rows together, each with the ``next_date`` on which its key has a row.
 
     ``change`` is set where a batch row alters the fingerprint.
     """
     rows = batch if stored is None else batch.unionByName(stored, allowMissingColumns=True)
+    rows = gather(rows) if gather else rows
     history = _history(key)
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag(fingerprint).over(history)

@@ -1,22 +1,34 @@
-"""All pairs of texts with similar character trigrams, by prefix filtering (Xiao et al., 2008).
+"""All pairs of texts with similar character trigrams, by k-wise prefix filtering (Wang et al., 2016).
 
-Under any one order of the trigrams, two similar texts share one among the first few of each. Taking the rarest
-first leaves boilerplate out. Texts meet on those trigrams alone. Before a pair's overlap is counted, enough
-trigrams must be left after the shared one, and bitmaps of the two sets must differ little; neither test can lose
-a similar pair.
+Each block is cut into slices of bounded size, and every two slices meet in a task. Only the texts are shuffled;
+their trigrams, which take some fifty times the room, never leave the task.
+
+Under any one order of the trigrams, dealt into c classes, two similar texts share 2c + 1 among the first few of
+each, and so three of one class. Taking the rarest first leaves boilerplate out, and texts meet on such triples
+alone. Before a pair's overlap is counted, bitmaps of the two sets must differ little. No step can lose a pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import combinations, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.joins import join_summary
-from caremart.session import shuffle_partitions
-from caremart.sources.scratch import materialize
+from caremart.session import ship_with_tasks, shuffle_partitions
+
+ship_with_tasks(__name__)
 
-# The texts that share a trigram are compared in slices of about this many, each in a task of its own.
-SLICE_TEXTS = 2048
+# A slice has about this many texts at most; one of several times TEXT_LENGTH characters counts as several.
+SLICE_TEXTS = 65_536
+TEXT_LENGTH = 64
 
+# Candidate pairs, or trigrams of pairs, that a task holds at a time.
+_CHUNK = 250_000
 _BITMAP_WORDS = 4
+_TRIGRAMS_PER_CLASS = 10
 # Keeps rounding from making a filter stricter than the threshold.
 _SLACK = 1e-9
 
@@ -27,74 +39,136 @@ def similar_texts(texts: DataFrame, threshold: float, slice_texts: int = SLICE_T
     ``texts`` has a unique ``id``, a ``block`` and a ``text`` of three or more characters. Equal texts should have
     been collapsed. Neither the result for a block nor the work on it depends on other blocks.
     """
-    sets = materialize(_rarest_first(texts))
-    candidates = _candidates(sets, threshold - _SLACK, slice_texts)
-    for side in "ab":
-        described = sets.selectExpr(*(f"{name} AS {name}_{side}" for name in ("row", "id", "grams")))
-        candidates = candidates.join(described, f"row_{side}")
-    # Behind a generator, the overlap is computed once instead of being inlined wherever it is used.
-    overlap = F.explode(F.array(F.size(F.array_intersect("grams_a", "grams_b"))))
-    scored = candidates.withColumn("shared", overlap).selectExpr(
-        "least(id_a, id_b) AS id_a",
-        "greatest(id_a, id_b) AS id_b",
-        "shared / (size(grams_a) + size(grams_b) - shared) AS similarity",
-    )
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Each text's ``grams``, as three 21-bit code points in one number, with their ``counts`` in its block."""
-    points = F.col("points")
 
-    def packed(at: Column) -> Column:
-        return F.shiftleft(points[at], 42) + F.shiftleft(points[at + 1], 21) + points[at + 2]
-
-    spelt = texts.withColumn("points", F.transform(F.split("text", ""), lambda letter: F.ascii(letter).cast("long")))
-    distinct = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(points) - 3), packed))
-    grams = spelt.select("id", "block", F.explode(distinct).alias("gram"))
-    counted = join_summary(grams, grams.groupBy("block", "gram").count(), ["block", "gram"])
-    ordered = counted.groupBy("id", "block").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("set"))
-    # Pairs are found by row number, which is cheaper to shuffle and compare than an id.
-    return ordered.selectExpr(
-        "monotonically_increasing_id() AS row", "id", "block", "set.gram AS grams", "set.count AS counts"
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        ids, sides = rows["id"].combine_chunks(), rows["side"].to_numpy()
+        sets = _TrigramSets([text.decode(errors="replace") for text in rows["text"].to_pylist()])
+        for a, b, similarity in sets.similar_pairs(sides, threshold):
+            yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), "similarity": similarity})
+
+    texts = texts.select("id", "block", "text").where("length(text) >= 3")
+    weight = F.sum(F.greatest(F.length("text") / TEXT_LENGTH, F.lit(1)))
+    blocks = texts.groupBy("block").agg(F.ceil(weight / slice_texts).alias("slices"))
+    meetings = (
+        join_summary(texts, blocks, ["block"])
+        .selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+        .selectExpr(
+            "block",
+            "least(own, other) * slices + greatest(own, other) AS meeting",
+            "int(sign(own - other)) AS side",
+            "id",
+            "binary(text) AS text",
+        )
     )
-
-
-def _candidates(sets: DataFrame, threshold: float, slice_texts: int) -> DataFrame:
-    """Each pair of rows that may be similar, once; ``row_a`` has the smaller set."""
-    slices = F.ceil(F.col("count") / slice_texts)
-    one_slice, each_slice = F.pmod(F.xxhash64("row_a"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-    smaller = _prefixes(sets, 2 * threshold / (1 + threshold), "a").withColumn("slice", one_slice)
-    larger = _prefixes(sets, threshold, "b").withColumn("slice", each_slice)
-    key, tasks = ["block", "gram", "slice"], shuffle_partitions(sets.sparkSession)
-
-    both = F.expr("size_a + size_b")
-    needed = both * threshold / (1 + threshold)
-    enough_left = F.expr("least(size_a - position_a, size_b - position_b)") >= needed
-    differing = sum(F.expr(f"bit_count(bits_{word}_a ^ bits_{word}_b)") for word in range(_BITMAP_WORDS))
+    kind = texts.schema["id"].dataType.simpleString()
     return (
-        larger.repartition(tasks, *key)
-        .join(smaller.repartition(tasks, *key).hint("merge"), key)
-        .where(
-            F.expr("size_a < size_b OR size_a = size_b AND row_a < row_b")
-            & enough_left
-            & (differing <= both - 2 * needed)
-            # Only the first trigram that two texts share reports them.
-            & ~F.arrays_overlap("earlier_a", "earlier_b")
-        )
-        .select("row_a", "row_b")
+        meetings.repartition(shuffle_partitions(texts.sparkSession), "block", "meeting")
+        .groupBy("block", "meeting")
+        .applyInArrow(compare, f"a {kind}, b {kind}, similarity double")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
     )
 
 
-def _prefixes(sets: DataFrame, least_overlap: float, side: str) -> DataFrame:
-    """A row for each trigram that can be the first of an overlap of at least this share of the text."""
-    size = F.size("grams")
-    bits = F.transform("grams", lambda gram: F.pmod(F.hash(gram), 64 * _BITMAP_WORDS))
-    folded = "aggregate(bits, 0L, (held, bit) -> held | shiftleft(bigint(bit DIV 64 = {}), bit))"
-    bitmap = {f"bits_{word}": F.expr(folded.format(word)) for word in range(_BITMAP_WORDS)}
-    prefix = F.posexplode(F.slice("grams", 1, (size - F.ceil(least_overlap * size) + 1).cast("int")))
-    described = sets.withColumn("bits", bits).withColumns(bitmap).select("*", prefix.alias("position", "gram"))
-    own = {name: F.col(name) for name in ("row", "position", *bitmap)}
-    own |= {"size": size, "earlier": F.slice("grams", 1, F.col("position"))}
-    count = F.get("counts", "position").alias("count")
-    return described.select("block", "gram", count, *(value.alias(f"{name}_{side}") for name, value in own.items()))
+class _TrigramSets:
+    """The trigram sets of one task's texts, numbered from the smallest up. A trigram is its rank by rarity."""
+
+    def __init__(self, texts: list[str]):
+        lengths = np.fromiter(map(len, texts), np.int64)
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        row, at = _ranges(np.cumsum(lengths) - lengths, np.maximum(lengths - 2, 0))
+        codes = pa.array((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[at]).dictionary_encode().indices
+        ranks = np.argsort(np.argsort(np.bincount(codes)))
+        self.vocabulary = len(ranks)
+        self.entries = _distinct(row << 32 | ranks[codes.to_numpy()])
+        row, self.grams = self.entries >> 32, self.entries & 0xFFFFFFFF
+        sizes = np.bincount(row, minlength=len(texts))
+        bitmaps = np.zeros((_BITMAP_WORDS, len(texts)), np.int64)
+        np.bitwise_or.at(bitmaps.ravel(), (self.grams >> 6) % _BITMAP_WORDS * len(texts) + row, 1 << (self.grams & 63))
+        self.rows = np.argsort(sizes, kind="stable")
+        self.sizes, self.starts = sizes[self.rows], (np.cumsum(sizes) - sizes)[self.rows]
+        self.bitmaps = [word[self.rows].view(np.uint64) for word in bitmaps]
+
+    def similar_pairs(self, sides: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Positions and similarity of the similar texts whose sides add up to zero, some at a time."""
+        loose = threshold - _SLACK
+        for a, b in self._candidates(sides[self.rows].astype(np.int64), loose):
+            room = ((self.sizes[a] + self.sizes[b]) * ((1 - loose) / (1 + loose))).astype(np.int32)
+            for word in self.bitmaps:
+                room -= np.bitwise_count(word[a] ^ word[b])
+                close = np.flatnonzero(room >= 0)
+                a, b, room = a[close], b[close], room[close]
+            pairs = _distinct(b << 32 | a)
+            for part in _chunks(self.sizes[pairs >> 32]):
+                a, b = pairs[part] & 0xFFFFFFFF, pairs[part] >> 32
+                pair, at = _ranges(self.starts[a], self.sizes[a])
+                wanted = self.rows[b][pair] << 32 | self.grams[at]
+                shared = np.bincount(pair, self.entries.take(self.entries.searchsorted(wanted), mode="clip") == wanted)
+                similarity = shared / (self.sizes[a] + self.sizes[b] - shared)
+                similar = similarity >= threshold
+                yield self.rows[a[similar]], self.rows[b[similar]], similarity[similar]
+
+    def _candidates(self, sides: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets ``a`` < ``b``, once for each triple they share. All pairs of one ``b`` come together.
+
+        The smaller sets are taken in bands of size, so that long texts get more classes and not more triples each.
+        """
+        sizes, bits = self.sizes, len(self.sizes).bit_length()
+        number, low, high = (1 << bits) - 1, 0, TEXT_LENGTH
+        while low < sizes[-1]:
+            smaller = np.flatnonzero((sizes > low) & (sizes <= high))
+            larger = np.flatnonzero((sizes > low) & (sizes * threshold <= high))
+            low, high = high, 2 * high
+            if not len(smaller):
+                continue
+            classes = max(int(sizes[larger[-1]] * (1 - threshold)) // _TRIGRAMS_PER_CLASS, 0) + 1
+            index = self._triples(smaller, sides, 2 * threshold / (1 + threshold), classes, bits)
+            probes = self._triples(larger, -sides, threshold, classes, bits)
+            first = index.searchsorted(probes & ~number)
+            found = (first < len(index)) & (index.take(first, mode="clip") < probes)
+            first, probes = first[found], probes[found]
+            counts, order = index.searchsorted(probes) - first, np.argsort(probes & number)
+            first, counts, owners = first[order], counts[order], probes[order] & number
+            for some in _chunks(np.bincount(owners, counts)):
+                part = slice(*owners.searchsorted([some.start, some.stop]))
+                probe, at = _ranges(first[part], counts[part])
+                yield index[at] & number, owners[part][probe]
+
+    def _triples(self, sets: np.ndarray, sides: np.ndarray, overlap: float, classes: int, bits: int) -> np.ndarray:
+        """Sorted hashes of side and triple, for an overlap of this share of a set; its number fills the low ``bits``.
+
+        Every set is taken to end in two imaginary trigrams per class, so that the shortest have triples too.
+        """
+        sizes = self.sizes[sets]
+        reach = sizes - np.maximum(np.ceil(overlap * sizes), 1).astype(np.int64) + 2 * classes + 1
+        member, place = _ranges(np.zeros_like(sizes), reach)
+        real = self.grams.take(self.starts[sets][member] + place, mode="clip")
+        grams = np.where(place < sizes[member], real, self.vocabulary + place - sizes[member])
+        dealt = np.sort((member * classes + grams % classes) << 32 | grams)
+        salts = np.random.default_rng(0).integers(2**63, size=self.vocabulary + 2 * classes) << (bits + 2)
+        hashes, lengths = salts[dealt & 0xFFFFFFFF], np.bincount(dealt >> 32)
+        starts, triples = np.cumsum(lengths) - lengths, []
+        for length in _distinct(lengths[lengths >= 3]):
+            groups = np.flatnonzero(lengths == length)
+            held, owners = hashes[starts[groups] + np.arange(length)[:, None]], sets[groups // classes]
+            i, j, k = np.array(list(combinations(range(length), 3))).T
+            triples.append((held[i] + held[j] + held[k] + ((sides[owners] + 1) << bits | owners)).ravel())
+        return np.sort(np.concatenate(triples))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position in some ranges, after the number of its range."""
+    which = np.repeat(np.arange(len(starts)), lengths)
+    return which, np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which]
+
+
+def _chunks(weights: np.ndarray) -> Iterator[slice]:
+    """Runs of neighbouring items that weigh about ``_CHUNK`` together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // _CHUNK, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*cuts, len(weights)]))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ones of some non-negative numbers, in order."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]

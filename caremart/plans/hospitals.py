@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremart.functions.dates import date_literal
 from caremart.functions.text import as_count, record_hash, zip_problem
 from caremart.operators.grouping import greatest_per_key
 from caremart.operators.quarantine import passed, quarantined
 from caremart.operators.scd import type3_states, with_latest
+from caremart.operators.sieve import with_sieve
 from caremart.operators.text_rules import TextRules
 from caremart.schemas import HOSPITAL_COLUMNS, LOOKUPS, REGISTER_COLUMNS
 from caremart.sources.frames import local_frame
@@ -122,6 +125,17 @@ def hospital_hash(rules: HospitalRules) -> Column:
     return record_hash(*HASHED_COLUMNS, null_marker=rules.hash_null_marker)
 
 
+def usual_clean_hash() -> Column:
+    """The record hash of a clean row under the default rules."""
+    return record_hash(*HASHED_COLUMNS)
+
+
+def usual_member_hash(*ratings: str) -> Column:
+    """The same from a dimension row, if its rating was delivered as a plain number or stands in one of ``ratings``."""
+    flags = (F.col(name).cast("int") for name in ("emergency_flag_2025", "birthing_friendly_flag_2025"))
+    return record_hash("facility_id", *flags, F.coalesce(*ratings, F.col("overall_rating_2025").cast("string")))
+
+
 def hospital_rejects(judged: DataFrame, created_at: Column) -> DataFrame:
     """The judged rows that failed, whole, as the infirmary keeps them."""
     return quarantined(with_settled_flags(judged), judged.columns, created_at)
@@ -139,11 +153,12 @@ def clean_hospitals(feed: DataFrame, rules: HospitalRules) -> DataFrame:
     return standardize_hospitals(judge_hospitals(feed, rules), rules)
 
 
-def latest_per_delivery(clean: DataFrame, with_quality: bool = False) -> DataFrame:
+def latest_per_delivery(clean: DataFrame, with_quality: bool = False, sift: bool = True) -> DataFrame:
     """One typed row per facility and delivery: the last to land. ``copies`` counts the candidates.
 
     Ties go to the greatest hash, then to the greatest columns in register order. The quality columns
     come last in that order, so leaving them out of the shuffle does not alter the others.
+    With ``sift`` only repeated rows are shuffled; without, ``clean`` is read only once.
     """
     register = REGISTER_COLUMNS if with_quality else HOSPITAL_COLUMNS
     keyed = clean.where("facility_id IS NOT NULL")
@@ -152,6 +167,7 @@ def latest_per_delivery(clean: DataFrame, with_quality: bool = False) -> DataFra
         keys=["facility_id", "snapshot_date"],
         order=["insert_timestamp", "record_hash", *register[1:]],
         count_as="copies",
+        sift=sift,
     )
     return latest.withColumn("overall_rating", as_count(F.col("hospital_overall_rating")))
 
@@ -171,19 +187,66 @@ def dimension_values() -> dict[str, Column]:
     }
 
 
+def described_once(delivered: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Blank names and addresses in rows that cannot set them, so that they are not shuffled with every delivery.
+
+    ``firsts`` has the ``facility_id`` and ``first_snapshot_date`` of at least the facilities new to the dimension.
+    """
+    hashes = firsts.select(F.xxhash64("facility_id", "first_snapshot_date").alias("hash"))
+    marked = with_sieve(delivered, F.xxhash64("facility_id", "snapshot_date"), hashes, "_first")
+    described = ("facility_name", "address", "city_town", "state_code", "zip_code", "county_parish")
+    return marked.withColumns({name: F.when(F.col("_first"), F.col(name)) for name in described}).drop("_first")
+
+
 def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataFrame:
     """Each hospital's dimension row after each of its ``latest_per_delivery`` rows."""
     batch = delivered.withColumnRenamed("hospital_type", "type_wording").select(
         "snapshot_date",
         "facility_id",
         "record_hash",
+        "hospital_overall_rating",
         *DELIVERED_COLUMNS,
         *(value.alias(name) for name, value in dimension_values().items()),
         F.col("snapshot_date").alias("first_snapshot_date"),
         F.lit(None).cast("bigint").alias("hospital_dim_id"),
     )
     fixed = ("hospital_dim_id", "first_snapshot_date", *DESCRIPTIVE_COLUMNS)
-    return type3_states(dimension, batch, "facility_id", fixed, TRACKED_COLUMNS)
+    return type3_states(dimension, batch, "facility_id", fixed, TRACKED_COLUMNS, by_facility)
+
+
+def by_facility(rows: DataFrame) -> DataFrame:
+    """Partition dimension rows by facility, moving as few bytes as possible.
+
+    The record hash is a third of a compressed row, so it travels only where it cannot be computed again from the
+    row. The rating as delivered, ``hospital_overall_rating``, helps with that if it is there, and is then dropped.
+    """
+    usual = usual_member_hash(*{"hospital_overall_rating"} & {*rows.columns})
+    # Rows compress better when the values that they have in common stand together, ahead of the free texts.
+    free_texts = ("zip_code", "facility_id", "county_name", "city", "address", "hospital_name", "record_hash")
+    common = sorted((kind == "string", name) for name, kind in rows.dtypes if name not in free_texts)
+    return (
+        rows.withColumn("record_hash", F.nullif(F.col("record_hash"), usual))
+        .select(*(name for _, name in common), *free_texts)
+        .repartition("facility_id")
+        .withColumn("record_hash", F.coalesce("record_hash", usual))
+        .select([name for name in rows.columns if name != "hospital_overall_rating"])
+    )
+
+
+def with_classes_anew(rosters: DataFrame, before: DataFrame, last_day: date) -> DataFrame:
+    """``with_classes`` for the stored rosters up to the latest, that of ``last_day``, given the members ``before``.
+
+    All rosters describe a member alike and the latest holds every member, so only its descriptions are shuffled.
+    """
+    fixed, is_last = ("hospital_dim_id", *DESCRIPTIVE_COLUMNS), F.col("snapshot_date") == date_literal(last_day)
+    history = rosters.drop(*CLASS_COLUMNS).unionByName(
+        before.select("facility_id", *CLASS_COLUMNS), allowMissingColumns=True
+    )
+    history = by_facility(history.withColumns({name: F.when(is_last, F.col(name)) for name in fixed}))
+    member = Window.partitionBy("facility_id").orderBy("snapshot_date")
+    whole = member.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    described = history.withColumns({name: F.last(name).over(whole) for name in fixed})
+    return with_classes(described).where("snapshot_date IS NOT NULL")
 
 
 def with_classes(history: DataFrame) -> DataFrame:

@@ -39,12 +39,14 @@ class Star(Protocol):
 class FeedStar:
     """A ``Star`` over all deliveries in a folder of input tables, for analysis without a stored warehouse.
 
-    Every table is a lazy plan, so a report reads only the columns it needs.
+    Every table is a lazy plan, so a report reads only the columns it needs. ``sift`` is passed on to
+    ``latest_per_delivery``; it suits work that reads the delivered hospitals once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, sift: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.sift = sift
         self.lookups = Lookups(spark, data_dir)
 
     def computing_once(self, *tables: str, without: Sequence[str] = ()) -> FeedStar:
@@ -87,7 +89,7 @@ class FeedStar:
     @cached_property
     def delivered_hospitals(self) -> DataFrame:
         """One clean row per facility and delivery."""
-        return latest_per_delivery(self.clean_hospitals)
+        return latest_per_delivery(self.clean_hospitals, sift=self.sift)
 
     @cached_property
     def county_versions(self) -> DataFrame:

@@ -49,7 +49,7 @@ def orphaned_facts(warehouse: Warehouse) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every landed register row left the load, or that it reached the fact, per delivery and state."""
-    star = FeedStar(spark, data_dir).computing_once("delivered_hospitals")
+    star = FeedStar(spark, data_dir, sift=True).computing_once("delivered_hospitals")
     group, row = ["snapshot_date", "state_code"], ["snapshot_date", "facility_id"]
     landed = judge_hospitals(star.hospital_feed, star.rules).select(
         *group,
@@ -84,7 +84,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_dim_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital dimension values that differ from the facility's latest delivery."""
-    return stale_hospital_values(FeedStar(spark, data_dir).computing_once("delivered_hospitals"))
+    return stale_hospital_values(FeedStar(spark, data_dir, sift=True).computing_once("delivered_hospitals"))
 
 
 def stale_hospital_values(star: Star) -> DataFrame:

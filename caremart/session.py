@@ -2,9 +2,11 @@
 
 import contextvars
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,6 +56,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class SharedSettings:
+    """Runtime settings for blocks that overlap in several threads. They hold until a session's last block ends."""
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings, self._lock = settings, Lock()
+        self._blocks: Counter[SparkSession] = Counter()
+        self._undo: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        """Apply the settings for at least the length of a block."""
+        with self._lock:
+            if not self._blocks[spark]:
+                self._undo[spark] = ExitStack()
+                self._undo[spark].enter_context(session_settings(spark, self._settings))
+            self._blocks[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks[spark] -= 1
+                if not self._blocks[spark]:
+                    del self._blocks[spark]
+                    self._undo.pop(spark).close()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's tail does not leave the cluster idle.
 

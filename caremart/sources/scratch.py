@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.sources.locations import TemporaryFolder
-
-# Small row groups let the next step split a file among several tasks.
-ROW_GROUP_BYTES = 4 * 1024 * 1024
+from caremart.sources.parquet import write_parquet
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,7 +48,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

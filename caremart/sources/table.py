@@ -13,18 +13,23 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caremart.operators.joins import join_summary
+from caremart.operators.sieve import possible_matches
 from caremart.schemas import Schema, ddl
 from caremart.sources.frames import conform, local_frame
 from caremart.sources.locations import Location
+from caremart.sources.parquet import write_parquet
 
 Marks = Mapping[str, Any]
 
+# A swap that takes out more rows than this finds those that stay by their keys first, and shuffles little else.
+FEW_SWAPPED = 100_000
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -38,16 +43,26 @@ class Table:
 
     A write may carry *marks*: JSON values, such as the last key handed out or the last stream batch
     taken, that become visible together with its rows and stay until they are set again.
+
+    ``derived`` maps columns that are never null to what they usually hold, given the rest of the row. Files keep
+    only the values that differ from that, and reading fills in the others.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, schema: Schema, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: Schema,
+        partition_by: str | None = None,
+        derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.name = name
         self.path = f"{str(root).rstrip('/')}/{name.replace('.', '/')}"
         self.schema = schema
         self.partition_by = partition_by
+        self.derived = derived or {}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, of all partitions or only the given ones. Later writes do not show in it."""
@@ -115,14 +130,17 @@ class Table:
         ``keys`` is read twice, so it should be stored.
         """
         base = self._latest()
-        holders = set()
+        holders: dict[str, int] = {}
         if searched := base.folders if partitions is None else self._within(base.folders, partitions):
             file = F.substring_index("_metadata.file_path", "/", -3 if self.partition_by else -2).alias("_file")
             found = join_summary(self._scan(searched).select(*keys.columns, file), keys, keys.columns, "left_semi")
-            holders = {file for (file,) in found.select("_file").distinct().collect()}
+            holders = dict(found.groupBy("_file").count().collect())
         opened = {file.rpartition("/")[0] for file in holders}
         listed = [part for folder in base.folders for part in (self._files(folder) if folder in opened else [folder])]
-        bystanders = join_summary(self._read(sorted(holders)), keys, keys.columns, "left_anti")
+        held = self._read(sorted(holders))
+        if sum(holders.values()) > FEW_SWAPPED:
+            held = possible_matches(held, join_summary(held.select(keys.columns), keys, keys.columns, "left_anti"))
+        bystanders = join_summary(held, keys, keys.columns, "left_anti")
         written = self._write(bystanders.unionByName(conform(rows, self.schema)), base)
         self._commit(base, [part for part in listed if part not in holders] + written, marks)
 
@@ -138,14 +156,16 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        for name, usual in self.derived.items():
+            rows = rows.withColumn(name, F.coalesce(name, usual))
+        return rows
 
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
-        write = _new_folder(base)
-        writer = conform(rows, self.schema).write
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/{write}")
+        write, rows = _new_folder(base), conform(rows, self.schema)
+        for name, usual in self.derived.items():
+            rows = rows.withColumn(name, F.nullif(F.col(name), usual))
+        write_parquet(rows, f"{self.path}/{write}", self.partition_by)
         return self._folders(write)
 
     def _folders(self, write: str) -> list[str]:

@@ -64,10 +64,11 @@ class StreamingLoads:
         self.spark = warehouse.spark
 
         table = partial(Table, self.spark, warehouse.root, partition_by="snapshot_date")
+        clean_hash = {"record_hash": hospitals.usual_clean_hash()}
         self.hospital_dock = table("dock.hospital", HOSPITAL_STAGING)
         self.distinct_figures = table("dock.county_distinct", DISTINCT_FIGURES)
         self.assembled_counties = table("staging.county_assembled", ASSEMBLED_COUNTIES)
-        self.streamed_hospitals = table("staging.hospital_streamed", STREAMED_HOSPITALS)
+        self.streamed_hospitals = table("staging.hospital_streamed", STREAMED_HOSPITALS, derived=clean_hash)
         self.logged_empty_files = table("etl.empty_files", EMPTY_FILES)
 
     def ingest_files(self, feed_folder: str) -> DataStreamWriter:
@@ -152,9 +153,9 @@ class StreamingLoads:
 
         def write(batch: Batch) -> None:
             if days := deliveries_in(batch.rows):
-                clean = hospitals.clean_hospitals(batch.rows, rules)
+                clean = batch.append(self.streamed_hospitals, hospitals.clean_hospitals(batch.rows, rules))
                 with Load(self.warehouse, days) as load:
-                    self._merge_hospitals(load, batch, clean)
+                    self._merge_hospitals(load, clean)
 
         return self._writer(feed.select(*_REGISTER_ROW), "merge_hospitals", write)
 
@@ -169,16 +170,17 @@ class StreamingLoads:
         def write(batch: Batch) -> None:
             if not (days := deliveries_in(batch.rows)):
                 return
-            register, figures = batch.rows.where("is_hospital"), batch.rows.where("is_hospital IS NULL")
+            register = batch.rows.where("is_hospital").select(*_REGISTER_ROW)
+            figures = batch.rows.where("is_hospital IS NULL")
             clean, _ = run_together(
                 self.spark,
-                lambda: materialize(hospitals.clean_hospitals(register.select(*_REGISTER_ROW), rules)),
+                lambda: batch.append(self.streamed_hospitals, hospitals.clean_hospitals(register, rules)),
                 lambda: self._assemble(batch, figures, days),
             )
             with Load(self.warehouse, days) as load:
                 run_together(
                     self.spark,
-                    lambda: self._merge_hospitals(load, batch, clean),
+                    lambda: self._merge_hospitals(load, clean),
                     lambda: self._merge_counties(load, figures),
                     lambda: remerge_states(load, days[0], self._clean_counties(days[0]), lookups),
                     lambda: dimensions.add_hospital_types(load, clean),
@@ -207,8 +209,7 @@ class StreamingLoads:
         since, touched = load.deliveries[0], materialize(figures.select("fips_code").distinct())
         remerge_counties(load, since, self._clean_counties(since), touched)
 
-    def _merge_hospitals(self, load: Load, batch: Batch, clean: DataFrame) -> None:
-        batch.append(self.streamed_hospitals, clean)
+    def _merge_hospitals(self, load: Load, clean: DataFrame) -> None:
         since, touched = load.deliveries[0], materialize(clean.select("facility_id").distinct())
         remerge_hospitals(load, since, _since(self.streamed_hospitals, since), touched)
 

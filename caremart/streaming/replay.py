@@ -11,6 +11,7 @@ from caremart.functions.dates import wall_clock
 from caremart.session import STREAM_SETTINGS, session_settings, shuffle_partitions
 from caremart.sources.feed_folder import unpack_archive
 from caremart.sources.locations import Location
+from caremart.sources.parquet import write_parquet
 from caremart.sources.scratch import scratch_folder
 
 WAVES = 3
@@ -42,7 +43,7 @@ class Replay:
     def stream_of(self, rows: DataFrame) -> DataFrame:
         """A stream, with a declared schema, on which the rows will arrive."""
         held, inbox = self._new_inbox()
-        rows.withColumn("wave", self._wave).write.partitionBy("wave").parquet(held)
+        write_parquet(rows.withColumn("wave", self._wave), held, "wave")
         return self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
     def folder_of(self, archive: DataFrame) -> str:

@@ -31,10 +31,9 @@ class Batch:
         """Whether the table has yet to take this batch."""
         return table.mark(self.stream_id, -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Append this batch's rows, unless that has been done."""
-        if self.is_new_to(table):
-            table.append(rows, self.marks)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append this batch's rows and return them as stored; if that has been done, return them as given."""
+        return table.append(rows, self.marks) if self.is_new_to(table) else rows
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], partitions: Iterable | None = None) -> None:
         """Store rows in the place of those with their ``key``, unless that has been done. Other files stay."""

@@ -16,7 +16,7 @@ from caremart.operators.ranking import FEW_MEMBERS
 from caremart.operators.scd import INSERTED, UPDATED, carry_forward
 from caremart.plans.calendar import calendar
 from caremart.plans.counties import merge_counties, state_history
-from caremart.plans.hospitals import hospital_history, latest_per_delivery, with_classes
+from caremart.plans.hospitals import described_once, hospital_history, latest_per_delivery, with_classes
 from caremart.plans.members import hospital_types_seen, merge_ownership_groups, ownership_groups_seen
 from caremart.session import run_together
 from caremart.sources.inputs import Lookups, of_deliveries
@@ -124,15 +124,15 @@ def extend_calendar(load: Load, years: Sequence[int]) -> None:
 
 
 def member_keys(dimension: Dimension, clean: DataFrame, only_new: bool = False) -> tuple[DataFrame, int]:
-    """The natural and surrogate keys of the members in some clean rows, and how many had to get a new one."""
+    """Both keys of the members in some clean rows, with their first date there, and how many got a new key."""
     members, is_new = _with_stored_keys(dimension, clean), F.col(dimension.key).isNull()
     members, count = materialize_counted(members.where(is_new) if only_new else members, is_new)
-    return dimension.numbered(members, count).select(dimension.natural_key, dimension.key), count
+    return dimension.numbered(members, count).select(dimension.natural_key, dimension.key, dimension.first_date), count
 
 
 def hospital_rosters(stored: DataFrame, clean: DataFrame, keys: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The hospitals after each of ``days``, from those ``stored`` before. ``keys`` must cover all others."""
-    history = hospital_history(stored, latest_per_delivery(clean))
+    """The hospitals after each of ``days``, from those ``stored`` before. ``member_keys`` must cover all others."""
+    history = hospital_history(stored, described_once(latest_per_delivery(clean), keys))
     history = with_classes(history.withColumn("delivered", F.col("snapshot_date").isNotNull()))
     return carry_forward(_keyed(history, keys), days, list(HOSPITAL_DELIVERY))
 
@@ -173,8 +173,8 @@ def _with_stored_keys(dimension: Dimension, clean: DataFrame) -> DataFrame:
 
 
 def _keyed(history: DataFrame, keys: DataFrame) -> DataFrame:
-    natural_key, key = keys.columns
-    joined = history.join(keys.toDF(natural_key, "_key"), natural_key, "left")
+    natural_key, key, *_ = keys.columns
+    joined = history.join(keys.select(natural_key, F.col(key).alias("_key")), natural_key, "left")
     return joined.withColumn(key, F.coalesce(key, "_key")).drop("_key")
 
 

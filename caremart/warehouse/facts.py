@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caremart.functions.dates import date_key, date_literal
 from caremart.functions.scores import BANDS
 from caremart.operators.constraints import Constraints, enforce
-from caremart.operators.grouping import differences
+from caremart.operators.grouping import differing_parts
 from caremart.plans.calendar import dates_of_keys, require_dates
 from caremart.plans.facts import hospital_access, state_access, state_access_by_group
 from caremart.session import run_together
@@ -179,8 +179,7 @@ def _replace_snapshots(
     if only_changed and not keys.keys().isdisjoint(loaded):
         rows = materialize(conform(rows, {"snapshot_date": "date", **fact.schema}))
         compared = [name for name in fact.schema if name != "fact_insert_date_dim_id"]
-        differing = differences(fact.read(keys.values()).select(compared), rows.select(compared))
-        changed = {key for (key,) in differing.select("date_dim_id").distinct().collect()}
+        changed = differing_parts(fact.read(keys.values()).select(compared), rows.select(compared), "date_dim_id")
         keys = {day: key for day, key in keys.items() if key in changed or day not in loaded}
         rows = of_deliveries(rows, keys)
     if keys:

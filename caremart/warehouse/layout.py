@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from caremart.functions.scores import BANDS, FRACTIONS, PovertyThresholds
 from caremart.operators.constraints import Constraints
 from caremart.operators.ranking import assign_keys
 from caremart.plans.facts import HOSPITAL_MEASURES, STATE_MEASURES
-from caremart.plans.hospitals import CLASS_COLUMNS, DELIVERED_COLUMNS, DESCRIPTIVE_COLUMNS, SCRUB_COLUMNS
+from caremart.plans.hospitals import (
+    CLASS_COLUMNS,
+    DELIVERED_COLUMNS,
+    DESCRIPTIVE_COLUMNS,
+    SCRUB_COLUMNS,
+    usual_clean_hash,
+    usual_member_hash,
+)
 from caremart.schemas import (
     COUNTY_DOCK,
     HOSPITAL_COLUMNS,
@@ -185,11 +192,19 @@ class RosteredDimension(Dimension):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, schema: Schema, constraints: Constraints, delivery: Schema
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: Schema,
+        constraints: Constraints,
+        delivery: Schema,
+        derived: Mapping[str, Column] | None = None,
     ):
         stored = {**schema, **delivery, "change": "string", "snapshot_date": "date"}
         super().__init__(spark, root, name, stored, constraints, partition_by="snapshot_date")
-        self.rosters = Table(spark, root, name, stored, self.partition_by)
+        self.rosters = Table(spark, root, name, stored, self.partition_by, derived)
+        self.derived = self.rosters.derived
         self.member_columns = list(schema)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -213,17 +228,18 @@ class Warehouse:
         self.root = str(root)
         self.thresholds = thresholds
         table, dimension, rostered = (partial(kind, spark, root) for kind in (Table, Dimension, RosteredDimension))
+        clean_hash, member_hash = {"record_hash": usual_clean_hash()}, {"record_hash": usual_member_hash()}
 
         self.county_dock = table("dock.county", COUNTY_DOCK, "snapshot_date")
         self.county_staging = table("staging.county", COUNTY_STAGING, "snapshot_date")
         self.county_clean = table("staging.county_clean", COUNTY_CLEAN, "snapshot_date")
         self.county_infirmary = table("staging.county_infirmary", INFIRMARY, "snapshot_date")
         self.hospital_staging = table("staging.hospital", HOSPITAL_STAGING, "snapshot_date")
-        self.hospital_clean = table("staging.hospital_clean", HOSPITAL_CLEAN, "snapshot_date")
+        self.hospital_clean = table("staging.hospital_clean", HOSPITAL_CLEAN, "snapshot_date", clean_hash)
         self.hospital_infirmary = table("staging.hospital_infirmary", INFIRMARY, "snapshot_date")
 
         self.county_dim = dimension("dim.county", COUNTY_DIM, COUNTY_RULES, "scd2_start_date", "scd2_end_date")
-        self.hospital_dim = rostered("dim.hospital", HOSPITAL_DIM, HOSPITAL_RULES, HOSPITAL_DELIVERY)
+        self.hospital_dim = rostered("dim.hospital", HOSPITAL_DIM, HOSPITAL_RULES, HOSPITAL_DELIVERY, member_hash)
         self.state_dim = rostered("dim.state", STATE_DIM, STATE_RULES, {})
         self.type_dim = dimension("dim.hospital_type", TYPE_DIM, TYPE_RULES)
         self.ownership_dim = dimension("dim.hospital_ownership", OWNERSHIP_DIM, OWNERSHIP_RULES)

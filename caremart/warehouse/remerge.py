@@ -5,15 +5,19 @@ knows, and ``withdrawn`` ones leave them. Members that remain keep their surroga
 changes no row. Where only some ``touched`` natural keys are named, only the files that hold them are written.
 """
 
+from bisect import bisect
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.dates import date_literal
+from caremart.functions.dates import date_array, date_literal
 from caremart.operators.grouping import differences
 from caremart.operators.scd import rewind_type2
+from caremart.operators.sieve import possible_matches
 from caremart.plans.counties import merge_counties
 from caremart.sources.frames import conform
 from caremart.sources.inputs import Lookups
@@ -63,12 +67,18 @@ def remerge_hospitals(
         store_rosters(load, dimension, hospital_rosters(stored, clean, keys, days), days, withdrawn)
         return
 
-    stored, clean = (rows.join(touched, "facility_id", "left_semi") for rows in (stored, clean))
-    keys, new_members = member_keys(dimension, clean)
-    rosters = hospital_rosters(stored, clean, keys, days)
-    for day in set(days) - set(dimension.deliveries()):
-        absent = dimension.before(day).join(touched, "facility_id", "left_anti")
-        rosters = rosters.unionByName(absent.withColumn("snapshot_date", date_literal(day)), allowMissingColumns=True)
+    keys, new_members = member_keys(dimension, clean.join(touched, "facility_id", "left_semi"))
+    # The exact join comes after the merge and shares its shuffle; ahead of it, whole rows would be shuffled twice.
+    stored, clean = (possible_matches(rows, touched) for rows in (stored, clean))
+    rosters = hospital_rosters(stored, clean, keys, days).join(touched.distinct(), "facility_id")
+    merged = dimension.deliveries()
+    for _, run in groupby((day for day in days if day not in merged), partial(bisect, merged)):
+        new_days = list(run)
+        roster = dimension.before(new_days[0])
+        roster = possible_matches(roster, roster.select("facility_id").join(touched, "facility_id", "left_anti"))
+        absent = roster.join(touched, "facility_id", "left_anti")
+        absent = absent.withColumn("snapshot_date", F.explode(date_array(new_days)))
+        rosters = rosters.unionByName(absent, allowMissingColumns=True)
     watch = ConstraintWatch(dimension, rosters, since)
     dimension.swap(touched, watch.rows, days, dimension.marks_after(new_members, days))
     watch.record(load)

@@ -1,16 +1,19 @@
 """Dry runs of the repairs: each loads a temporary warehouse, repairs it, and shows what that changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions.scores import BANDS
+from caremart.operators.grouping import differences
 from caremart.plans.counties import VERSION_COLUMNS
 from caremart.plans.star import FeedStar
 from caremart.schemas import LOOKUPS
 from caremart.sources.frames import local_frame
+from caremart.sources.scratch import materialize
 from caremart.warehouse import repairs
 from caremart.warehouse.audit import Load
 from caremart.warehouse.queries import control_totals, loaded_warehouse, warehouse_with_hospital_fact
@@ -28,29 +31,32 @@ def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StoredStar(warehouse_with_hospital_fact(feeds, feeds.county_dock.where(~late)))
     key = ["snapshot_date", "facility_id"]
     values = ["fips_code", "county_start_date", "risk_access_index", "high_risk_area"]
-    before = star.hospital_fact().select(*key, *values)
+    fact_changes = watch_hospital_fact(star)
     with Load(star.warehouse, feeds.deliveries) as load:
         repairs.restate_counties(load, feeds.county_dock, feeds.county_dock.where(late), feeds.lookups.state_map)
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("restated")
     sides = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in values for side in ("old", "new"))
-    return _changed_rows(before, star.hospital_fact(), key).select(*key, change.alias("change_type"), *sides)
+    before, after = (rows.select(*key, *values) for rows in fact_changes())
+    return _changed_rows(before, after, key).select(*key, change.alias("change_type"), *sides)
 
 
 def delivery_withdrawal(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Withdraw a delivery, by default the last but one; count what that removed, added and changed in each table."""
     feeds = FeedStar(spark, data_dir)
     star = StoredStar(loaded_warehouse(feeds))
-    before = _main_tables(star)
+    before, fact_changes = _main_tables(star), watch_hospital_fact(star)
     for withdrawn in [day] if day else star.deliveries[-2:-1]:
         repairs.withdraw_delivery(star.warehouse, feeds.lookups, withdrawn)
+    compared = {name: (before[name][0], rows, key) for name, (rows, key) in _main_tables(star).items()}
+    compared["hospital_access_fact"] = (*fact_changes(), ["snapshot_date", "facility_id"])
     counts = (
-        _changed_rows(before[name][0], rows, key).agg(
+        _changed_rows(*sides).agg(
             F.lit(name).alias("table_name"),
             F.count_if(F.isnull("new")).alias("rows_removed"),
             F.count_if(F.isnull("old")).alias("rows_added"),
             F.count_if(F.col("old") != F.col("new")).alias("rows_changed"),
         )
-        for name, (rows, key) in _main_tables(star).items()
+        for name, sides in compared.items()
     )
     return reduce(DataFrame.union, counts).join(control_totals(star.warehouse), "table_name")
 
@@ -74,6 +80,28 @@ def map_change_reclassification(
     return _changed_rows(before, _hospital_counts(star), key).select(*key, *counts)
 
 
+def watch_hospital_fact(star: StoredStar) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    """A function that gives the rows which the hospital fact has lost since now, and those which it has gained.
+
+    Stored files never change and a surrogate key never passes to another member. So snapshots that kept their files
+    are equal, the others are compared as stored, and only the rows that differ are joined to the dimensions.
+    """
+    fact, as_before = star.warehouse.hospital_fact, star.natural_keys()
+
+    def files() -> dict[int, set[str]]:
+        return {int(day): set(fact.read([day]).inputFiles()) for day in fact.partitions()}
+
+    before, files_before = fact.read(), files()
+
+    def changes() -> tuple[DataFrame, DataFrame]:
+        kept = F.col("date_dim_id").isin([day for day, held in files().items() if held == files_before.get(day)])
+        sides = (rows.where(~kept).drop("fact_insert_date_dim_id", *BANDS) for rows in (before, fact.read()))
+        changed = materialize(differences(*sides))
+        return as_before(changed.where("surplus < 0")), star.natural_keys()(changed.where("surplus > 0"))
+
+    return changes
+
+
 def _changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the other columns as ``old`` and ``new``; null where a side has no row."""
     values = F.struct(*(name for name in before.columns if name not in key))
@@ -82,13 +110,12 @@ def _changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 
 
 def _main_tables(star: StoredStar) -> dict[str, tuple[DataFrame, Sequence[str]]]:
-    """The tables as they are now, without surrogate keys, each with its natural key."""
+    """The dimensions and the state fact as they are now, without surrogate keys, each with its natural key."""
     state_grain = ["snapshot_date", "state_code", "ownership_group"]
     return {
         "county_scd2": (star.county_versions.select(*VERSION_COLUMNS), VERSION_KEY),
         "hospital_scd3": (star.hospitals.drop("hospital_dim_id", "first_snapshot_date"), ["facility_id"]),
         "state_scd1": (star.states.drop("state_dim_id", "first_snapshot_date"), ["state_code"]),
-        "hospital_access_fact": (star.hospital_fact(), ["snapshot_date", "facility_id"]),
         "state_ownership_fact": (star.state_fact.drop("population"), state_grain),
     }
 
@@ -96,5 +123,5 @@ def _main_tables(star: StoredStar) -> dict[str, tuple[DataFrame, Sequence[str]]]
 def _hospital_counts(star: StoredStar) -> DataFrame:
     place = ("snapshot_date", "state_code")
     owners = star.state_fact.select(F.lit("ownership"), *place, "ownership_group", "hospital_count")
-    types = star.hospital_fact("state_code").groupBy(*place, "hospital_type").count().select(F.lit("type"), "*")
+    types = star.hospital_type_counts().select(F.lit("type"), "*")
     return owners.union(types).toDF("dimension", *place, "member", "count")

@@ -10,7 +10,13 @@ from caremart.functions.text import normalize_zip
 from caremart.operators.quarantine import pack_payload, unpack_payload
 from caremart.operators.text_rules import TextRules
 from caremart.plans.counties import clean_counties
-from caremart.plans.hospitals import HospitalRules, hospital_hash, judge_hospitals, with_classes, with_settled_flags
+from caremart.plans.hospitals import (
+    HospitalRules,
+    hospital_hash,
+    judge_hospitals,
+    with_classes_anew,
+    with_settled_flags,
+)
 from caremart.schemas import HOSPITAL_FEED
 from caremart.session import run_together
 from caremart.sources.inputs import Lookups, deliveries_in, of_deliveries
@@ -160,7 +166,7 @@ def reclassify(warehouse: Warehouse, ownership: DataFrame, types: DataFrame, now
         if staged_days:
             staging.replace(of_deliveries(clean, staged_days), staged_days)
         if days := [day for day in load.deliveries if day >= min(+moved, default=date.max)]:
-            history = of_deliveries(rosters, days).unionByName(dimension.before(days[0]), allowMissingColumns=True)
-            dimension.replace(of_deliveries(with_classes(history), days), days)
+            reclassed = with_classes_anew(of_deliveries(rosters, days), dimension.before(days[0]), days[-1])
+            dimension.replace(reclassed, days)
         facts.restate_facts(load, date.min)
         step.log("U", "success", moved, "hospitals moved to another type or group")

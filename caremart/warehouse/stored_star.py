@@ -1,8 +1,10 @@
 """A stored warehouse, seen through natural keys."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caremart.functions.scores import BANDS
 from caremart.plans.facts import HOSPITAL_FACT_COLUMNS, STATE_MEASURES
@@ -65,25 +67,51 @@ class StoredStar:
 
     def hospital_fact(self, *county_columns: str) -> DataFrame:
         """The hospital fact, with the named columns of each row's county version."""
-        return self._with_natural_keys(self.warehouse.hospital_fact.read(), *county_columns)
+        return self.natural_keys(*county_columns)(self.warehouse.hospital_fact.read())
 
     def latest_hospital_fact(self) -> DataFrame:
         """The most recent snapshot of the hospital fact that has any rows."""
         fact = self.warehouse.hospital_fact
-        return self._with_natural_keys(fact.read(fact.partitions()[-1:]))
+        return self.natural_keys()(fact.read(fact.partitions()[-1:]))
 
-    def _with_natural_keys(self, fact: DataFrame, *county_columns: str) -> DataFrame:
+    def hospital_type_counts(self) -> DataFrame:
+        """The ``count`` of hospital fact rows per date, state and type. They are counted before they are described."""
+        warehouse = self.warehouse
+        counted = warehouse.hospital_fact.read().groupBy("date_dim_id", "county_dim_id", "hospital_type_dim_id").count()
+        placed = _described(counted, warehouse.county_dim, "state_code")
+        typed = self._dated(_described(placed, warehouse.type_dim, "hospital_type"))
+        return typed.groupBy("snapshot_date", "state_code", "hospital_type").agg(F.sum("count").alias("count"))
+
+    def natural_keys(self, *county_columns: str) -> Callable[[DataFrame], DataFrame]:
+        """A function that describes stored hospital fact rows by the dimensions as of now, whatever happens later."""
         warehouse = self.warehouse
         version = ("fips_code", "scd2_start_date AS county_start_date", *county_columns)
-        fact = _described(self._dated(fact.drop(*BANDS)), warehouse.type_dim, "hospital_type")
-        fact = _described(fact, warehouse.county_dim, *version)
-        fact = _described(fact, warehouse.hospital_dim, "facility_id")
-        return fact.select(*HOSPITAL_FACT_COLUMNS, *county_columns)
+        # The large dimensions come first, while the rows to shuffle are still narrow.
+        lookups = (
+            _members(warehouse.county_dim, *version),
+            _members(warehouse.hospital_dim, "facility_id"),
+            _members(warehouse.type_dim, "hospital_type"),
+            self._dates(),
+        )
+
+        def describe(fact: DataFrame) -> DataFrame:
+            fact = fact.drop(*BANDS)
+            for members in lookups:
+                fact = fact.join(members, members.columns[0])
+            return fact.select(*HOSPITAL_FACT_COLUMNS, *county_columns)
+
+        return describe
 
     def _dated(self, fact: DataFrame) -> DataFrame:
-        dates = self.warehouse.date_dim.read().selectExpr("date_dim_id", "full_date AS snapshot_date")
-        return fact.join(dates, "date_dim_id")
+        return fact.join(self._dates(), "date_dim_id")
+
+    def _dates(self) -> DataFrame:
+        return self.warehouse.date_dim.read().selectExpr("date_dim_id", "full_date AS snapshot_date")
 
 
 def _described(fact: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
-    return fact.join(dimension.read().selectExpr(dimension.key, *columns), dimension.key)
+    return fact.join(_members(dimension, *columns), dimension.key)
+
+
+def _members(dimension: Dimension, *columns: str) -> DataFrame:
+    return dimension.read().selectExpr(dimension.key, *columns)
