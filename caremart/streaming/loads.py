@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caremart.functions.dates import wall_clock
+from caremart.functions.dates import date_literal, wall_clock
 from caremart.operators.grouping import aggregate_text
 from caremart.operators.joins import join_summary
 from caremart.operators.quarantine import passed
@@ -210,15 +210,23 @@ class StreamingLoads:
         remerge_counties(load, since, self._clean_counties(since), touched)
 
     def _merge_hospitals(self, load: Load, clean: DataFrame) -> None:
-        since, touched = load.deliveries[0], materialize(clean.select("facility_id").distinct())
-        remerge_hospitals(load, since, _since(self.streamed_hospitals, since), touched)
+        """Late rows go ahead of new deliveries, which name every facility and would have them all wound back."""
+        first, last = load.deliveries[0], load.deliveries[-1]
+        latest = max(self.warehouse.hospital_dim.deliveries(), default=first)
+        late = F.col("snapshot_date") < date_literal(latest)
+        parts = [(clean, first, date.max)]
+        if first < latest < last:
+            parts = [(clean.where(late), first, latest), (clean.where(~late), latest, date.max)]
+        for rows, since, until in parts:
+            touched = materialize(rows.select("facility_id").distinct())
+            remerge_hospitals(load, since, _since(self.streamed_hospitals, since, until), touched, until=until)
 
     def _writer(self, stream: DataFrame, name: str, write: Callable[[Batch], object]) -> DataStreamWriter:
         return for_each_batch(stream, f"{self.warehouse.root}/checkpoints/{name}", write)
 
 
-def _since(table: Table, day: date) -> DataFrame:
-    return table.read(stored for stored in table.partitions() if stored >= day.isoformat())
+def _since(table: Table, day: date, until: date = date.max) -> DataFrame:
+    return table.read(stored for stored in table.partitions() if day.isoformat() <= stored <= until.isoformat())
 
 
 def _combine_wide(parts: DataFrame) -> DataFrame:

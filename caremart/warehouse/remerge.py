@@ -57,11 +57,20 @@ def remerge_counties(
 
 
 def remerge_hospitals(
-    load: Load, since: date, clean: DataFrame, touched: DataFrame | None = None, withdrawn: Sequence[date] = ()
+    load: Load,
+    since: date,
+    clean: DataFrame,
+    touched: DataFrame | None = None,
+    withdrawn: Sequence[date] = (),
+    until: date = date.max,
 ) -> None:
-    """Rebuild the rosters from ``since`` on, for all facilities or the ``touched`` ones, from the one before."""
+    """Rebuild the rosters from ``since`` on, for all facilities or the ``touched`` ones, from the one before.
+
+    New deliveries after ``until`` are left for a later call, and ``clean`` must hold no rows of them.
+    """
     dimension = load.warehouse.hospital_dim
-    stored, days = dimension.before(since), _days_since(load, dimension, since, withdrawn)
+    stored = dimension.before(since)
+    days = [day for day in _days_since(load, dimension, since, withdrawn) if day <= until]
     if touched is None:
         keys, _ = member_keys(dimension, clean)
         store_rosters(load, dimension, hospital_rosters(stored, clean, keys, days), days, withdrawn)

@@ -12,6 +12,7 @@ from caremart.reports.risk import risk_by_poverty_band, top_risk_hospitals
 from caremart.schemas import INPUT_TABLES, ddl
 from caremart.sources.feed_folder import LARGE_BYTES
 from caremart.sources.inputs import Lookups
+from caremart.streaming import loads as streaming_loads
 from caremart.streaming.loads import StreamingLoads
 from caremart.streaming.monitors import Monitors
 from caremart.streaming.replay import Replay
@@ -197,3 +198,24 @@ def test_a_replay_comes_in_three_batches_in_landing_order_even_if_many_rows_land
     )
     assert len(batches) == 3 and all(batches)
     assert [row for batch in batches for row in batch] == rows_of(dock, "insert_timestamp")
+
+
+def test_a_late_row_does_not_wind_back_the_hospitals_of_a_new_delivery(feeds, loads, monkeypatch):
+    wound_back, remerge = [], streaming_loads.remerge_hospitals
+
+    def noting(load, since, clean, touched, **options):
+        wound_back.append((since, rows_of(touched, "facility_id")))
+        remerge(load, since, clean, touched, **options)
+
+    feeds.land(hospital_feed=[hospital("010", DAY_1), hospital("010", DAY_2)])
+    drain(loads.merge_hospitals(feeds.hospitals))
+    monkeypatch.setattr(streaming_loads, "remerge_hospitals", noting)
+    delivery = [hospital("010", DAY_3, hospital_overall_rating="2"), hospital("020", DAY_3)]
+    feeds.land(hospital_feed=[*delivery, hospital("030", DAY_1)])
+    drain(loads.merge_hospitals(feeds.hospitals))
+
+    assert wound_back == [(DAY_1, [("030",)]), (DAY_2, [("010",), ("020",)])]
+    dimension = loads.warehouse.hospital_dim
+    shown = ("hospital_dim_id", "facility_id", "overall_rating_2025", "overall_rating_2024")
+    assert rows_of(dimension.read([DAY_2]), *shown) == [(1, "010", 4, None), (2, "030", 4, None)]
+    assert rows_of(dimension.read(), *shown) == [(1, "010", 2, 4), (2, "030", 4, None), (3, "020", 4, None)]
