@@ -29,5 +29,11 @@ def with_sieve(rows: DataFrame, key_hash: Column, hashes: DataFrame, name: str)
 
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match ``keys`` in all its columns, which must be of the same types, and a few others."""
+    return split_by_sieve(rows, keys)[0]
+
+
+def split_by_sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_matches``, and the other rows, which surely match no key. Equal keys fall on the same side."""
     key_hash = F.xxhash64(*keys.columns)
-    return with_sieve(rows, key_hash, keys.select(key_hash.alias("hash")), "_hit").where("_hit").drop("_hit")
+    marked = with_sieve(rows, key_hash, keys.select(key_hash.alias("hash")), "_hit")
+    return marked.where("_hit").drop("_hit"), marked.where("NOT _hit").drop("_hit")

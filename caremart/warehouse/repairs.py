@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caremart.functions.dates import date_literal
 from caremart.functions.text import normalize_zip
 from caremart.operators.quarantine import pack_payload, unpack_payload
+from caremart.operators.sieve import possible_matches, split_by_sieve
 from caremart.operators.text_rules import TextRules
 from caremart.plans.counties import clean_counties
 from caremart.plans.hospitals import (
@@ -166,7 +167,10 @@ def reclassify(warehouse: Warehouse, ownership: DataFrame, types: DataFrame, now
         if staged_days:
             staging.replace(of_deliveries(clean, staged_days), staged_days)
         if days := [day for day in load.deliveries if day >= min(+moved, default=date.max)]:
-            reclassed = with_classes_anew(of_deliveries(rosters, days), dimension.before(days[0]), days[-1])
-            dimension.replace(reclassed, days)
+            # A hospital that moves in no delivery keeps its classes, so its rows are copied without a shuffle.
+            movers = materialize(rosters.where("moved").select("facility_id").distinct())
+            affected, others = split_by_sieve(of_deliveries(rosters, days), movers)
+            reclassed = with_classes_anew(affected, possible_matches(dimension.before(days[0]), movers), days[-1])
+            dimension.replace(reclassed.unionByName(others), days)
         facts.restate_facts(load, date.min)
         step.log("U", "success", moved, "hospitals moved to another type or group")

@@ -19,10 +19,11 @@ from caremart.plans import hospitals
 from caremart.plans.star import FeedStar
 from caremart.quality.audits import hospital_dim_drift
 from caremart.reports.queries import hospital_measure_scorecard
+from caremart.schemas import LOOKUPS
 from caremart.sources import table as tables
 from caremart.sources.frames import local_frame
 from caremart.streaming.sinks import Batch
-from caremart.warehouse import dimensions, repair_queries
+from caremart.warehouse import dimensions, repair_queries, repairs
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.queries import warehouse_with_hospital_fact
 from caremart.warehouse.stored_star import StoredStar
@@ -243,3 +244,17 @@ def test_stored_snapshots_and_rosters_are_compressed_tightly(stored):
 def test_the_drift_audit_gets_its_deliveries_without_a_shuffle_of_the_register(spark, register, written):
     assert hospital_dim_drift(spark, register.data_dir).isEmpty()
     assert shuffled_bytes(written[0]) < 64 * FACILITIES * len(DAYS)
+
+
+def test_new_rules_shuffle_only_the_hospitals_that_they_move(spark, stored, tmp_path, written, monkeypatch):
+    # The plan is run again below, when the load has discarded its scratch files.
+    monkeypatch.setattr(repairs, "materialize", lambda rows: rows)
+    warehouse, wording = Warehouse(spark, tmp_path), F.expr("if(facility_id = '1', 'Armed Forces', hospital_ownership)")
+    rosters = stored.hospital_roster.read().withColumn("hospital_ownership", wording)
+    warehouse.hospital_roster.replace(rosters, marks={"deliveries": list(map(str, DAYS))})
+    rule = local_frame(spark, LOOKUPS["ownership_map"], [(0, "armed forces", "MILITARY")])
+    repairs.reclassify(warehouse, rule, local_frame(spark, LOOKUPS["type_map"]))
+    groups = ("ownership_group", "ownership_group_2025")
+    expected = rosters.withColumns({name: F.expr(f"if(facility_id = '1', 'MILITARY', {name})") for name in groups})
+    assert_same_rows(warehouse.hospital_roster.read().collect(), expected.collect())
+    assert shuffled_bytes([plan for plan in written if "address" in plan.columns][-1]) < 64 * FACILITIES
