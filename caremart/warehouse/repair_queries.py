@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremart.functions.scores import BANDS
 from caremart.operators.grouping import differences
 from caremart.plans.counties import VERSION_COLUMNS
+from caremart.plans.hospitals import usual_member_hash
 from caremart.plans.star import FeedStar
 from caremart.schemas import LOOKUPS
 from caremart.sources.frames import local_frame
@@ -112,9 +113,11 @@ def _changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 def _main_tables(star: StoredStar) -> dict[str, tuple[DataFrame, Sequence[str]]]:
     """The dimensions and the state fact as they are now, without surrogate keys, each with its natural key."""
     state_grain = ["snapshot_date", "state_code", "ownership_group"]
+    # A hash that follows from its row cannot tell two rows apart, and would be a third of what is shuffled.
+    hospitals = star.hospitals.withColumn("record_hash", F.nullif(F.col("record_hash"), usual_member_hash()))
     return {
         "county_scd2": (star.county_versions.select(*VERSION_COLUMNS), VERSION_KEY),
-        "hospital_scd3": (star.hospitals.drop("hospital_dim_id", "first_snapshot_date"), ["facility_id"]),
+        "hospital_scd3": (hospitals.drop("hospital_dim_id", "first_snapshot_date"), ["facility_id"]),
         "state_scd1": (star.states.drop("state_dim_id", "first_snapshot_date"), ["state_code"]),
         "state_ownership_fact": (star.state_fact.drop("population"), state_grain),
     }

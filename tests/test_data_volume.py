@@ -258,3 +258,15 @@ def test_new_rules_shuffle_only_the_hospitals_that_they_move(spark, stored, tmp_
     expected = rosters.withColumns({name: F.expr(f"if(facility_id = '1', 'MILITARY', {name})") for name in groups})
     assert_same_rows(warehouse.hospital_roster.read().collect(), expected.collect())
     assert shuffled_bytes([plan for plan in written if "address" in plan.columns][-1]) < 64 * FACILITIES
+
+
+def test_hospitals_are_compared_without_their_usual_hashes_and_an_unusual_one_still_counts(spark, stored, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    rosters, sides = stored.hospital_roster.read().withColumn("address", F.lit("1 MAIN STREET")), []
+    for rows in (rosters, rosters.withColumn("record_hash", F.expr("if(facility_id = '1', 'other', record_hash)"))):
+        warehouse.hospital_roster.replace(rows, marks={"deliveries": list(map(str, DAYS))})
+        sides.append(repair_queries._main_tables(StoredStar(warehouse))["hospital_scd3"][0])
+    changed, whole = repair_queries._changed_rows(*sides, ["facility_id"]), StoredStar(warehouse).hospitals
+    assert [row.facility_id for row in changed.collect()] == ["1"]
+    lean, plain = (rows.select(sides[1].columns).repartition("facility_id") for rows in (sides[1], whole))
+    assert shuffled_bytes(lean) < shuffled_bytes(plain) - 50 * FACILITIES
