@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from caremart.operators.joins import join_summary
-from caremart.operators.sieve import possible_matches
+from caremart.operators.sieve import possible_matches, split_by_sieve
 from caremart.schemas import Schema, ddl
 from caremart.sources.frames import conform, local_frame
 from caremart.sources.locations import Location
@@ -137,11 +137,13 @@ class Table:
             holders = dict(found.groupBy("_file").count().collect())
         opened = {file.rpartition("/")[0] for file in holders}
         listed = [part for folder in base.folders for part in (self._files(folder) if folder in opened else [folder])]
-        held = self._read(sorted(holders))
+        held, rows = self._read(sorted(holders)), conform(rows, self.schema)
         if sum(holders.values()) > FEW_SWAPPED:
+            held, clear = split_by_sieve(held, keys)
             held = possible_matches(held, join_summary(held.select(keys.columns), keys, keys.columns, "left_anti"))
+            rows = rows.unionByName(clear)
         bystanders = join_summary(held, keys, keys.columns, "left_anti")
-        written = self._write(bystanders.unionByName(conform(rows, self.schema)), base)
+        written = self._write(bystanders.unionByName(rows), base)
         self._commit(base, [part for part in listed if part not in holders] + written, marks)
 
     def unused_folders(self) -> list[str]:

@@ -20,6 +20,7 @@ from caremart.plans.star import FeedStar
 from caremart.quality.audits import hospital_dim_drift
 from caremart.reports.queries import hospital_measure_scorecard
 from caremart.schemas import LOOKUPS
+from caremart.session import session_settings
 from caremart.sources import table as tables
 from caremart.sources.frames import local_frame
 from caremart.streaming.sinks import Batch
@@ -33,6 +34,7 @@ from tests.comparing import assert_same_rows
 
 DAYS = [DAY_1, DAY_2, DAY_3]
 FACILITIES = 500
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def noise(seed: object, pieces: int = 1) -> str:
@@ -270,3 +272,14 @@ def test_hospitals_are_compared_without_their_usual_hashes_and_an_unusual_one_st
     assert [row.facility_id for row in changed.collect()] == ["1"]
     lean, plain = (rows.select(sides[1].columns).repartition("facility_id") for rows in (sides[1], whole))
     assert shuffled_bytes(lean) < shuffled_bytes(plain) - 50 * FACILITIES
+
+
+def test_a_large_swap_does_not_shuffle_the_many_rows_that_stay(spark, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(tables, "FEW_SWAPPED", 10)
+    table = tables.Table(spark, tmp_path, "example", {"key": "bigint", "value": "string"})
+    table.append(spark.range(2000, numPartitions=1).selectExpr("id AS key", "sha2(concat(id, ' 0'), 256) AS value"))
+    keys = spark.range(20).toDF("key")
+    with session_settings(spark, NO_BROADCASTS):
+        table.swap(keys, keys.withColumn("value", F.lit("new")))
+        assert shuffled_bytes(written[-1]) < 10 * 2000
+    assert_same_rows(table.read().collect(), ((n, "new" if n < 20 else noise(n)) for n in range(2000)))
