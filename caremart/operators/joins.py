@@ -13,10 +13,10 @@ def join_summary(
 
     Adaptive execution splits an oversized join partition only when both sides come straight from a
     shuffle, and a summary that was just grouped by the join key does not. Joining on the key as one
-    struct, led by its hash for cheap sorting, gives it a shuffle of its own. Null then equals null.
+    struct, led by a short hash for cheap sorting, gives it a shuffle of its own. Null then equals null.
 
     ``on`` names the summary's key columns; as a mapping it also says how ``rows`` compute each.
     """
     wanted = [value.alias(name) for name, value in on.items()] if isinstance(on, Mapping) else on
-    left, right = ({"_join_hash": F.xxhash64(*key), "_join_key": F.struct(*key)} for key in (wanted, on))
+    left, right = ({"_join_hash": F.hash(*key), "_join_key": F.struct(*key)} for key in (wanted, on))
     return rows.withColumns(left).join(summary.withColumns(right).drop(*on), list(left), how).drop(*left)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caremart.matching import facilities
 from caremart.models.hospitals import hospital_rating_model
 from caremart.operators import grouping, sieve
+from caremart.operators.joins import join_summary
 from caremart.operators.similarity import similar_texts
 from caremart.plans import hospitals
 from caremart.plans.star import FeedStar
@@ -283,3 +284,13 @@ def test_a_large_swap_does_not_shuffle_the_many_rows_that_stay(spark, tmp_path,
         table.swap(keys, keys.withColumn("value", F.lit("new")))
         assert shuffled_bytes(written[-1]) < 10 * 2000
     assert_same_rows(table.read().collect(), ((n, "new" if n < 20 else noise(n)) for n in range(2000)))
+
+
+def test_a_summary_join_adds_few_bytes_to_a_row_and_tells_keys_of_equal_hash_apart(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, id DIV 2, NULL) AS a", "if(id % 2 = 1, id DIV 2, NULL) AS b")
+    summary = rows.where("a = 1").withColumn("total", F.lit(7))
+    with session_settings(spark, NO_BROADCASTS):
+        joined = join_summary(rows, summary, ["a", "b"])
+        assert joined.collect() == [(1, None, 7)]
+        long_hash = rows.withColumns({"hash": F.xxhash64("a", "b"), "key": F.struct("a", "b")})
+        assert shuffled_bytes(joined) < shuffled_bytes(long_hash.repartition("hash", "key")) - 20_000
