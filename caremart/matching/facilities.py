@@ -8,6 +8,7 @@ from caremart.operators.components import connected_components, link_sharers
 from caremart.operators.edit_distance import near_texts
 from caremart.operators.grouping import aggregate_text, greatest_per_key
 from caremart.operators.joins import join_summary
+from caremart.operators.sieve import possible_matches
 from caremart.operators.similarity import similar_texts
 from caremart.plans.star import FeedStar
 from caremart.sources.scratch import materialize
@@ -173,8 +174,8 @@ def _spelling_scores(delivered: DataFrame) -> DataFrame:
 def _same_hospital_links(claims: DataFrame, sightings: DataFrame) -> DataFrame:
     """Edges between ids that claim one block under equal names, or under names that differ by a typo."""
     several = (F.min("facility_id") < F.max("facility_id")).alias("contested")
-    contested = aggregate_text(claims, ["block"], several).where("contested")
-    claims = materialize(join_summary(claims, contested, ["block"], "left_semi"))
+    contested = materialize(aggregate_text(claims, ["block"], several).where("contested").select("block"))
+    claims = materialize(join_summary(possible_matches(claims, contested), contested, ["block"], "left_semi"))
     names = aggregate_text(claims, ["block", "text"], F.min("facility_id").alias("a"), F.min("name").alias("name_a"))
     near = materialize(
         near_texts(claims, claims)

@@ -294,3 +294,16 @@ def test_a_summary_join_adds_few_bytes_to_a_row_and_tells_keys_of_equal_hash_apa
         assert joined.collect() == [(1, None, 7)]
         long_hash = rows.withColumns({"hash": F.xxhash64("a", "b"), "key": F.struct("a", "b")})
         assert shuffled_bytes(joined) < shuffled_bytes(long_hash.repartition("hash", "key")) - 20_000
+
+
+def test_names_are_shuffled_only_for_contacts_that_several_facilities_claim(spark, written):
+    claims = spark.range(2000).selectExpr(
+        "string(id) AS facility_id",
+        "sha2(string(greatest(id, 1)), 256) AS name",
+        "name AS text",
+        "concat('site:', greatest(id, 1)) AS block",
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        links = facilities._same_hospital_links(claims, claims.withColumn("zip_code", F.lit("01234")))
+        assert links.collect() == [("1", "0")]
+        assert shuffled_bytes(next(plan for plan in written if "name" in plan.columns), "name") < 10 * 2000
