@@ -18,5 +18,7 @@ def join_summary(
     ``on`` names the summary's key columns; as a mapping it also says how ``rows`` compute each.
     """
     wanted = [value.alias(name) for name, value in on.items()] if isinstance(on, Mapping) else on
-    left, right = ({"_join_hash": F.hash(*key), "_join_key": F.struct(*key)} for key in (wanted, on))
+    left, right = (
+        {"_join_hash": F.shiftrightunsigned(F.hash(*key), 16), "_join_key": F.struct(*key)} for key in (wanted, on)
+    )
     return rows.withColumns(left).join(summary.withColumns(right).drop(*on), list(left), how).drop(*left)
