@@ -72,8 +72,10 @@ def similar_facilities(delivered: DataFrame, threshold: float = SIMILARITY_THRES
     texts = materialize(
         aggregate_text(facilities, key, F.min("facility_id").alias("id"), F.count("*").alias("copies"))
     )
-    identical = texts.where("copies > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
-    holders = facilities.join(texts, key)
+    shared = texts.where("copies > 1")
+    identical = shared.selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
+    alone = texts.where("copies = 1").selectExpr("id", "id AS facility_id", "block")
+    holders = alone.union(possible_matches(facilities, shared.select(key)).join(shared, key).select(alone.columns))
     return (
         similar_texts(texts, threshold)
         .union(identical)

@@ -1,7 +1,8 @@
 """All pairs of texts with similar character trigrams, by k-wise prefix filtering (Wang et al., 2016).
 
-Each block is cut into slices of bounded size, and every two slices meet in a task. Only the texts are shuffled;
-their trigrams, which take some fifty times the room, never leave the task.
+Each block is cut into slices of bounded size, which travel in a few bundles. Every two bundles meet in a task, which
+compares their slices two at a time. Only the texts are shuffled, once per bundle; their trigrams, which take some
+fifty times the room, never leave the task.
 
 Under any one order of the trigrams, dealt into c classes, two similar texts share 2c + 1 among the first few of
 each, and so three of one class. Taking the rarest first leaves boilerplate out, and texts meet on such triples
@@ -9,7 +10,7 @@ alone. Before a pair's overlap is counted, bitmaps of the two sets must differ l
 """
 
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from itertools import combinations, combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ ship_with_tasks(__name__)
 # A slice has about this many texts at most; one of several times TEXT_LENGTH characters counts as several.
 SLICE_TEXTS = 65_536
 TEXT_LENGTH = 64
+# A block has more than FEW_BUNDLES only where a bundle would else hold more than BUNDLE_SLICES.
+FEW_BUNDLES = 8
+BUNDLE_SLICES = 16
 
 # Candidate pairs, or trigrams of pairs, that a task holds at a time.
 _CHUNK = 250_000
@@ -42,21 +46,31 @@ def similar_texts(texts: DataFrame, threshold: float, slice_texts: int = SLICE_T
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches))
-        ids, sides = rows["id"].combine_chunks(), rows["side"].to_numpy()
-        sets = _TrigramSets([text.decode(errors="replace") for text in rows["text"].to_pylist()])
-        for a, b, similarity in sets.similar_pairs(sides, threshold):
-            yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), "similarity": similarity})
+        slices = rows["slice"].to_numpy()
+        numbers, firsts = np.unique(slices, return_index=True)
+        sides = dict(zip(numbers, rows["side"].to_numpy()[firsts], strict=True))
+        for left, right in combinations_with_replacement(numbers, 2):
+            if sides[left] + sides[right]:
+                continue
+            both = rows.filter((slices == left) | (slices == right))
+            ids = both["id"].combine_chunks()
+            sets = _TrigramSets([text.decode(errors="replace") for text in both["text"].to_pylist()])
+            for a, b, similarity in sets.similar_pairs(np.sign(2 * both["slice"].to_numpy() - left - right), threshold):
+                yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), "similarity": similarity})
 
     texts = texts.select("id", "block", "text").where("length(text) >= 3")
     weight = F.sum(F.greatest(F.length("text") / TEXT_LENGTH, F.lit(1)))
     blocks = texts.groupBy("block").agg(F.ceil(weight / slice_texts).alias("slices"))
+    bundles = f"least(slices, greatest({FEW_BUNDLES}, ceil(slices / {BUNDLE_SLICES})))"
     meetings = (
         join_summary(texts, blocks, ["block"])
-        .selectExpr("*", "pmod(xxhash64(id), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+        .selectExpr("*", "pmod(xxhash64(id), slices) AS slice", f"{bundles} AS bundles")
+        .selectExpr("*", "slice % bundles AS own", "explode(sequence(0, bundles - 1)) AS other")
         .selectExpr(
             "block",
-            "least(own, other) * slices + greatest(own, other) AS meeting",
+            "least(own, other) * bundles + greatest(own, other) AS meeting",
             "int(sign(own - other)) AS side",
+            "slice",
             "id",
             "binary(text) AS text",
         )

@@ -307,3 +307,13 @@ def test_names_are_shuffled_only_for_contacts_that_several_facilities_claim(spar
         links = facilities._same_hospital_links(claims, claims.withColumn("zip_code", F.lit("01234")))
         assert links.collect() == [("1", "0")]
         assert shuffled_bytes(next(plan for plan in written if "name" in plan.columns), "name") < 10 * 2000
+
+
+def test_a_text_is_not_shuffled_more_often_when_its_block_has_more_slices(spark):
+    texts = [noise(n // 2, 2) + "x" * (n % 2) for n in range(120)]
+    rows = local_frame(spark, {"id": "int", "text": "string"}, list(enumerate(texts))).withColumn("block", F.lit("one"))
+    few, many = (similar_texts(rows, 0.7, slice_texts) for slice_texts in (31, 10))
+    expected = [(n, n + 1, jaccard(texts[n], texts[n + 1])) for n in range(0, 120, 2)]
+    assert_same_rows(few.collect(), expected)
+    assert_same_rows(many.collect(), expected)
+    assert shuffled_bytes(many, "meeting") < 1.15 * shuffled_bytes(few, "meeting")
