@@ -13,7 +13,7 @@ from caremart.functions.dates import date_literal
 from caremart.functions.text import as_count, record_hash, zip_problem
 from caremart.operators.grouping import greatest_per_key
 from caremart.operators.quarantine import passed, quarantined
-from caremart.operators.scd import type3_states, with_latest
+from caremart.operators.scd import INSERTED, UPDATED, type3_states, with_latest
 from caremart.operators.sieve import with_sieve
 from caremart.operators.text_rules import TextRules
 from caremart.schemas import HOSPITAL_COLUMNS, LOOKUPS, REGISTER_COLUMNS
@@ -37,6 +37,7 @@ HASHED_COLUMNS = ("facility_id", "emergency_flag", "birthing_friendly_flag", "ho
 
 # Dimension columns that a facility's first row sets for good.
 DESCRIPTIVE_COLUMNS = ("hospital_name", "address", "city", "state_code", "zip_code", "county_name")
+FIXED_COLUMNS = ("hospital_dim_id", "first_snapshot_date", *DESCRIPTIVE_COLUMNS)
 
 # Current and prior dimension columns. Despite the years in their names, they shift on every change.
 TRACKED_COLUMNS = {
@@ -200,18 +201,53 @@ def described_once(delivered: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataFrame:
     """Each hospital's dimension row after each of its ``latest_per_delivery`` rows."""
-    batch = delivered.withColumnRenamed("hospital_type", "type_wording").select(
+    batch = _as_members(delivered).withColumns(
+        {"first_snapshot_date": F.col("snapshot_date"), "hospital_dim_id": F.lit(None).cast("bigint")}
+    )
+    return type3_states(dimension, batch, "facility_id", FIXED_COLUMNS, TRACKED_COLUMNS, by_facility)
+
+
+def next_roster(stored: DataFrame, delivered: DataFrame, keys: DataFrame, day: date) -> DataFrame:
+    """All hospitals after the ``latest_per_delivery`` rows of one day. ``keys`` must cover those not ``stored``.
+
+    This is what ``hospital_history`` and ``with_classes`` come to for a single delivery. A hospital then has two
+    rows at most, so one join does the work of their five window passes.
+    """
+    keys = keys.select("facility_id", "hospital_dim_id")
+    arrived = by_facility(_as_members(delivered).drop("snapshot_date")).join(keys, "facility_id", "left")
+    arrived = arrived.withColumns({"first_snapshot_date": date_literal(day), "delivered": F.lit(True)})
+    members = by_facility(stored).withColumn("known", F.lit(True))
+    both = members.alias("old").join(arrived.alias("new"), "facility_id", "full")
+
+    def either(condition: str, taken: str, name: str) -> str:
+        return f"if({condition}, {taken}, old.{name}) AS {name}"
+
+    change = f"CASE WHEN known IS NULL THEN '{INSERTED}' WHEN old.record_hash <> new.record_hash THEN '{UPDATED}' END"
+    new_owner = "delivered AND old.ownership_group_2025 IS DISTINCT FROM new.ownership_group"
+    return both.withColumn("change", F.expr(change)).selectExpr(
+        "facility_id",
+        *(either("known IS NULL", f"new.{name}", name) for name in FIXED_COLUMNS),
+        *(either("change IS NOT NULL", f"new.{name}", name) for name in (*TRACKED_COLUMNS, "record_hash")),
+        *(either(f"change = '{UPDATED}'", f"old.{name}", prior) for name, prior in TRACKED_COLUMNS.items()),
+        either("delivered", "new.hospital_type_normalized", "hospital_type"),
+        either("delivered", "new.ownership_group", "ownership_group_2025"),
+        either(new_owner, "old.ownership_group_2025", "ownership_group_2024"),
+        "delivered",
+        *DELIVERED_COLUMNS,
+        "change",
+        f"DATE'{day}' AS snapshot_date",
+    )
+
+
+def _as_members(delivered: DataFrame) -> DataFrame:
+    return delivered.withColumnRenamed("hospital_type", "type_wording").select(
         "snapshot_date",
         "facility_id",
         "record_hash",
         "hospital_overall_rating",
         *DELIVERED_COLUMNS,
         *(value.alias(name) for name, value in dimension_values().items()),
-        F.col("snapshot_date").alias("first_snapshot_date"),
-        F.lit(None).cast("bigint").alias("hospital_dim_id"),
     )
-    fixed = ("hospital_dim_id", "first_snapshot_date", *DESCRIPTIVE_COLUMNS)
-    return type3_states(dimension, batch, "facility_id", fixed, TRACKED_COLUMNS, by_facility)
 
 
 def by_facility(rows: DataFrame) -> DataFrame:

@@ -24,8 +24,11 @@ from caremart.schemas import LOOKUPS
 from caremart.session import session_settings
 from caremart.sources import table as tables
 from caremart.sources.frames import local_frame
+from caremart.sources.inputs import deliveries_in
+from caremart.sources.scratch import materialize
 from caremart.streaming.sinks import Batch
 from caremart.warehouse import dimensions, repair_queries, repairs
+from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
 from caremart.warehouse.queries import warehouse_with_hospital_fact
 from caremart.warehouse.stored_star import StoredStar
@@ -317,3 +320,16 @@ def test_a_text_is_not_shuffled_more_often_when_its_block_has_more_slices(spark)
     assert_same_rows(few.collect(), expected)
     assert_same_rows(many.collect(), expected)
     assert shuffled_bytes(many, "meeting") < 1.15 * shuffled_bytes(few, "meeting")
+
+
+def test_one_delivery_is_merged_without_a_window_and_as_if_among_many(spark, odd_dir, tmp_path, written):
+    clean = materialize(FeedStar(spark, odd_dir).clean_hospitals)
+    daily, at_once, days = Warehouse(spark, tmp_path / "daily"), Warehouse(spark, tmp_path), deliveries_in(clean)
+    for day in days:
+        with Load(daily, [day]) as load:
+            dimensions.merge_hospital_dim(load, clean)
+    merges = [plan._jdf.queryExecution().analyzed().toString() for plan in written if "delivered" in plan.columns]
+    assert ["windowspecdefinition(facility_id" in plan for plan in merges] == [False] * len(days)
+    with Load(at_once, days) as load:
+        dimensions.merge_hospital_dim(load, clean)
+    assert_same_rows(daily.hospital_roster.read().collect(), at_once.hospital_roster.read().collect())
