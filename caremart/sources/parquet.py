@@ -1,6 +1,9 @@
 """How this package writes Parquet files."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caremart.session import SharedSettings
 
@@ -16,3 +19,17 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
     with _OPEN_FILES.applied(rows.sparkSession):
         writer.parquet(path, partitionBy=partition_by, compression="zstd")
+
+
+def without_usual(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Blank each ``derived`` column where it holds what follows from the rest of its row."""
+    for name, usual in derived.items():
+        rows = rows.withColumn(name, F.nullif(F.col(name), usual))
+    return rows
+
+
+def with_usual(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Fill in what ``without_usual`` left out."""
+    for name, usual in derived.items():
+        rows = rows.withColumn(name, F.coalesce(name, usual))
+    return rows

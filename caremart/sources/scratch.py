@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.sources.locations import TemporaryFolder
-from caremart.sources.parquet import write_parquet
+from caremart.sources.parquet import with_usual, without_usual, write_parquet
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,16 +40,18 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
     The result survives the loss of any executor. Unlike a checkpoint it is columnar and has a known
-    size, so later plans prune columns and choose their joins by real figures.
+    size, so later plans prune columns and choose their joins by real figures. ``derived`` is as for a ``Table``.
     """
-    spark = rows.sparkSession
+    spark, derived = rows.sparkSession, derived or {}
     path = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    write_parquet(without_usual(rows, derived), path, partition_by)
+    return with_usual(spark.read.schema(rows.schema).parquet(path), derived)
 
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

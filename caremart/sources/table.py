@@ -23,7 +23,7 @@ from caremart.operators.sieve import possible_matches, split_by_sieve
 from caremart.schemas import Schema, ddl
 from caremart.sources.frames import conform, local_frame
 from caremart.sources.locations import Location
-from caremart.sources.parquet import write_parquet
+from caremart.sources.parquet import with_usual, without_usual, write_parquet
 
 Marks = Mapping[str, Any]
 
@@ -158,15 +158,10 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        for name, usual in self.derived.items():
-            rows = rows.withColumn(name, F.coalesce(name, usual))
-        return rows
+        return with_usual(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)), self.derived)
 
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
-        write, rows = _new_folder(base), conform(rows, self.schema)
-        for name, usual in self.derived.items():
-            rows = rows.withColumn(name, F.nullif(F.col(name), usual))
+        write, rows = _new_folder(base), without_usual(conform(rows, self.schema), self.derived)
         write_parquet(rows, f"{self.path}/{write}", self.partition_by)
         return self._folders(write)
 

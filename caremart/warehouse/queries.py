@@ -4,12 +4,12 @@ Each function fills a temporary warehouse with the steps it is named for and rea
 from storage. They serve for dry runs of new feeds or rules, and as examples of the steps' use.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.numbers import total
@@ -18,7 +18,7 @@ from caremart.operators.quarantine import unpack_payload
 from caremart.plans.calendar import years_covered
 from caremart.plans.counties import VERSION_COLUMNS, WIDE_COLUMNS, clean_counties
 from caremart.plans.facts import HOSPITAL_MEASURES
-from caremart.plans.hospitals import CLASS_COLUMNS, SCRUB_COLUMNS
+from caremart.plans.hospitals import CLASS_COLUMNS, SCRUB_COLUMNS, usual_clean_hash
 from caremart.plans.star import FeedStar
 from caremart.schemas import HOSPITAL_COLUMNS, text_columns
 from caremart.session import run_together
@@ -260,7 +260,7 @@ def hospital_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital dimension, with current and prior values, after merging each delivery in turn."""
     clean = FeedStar(spark, data_dir).clean_hospitals
     clean = clean.select("snapshot_date", "insert_timestamp", *HOSPITAL_COLUMNS, *SCRUB_COLUMNS)
-    warehouse = _merge_one_by_one(clean, dimensions.merge_hospital_dim)
+    warehouse = _merge_one_by_one(clean, dimensions.merge_hospital_dim, {"record_hash": usual_clean_hash()})
     return warehouse.hospital_dim.read().drop("first_snapshot_date", *CLASS_COLUMNS)
 
 
@@ -400,11 +400,13 @@ def _pivot_and_scrub(load: Load, dock: DataFrame, state_map: DataFrame | None) -
     staging.scrub_county_staging(load, state_map)
 
 
-def _merge_one_by_one(clean: DataFrame, merge: Callable[[Load, DataFrame], None]) -> Warehouse:
+def _merge_one_by_one(
+    clean: DataFrame, merge: Callable[[Load, DataFrame], None], derived: Mapping[str, Column] | None = None
+) -> Warehouse:
     """Give every delivery a load of its own, as in daily operation; the feed is still scanned once."""
     warehouse = Warehouse.temporary(clean.sparkSession)
     with scratch_scope():
-        staged = materialize(clean, partition_by="snapshot_date")
+        staged = materialize(clean, partition_by="snapshot_date", derived=derived)
         for day in deliveries_in(staged):
             with Load(warehouse, [day]) as load:
                 merge(load, staged)

@@ -30,7 +30,7 @@ from caremart.streaming.sinks import Batch
 from caremart.warehouse import dimensions, repair_queries, repairs
 from caremart.warehouse.audit import Load
 from caremart.warehouse.layout import Warehouse
-from caremart.warehouse.queries import warehouse_with_hospital_fact
+from caremart.warehouse.queries import hospital_scd3, warehouse_with_hospital_fact
 from caremart.warehouse.stored_star import StoredStar
 from tests.brute_force import jaccard
 from tests.building import DAY_1, DAY_2, DAY_3, county, hospital, landed, write_inputs
@@ -333,3 +333,10 @@ def test_one_delivery_is_merged_without_a_window_and_as_if_among_many(spark, odd
     with Load(at_once, days) as load:
         dimensions.merge_hospital_dim(load, clean)
     assert_same_rows(daily.hospital_roster.read().collect(), at_once.hospital_roster.read().collect())
+
+
+def test_rows_that_wait_for_their_daily_merge_are_kept_without_usual_hashes(spark, register, written):
+    members = hospital_scd3(spark, register.data_dir)
+    assert written[0].select("record_hash").distinct().collect() == [(None,)]
+    shown = ["facility_id", "record_hash", "overall_rating_2024"]
+    assert_same_rows(members.select(shown).collect(), register.hospitals.select(shown).collect())
