@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from caremart.operators.constraints import Constraints, audit_constraints, audit_foreign_keys
 from caremart.operators.grouping import greatest_per_key
-from caremart.plans.hospitals import DESCRIPTIVE_COLUMNS, dimension_values, judge_hospitals
+from caremart.operators.sieve import possible_matches
+from caremart.plans.hospitals import DESCRIPTIVE_COLUMNS, dimension_values, judge_hospitals, usual_clean_hash
 from caremart.plans.star import FeedStar, Star
+from caremart.sources.scratch import materialize
 from caremart.warehouse.facts import hospital_fact_members, state_fact_members
 from caremart.warehouse.layout import Warehouse
 
@@ -84,7 +86,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_dim_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital dimension values that differ from the facility's latest delivery."""
-    return stale_hospital_values(FeedStar(spark, data_dir, sift=True).computing_once("delivered_hospitals"))
+    star = FeedStar(spark, data_dir, sift=True)
+    star.delivered_hospitals = materialize(star.delivered_hospitals, derived={"record_hash": usual_clean_hash()})
+    return stale_hospital_values(star)
 
 
 def stale_hospital_values(star: Star) -> DataFrame:
@@ -99,7 +103,9 @@ def stale_hospital_values(star: Star) -> DataFrame:
         return F.col(name) if name in DESCRIPTIVE_COLUMNS else F.col(name).cast("int").cast("string")
 
     values = F.array(*map(as_text, columns))
-    delivered = star.delivered_hospitals.withColumns(dimension_values())
+    delivered = star.delivered_hospitals
+    last_seen = delivered.groupBy("facility_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    delivered = possible_matches(delivered, last_seen).withColumns(dimension_values())
     latest = greatest_per_key(
         delivered.select("facility_id", "snapshot_date", values.alias("latest_value")),
         keys=["facility_id"],

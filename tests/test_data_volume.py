@@ -340,3 +340,10 @@ def test_rows_that_wait_for_their_daily_merge_are_kept_without_usual_hashes(spar
     assert written[0].select("record_hash").distinct().collect() == [(None,)]
     shown = ["facility_id", "record_hash", "overall_rating_2024"]
     assert_same_rows(members.select(shown).collect(), register.hospitals.select(shown).collect())
+
+
+def test_the_drift_audit_shuffles_only_the_latest_values_and_keeps_no_usual_hashes(spark, register, written):
+    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.files.maxRecordsPerFile": "100"}):
+        stale = hospital_dim_drift(spark, register.data_dir)
+        assert 0 < shuffled_bytes(stale, "max") < 1.5 * 640 * FACILITIES
+    assert written[0].select("record_hash").distinct().collect() == [(None,)]
