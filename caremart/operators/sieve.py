@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of the broadcast bitmap, each of 64 bits. Every million keys let about 1.5% of the other rows through.
+# Rows of the broadcast bitmap, each of 64 bits. A key sets two bits of one row, so a million keys let about 0.2%
+# of the other rows through, and ten million 7%.
 SIEVE_WORDS = 2**20
 
 
@@ -20,11 +21,15 @@ def with_sieve(rows: DataFrame, key_hash: Column, hashes: DataFrame, name: str)
     def bit(value: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(value, 64).cast("int"))
 
+    def bits(value: Column) -> Column:
+        return bit(value).bitwiseOR(bit(F.shiftright(value, 58)))
+
     known = F.col(hashes.columns[0])
-    bitmap = hashes.groupBy(word(known).alias("_word")).agg(F.bit_or(bit(known)).alias("_bits"))
-    flag = F.zeroifnull("_bits").bitwiseAND(bit(key_hash)) != 0
-    marked = rows.join(F.broadcast(bitmap), word(key_hash) == F.col("_word"), "left")
-    return marked.withColumn(name, flag).drop("_word", "_bits")
+    bitmap = hashes.groupBy(word(known).alias("_word")).agg(F.bit_or(bits(known)).alias("_bits"))
+    sought = F.col("_sought")
+    flag = bits(sought).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits"))) == 0
+    marked = rows.withColumn("_sought", key_hash).join(F.broadcast(bitmap), word(sought) == F.col("_word"), "left")
+    return marked.withColumn(name, flag).drop("_sought", "_word", "_bits")
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from caremart.functions.text import as_count, record_hash, zip_problem
 from caremart.operators.grouping import greatest_per_key
 from caremart.operators.quarantine import passed, quarantined
 from caremart.operators.scd import INSERTED, UPDATED, type3_states, with_latest
+from caremart.operators.shuffles import codebook, repartition_packed
 from caremart.operators.sieve import with_sieve
 from caremart.operators.text_rules import TextRules
 from caremart.schemas import HOSPITAL_COLUMNS, LOOKUPS, REGISTER_COLUMNS
@@ -52,6 +54,9 @@ CLASS_COLUMNS = ("hospital_type", "ownership_group_2025", "ownership_group_2024"
 # What the facts need of a delivered row besides the dimension's values, with the wordings behind its classes.
 DELIVERED_COLUMNS = ("hospital_type_normalized", "type_wording", "ownership_group", "hospital_ownership")
 
+# Partitions rows by the named column and leaves them as they are.
+Shuffle = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class HospitalRules:
@@ -199,12 +204,24 @@ def described_once(delivered: DataFrame, firsts: DataFrame) -> DataFrame:
     return marked.withColumns({name: F.when(F.col("_first"), F.col(name)) for name in described}).drop("_first")
 
 
-def hospital_history(dimension: DataFrame | None, delivered: DataFrame) -> DataFrame:
+def packed_shuffle(stored: DataFrame, clean: DataFrame) -> Shuffle:
+    """The shuffle for merging many deliveries into whole ``stored`` rows. Spark cannot prune the columns that it packs.
+
+    A register repeats a few wordings in most rows, and only first and stored rows fill the other text columns.
+    """
+    book = codebook(clean.withColumnRenamed("hospital_type", "type_wording").select(*DELIVERED_COLUMNS))
+    sparse = [("hospital_dim_id", *TRACKED_COLUMNS.values(), *CLASS_COLUMNS), DESCRIPTIVE_COLUMNS]
+    row_count = stored.select().union(clean.select()).count()
+    return partial(repartition_packed, book=book, sparse=sparse, row_count=row_count)
+
+
+def hospital_history(dimension: DataFrame | None, delivered: DataFrame, shuffle: Shuffle | None = None) -> DataFrame:
     """Each hospital's dimension row after each of its ``latest_per_delivery`` rows."""
     batch = _as_members(delivered).withColumns(
         {"first_snapshot_date": F.col("snapshot_date"), "hospital_dim_id": F.lit(None).cast("bigint")}
     )
-    return type3_states(dimension, batch, "facility_id", FIXED_COLUMNS, TRACKED_COLUMNS, by_facility)
+    gather = partial(by_facility, shuffle=shuffle)
+    return type3_states(dimension, batch, "facility_id", FIXED_COLUMNS, TRACKED_COLUMNS, gather)
 
 
 def next_roster(stored: DataFrame, delivered: DataFrame, keys: DataFrame, day: date) -> DataFrame:
@@ -250,7 +267,7 @@ def _as_members(delivered: DataFrame) -> DataFrame:
     )
 
 
-def by_facility(rows: DataFrame) -> DataFrame:
+def by_facility(rows: DataFrame, shuffle: Shuffle | None = None) -> DataFrame:
     """Partition dimension rows by facility, moving as few bytes as possible.
 
     The record hash is a third of a compressed row, so it travels only where it cannot be computed again from the
@@ -260,13 +277,11 @@ def by_facility(rows: DataFrame) -> DataFrame:
     # Rows compress better when the values that they have in common stand together, ahead of the free texts.
     free_texts = ("zip_code", "facility_id", "county_name", "city", "address", "hospital_name", "record_hash")
     common = sorted((kind == "string", name) for name, kind in rows.dtypes if name not in free_texts)
-    return (
-        rows.withColumn("record_hash", F.nullif(F.col("record_hash"), usual))
-        .select(*(name for _, name in common), *free_texts)
-        .repartition("facility_id")
-        .withColumn("record_hash", F.coalesce("record_hash", usual))
-        .select([name for name in rows.columns if name != "hospital_overall_rating"])
-    )
+    lean = rows.withColumn("record_hash", F.nullif(F.col("record_hash"), usual))
+    lean = lean.select(*(name for _, name in common), *free_texts)
+    moved = shuffle(lean, "facility_id") if shuffle else lean.repartition("facility_id")
+    whole = moved.withColumn("record_hash", F.coalesce("record_hash", usual))
+    return whole.select([name for name in rows.columns if name != "hospital_overall_rating"])
 
 
 def with_classes_anew(rosters: DataFrame, before: DataFrame, last_day: date) -> DataFrame:

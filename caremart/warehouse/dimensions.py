@@ -16,7 +16,14 @@ from caremart.operators.ranking import FEW_MEMBERS
 from caremart.operators.scd import INSERTED, UPDATED, carry_forward
 from caremart.plans.calendar import calendar
 from caremart.plans.counties import merge_counties, state_history
-from caremart.plans.hospitals import described_once, hospital_history, latest_per_delivery, next_roster, with_classes
+from caremart.plans.hospitals import (
+    described_once,
+    hospital_history,
+    latest_per_delivery,
+    next_roster,
+    packed_shuffle,
+    with_classes,
+)
 from caremart.plans.members import hospital_types_seen, merge_ownership_groups, ownership_groups_seen
 from caremart.session import run_together
 from caremart.sources.inputs import Lookups, of_deliveries
@@ -135,7 +142,7 @@ def hospital_rosters(stored: DataFrame, clean: DataFrame, keys: DataFrame, days:
     delivered = described_once(latest_per_delivery(clean), keys)
     if len(days) == 1:
         return next_roster(stored, delivered, keys, days[0])
-    history = hospital_history(stored, delivered)
+    history = hospital_history(stored, delivered, packed_shuffle(stored, clean))
     history = with_classes(history.withColumn("delivered", F.col("snapshot_date").isNotNull()))
     return carry_forward(_keyed(history, keys), days, list(HOSPITAL_DELIVERY))
 

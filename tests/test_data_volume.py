@@ -347,3 +347,19 @@ def test_the_drift_audit_shuffles_only_the_latest_values_and_keeps_no_usual_hash
         stale = hospital_dim_drift(spark, register.data_dir)
         assert 0 < shuffled_bytes(stale, "max") < 1.5 * 640 * FACILITIES
     assert written[0].select("record_hash").distinct().collect() == [(None,)]
+
+
+def test_a_merge_of_many_deliveries_shuffles_common_wordings_as_codes(spark, register, tmp_path):
+    wording = F.expr("concat(sha2(facility_id, 512), sha2(facility_id, 384))")
+    clean = register.clean_hospitals.withColumns({"address": F.lit("1 MAIN STREET"), "hospital_ownership": wording})
+    dimension, shown = Warehouse(spark, tmp_path).hospital_dim, ["facility_id", "snapshot_date", "hospital_ownership"]
+    rosters = dimensions.hospital_rosters(dimension.read(), clean, dimensions.member_keys(dimension, clean)[0], DAYS)
+    assert shuffled_bytes(rosters) < 128 * FACILITIES * len(DAYS)
+    assert_same_rows(rosters.select(shown).collect(), clean.select(shown).distinct().collect())
+
+
+def test_a_sieve_with_three_keys_to_a_word_keeps_all_matches_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1024)
+    passed = sieve.possible_matches(spark.range(103_000), spark.range(3000))
+    assert passed.where("id < 3000").count() == 3000
+    assert passed.where("id >= 3000").count() < 2000
